@@ -1,0 +1,84 @@
+"""The dates, names and inputs that the ready-made queries share."""
+
+from datetime import date, datetime
+
+from pyspark.sql import DataFrame, SparkSession
+
+from ticketloom.operators import facts
+from ticketloom.operators.pages import spread_pages
+from ticketloom.operators.scorecards import report_scope
+from ticketloom.sources import landing
+from ticketloom.sources.logs import read_contact_lists, read_export_pages, read_log, read_logs
+from ticketloom.sources.scratch import Scratch
+
+FIRST_DAY, LAST_DAY = date(2023, 10, 2), date(2024, 1, 31)
+HISTORY_END = datetime(2024, 2, 1)
+FIRST_REPORT_END = datetime(2023, 10, 9)
+PREVIOUS_REPORT_END = datetime(2024, 1, 22)
+REPORT_END = datetime(2024, 1, 29)
+
+# 2024-01-15 00:00:00 UTC, in the epoch seconds that the export endpoint takes.
+REFRESH_START_TIME = 1705276800
+
+SENDER = "reports@helpdesk.example"
+AUDIENCE_ID = "support-weekly"
+
+
+def output_folder(spark: SparkSession, name: str) -> str:
+    """A new location in the shared scratch space for a job to write to."""
+    return Scratch(spark, "query").path(name)
+
+
+def ticket_log(spark: SparkSession, folder: str) -> DataFrame:
+    """All ticket versions."""
+    return read_log(spark, folder, "tickets")
+
+
+def names(spark: SparkSession, folder: str) -> DataFrame:
+    """All users' current names."""
+    return facts.user_names(read_log(spark, folder, "users"))
+
+
+def tickets(spark: SparkSession, folder: str) -> DataFrame:
+    """The current tickets, without lookups."""
+    return facts.current_tickets(ticket_log(spark, folder))
+
+
+def all_facts(spark: SparkSession, folder: str) -> DataFrame:
+    """The current tickets with metric sets and names."""
+    return facts.ticket_facts(read_logs(spark, folder))
+
+
+def measured(spark: SparkSession, folder: str) -> DataFrame:
+    """`all_facts` with their values read."""
+    return facts.ticket_measures(all_facts(spark, folder))
+
+
+def measured_without_names(spark: SparkSession, folder: str) -> DataFrame:
+    """Like `measured`, for queries that need not read or join the users."""
+    metric_log = read_log(spark, folder, "metric_sets")
+    return facts.ticket_measures(facts.join_metrics(tickets(spark, folder), metric_log))
+
+
+def in_scope(spark: SparkSession, folder: str) -> DataFrame:
+    """The `measured` tickets behind the report that ends at `REPORT_END`."""
+    return report_scope(measured(spark, folder), REPORT_END)
+
+
+def pages(spark: SparkSession, folder: str) -> DataFrame:
+    """The stored export pages, ready for parsing."""
+    return spread_pages(read_export_pages(spark, folder))
+
+
+def landed_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """The export pages, landed as JSON files and read from there."""
+    zone = output_folder(spark, "landed_pages")
+    landing.land_json(pages(spark, folder), zone)
+    return landing.scan_export_pages(spark, zone)
+
+
+def land_contacts(spark: SparkSession, folder: str) -> str:
+    """Land the contact lists as JSON files, and return where."""
+    zone = output_folder(spark, "landed_contacts")
+    landing.land_json(read_contact_lists(spark, folder), zone)
+    return zone

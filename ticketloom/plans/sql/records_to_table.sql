@@ -1,0 +1,8 @@
+SELECT page_no, record_no, fetched_at, unnest(from_json(record, '{
+    "id": "BIGINT", "created_at": "TIMESTAMP", "updated_at": "TIMESTAMP", "status": "VARCHAR",
+    "assignee_id": "BIGINT", "requester_id": "BIGINT", "organization_id": "BIGINT",
+    "group_id": "BIGINT", "priority": "VARCHAR", "ticket_type": "VARCHAR", "channel": "VARCHAR",
+    "problem_id": "BIGINT", "followup_of": "BIGINT", "tags": ["VARCHAR"], "subject": "VARCHAR",
+    "raw_subject": "VARCHAR", "description": "VARCHAR"
+}'))
+FROM page_records WHERE entity = 'tickets'
