@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 
 from ticketloom.config import DEFAULT_CONFIG, ReportConfig
 from ticketloom.functions.clock import DAY, instant, seconds_between
-from ticketloom.functions.ticket_fields import custom_field_value, is_backlog
+from ticketloom.functions.custom_fields import custom_field_value
+from ticketloom.functions.ticket_fields import is_backlog
 from ticketloom.operators.grouping import top_per_key
 from ticketloom.operators.ordered import scan, total_before
 from ticketloom.operators.timeline import Timeline

@@ -4,10 +4,19 @@ A value of the wrong JSON type reads as null: `"5"` is not a number and `5` is n
 """
 
 import re
+from collections.abc import Callable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# Turns off the extensions that Spark's JSON reader accepts by default.
+STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+
+# Patterns for JSON that needs no decoding: whole numbers, literals and strings without escapes.
+PLAIN_TEXT = r'[^"\\\x00-\x1f]*+'
+PLAIN_INTEGER = r"(?:0|-?[1-9]\d*+)"
+PLAIN_SCALAR = rf'(?:"{PLAIN_TEXT}"|{PLAIN_INTEGER}|null|true|false)'
+
 # JSON type by the first three letters of the SQL type that Spark reports for a variant.
 _JSON_TYPES = {
     "VOI": "null",
@@ -20,23 +29,39 @@ _JSON_TYPES = {
     "OBJ": "object",
 }
 
-_UNESCAPED_TEXT = r'[^"\\\x00-\x1f]*+'
-_INTEGER_OR_NULL = r"0|-?[1-9]\d*+|null"
-_PLAIN_MEMBER = rf'"\w++":(?:{_INTEGER_OR_NULL}|"{_UNESCAPED_TEXT}")'
+
+def let(value: Column, use: Callable[[Column], Column]) -> Column:
+    """`use(value)`, computing `value` once however often and in whichever branch it is used."""
+    return F.get(F.transform(F.array(value), use), 0)
 
 
 def document(text: Column) -> Column:
-    """Parse `text` for `value_at`; null unless it is one complete JSON value.
+    """Parse `text` for `value_at`; null unless it is one complete JSON value."""
+    sealed, seal = _sealed(text)
 
-    Spark's parser stops after the first value. Enclosing the text makes it read to the end,
-    so that trailing rubbish and two replies run together count as invalid.
-    """
-    return F.try_parse_json(F.concat(F.lit('[[{"v":'), text, F.lit("}]]")))
+    def if_whole(parsed: Column) -> Column:
+        alone = F.try_variant_get(parsed, "$.content[1]", "variant").isNull()
+        return F.when(alone & (F.try_variant_get(parsed, "$.seal", "bigint") == seal), parsed)
+
+    return let(F.try_parse_json(sealed), if_whole)
+
+
+def conforming(text: Column, data_type: str) -> Column:
+    """`text` as a `data_type`; null unless it is one complete JSON value that fits it throughout."""
+    sealed, seal = _sealed(text)
+    schema = f"content array<{data_type}>, seal bigint, misfit string"
+    options = STANDARD_JSON | {"columnNameOfCorruptRecord": "misfit"}
+
+    def if_whole(read: Column) -> Column:
+        whole = (F.size(read["content"]) == 1) & (read["seal"] == seal)
+        return F.when(whole & read["misfit"].isNull(), F.get(read["content"], 0))
+
+    return let(F.from_json(sealed, schema, options), if_whole)
 
 
 def value_at(parsed: Column, path: str = "", as_type: str = "variant") -> Column:
     """The value at `path` (such as `.tickets`) in a `document`; null if it is not an `as_type`."""
-    return F.try_variant_get(parsed, f"$[0][0].v{path}", as_type)
+    return F.try_variant_get(parsed, f"$.content[0]{path}", as_type)
 
 
 def json_type(value: Column) -> Column:
@@ -62,22 +87,33 @@ def as_json_text(value: Column) -> Column:
 
 def number_member(text: Column, name: str) -> Column:
     """The numeric member `name` of the JSON object in `text`, as a double."""
-    parsed = F.to_json(value_at(document(text), f".{name}"))
-    return F.coalesce(_flat_member(text, name, f"({_INTEGER_OR_NULL})"), parsed).try_cast("double")
+    plain = _plain_member(text, name, f"({PLAIN_INTEGER}|null)")
+    return F.coalesce(plain, F.to_json(value_at(document(text), f".{name}"))).try_cast("double")
 
 
 def string_member(text: Column, name: str) -> Column:
     """The string member `name` of the JSON object in `text`."""
-    parsed = as_string(value_at(document(text), f".{name}"))
-    return F.coalesce(_flat_member(text, name, f'"({_UNESCAPED_TEXT})"'), parsed)
+    plain = _plain_member(text, name, f'"({PLAIN_TEXT})"')
+    return F.coalesce(plain, let(value_at(document(text), f".{name}"), as_string))
 
 
-def _flat_member(text: Column, name: str, value_pattern: str) -> Column:
+def _plain_member(text: Column, name: str, value_pattern: str) -> Column:
     """Read a member of a small, flat, compact object without starting a JSON parser.
 
-    Nearly all ratings and durations have this shape, and matching it is about five times
-    cheaper than parsing. Any other text gives null and is left to the parser.
+    Nearly all ratings and durations have this shape, and matching it is several times cheaper
+    than parsing. Any other text gives null and is left to the parser.
     """
-    earlier, later = rf"(?:{_PLAIN_MEMBER},){{0,4}}", rf"(?:,{_PLAIN_MEMBER}){{0,4}}"
-    whole_object = rf'\A\{{{earlier}"{re.escape(name)}":{value_pattern}{later}\}}\z'
+    key = f'"{re.escape(name)}":'
+    other = rf'(?!{key})"\w++":{PLAIN_SCALAR}'
+    whole_object = rf"\A\{{(?:{other},){{0,4}}+{key}{value_pattern}(?:,{other}){{0,4}}+\}}\z"
     return F.get(F.regexp_extract_all(text, F.lit(whole_object), 1), 0)
+
+
+def _sealed(text: Column) -> tuple[Column, Column]:
+    """An object with `text` inside a `content` list, followed by a `seal`; and that seal.
+
+    Spark's parsers stop after one value and ignore the rest, so they accept trailing rubbish and
+    two replies run together. Here they must read to the end to find the text's own checksum.
+    """
+    seal = F.xxhash64(text)
+    return F.concat(F.lit('{"content":['), text, F.lit('],"seal":'), seal, F.lit("}")), seal

@@ -4,11 +4,12 @@ A tally is a count or a sum. Tallies can be combined before a shuffle, rolled up
 grain, and taken back when a ticket changes; ratios and means are formed only at the end.
 """
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from ticketloom.functions.reuse import built_once
 from ticketloom.functions.ticket_fields import minutes_to_hours
 
 # Each mean and the duration behind it. "Last assignment to resolution" is the agent's wait.
@@ -51,17 +52,20 @@ _CONTRIBUTIONS = {
 TALLIES = tuple(_CONTRIBUTIONS)
 
 
-def contributions() -> list[Column]:
+@built_once
+def contributions() -> Sequence[Column]:
     """What one row of `ticket_measures` adds to each tally."""
     return [F.expr(f"{amount} AS {name}") for name, amount in _CONTRIBUTIONS.items()]
 
 
-def tally_tickets() -> list[Column]:
+@built_once
+def tally_tickets() -> Sequence[Column]:
     """Aggregates that tally rows of `ticket_measures`. Spark prunes those that go unused."""
     return [F.expr(f"sum({amount}) AS {name}") for name, amount in _CONTRIBUTIONS.items()]
 
 
-def add_tallies(where: str = "true") -> list[Column]:
+@built_once
+def add_tallies(where: str = "true") -> Sequence[Column]:
     """Aggregates that roll tallies up to a coarser grain, from the rows that meet `where`."""
     return [F.expr(f"sum(if({where}, {name}, 0)) AS {name}") for name in TALLIES]
 
@@ -91,6 +95,7 @@ def mean_hours(total_minutes: Column, tickets: Column) -> Column:
     return minutes_to_hours(F.try_divide(total_minutes, tickets))
 
 
+@built_once
 def measure(name: str) -> Column:
     """The measure called `name`, computed from a row of tallies."""
     if name in MEAN_DURATIONS:

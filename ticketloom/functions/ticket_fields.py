@@ -1,4 +1,4 @@
-"""What a ticket's raw values mean: its state, rating, tier, durations and assignee group."""
+"""What a ticket's raw values mean: its state, rating, durations and assignee group."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -12,8 +12,6 @@ from ticketloom.config import (
 )
 from ticketloom.functions import json_text
 
-_CUSTOM_FIELD = "struct<id:variant,value:variant>"
-
 
 def is_completed(status: Column) -> Column:
     """Solved or closed; never null."""
@@ -45,32 +43,6 @@ def minutes_to_hours(minutes: Column) -> Column:
     return minutes / 60
 
 
-def custom_field_entries(fields: Column) -> Column:
-    """Custom fields as an array of `(id, value)` variants, in their order.
-
-    A lone object is a list of one. Elements that are not objects are null.
-    """
-    parsed = json_text.document(fields)
-    return F.coalesce(
-        json_text.value_at(parsed, as_type=f"array<{_CUSTOM_FIELD}>"),
-        F.array(json_text.value_at(parsed, as_type=_CUSTOM_FIELD)),
-    )
-
-
-def custom_field_value(fields: Column, field_id: int) -> Column:
-    """The string value of the first custom field whose id is the number `field_id`.
-
-    The first match decides even if its value is null or not a string. Quoted ids never match.
-    """
-
-    def has_the_id(entry: Column) -> Column:
-        equal = entry["id"].try_cast("decimal(38,18)") == field_id
-        return equal & (json_text.json_type(entry["id"]) == "number")
-
-    matches = F.filter(custom_field_entries(fields), has_the_id)
-    return F.get(F.transform(matches, lambda entry: json_text.as_string(entry["value"])), 0)
-
-
 def assignee_group(name: Column, config: ReportConfig = DEFAULT_CONFIG) -> Column:
     """The bot's name for the bot, and the team's name for anyone else or no one."""
     return F.when(name == config.bot_name, config.bot_name).otherwise(config.team_name)

@@ -66,7 +66,7 @@ def apply_load(store: Store, load: Logs, load_id: str) -> bool:
     with Scratch(store.spark, "load") as scratch, store.commit() as draft:
         remembering = (partial(_remember, draft, name, load.of(name)) for name in Logs._fields)
         arrived = Logs(*concurrently(store.spark, remembering))
-        touched = _touched_tickets(store, draft, arrived)
+        touched = _touched_tickets(store, arrived)
         tickets = scratch.keep(facts.as_ticket_rows(_SEEN["tickets"].read(draft, touched)))
         metric_sets = _SEEN["metric_sets"].read(draft, tickets.select("ticket_id"))
         users = _SEEN["users"].read(draft, tickets.selectExpr("assignee_id AS id").distinct())
@@ -110,14 +110,14 @@ def _remember(draft: Draft, entity: str, log: DataFrame) -> DataFrame:
     return _SEEN[entity].upsert(draft, newest)
 
 
-def _touched_tickets(before: Store, after: Draft, arrived: Logs) -> DataFrame:
+def _touched_tickets(before: Store, arrived: Logs) -> DataFrame:
     """Ids of all tickets whose facts the load may change; a few others do no harm."""
     touched = arrived.tickets.select("id").union(arrived.metric_sets.select("ticket_id"))
     if FACTS.name not in before:
         return touched
-    delivered = arrived.users.select("id")
-    old, new = (_SEEN["users"].read(at, delivered).select("id", "name") for at in (before, after))
-    renamed = new.subtract(old).select(F.col("id").alias("assignee_id"))
+    known = _SEEN["users"].read(before, arrived.users.select("id")).selectExpr("id", "name AS was")
+    compared = arrived.users.join(known, "id", "left")
+    renamed = compared.where("name IS DISTINCT FROM was").selectExpr("id AS assignee_id")
     held = before.read(_SEEN["tickets"].name)
     theirs = lookup(held, renamed, ["assignee_id"], ["id"], "left_semi", shaped_like=held)
     return touched.union(theirs.select("id"))

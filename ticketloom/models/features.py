@@ -7,7 +7,7 @@ data, and null or unseen values need no special case.
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from ticketloom.functions.ticket_fields import custom_field_entries
+from ticketloom.functions.custom_fields import custom_field_pairs
 
 # What a customer states about a request.
 REQUEST_COLUMNS = ("tags", "custom_fields", "channel", "priority", "ticket_type")
@@ -30,8 +30,8 @@ def magnitude(column: str) -> Column:
 def request_tokens() -> Column:
     """Tokens for the `REQUEST_COLUMNS`: every tag, every custom field and the three labels."""
     fields = F.transform(
-        F.array_compact(custom_field_entries(F.col("custom_fields"))),
-        lambda entry: F.concat_ws("=", entry["id"].cast("string"), entry["value"].cast("string")),
+        custom_field_pairs(F.col("custom_fields")),
+        lambda pair: F.concat_ws("=", pair["field_id"], pair["field_value"]),
     )
     return F.concat(
         _prefixed("tag=", F.col("tags")),

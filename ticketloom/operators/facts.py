@@ -1,11 +1,13 @@
 """Ticket facts: one current, wide row per ticket, and the values derived from it."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ticketloom.config import DEFAULT_CONFIG, DURATIONS, ReportConfig
 from ticketloom.functions import json_text, ticket_fields
 from ticketloom.functions.clock import parse_wall_clock
+from ticketloom.functions.custom_fields import custom_field_pairs, custom_field_value
+from ticketloom.functions.reuse import built_once
 from ticketloom.operators import versions
 from ticketloom.operators.skew import lookup
 from ticketloom.sources.logs import Logs
@@ -74,20 +76,9 @@ def ticket_measures(facts: DataFrame, config: ReportConfig = DEFAULT_CONFIG) ->
     timestamp and each duration gets `<duration>_minutes` and `<duration>_hours` in business
     time. If names are, it adds `assignee_group`. Spark skips the values that a query never uses.
     """
-    derived = {
-        "completed": ticket_fields.is_completed(F.col("status")),
-        "score": ticket_fields.satisfaction_score(F.col("satisfaction_rating")),
-        "tier": ticket_fields.custom_field_value(F.col("custom_fields"), config.tier_field_id),
-    }
-    if "name" in facts.columns:
-        derived["assignee_group"] = ticket_fields.assignee_group(F.col("name"), config)
-    if "solved_at" in facts.columns:
-        derived["solved_at"] = parse_wall_clock(F.col("solved_at"), config.strict)
-        for duration in DURATIONS:
-            minutes = ticket_fields.business_minutes(F.col(f"{duration}_time_in_minutes"))
-            derived[f"{duration}_minutes"] = minutes
-            derived[f"{duration}_hours"] = ticket_fields.minutes_to_hours(minutes)
-    return facts.withColumns(derived)
+    has_metrics, has_names = "solved_at" in facts.columns, "name" in facts.columns
+    measured = facts.withColumns(_read_values(config, has_metrics, has_names))
+    return measured.withColumns(_hours()) if has_metrics else measured
 
 
 def custom_field_values(tickets: DataFrame) -> DataFrame:
@@ -96,17 +87,32 @@ def custom_field_values(tickets: DataFrame) -> DataFrame:
     Only integer ids count, and of a repeated id only the first entry. A string value is its
     content; any other value is its compact JSON text.
     """
-    fields = F.col("custom_fields")
-    ids = F.transform(
-        ticket_fields.custom_field_entries(fields), lambda entry: json_text.as_integer(entry["id"])
-    )
-    # Values are read from the entries' own text, because variants reorder an object's members.
-    entries = F.coalesce(F.from_json(fields, "array<string>"), F.array(fields))
-    listed = tickets.select("ticket_id", ids.alias("field_id"), entries.alias("entry"))
-    firsts = F.filter(
-        F.arrays_zip("field_id", "entry"),
-        lambda field, index: F.array_position(F.col("field_id"), field["field_id"]) == index + 1,
-    )
-    return listed.select("ticket_id", F.inline(firsts)).select(
-        "ticket_id", "field_id", F.get_json_object("entry", "$.value").alias("field_value")
-    )
+
+    def firsts(pairs: Column) -> Column:
+        ids = pairs["field_id"]
+        return F.filter(pairs, lambda pair, i: F.array_position(ids, pair["field_id"]) == i + 1)
+
+    pairs = custom_field_pairs(F.col("custom_fields"))
+    return tickets.select("ticket_id", F.inline(json_text.let(pairs, firsts)))
+
+
+@built_once
+def _read_values(config: ReportConfig, has_metrics: bool, has_names: bool) -> dict[str, Column]:
+    values = {
+        "completed": ticket_fields.is_completed(F.col("status")),
+        "score": ticket_fields.satisfaction_score(F.col("satisfaction_rating")),
+        "tier": custom_field_value(F.col("custom_fields"), config.tier_field_id),
+    }
+    if has_names:
+        values["assignee_group"] = ticket_fields.assignee_group(F.col("name"), config)
+    if has_metrics:
+        values["solved_at"] = parse_wall_clock(F.col("solved_at"), config.strict)
+        for duration in DURATIONS:
+            raw = F.col(f"{duration}_time_in_minutes")
+            values[f"{duration}_minutes"] = ticket_fields.business_minutes(raw)
+    return values
+
+
+@built_once
+def _hours() -> dict[str, Column]:
+    return {f"{d}_hours": ticket_fields.minutes_to_hours(F.col(f"{d}_minutes")) for d in DURATIONS}

@@ -7,29 +7,34 @@ executor costs one pass at most. Joins on a root that many nodes share are salte
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ticketloom.operators.skew import lookup
+from ticketloom.operators.skew import is_small, lookup, reusable
 from ticketloom.sources.scratch import LoopState
 
+# While the links are small enough to broadcast, a jump needs no shuffle and a pass takes several.
+_JUMPS_WITHOUT_SHUFFLE = 5
+
 
 def find_roots(links: DataFrame) -> DataFrame:
     """`(node, root, depth)` for acyclic `(node, parent)` links with one row per node.
 
-    Each pass lets a node jump to wherever its current ancestor has got, doubling its reach.
+    In each pass a node jumps to wherever its current ancestor has got, doubling its reach.
     """
     loop = LoopState()
-    reached = loop.advance(
-        links.selectExpr("node", "parent AS root", "1 AS depth", "false AS arrived")
-    )
-    while not (climbing := reached.where("NOT arrived")).isEmpty():
-        ancestors = reached.select(F.col("node").alias("root"), F.struct("*").alias("further"))
-        jumped = lookup(climbing, ancestors, ["root"], ["node"], shaped_like=climbing).select(
-            "node",
-            F.coalesce("further.root", "root").alias("root"),
-            (F.col("depth") + F.coalesce("further.depth", F.lit(0))).alias("depth"),
-            F.coalesce("further.arrived", F.lit(True)).alias("arrived"),
-        )
-        reached = loop.advance(jumped.unionByName(reached.where("arrived")))
-    return reached.drop("arrived")
+    reached = reusable(links).selectExpr("node", "parent AS root", "1 AS depth", "false AS arrived")
+    while True:
+        ancestors = reached.selectExpr("node AS root", "struct(root, depth, arrived) AS further")
+        moved = reached.where("NOT arrived")
+        for _ in range(_JUMPS_WITHOUT_SHUFFLE if is_small(ancestors) else 1):
+            moved = lookup(moved, ancestors, ["root"], ["node"], shaped_like=moved).selectExpr(
+                "node",
+                "coalesce(further.root, root) AS root",
+                "depth + coalesce(further.depth, 0) AS depth",
+                "coalesce(further.arrived, true) AS arrived",
+            )
+        everyone = moved.unionByName(reached.where("arrived"))
+        reached = loop.advance(everyone, climbing=F.count_if(~F.col("arrived")))
+        if not loop.totals["climbing"]:
+            return reached.drop("arrived")
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -38,27 +43,31 @@ def connected_components(edges: DataFrame) -> DataFrame:
     That least node itself gets no row. Each pass hangs every node under its least neighbour and
     shrinks the resulting trees to their roots, which at least halves the graph every two passes.
     """
-    edge_loop, member_loop = LoopState(), LoopState()
-    remaining = edge_loop.advance(_downward(edges))
-    members = remaining.selectExpr("a AS node", "b AS component").limit(0)
-    while not remaining.isEmpty():
+    loop, levels = LoopState(), []
+    remaining = loop.advance(_downward(edges))
+    while loop.totals["rows"]:
         hooks = remaining.groupBy(F.col("a").alias("node")).agg(F.min("b").alias("parent"))
         roots = find_roots(hooks).drop("depth")
-        merged = _to_roots(members, "component", roots)
-        members = member_loop.advance(merged.unionByName(roots.toDF("node", "component")))
-        shrunk = _to_roots(_to_roots(remaining, "a", roots), "b", roots)
-        remaining = edge_loop.advance(_downward(shrunk))
-    return members
+        levels.append(roots)
+        remaining = loop.advance(_downward(_to_roots(_to_roots(remaining, "a", roots), "b", roots)))
+
+    # From the last and smallest level back to the first, so that the big one is joined only once.
+    members = levels.pop() if levels else remaining.selectExpr("a AS node", "b AS root")
+    for roots in reversed(levels):
+        members = loop.advance(_to_roots(roots, "root", members).union(members))
+    return members.toDF("node", "component")
 
 
 def _downward(edges: DataFrame) -> DataFrame:
-    """Distinct edges from the greater node to the lesser, without loops."""
-    proper = edges.where(F.col("a") != F.col("b"))
-    distinct = proper.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
-    return distinct.withColumn("edge", F.xxhash64("a", "b"))
+    """Distinct edges from the greater node to the lesser, without loops.
+
+    The hash in `edge` still tells them apart, for salting, once their ends have been merged.
+    """
+    pairs = edges.where("a <> b").selectExpr("greatest(a, b) AS a", "least(a, b) AS b")
+    return pairs.distinct().withColumn("edge", F.xxhash64("a", "b"))
 
 
 def _to_roots(rows: DataFrame, column: str, roots: DataFrame) -> DataFrame:
     """Replace the node in `column` by its root, if it has one."""
-    moved = lookup(rows, roots.withColumnRenamed("node", column), [column], rows.columns)
-    return moved.withColumn(column, F.coalesce("root", column)).select(*rows.columns)
+    moved = lookup(rows, roots.toDF(column, "_root"), [column], rows.columns)
+    return moved.withColumn(column, F.coalesce("_root", column)).select(*rows.columns)

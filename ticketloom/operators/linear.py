@@ -9,10 +9,10 @@ stop on a bound of the true error and fail if they cannot reach it.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ticketloom.operators.skew import find_hot_keys, salted_join
+from ticketloom.operators.skew import find_hot_keys, reusable, salted_join
 from ticketloom.sources.scratch import LoopState, materialize
 
-_STEPS_PER_PASS = 8
+_STEPS_PER_PASS = 5
 
 
 class NotConvergedError(RuntimeError):
@@ -40,19 +40,25 @@ def solve_flow(
     """Solve `value = base + sum(weight * value of source)` within a relative `tolerance`.
 
     `unknowns` has `(node, base)`, every base positive. Weights are not negative, and any flow
-    through them dies out. Then the share of its base that a node would still gain in one more
-    step bounds the relative error of all values, once it is the largest such share.
+    through them dies out. Each step adds a smaller gain; once the gains shrink at a common rate,
+    all the remaining ones are added as a geometric series. The largest residual, as a share of its
+    node's base, bounds the relative error of every value.
     """
     matrix, loop = _Matrix(weights), LoopState()
-    bases = materialize(unknowns.select("node", "base"))
-    constant = bases.selectExpr("node", "base", "base AS value")
-    state = constant.withColumn("gain", F.col("base"))
+    constant = reusable(unknowns).selectExpr("node", "base", "base AS value")
+    gain, last_gain = F.col("gain"), F.col("last_gain")
+    state = _add_up(
+        constant.withColumn("last_gain", F.col("base")),
+        matrix.terms(constant.withColumnRenamed("base", "gain")),
+    )
     for _ in range(0, max_steps, _STEPS_PER_PASS):
         for _ in range(_STEPS_PER_PASS):
             state = _add_up(constant, matrix.terms(state.drop("base")))
-        state = loop.advance(state)
-        if state.where(F.col("gain") > tolerance * F.col("base")).isEmpty():
-            return state.select("node", "value")
+        state = loop.advance(state, rate=F.try_divide(F.sum(gain), F.sum(last_gain)))
+        rate = loop.totals["rate"] if 0 < (loop.totals["rate"] or 0) < 1 else 0.0
+        residual = F.abs(gain - rate * last_gain) / (1 - rate)
+        if state.where(residual > tolerance * F.col("base")).isEmpty():
+            return state.select("node", (F.col("value") + gain * rate / (1 - rate)).alias("value"))
     raise NotConvergedError(f"values still grow after {max_steps} steps")
 
 
@@ -71,15 +77,18 @@ def solve_symmetric(
     )
     residual, image = F.col("residual"), F.col("image")
     scaled = residual / F.col("diagonal")
+    sums = {
+        "energy": F.sum(residual * scaled),
+        "curvature": F.sum(image * scaled),
+        "squared_length": F.sum(residual * residual),
+    }
     last_energy = stride = None
     for _ in range(max_steps):
         off_diagonal = matrix.terms(state.select("node", scaled.alias("image")))
-        state = loop.advance(_add_up(state.withColumn("image", residual), off_diagonal))
-        energy, curvature, squared_length = state.agg(
-            F.sum(residual * scaled), F.sum(image * scaled), F.sum(residual * residual)
-        ).first()
-        if (squared_length or 0.0) <= max_residual**2:
+        state = loop.advance(_add_up(state.withColumn("image", residual), off_diagonal), **sums)
+        if (loop.totals["squared_length"] or 0.0) <= max_residual**2:
             return state.select("node", "value")
+        energy, curvature = loop.totals["energy"], loop.totals["curvature"]
         momentum = energy / last_energy if last_energy else 0.0
         stride = energy / (curvature - (momentum * energy / stride if stride else 0.0))
         last_energy = energy
@@ -97,5 +106,5 @@ def solve_symmetric(
 
 def _add_up(own: DataFrame, terms: DataFrame) -> DataFrame:
     rows = own.unionByName(terms, allowMissingColumns=True)
-    totals = [F.expr(f"sum({column}) AS {column}") for column in rows.columns if column != "node"]
-    return rows.groupBy("node").agg(*totals)
+    columns = [column for column in rows.columns if column != "node"]
+    return rows.groupBy("node").agg(*(F.expr(f"coalesce(sum({c}), 0) AS {c}") for c in columns))

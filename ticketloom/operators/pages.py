@@ -1,24 +1,18 @@
 """From raw export replies to flat change logs.
 
-Replies are parsed into variants and typed member by member, so an oddly shaped value costs that
-value and never its record or its page.
+An oddly shaped value costs that value, and never its record or its page.
 """
 
 from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import (
-    IntegralType,
-    StructField,
-    StructType,
-    TimestampNTZType,
-    VariantType,
-)
+from pyspark.sql.types import StructField, StructType, TimestampNTZType, VariantType
 
 from ticketloom.config import ENTITY_KEYS
 from ticketloom.functions import json_text
 from ticketloom.functions.clock import parse_utc
+from ticketloom.functions.reuse import built_once
 from ticketloom.operators.skew import is_small
 from ticketloom.sources.logs import Logs
 from ticketloom.sources.schemas import DEFAULT_SCHEMA, ExportSchema
@@ -28,9 +22,6 @@ OK = "ok"
 # Verdicts on replies that claim success but cannot be loaded; a strict run fails on them.
 BROKEN_VERDICTS = ("malformed", "no_tickets")
 
-# The cheapest type to read an array as when only its presence or length matters.
-_ANY_ARRAY = "array<boolean>"
-
 
 def spread_pages(pages: DataFrame) -> DataFrame:
     """Deal a small page table out to all cores; a large one already comes in enough splits.
@@ -41,39 +32,22 @@ def spread_pages(pages: DataFrame) -> DataFrame:
     return pages.repartition(cores, "page_no") if is_small(pages) else pages
 
 
-def judge_pages(pages: DataFrame, arrays: Mapping[str, str] | None = None) -> DataFrame:
-    """Parse every reply once and add its `verdict`, `next_page` and three record arrays.
+def judge_pages(pages: DataFrame, record_types: Mapping[str, str] | None = None) -> DataFrame:
+    """Parse every reply and add its `verdict`, `next_page` and three record arrays.
 
     The verdict is 'rate_limited', 'http_error', 'malformed', 'no_tickets' or 'ok'. Only ok pages
-    have a link and arrays, and only the others keep their `body`. `arrays` gives the SQL type to
-    read each entity's array as; one that is absent or no array is null.
+    have a link and arrays, and only the others keep their `body`. An array that is absent or no
+    array is null. `record_types` gives each entity's SQL type; by default only ids are read.
     """
-    types = dict.fromkeys(ENTITY_KEYS, _ANY_ARRAY) | dict(arrays or {})
-    status, body, parsed = F.col("http_status"), F.col("body"), F.col("_parsed")
-    is_object = (status == 200) & body.rlike(r"\A\s*\{")
+    reply = _reply(**record_types or dict.fromkeys(ENTITY_KEYS, "struct<id:string>"))
     # Filters cannot move below a generator, so Spark does not parse again for each of them.
-    read = pages.withColumn(
-        "_parsed", F.explode(F.array(F.when(is_object, json_text.document(body))))
-    ).withColumn(
-        "verdict",
-        F.when(status == 429, "rate_limited")
-        .when(~status.eqNullSafe(200), "http_error")
-        .when(parsed.isNull(), "malformed")
-        .when(json_text.value_at(parsed, ".tickets", _ANY_ARRAY).isNull(), "no_tickets")
-        .otherwise(OK),
-    )
-    content = {
-        "next_page": json_text.as_string(json_text.value_at(parsed, ".next_page")),
-        **{entity: json_text.value_at(parsed, f".{entity}", types[entity]) for entity in types},
-    }
-    ok = F.col("verdict") == OK
-    kept = {"body": F.when(~ok, body)} | {name: F.when(ok, part) for name, part in content.items()}
-    return read.withColumns(kept).drop("_parsed")
+    parsed = pages.withColumn("_reply", F.explode(F.array(reply)))
+    return parsed.withColumns(_findings()).drop("_reply")
 
 
 def parse_pages(pages: DataFrame, schema: ExportSchema = DEFAULT_SCHEMA) -> DataFrame:
     """`judge_pages` with each record cut down to the members that `schema` declares."""
-    return judge_pages(pages, {name: _raw_array(schema.record(name)) for name in ENTITY_KEYS})
+    return judge_pages(pages, {name: _delivered_type(schema.record(name)) for name in ENTITY_KEYS})
 
 
 def page_summaries(judged: DataFrame) -> DataFrame:
@@ -122,21 +96,60 @@ def page_logs(parsed: DataFrame, schema: ExportSchema = DEFAULT_SCHEMA) -> Logs:
     )
 
 
-def _raw_array(members: StructType) -> str:
-    """Integers and times are read raw: Spark's casts would take `"7"` or `7.5` for an id."""
+@built_once
+def _reply(**record_types: str) -> Column:
+    """A struct of the link and the three arrays; null unless a success with one JSON object.
+
+    A reply that fits the types is read in one pass. Any other is parsed without a schema, freed
+    of the arrays and records that would derail the typed reader, and then read leniently.
+    """
+    body = F.col("body")
+    arrays = ",".join(f"{entity}:array<{record}>" for entity, record in record_types.items())
+    reply_type = f"struct<next_page:variant,{arrays}>"
+
+    def tidied(parsed: Column) -> Column:
+        kept = {"next_page": "variant"} | dict.fromkeys(record_types, "array<map<string,variant>>")
+        parts = [json_text.value_at(parsed, f".{name}", kept[name]).alias(name) for name in kept]
+        return F.when(parsed.isNotNull(), F.to_json(F.struct(*parts)))
+
+    salvaged = json_text.let(json_text.document(body), tidied)
+    read = F.coalesce(
+        json_text.conforming(body, reply_type),
+        F.from_json(salvaged, reply_type, json_text.STANDARD_JSON),
+    )
+    return F.when((F.col("http_status") == 200) & body.rlike(r"\A\s*\{"), read)
+
+
+@built_once
+def _findings() -> dict[str, Column]:
+    status, reply = F.col("http_status"), F.col("_reply")
+    ok = reply["tickets"].isNotNull()
+    verdict = (
+        F.when(status == 429, "rate_limited")
+        .when(~status.eqNullSafe(200), "http_error")
+        .when(reply.isNull(), "malformed")
+        .when(~ok, "no_tickets")
+        .otherwise(OK)
+    )
+    return {
+        "body": F.when(~ok, F.col("body")),
+        "verdict": verdict,
+        "next_page": F.when(ok, json_text.as_string(reply["next_page"])),
+        **{entity: F.when(ok, reply[entity]) for entity in ENTITY_KEYS},
+    }
+
+
+def _delivered_type(members: StructType) -> str:
+    """A record's SQL type as it is delivered, with times still being text."""
 
-    def raw_type(member: StructField) -> str:
-        if isinstance(member.dataType, IntegralType):
-            return "variant"
+    def delivered(member: StructField) -> str:
         return "string" if member.dataType == TimestampNTZType() else member.dataType.simpleString()
 
-    fields = ",".join(f"`{member.name}`:{raw_type(member)}" for member in members)
-    return f"array<struct<{fields}>>"
+    fields = ",".join(f"`{member.name}`:{delivered(member)}" for member in members)
+    return f"struct<{fields}>"
 
 
-def _typed(raw: Column, member: StructField) -> Column:
-    if isinstance(member.dataType, IntegralType):
-        return json_text.as_integer(raw).try_cast(member.dataType)
+def _typed(delivered: Column, member: StructField) -> Column:
     if member.dataType == TimestampNTZType():
-        return parse_utc(raw)
-    return json_text.as_json_text(raw) if member.dataType == VariantType() else raw
+        return parse_utc(delivered)
+    return json_text.as_json_text(delivered) if member.dataType == VariantType() else delivered

@@ -19,10 +19,12 @@ from ticketloom.functions.measures import (
     measures,
     tally_tickets,
 )
+from ticketloom.functions.reuse import built_once
 
 GROUP_SECTION, AGENT_SECTION = "group", "agent"
 
 
+@built_once
 def in_scope(as_of: datetime, days: int = 7) -> Column:
     """Whether a ticket was solved in the period or is unfinished, at any age; never null."""
     return in_window(F.col("solved_at"), as_of, days) | ~F.col("completed")
@@ -65,7 +67,8 @@ def group_scorecard(scoped: DataFrame, within: Sequence[str] = ()) -> DataFrame:
     return tallies.select(*within, "assignee_group", *group_measures())
 
 
-def group_measures() -> list[Column]:
+@built_once
+def group_measures() -> Sequence[Column]:
     """A group's row from its tallies. Without a completed ticket, quality is null, counts too."""
     judged = F.col("solved_tickets") > 0
     quality = [F.when(judged, measure(name)).alias(name) for name in QUALITY_MEASURES]

@@ -12,7 +12,6 @@ Query = Callable[[SparkSession, str], DataFrame]
 
 _MODULES = (reports, facts, exports, analyses, history, audits, streams, models, steps)
 _SQL_FOLDER = resources.files("ticketloom.plans") / "sql"
-_SHARED = "shared_definitions"
 
 
 def all_queries() -> dict[str, Query]:
@@ -33,9 +32,15 @@ def all_statements() -> dict[str, str]:
     The statements read views named after the stored tables. They are written independently of the
     Spark code, in the plainest way and not the fastest, to serve as its specification in tests.
     """
-    texts = {
-        file.name.removesuffix(".sql"): file.read_text(encoding="utf-8")
-        for file in _SQL_FOLDER.iterdir()
+    files = {name: _SQL_FOLDER / f"{name}.sql" for name in all_queries()}
+    return {
+        name: with_shared_definitions(file.read_text(encoding="utf-8"))
+        for name, file in files.items()
+        if file.is_file()
     }
-    shared = texts.pop(_SHARED)
-    return {name: f"{shared}SELECT * FROM (\n{text})" for name, text in sorted(texts.items())}
+
+
+def with_shared_definitions(statement: str) -> str:
+    """A complete statement from one that uses shared terms such as `facts` or `timeline`."""
+    shared = (_SQL_FOLDER / "shared_definitions.sql").read_text(encoding="utf-8")
+    return f"{shared}SELECT * FROM (\n{statement})"

@@ -1,9 +1,12 @@
 """Queries that replay the stored tables through a streaming job and return what it stored."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from ticketloom.plans import setting
 from ticketloom.sources.logs import Logs, read_log
+from ticketloom.sources.store import concurrently
 from ticketloom.streaming import activity, alerts, ingest, scorecard
 from ticketloom.streaming.feeds import replay_log, replay_pages
 
@@ -22,7 +25,7 @@ def stream_current_tickets(spark: SparkSession, folder: str) -> DataFrame:
 
 def stream_live_scorecard(spark: SparkSession, folder: str) -> DataFrame:
     """The group scorecard, kept live from all three feeds."""
-    feeds = Logs.build(lambda entity: _feed(spark, folder, entity))
+    feeds = Logs(*_feeds(spark, folder, *Logs._fields))
     return scorecard.live_scorecard(feeds, _root(spark), setting.REPORT_END).catch_up()
 
 
@@ -38,7 +41,7 @@ def stream_agent_sessions(spark: SparkSession, folder: str) -> DataFrame:
 
 def stream_solves_with_metrics(spark: SparkSession, folder: str) -> DataFrame:
     """Solved-ticket records with the metric records made just after them, or with none."""
-    feeds = _feed(spark, folder, "tickets"), _feed(spark, folder, "metric_sets")
+    feeds = _feeds(spark, folder, "tickets", "metric_sets")
     return activity.solves_with_metrics(*feeds, _root(spark)).catch_up()
 
 
@@ -58,5 +61,9 @@ def _feed(spark: SparkSession, folder: str, entity: str) -> DataFrame:
     return replay_log(log, setting.output_folder(spark, entity), entity)
 
 
+def _feeds(spark: SparkSession, folder: str, *entities: str) -> list[DataFrame]:
+    return concurrently(spark, (partial(_feed, spark, folder, entity) for entity in entities))
+
+
 def _root(spark: SparkSession) -> str:
     return setting.output_folder(spark, "stream")

@@ -6,13 +6,18 @@ sizes and column pruning. Each gets a fresh folder that goes away when the appli
 
 import tempfile
 import uuid
+from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from ticketloom.sources.files import Files
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+# A reader unpacks up to a whole row group at once, and one row can be a page of 1,000 tickets.
+_ROW_GROUP_BYTES = 16 * 2**20
+
 
 class Scratch:
     """A fresh folder for intermediate tables. A `with` block removes it on the way out."""
@@ -43,7 +48,7 @@ class Scratch:
         """Compute `rows` once and return them as read from storage."""
         self._tables += 1
         table = self.path(f"table-{self._tables}")
-        rows.write.parquet(table)
+        rows.write.option("parquet.block.size", _ROW_GROUP_BYTES).parquet(table)
         return self._spark.read.schema(rows.schema).parquet(table)
 
 
@@ -51,12 +56,19 @@ class LoopState:
     """Stores the state of an iterative job after each pass and drops the one before."""
 
     def __init__(self) -> None:
+        self.totals: dict[str, Any] = {}
         self._current: Scratch | None = None
 
-    def advance(self, rows: DataFrame) -> DataFrame:
-        """Compute the next state, which may read the current one, and return it as stored."""
+    def advance(self, rows: DataFrame, **totals: Column) -> DataFrame:
+        """Compute the next state, which may read the current one, and return it as stored.
+
+        Its number of `rows` and the aggregates in `totals` are gathered while it is written.
+        """
         outdated, self._current = self._current, Scratch(rows.sparkSession, "loop")
-        stored = self._current.keep(rows)
+        seen = Observation()
+        named = [total.alias(name) for name, total in ({"rows": F.count("*")} | totals).items()]
+        stored = self._current.keep(rows.observe(seen, *named))
+        self.totals = seen.get
         if outdated:
             outdated.remove()
         return stored

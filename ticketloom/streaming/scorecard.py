@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from ticketloom.config import DEFAULT_CONFIG, DURATIONS, ENTITY_KEYS, ReportConfig
 from ticketloom.functions.measures import TALLIES, add_tallies, contributions
-from ticketloom.functions.ticket_fields import assignee_group
+from ticketloom.functions.ticket_fields import assignee_group, is_deleted
 from ticketloom.operators.facts import ticket_measures
 from ticketloom.operators.scorecards import group_measures, in_scope
 from ticketloom.operators.versions import append_batches, version_rank
@@ -78,8 +78,9 @@ def _corrections(
     if _CONTRIBUTIONS.name in draft:
         earlier = _CONTRIBUTIONS.read(draft, tickets.select("ticket_id"))
         taken_back = [earlier.selectExpr("assignee_id", *(f"-{n} AS {n}" for n in TALLIES))]
+    left = is_deleted(F.col("status")) | ~in_scope(as_of, config.days)
     current = ticket_measures(tickets, config).select(
-        "ticket_id", "assignee_id", *contributions(), (~in_scope(as_of, config.days)).alias("left")
+        "ticket_id", "assignee_id", *contributions(), left.alias("left")
     )
     return append_batches(_CONTRIBUTIONS.upsert(draft, current, remove="left"), *taken_back)
 
