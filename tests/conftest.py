@@ -4,9 +4,8 @@ import os
 
 import pytest
 
-from tests.helpers import settings
+from tests.helpers import AS_IF_HUGE, settings
 from ticketloom import build_session
-from ticketloom.operators.skew import HOT_KEY_ROWS_SETTING
 
 
 @pytest.fixture(scope="session")
@@ -36,6 +35,6 @@ def data_dir():
 
 @pytest.fixture
 def as_if_huge(spark):
-    """Plan as for very large tables: nothing is broadcast, and keys with a few rows are hot."""
-    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1", HOT_KEY_ROWS_SETTING: "12"}):
+    """Run a test with the plans that very large tables get."""
+    with settings(spark, AS_IF_HUGE):
         yield
