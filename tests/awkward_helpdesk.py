@@ -15,6 +15,7 @@ DAYS = ["2023-09-30", "2023-11-05", "2023-12-31", "2024-01-15", "2024-01-20", "2
 DAYS += ["2024-01-24", "2024-01-27", "2024-01-29", "2024-02-01", "2024-03-10"]
 OFFSETS = [timedelta(minutes=minutes) for minutes in (0, 0, 0, 5, 30, 60, 150, 540, 1020)]
 OFFSETS += [timedelta(microseconds=1), timedelta(microseconds=-1)]
+UNREADABLE_TIMES = [None, "", "soon", "2024-13-40T25:61:00Z"]
 STATUSES = ["solved", "closed", "open", "pending"] * 3 + ["solved", "new", "new", "hold"]
 STATUSES += ["deleted", None, "", "Solved", "open "]
 NAMES = ["Ann", "Ann", "Bo", "bot", "Bot", None, "", " Ann", "A & <B>", 'say "hi",\r\nok\\']
@@ -96,7 +97,7 @@ class _Maker:
             "id": self.pick(range(10**6)),
             "ticket_id": self.often(BUSY_TICKET, range(1, 320)),
             "updated_at": self.rarely(self.moment()),
-            "solved_at": self.rarely(solved_at, self.pick([None, "", "soon", "2024-13-40T25:61:00Z"])),
+            "solved_at": self.rarely(solved_at, self.pick(UNREADABLE_TIMES)),
             "replies": self.pick([None, 0, 1, 1, 2]),
             **{f"{name}_time_in_minutes": self.pick(DURATIONS) for name in DURATION_MULTIPLES},
         }
@@ -135,7 +136,8 @@ class _Maker:
             "metric_sets": self.rarely(records(self.metric_set)),
             "next_page": self.rarely(link(), self.pick([None, "", 5])),
         }
-        body = json.dumps(reply, default=lambda at: at.isoformat() + "Z", indent=self.rarely(None, 1))
+        indent = self.rarely(None, 1)
+        body = json.dumps(reply, default=lambda moment: moment.isoformat() + "Z", indent=indent)
         damaged = self.pick([None, "", body[:-9], f"[{body}]", body + body, "<html>down</html>"])
         status = self.pick([200] * 8 + [429, 503])
         return page(number, self.rarely(self.rarely(body, damaged), damaged), status, link())

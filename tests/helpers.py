@@ -7,11 +7,12 @@ from html.parser import HTMLParser
 import duckdb
 
 from ticketloom.operators.skew import HOT_KEY_ROWS_SETTING
+from ticketloom.sources.logs import LOG_TABLES
 
 # Plan as for very large tables: nothing is broadcast, and keys with a few rows are hot.
 AS_IF_HUGE = {"spark.sql.autoBroadcastJoinThreshold": "-1", HOT_KEY_ROWS_SETTING: "12"}
 
-TABLES = ("ticket_versions", "metric_set_versions", "user_versions", "export_pages", "contact_lists")
+TABLES = (*LOG_TABLES.values(), "export_pages", "contact_lists")
 
 
 def rows_of(frame):

@@ -11,7 +11,7 @@ from tests.builders import ticket, write_helpdesk
 from tests.helpers import AS_IF_HUGE, rows_of, run_sql, settings
 from ticketloom.analytics.agents import review_sample
 from ticketloom.models.completion import expected_hours_to_completion
-from ticketloom.plans import analyses, models, setting
+from ticketloom.plans import analyses, inputs, models
 from ticketloom.plans.catalog import all_statements, with_shared_definitions
 
 
@@ -146,7 +146,7 @@ def test_expected_hours_are_null_where_a_ticket_might_never_finish(spark, tmp_pa
         for key, journey in enumerate(journeys)
         for hour, (queue, status) in enumerate(journey)
     ]
-    log = setting.ticket_log(spark, write_helpdesk(tmp_path, tickets=versions))
+    log = inputs.ticket_log(spark, write_helpdesk(tmp_path, tickets=versions))
     rows = expected_hours_to_completion(log, direct_limit=direct_limit).collect()
     never = dict.fromkeys([(2, "new"), (2, "open"), (2, "pending")])
     finite = {(None, "new"): pytest.approx(3, rel=1e-3), (None, "open"): pytest.approx(2, rel=1e-3)}
@@ -175,7 +175,7 @@ def test_review_sample_is_repeatable_and_fair(spark):
     )
 
     def draw(rows, seed):
-        return sorted(rows_of(review_sample(rows, setting.REPORT_END, seed)))
+        return sorted(rows_of(review_sample(rows, inputs.REPORT_END, seed)))
 
     drawn = draw(tickets, 1)
     assert drawn == draw(tickets.repartition(3), 1) != draw(tickets, 2)

@@ -48,7 +48,8 @@ def test_extra_columns_pass_through_without_clashing(logs):
 
 
 def test_csv_keeps_difficult_values_and_other_tools_can_read_it(spark, tmp_path):
-    texts = ['a,"b"', "back\\slash\\", " padded\t", "one\ntwo\r\nthree\r", "\U0001f600", '""', "#", "null"]
+    texts = ['a,"b"', "back\\slash\\", " padded\t", "one\ntwo\r\nthree\r", "\U0001f600"]
+    texts += ['""', "#", "null"]
     versions = [
         ticket(2**63 - 1 - n, datetime(2024, 3, 10, 2, 30, 0, n), text, tags=[text, None, ""] * n)
         for n, text in enumerate(texts)

@@ -43,7 +43,7 @@ def test_business_minutes_need_an_object_with_a_number(spark):
     nothing = ["90", '{"business":null}', '{"business":"5"}', '{"business":true}', "", None]
     nothing += ['{"business":05}', '{"business":5,}', '{"business":NaN}', '{"business":"NaN"}']
     nothing += ['{"business":5,"business":"x"}']
-    readable = {'{"calendar":9,"business":5}': 5.0, '{"business":-1.5}': -1.5, '{"business":1e2}': 100}
+    readable = {'{"a":9,"business":5}': 5.0, '{"business":-1.5}': -1.5, '{"business":1e2}': 100}
     assert_maps(spark, ticket_fields.business_minutes, readable | dict.fromkeys(nothing))
 
 
@@ -151,11 +151,11 @@ def test_calendar_helpers_ignore_the_session_zone(spark):
 
 def test_business_time_skips_nights_and_weekends(spark):
     friday_afternoon = clock.instant(datetime(2024, 1, 5, 16))
-    hours = {"01-05 16:30": 0.5, "01-07 12:00": 1, "01-08 09:00": 1, "01-08 23:00": 9, "01-19 16:00": 80}
+    hours = {"05 16:30": 0.5, "07 12:00": 1, "08 09:00": 1, "08 23:00": 9, "19 16:00": 80}
     assert_maps(
         spark,
         lambda end: clock.business_seconds_between(friday_afternoon, end) / 3600,
-        {datetime.fromisoformat(f"2024-{end}"): worked for end, worked in hours.items()},
+        {datetime.fromisoformat(f"2024-01-{end}"): worked for end, worked in hours.items()},
         "timestamp_ntz",
     )
 
@@ -164,7 +164,8 @@ def test_numbers_are_formatted_from_their_exact_binary_value(spark):
     values = [0.125, 2.675, 0.025, 0.005, 1234.5, -0.001]
     values += [part / whole * 100 for whole in range(1, 161) for part in range(whole + 1)]
     values += [minutes / 20 / 60 for minutes in range(5000)]
-    assert evaluate(spark, formatting.format_hours, values, "double") == [f"{v:.2f}" for v in values]
+    shown = evaluate(spark, formatting.format_hours, values, "double")
+    assert shown == [f"{value:.2f}" for value in values]
     assert_maps(spark, formatting.format_percentage, {3.125: "3.12%", None: "Not Rated"}, "double")
     assert_maps(spark, formatting.format_hours, {None: "Not Rated"}, "double")
 

@@ -41,7 +41,8 @@ def test_a_flow_that_never_dies_out_fails(spark):
 
 
 def test_symmetric_system(spark):
-    unknowns = spark.sql("FROM VALUES (0, 4D, 1D), (1, 3D, 2D), (2, 5D, 3D) t(node, diagonal, target)")
+    rows = "(0, 4D, 1D), (1, 3D, 2D), (2, 5D, 3D)"
+    unknowns = spark.sql(f"FROM VALUES {rows} t(node, diagonal, target)")
     weights = spark.sql("FROM VALUES (0, 1, 2D), (1, 0, 2D) t(node, source, weight)")
     solved = [value for _, value in sorted(rows_of(solve_symmetric(unknowns, weights, 1e-9)))]
     assert solved == pytest.approx(np.linalg.solve([[4, 2, 0], [2, 3, 0], [0, 0, 5]], [1, 2, 3]))

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tests.awkward_helpdesk import write_awkward_helpdesk
 from tests.helpers import html_tables
 from ticketloom import export_to_ticket_facts, weekly_report
-from ticketloom.plans import exports, reports, setting, steps
+from ticketloom.plans import exports, inputs, reports, steps
 from ticketloom.sources.logs import read_export_pages
 from ticketloom.sources.scratch import materialize
 
@@ -18,7 +18,7 @@ def folder(tmp_path_factory):
 
 @pytest.fixture(scope="module")
 def facts(spark, folder):
-    return materialize(setting.all_facts(spark, folder))
+    return materialize(inputs.all_facts(spark, folder))
 
 
 def shown(facts):
@@ -26,7 +26,7 @@ def shown(facts):
     return [
         [table.columns]
         + sorted(["" if cell is None else str(cell) for cell in row] for row in table.collect())
-        for table in weekly_report(facts, setting.REPORT_END).tables()
+        for table in weekly_report(facts, inputs.REPORT_END).tables()
     ]
 
 

@@ -1,7 +1,5 @@
 """Models are judged on tickets that they have not seen, and may not peek at the answers."""
 
-from datetime import timedelta
-
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -11,7 +9,7 @@ from tests.helpers import assert_same_rows, rows_of, run_sql
 from ticketloom.functions.clock import instant
 from ticketloom.models import forecast, predictions, token_model
 from ticketloom.models.agent_scores import WORKING_PATTERN
-from ticketloom.plans import models, setting
+from ticketloom.plans import inputs, models
 from ticketloom.plans.catalog import with_shared_definitions
 
 
@@ -47,7 +45,7 @@ def test_escalations_are_ranked_and_calibrated(spark, stored):
     tickets = models.bot_escalation_model(spark, stored).toPandas()
     assert len(tickets) >= 1000
     assert area_under_curve(tickets.escalated, tickets.escalation_probability) >= 0.67
-    assert tickets.escalation_probability.mean() == pytest.approx(tickets.escalated.mean(), abs=0.07)
+    assert abs(tickets.escalation_probability.mean() - tickets.escalated.mean()) <= 0.07
 
 
 def test_most_tickets_are_routed_to_their_final_queue(spark, stored):
@@ -129,7 +127,7 @@ def test_every_awkward_row_gets_a_finite_answer(spark, awkward, name):
 
 
 def test_later_ratings_do_not_reach_the_model(spark, awkward, tmp_path):
-    measured = setting.measured(spark, awkward)
+    measured = inputs.measured(spark, awkward)
     later = F.col("solved_at") >= instant(models.TRAINING_END)
     spoiled = measured.withColumn("score", F.when(later, "bad").otherwise(F.col("score")))
     first, second = (
@@ -140,7 +138,7 @@ def test_later_ratings_do_not_reach_the_model(spark, awkward, tmp_path):
 
 
 def test_later_tickets_do_not_reach_the_forecast(spark, data_dir):
-    tickets = setting.tickets(spark, f"{data_dir}/sf0.01")
+    tickets = inputs.tickets(spark, f"{data_dir}/sf0.01")
     earlier = tickets.where(F.col("created_at").cast("date") < models.FORECAST_START)
     first, second = (
         forecast.ticket_volume_forecast(rows, models.FORECAST_START).drop("actual_tickets")

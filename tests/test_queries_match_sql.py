@@ -38,8 +38,9 @@ def on_stored_tables(spark, data_dir):
 
 @pytest.fixture(scope="module")
 def on_awkward_tables(spark, tmp_path_factory):
+    folder = write_awkward_helpdesk(tmp_path_factory.mktemp("awkward"))
     with settings(spark, AS_IF_HUGE):
-        return run_all(spark, write_awkward_helpdesk(tmp_path_factory.mktemp("awkward")), STATEMENTS)
+        return run_all(spark, folder, STATEMENTS)
 
 
 @pytest.fixture(scope="module")

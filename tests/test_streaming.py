@@ -116,7 +116,8 @@ def test_a_late_metric_record_replaces_the_unmatched_row_for_good(inbox):
 
 def test_an_earlier_bad_rating_corrects_the_alert(spark, inbox, tmp_path):
     lookups = write_helpdesk(tmp_path / "lookups", users=[user(7, START, "Ann")])
-    job = alerts.bad_rating_alerts(inbox.feeds.tickets, read_log(spark, lookups, "users"), inbox.root)
+    users = read_log(spark, lookups, "users")
+    job = alerts.bad_rating_alerts(inbox.feeds.tickets, users, inbox.root)
     undated = inbox.deliver(job, tickets=[ticket(1, None, "solved", None, "bad")])
     assert rows_of(undated) == [(1, None, None, None, None)]
     late = [ticket(1, START, "solved", 7, "bad", "pro"), ticket(1, after(days=1), "deleted")]

@@ -112,9 +112,9 @@ def repeat_contacts(measured: DataFrame, days: int = 7) -> DataFrame:
     A requester's solves and new tickets are sorted together and each solve looks at the next new
     ticket, so a monitoring account with countless tickets is never paired with itself.
     """
-    credited = F.col("completed") & F.col("name").isNotNull()
+    credited_at = F.when(F.col("completed") & F.col("name").isNotNull(), F.col("solved_at"))
     filing = F.struct(F.col("created_at").alias("at"), F.lit(False).alias("is_solve"))
-    solve = F.struct(F.when(credited, F.col("solved_at")).alias("at"), F.lit(True).alias("is_solve"))
+    solve = F.struct(credited_at.alias("at"), F.lit(True).alias("is_solve"))
     events = reusable(
         measured.where(F.col("requester_id").isNotNull())
         .select("requester_id", "ticket_id", "name", "replies", F.inline(F.array(filing, solve)))

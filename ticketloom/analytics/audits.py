@@ -1,4 +1,4 @@
-"""Checks on the report and on the logs behind it."""
+"""Checks on the report, on the logs behind it and on its recipients."""
 
 from collections.abc import Sequence
 from datetime import datetime
@@ -6,13 +6,21 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ticketloom.config import DEFAULT_CONFIG, ENTITY_KEYS, ReportConfig
-from ticketloom.functions.clock import in_window
+from ticketloom.config import (
+    COMPLETED_STATUSES,
+    DEFAULT_CONFIG,
+    DELETED_STATUS,
+    ENTITY_KEYS,
+    UNFINISHED_STATUSES,
+    ReportConfig,
+)
+from ticketloom.functions.clock import HOUR, in_window, seconds_between
 from ticketloom.functions.measures import satisfaction_pct
-from ticketloom.functions.ticket_fields import is_backlog, is_deleted
+from ticketloom.functions.ticket_fields import is_backlog, is_completed, is_deleted
 from ticketloom.operators import facts
 from ticketloom.operators.ordered import KeyOrder, least_after, previous
 from ticketloom.operators.scorecards import completed_only, report_scope
+from ticketloom.operators.timeline import Timeline
 from ticketloom.operators.versions import append_batches, latest_tickets
 from ticketloom.sources.logs import Logs
 
@@ -36,6 +44,8 @@ TICKET_LINKS = {
     "metric_set": ("ticket_id", "metric_sets"),
 }
 
+_MAIL_ADDRESS = r"\A[^@\s]+@[^@\s]+\.[^@\s]+\z"
+
 
 def report_reconciliation(
     logs: Logs, as_of: datetime, config: ReportConfig = DEFAULT_CONFIG
@@ -155,7 +165,7 @@ def broken_references(logs: Logs) -> DataFrame:
     Mentions and arrivals are both reduced to one row per id before they meet.
     """
     links = [
-        F.struct(F.lit(kind).alias("kind"), F.lit(entity).alias("entity"), F.col(column).alias("id"))
+        F.expr(f"struct('{kind}' AS kind, '{entity}' AS entity, {column} AS id)")
         for kind, (column, entity) in TICKET_LINKS.items()
     ]
     from_tickets = (
@@ -172,6 +182,57 @@ def broken_references(logs: Logs) -> DataFrame:
     from_metric_sets = arrived["metric_sets"].selectExpr(
         "'ticket' AS kind", "'tickets' AS entity", "id", "1L AS referrers"
     )
-    known = append_batches(*(ids.withColumn("entity", F.lit(name)) for name, ids in arrived.items()))
+    known = append_batches(
+        *(ids.withColumn("entity", F.lit(entity)) for entity, ids in arrived.items())
+    )
     missing = from_tickets.unionByName(from_metric_sets).join(known, ["entity", "id"], "left_anti")
     return missing.select("kind", F.col("id").alias("missing_id"), "referrers")
+
+
+def stale_metric_sets(logs: Logs) -> DataFrame:
+    """Completed tickets whose newest metric set was made before they were last completed.
+
+    Its solve time and durations describe an earlier state, so the report misses such a ticket or
+    puts it in the wrong week until the metric set is fetched again.
+    """
+    completions = (
+        Timeline.of(logs.tickets, "status")
+        .where(F.col("status").isin(*COMPLETED_STATUSES, *UNFINISHED_STATUSES, DELETED_STATUS))
+        .with_column("completed", is_completed(F.col("status")))
+        .changes("completed")
+        .with_next()
+        .where(F.col("completed") & F.col("next").isNull())
+    )
+    measured_at, completed_at = F.col("metric_updated_at"), F.col("updated_at")
+    stale = facts.join_metrics(completions, logs.metric_sets).where(measured_at < completed_at)
+    return stale.select(
+        "ticket_id",
+        completed_at.alias("completed_at"),
+        "metric_id",
+        measured_at,
+        (seconds_between(measured_at, completed_at) / HOUR).alias("hours_behind"),
+    )
+
+
+def recipient_audit(contact_lists: DataFrame) -> DataFrame:
+    """Per audience, how many of its contacts a message can and may reach, and why not the others.
+
+    Messages carry their lists untouched, so this is the place to see what a sender would reject.
+    Addresses compare without case and outer spaces, and one opt-out covers all their entries.
+    """
+    contacts = contact_lists.select("audience_id", F.posexplode_outer("data").alias("at", "who"))
+    addresses = contacts.groupBy("audience_id", F.lower(F.trim("who.email")).alias("address")).agg(
+        F.count("at").alias("entries"), F.count_if("who.unsubscribed").alias("opt_outs")
+    )
+    entries, opted_out = F.col("entries"), F.col("opt_outs") > 0
+    valid = F.coalesce(F.col("address").rlike(_MAIL_ADDRESS), F.lit(False))
+    counts = {
+        "invalid_contacts": F.when(~valid, entries),
+        "unsubscribed_contacts": F.when(valid & opted_out, entries),
+        "repeated_contacts": F.when(valid & ~opted_out, entries - 1),
+        "reachable_addresses": F.when(valid & ~opted_out, 1),
+    }
+    return addresses.groupBy("audience_id").agg(
+        F.sum(entries).alias("contacts"),
+        *(F.sum(count.otherwise(0)).alias(name) for name, count in counts.items()),
+    )

@@ -7,15 +7,25 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ticketloom.config import DEFAULT_CONFIG, ReportConfig
-from ticketloom.functions.clock import DAY, instant, seconds_between
+from ticketloom.functions.clock import DAY, instant, seconds_between, week_start
 from ticketloom.functions.custom_fields import custom_field_value
-from ticketloom.functions.ticket_fields import is_backlog
+from ticketloom.functions.ticket_fields import is_backlog, is_completed
 from ticketloom.operators.grouping import top_per_key
-from ticketloom.operators.ordered import scan, total_before
+from ticketloom.operators.ordered import previous, scan, total_before
 from ticketloom.operators.timeline import Timeline
 
 AGE_BAND_DAYS = (1, 7, 30)
 
+# The ways into and out of a queue's backlog. "Set aside" is put on hold, deleted or the like.
+BACKLOG_FLOWS = {
+    "opened": 1,
+    "reopened": 1,
+    "moved_in": 1,
+    "completed": -1,
+    "set_aside": -1,
+    "moved_out": -1,
+}
+
 
 def backlog_ageing(
     tickets: DataFrame, as_of: datetime, band_days: Sequence[int] = AGE_BAND_DAYS
@@ -87,6 +97,37 @@ def daily_backlog(ticket_log: DataFrame, first_day: date, last_day: date) -> Dat
     ).where("backlog_tickets > 0")
 
 
+def weekly_backlog_flow(ticket_log: DataFrame) -> DataFrame:
+    """Why each queue's backlog moved in a calendar week: what entered it, and what left.
+
+    Every entry and exit is booked on exactly one of the `BACKLOG_FLOWS`, so together they give
+    the change in `backlog_tickets`, the level at the end of the week.
+    """
+    now, before = F.struct("status", "group_id"), F.col("before")
+    is_in, was_in = is_backlog(now["status"]), is_backlog(before["status"])
+    moved = is_in & was_in & ~now["group_id"].eqNullSafe(before["group_id"])
+    entered = F.when(is_completed(before["status"]), "reopened").otherwise("opened")
+    left = F.when(is_completed(now["status"]), "completed").otherwise("set_aside")
+    bookings = [
+        F.struct(side["group_id"].alias("group_id"), flow.alias("flow"))
+        for side, flow in (
+            (now, F.when(moved, "moved_in").when(is_in & ~was_in, entered)),
+            (before, F.when(moved, "moved_out").when(was_in & ~is_in, left)),
+        )
+    ]
+    versions = Timeline.of(ticket_log, "status", "group_id")
+    weeks = (
+        versions.look(before=previous("status", "group_id"))
+        .rows.select(week_start(F.col("updated_at")).alias("week"), F.inline(F.array(*bookings)))
+        .where(F.col("flow").isNotNull())
+        .groupBy("group_id", F.col("week").alias("week_start"))
+        .agg(*(F.count_if(F.col("flow") == flow).alias(flow) for flow in BACKLOG_FLOWS))
+    )
+    change = sum(sign * F.col(flow) for flow, sign in BACKLOG_FLOWS.items())
+    so_far = Window.partitionBy("group_id").orderBy("week_start")
+    return weeks.withColumn("backlog_tickets", F.sum(change).over(so_far))
+
+
 def agent_peak_load(ticket_log: DataFrame) -> DataFrame:
     """The most backlog that each assignee ever held at once, when, and what they hold now."""
     changes = (

@@ -97,7 +97,11 @@ def satisfaction_change_drivers(measured: DataFrame, first_day: date, days: int
         .agg(*(F.sum(name).alias(name) for name in counted))
     )
     totalled = with_totals(
-        segments, ["dimension"], ["segment"], before=F.sum("rated_before"), after=F.sum("rated_after")
+        segments,
+        ["dimension"],
+        ["segment"],
+        before=F.sum("rated_before"),
+        after=F.sum("rated_after"),
     )
     points = (F.try_divide("bad_before", "before") - F.try_divide("bad_after", "after")) * 100
     return totalled.select("dimension", "segment", *counted, points.alias("contribution_points"))

@@ -79,6 +79,11 @@ def _list_queries(_: argparse.Namespace) -> None:
         print(f"{name:30} {query.__doc__}")
 
 
+def _list_unused(options: argparse.Namespace) -> None:
+    for folder in Store(build_session(options.master), options.store).unused_folders():
+        print(folder)
+
+
 def _pages(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     scan = landing.scan_page_files if options.one_page_per_file else landing.scan_export_pages
     return scan(spark, options.pages)
@@ -148,4 +153,7 @@ def _parser() -> argparse.ArgumentParser:
     query.add_argument("--out", help="write the result as Parquet to this new folder")
 
     command("list", _list_queries, "list the ready-made queries")
+
+    unused = command("unused", _list_unused, "list a store's replaced and abandoned folders")
+    unused.add_argument("store")
     return parser

@@ -47,7 +47,7 @@ def document(text: Column) -> Column:
 
 
 def conforming(text: Column, data_type: str) -> Column:
-    """`text` as a `data_type`; null unless it is one complete JSON value that fits it throughout."""
+    """`text` as a `data_type`; null unless it is one complete JSON value and all of it fits."""
     sealed, seal = _sealed(text)
     schema = f"content array<{data_type}>, seal bigint, misfit string"
     options = STANDARD_JSON | {"columnNameOfCorruptRecord": "misfit"}

@@ -8,10 +8,11 @@ from pyspark.sql import functions as F
 from ticketloom.config import ENTITY_KEYS
 from ticketloom.operators import pages as page_steps
 from ticketloom.operators.facts import ticket_facts
+from ticketloom.session import concurrently
 from ticketloom.sources.exports import SNAPSHOT_TABLE, snapshot_facts, write_facts_csv
 from ticketloom.sources.schemas import DEFAULT_SCHEMA, ExportSchema
 from ticketloom.sources.scratch import Scratch
-from ticketloom.sources.store import Draft, Store, concurrently
+from ticketloom.sources.store import Draft, Store
 
 QUARANTINE_TABLE = "quarantine"
 VERDICT_TABLE = "page_verdicts"

@@ -13,10 +13,11 @@ from ticketloom.functions.clock import instant
 from ticketloom.functions.ticket_fields import is_deleted
 from ticketloom.operators import facts, versions
 from ticketloom.operators.skew import lookup
+from ticketloom.session import concurrently
 from ticketloom.sources.keyed_table import KeyedTable
 from ticketloom.sources.logs import Logs
 from ticketloom.sources.scratch import Scratch
-from ticketloom.sources.store import Draft, Store, concurrently
+from ticketloom.sources.store import Draft, Store
 
 FACTS = KeyedTable("current_facts", ("ticket_id",))
 

@@ -41,7 +41,8 @@ class WeeklyReport:
 
         def table(section: str, columns: Sequence[str]) -> DataFrame:
             rows = shown.where(F.col("section") == section).withColumnRenamed("label", columns[0])
-            return display.display_labels(display.order_scorecard(rows.select(*columns), columns[0]))
+            in_order = display.order_scorecard(rows.select(*columns), columns[0])
+            return display.display_labels(in_order)
 
         return (
             table(scorecards.GROUP_SECTION, display.GROUP_COLUMNS),
@@ -88,7 +89,8 @@ def queue_weekly_mail(
     The outbox keeps one message per report end: a rerun replaces it, and other weeks stay.
     """
     audience = contact_lists.where(F.col("audience_id") == audience_id)
-    message = mail.weekly_message(_cards(facts, as_of, config), audience, sender, as_of, config.days)
+    cards = _cards(facts, as_of, config)
+    message = mail.weekly_message(cards, audience, sender, as_of, config.days)
     return _replace_weeks(Store(facts.sparkSession, root), OUTBOX_TABLE, message, [as_of])
 
 
@@ -105,7 +107,13 @@ def export_to_weekly_mail(
     """The whole weekly run: build and store the facts from export pages, then queue the mail."""
     facts = export_to_ticket_facts(pages, root, strict=config.strict)
     return queue_weekly_mail(
-        facts, contact_lists, root, as_of=as_of, sender=sender, audience_id=audience_id, config=config
+        facts,
+        contact_lists,
+        root,
+        as_of=as_of,
+        sender=sender,
+        audience_id=audience_id,
+        config=config,
     )
 
 

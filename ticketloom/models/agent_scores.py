@@ -12,8 +12,8 @@ from ticketloom.config import DEFAULT_CONFIG, ReportConfig
 from ticketloom.operators.linear import solve_flow, solve_symmetric
 from ticketloom.operators.scorecards import agent_scorecard, completed_only
 from ticketloom.operators.skew import lookup
+from ticketloom.session import concurrently
 from ticketloom.sources.scratch import materialize
-from ticketloom.sources.store import concurrently
 
 SPEED_FACTORS = ("assignee_id", "group_id", "organization_id")
 WORKING_PATTERN = (
@@ -127,7 +127,8 @@ def agent_segments(
     ]
     points = agents.withColumn("features", array_to_vector(F.array(*standardized)))
     attempts = [
-        KMeans(k=segments, seed=seed, maxIter=100, predictionCol="segment") for seed in range(restarts)
+        KMeans(k=segments, seed=seed, maxIter=100, predictionCol="segment")
+        for seed in range(restarts)
     ]
     fitted = concurrently(agents.sparkSession, (partial(kmeans.fit, points) for kmeans in attempts))
     tightest = min(fitted, key=lambda model: model.summary.trainingCost)

@@ -1,6 +1,7 @@
 """How long a ticket still has to go, from an absorbing Markov chain over queues and statuses."""
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -68,8 +69,9 @@ def _solve_directly(states: DataFrame, onward: DataFrame) -> DataFrame:
     finite = np.flatnonzero(~leading_to(trapped))
     chances = taken[np.ix_(finite, finite)] / moves[finite, None]
     hours = np.linalg.solve(np.eye(len(finite)) - chances, base[finite])
-    rows = [(listed[number].node, float(value)) for number, value in zip(finite, hours, strict=True)]
-    return states.sparkSession.createDataFrame(rows, states.selectExpr("node", "base value").schema)
+    solution = pa.table({"node": [listed[i].node.asDict() for i in finite], "value": hours})
+    schema = states.selectExpr("node", "base AS value").schema
+    return states.sparkSession.createDataFrame(solution, schema)
 
 
 def _solve_iteratively(states: DataFrame, onward: DataFrame, tolerance: float) -> DataFrame:

@@ -20,7 +20,13 @@ from ticketloom.operators.versions import first_versions
 from ticketloom.sources.logs import Logs
 from ticketloom.sources.scratch import materialize
 
-_EFFORT = ("reply_minutes", "full_resolution_minutes", "requester_wait_minutes", "replies", "reopens")
+_EFFORT = (
+    "reply_minutes",
+    "full_resolution_minutes",
+    "requester_wait_minutes",
+    "replies",
+    "reopens",
+)
 
 
 def bad_rating_model(measured: DataFrame, cutoff: datetime, root: str) -> DataFrame:
@@ -73,7 +79,7 @@ def bot_escalation_model(
     )
     later = F.col("updated_at") >= instant(cutoff)
     scored = _backtest(CHANCE, tickets, F.col("escalated").cast("double"), later, root)
-    return scored.select("ticket_id", "escalated", F.col("estimate").alias("escalation_probability"))
+    return scored.selectExpr("ticket_id", "escalated", "estimate AS escalation_probability")
 
 
 def queue_routing_model(ticket_log: DataFrame, cutoff: datetime, root: str) -> DataFrame:

@@ -16,7 +16,8 @@ def top_per_key(
     Both the cut and the count are applied before their shuffles, so no task sees a whole key.
     """
     keyed = materialize(rows).withColumn("_key", F.struct(key))
-    placed = keyed.withColumn(place, F.row_number().over(Window.partitionBy("_key").orderBy(*order)))
+    in_order = Window.partitionBy("_key").orderBy(*order)
+    placed = keyed.withColumn(place, F.row_number().over(in_order))
     totals = keyed.groupBy("_key").agg(F.count("*").alias(total))
     return placed.where(F.col(place) <= limit).join(totals, "_key").drop("_key")
 

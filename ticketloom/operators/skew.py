@@ -49,7 +49,7 @@ def is_small(rows: DataFrame) -> bool:
 
 
 def reusable(rows: DataFrame) -> DataFrame:
-    """`rows` in a form that is cheap to read twice: stored, unless they are already or are small."""
+    """`rows` in a form that is cheap to read twice: as they are if small, and otherwise stored."""
     is_stored = rows._jdf.queryExecution().analyzed().nodeName() == "LogicalRelation"
     return rows if is_stored or is_small(rows) else materialize(rows)
 

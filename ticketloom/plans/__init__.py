@@ -1,6 +1,6 @@
 """Ready-made queries, each a function of `(spark, folder)` over the helpdesk stored there.
 
-They bind the library's steps and jobs to the dates in `setting`. A query whose job writes tables
+They bind the library's steps and jobs to the dates in `inputs`. A query whose job writes tables
 puts them in a fresh scratch folder and returns rows read back from them. Where plain SQL can
 state a query's result, `sql/` holds that statement, and the tests compare the two.
 """

@@ -7,130 +7,130 @@ from pyspark.sql import DataFrame, SparkSession
 from ticketloom.analytics import agents, backlog, breakdowns, demand, durations, links, trends
 from ticketloom.jobs.maintenance import store_requester_sketches
 from ticketloom.operators.facts import join_assignee, ticket_measures
-from ticketloom.plans import setting
+from ticketloom.plans import inputs
 
 REVIEW_SEED = 42
 
 
 def week_over_week_trend(spark: SparkSession, folder: str) -> DataFrame:
     """How the bot's and the team's results move from one calendar week to the next."""
-    return trends.week_over_week_trend(setting.measured(spark, folder))
+    return trends.week_over_week_trend(inputs.measured(spark, folder))
 
 
 def rolling_week_scorecard(spark: SparkSession, folder: str) -> DataFrame:
     """Each queue's seven-day measures at every midnight, without gaps."""
-    ends = setting.FIRST_REPORT_END.date(), setting.HISTORY_END.date()
-    return trends.rolling_week_scorecard(setting.measured_without_names(spark, folder), *ends)
+    ends = inputs.FIRST_REPORT_END.date(), inputs.HISTORY_END.date()
+    return trends.rolling_week_scorecard(inputs.measured_without_names(spark, folder), *ends)
 
 
 def satisfaction_change_drivers(spark: SparkSession, folder: str) -> DataFrame:
     """Which segments account for this week's change in satisfaction."""
-    this_week = setting.PREVIOUS_REPORT_END.date()
-    return trends.satisfaction_change_drivers(setting.measured(spark, folder), this_week)
+    this_week = inputs.PREVIOUS_REPORT_END.date()
+    return trends.satisfaction_change_drivers(inputs.measured(spark, folder), this_week)
 
 
 def scorecard_cube(spark: SparkSession, folder: str) -> DataFrame:
     """The scorecard by assignee group, tier, channel and priority, with every subtotal."""
-    return breakdowns.scorecard_cube(setting.measured(spark, folder))
+    return breakdowns.scorecard_cube(inputs.measured(spark, folder))
 
 
 def tag_scorecard(spark: SparkSession, folder: str) -> DataFrame:
     """Which topics bring volume, slow replies and bad ratings."""
-    return breakdowns.tag_scorecard(setting.measured_without_names(spark, folder))
+    return breakdowns.tag_scorecard(inputs.measured_without_names(spark, folder))
 
 
 def organization_scorecard(spark: SparkSession, folder: str) -> DataFrame:
     """Each customer organization's support history."""
-    return breakdowns.organization_scorecard(setting.measured_without_names(spark, folder))
+    return breakdowns.organization_scorecard(inputs.measured_without_names(spark, folder))
 
 
 def agent_leaderboard(spark: SparkSession, folder: str) -> DataFrame:
     """The three people who solved most in each queue and month."""
-    return agents.agent_leaderboard(setting.measured(spark, folder))
+    return agents.agent_leaderboard(inputs.measured(spark, folder))
 
 
 def agent_satisfaction_intervals(spark: SparkSession, folder: str) -> DataFrame:
     """Whose satisfaction really differs from the overall rate."""
-    tickets, log = setting.tickets(spark, folder), setting.ticket_log(spark, folder)
-    named = join_assignee(tickets, setting.names(spark, folder), shaped_like=log)
+    tickets, log = inputs.tickets(spark, folder), inputs.ticket_log(spark, folder)
+    named = join_assignee(tickets, inputs.names(spark, folder), shaped_like=log)
     return agents.agent_satisfaction_intervals(ticket_measures(named))
 
 
 def review_sample(spark: SparkSession, folder: str) -> DataFrame:
     """Three of each agent's tickets of the week, drawn at random for quality review."""
-    return agents.review_sample(setting.measured(spark, folder), setting.REPORT_END, REVIEW_SEED)
+    return agents.review_sample(inputs.measured(spark, folder), inputs.REPORT_END, REVIEW_SEED)
 
 
 def namesake_agents(spark: SparkSession, folder: str) -> DataFrame:
     """Different agents who share a row of the scorecard because they share a name."""
-    return agents.namesake_agents(setting.tickets(spark, folder), setting.names(spark, folder))
+    return agents.namesake_agents(inputs.tickets(spark, folder), inputs.names(spark, folder))
 
 
 def repeat_contacts(spark: SparkSession, folder: str) -> DataFrame:
     """How often a requester is back within seven days of each agent's solves."""
-    return agents.repeat_contacts(setting.measured(spark, folder))
+    return agents.repeat_contacts(inputs.measured(spark, folder))
 
 
 def duration_percentiles(spark: SparkSession, folder: str) -> DataFrame:
     """Exact medians and tails of the five business durations."""
-    return durations.duration_percentiles(setting.measured(spark, folder))
+    return durations.duration_percentiles(inputs.measured(spark, folder))
 
 
 def approx_duration_percentiles(spark: SparkSession, folder: str) -> DataFrame:
     """Sketched weekly and all-time percentiles of reply and resolution hours per queue."""
-    return durations.approx_duration_percentiles(setting.measured_without_names(spark, folder))
+    return durations.approx_duration_percentiles(inputs.measured_without_names(spark, folder))
 
 
 def first_reply_attainment(spark: SparkSession, folder: str) -> DataFrame:
     """First replies within 1, 4, 8 and 24 business hours, per tier."""
-    return durations.first_reply_attainment(setting.measured_without_names(spark, folder))
+    return durations.first_reply_attainment(inputs.measured_without_names(spark, folder))
 
 
 def completion_curve(spark: SparkSession, folder: str) -> DataFrame:
     """The share of each tier's tickets still unfinished after each day."""
-    measured = setting.measured_without_names(spark, folder)
-    return durations.completion_curve(measured, setting.HISTORY_END)
+    measured = inputs.measured_without_names(spark, folder)
+    return durations.completion_curve(measured, inputs.HISTORY_END)
 
 
 def backlog_ageing(spark: SparkSession, folder: str) -> DataFrame:
     """How old each queue's backlog is."""
-    return backlog.backlog_ageing(setting.tickets(spark, folder), setting.HISTORY_END)
+    return backlog.backlog_ageing(inputs.tickets(spark, folder), inputs.HISTORY_END)
 
 
 def oldest_backlog_per_agent(spark: SparkSession, folder: str) -> DataFrame:
     """Each assignee's five oldest open or pending tickets."""
-    tickets = setting.tickets(spark, folder)
-    return backlog.oldest_backlog_per_agent(tickets, setting.names(spark, folder))
+    tickets = inputs.tickets(spark, folder)
+    return backlog.oldest_backlog_per_agent(tickets, inputs.names(spark, folder))
 
 
 def arrival_profile(spark: SparkSession, folder: str) -> DataFrame:
     """When in the week tickets arrive on each channel, and how fast they are answered."""
-    return demand.arrival_profile(setting.measured_without_names(spark, folder))
+    return demand.arrival_profile(inputs.measured_without_names(spark, folder))
 
 
 def volume_spikes(spark: SparkSession, folder: str) -> DataFrame:
     """Days on which a queue got unusually many tickets, once it has four weeks of history."""
-    first_day = setting.FIRST_DAY + timedelta(weeks=4)
-    return demand.volume_spikes(setting.tickets(spark, folder), first_day, setting.LAST_DAY)
+    first_day = inputs.FIRST_DAY + timedelta(weeks=4)
+    return demand.volume_spikes(inputs.tickets(spark, folder), first_day, inputs.LAST_DAY)
 
 
 def approx_active_requesters(spark: SparkSession, folder: str) -> DataFrame:
     """Store daily requester sketches, and estimate each queue's 7- and 28-day reach from them."""
-    root = setting.output_folder(spark, "sketches")
-    sketches = store_requester_sketches(setting.tickets(spark, folder), root)
-    return demand.active_requesters(sketches, setting.FIRST_DAY, setting.LAST_DAY)
+    root = inputs.output_folder(spark, "sketches")
+    sketches = store_requester_sketches(inputs.tickets(spark, folder), root)
+    return demand.active_requesters(sketches, inputs.FIRST_DAY, inputs.LAST_DAY)
 
 
 def frequent_ticket_sources(spark: SparkSession, folder: str) -> DataFrame:
     """The requesters and organizations behind half a percent of all tickets or more."""
-    return demand.frequent_ticket_sources(setting.tickets(spark, folder))
+    return demand.frequent_ticket_sources(inputs.tickets(spark, folder))
 
 
 def followup_chains(spark: SparkSession, folder: str) -> DataFrame:
     """Each ticket traced back to the request that started it."""
-    return links.followup_chains(setting.tickets(spark, folder))
+    return links.followup_chains(inputs.tickets(spark, folder))
 
 
 def linked_ticket_cases(spark: SparkSession, folder: str) -> DataFrame:
     """Linked tickets merged into cases, to size outages and count issues."""
-    return links.linked_ticket_cases(setting.tickets(spark, folder))
+    return links.linked_ticket_cases(inputs.tickets(spark, folder))

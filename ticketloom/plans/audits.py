@@ -4,24 +4,24 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ticketloom.analytics import audits
 from ticketloom.operators.facts import ticket_facts
-from ticketloom.plans import setting
-from ticketloom.sources.logs import read_logs
+from ticketloom.plans import inputs
+from ticketloom.sources.logs import read_contact_lists, read_logs
 
 
 def report_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
     """Where every ticket shows in the weekly report, or why it does not."""
-    return audits.report_reconciliation(read_logs(spark, folder), setting.REPORT_END)
+    return audits.report_reconciliation(read_logs(spark, folder), inputs.REPORT_END)
 
 
 def report_restatement(spark: SparkSession, folder: str) -> DataFrame:
     """Last week's agent table as it was sent, beside the same week as known today."""
-    return audits.report_restatement(read_logs(spark, folder), setting.PREVIOUS_REPORT_END)
+    return audits.report_restatement(read_logs(spark, folder), inputs.PREVIOUS_REPORT_END)
 
 
 def facts_change_feed(spark: SparkSession, folder: str) -> DataFrame:
     """What changed in the facts between the last two weekly runs."""
     logs = read_logs(spark, folder)
-    runs = (setting.PREVIOUS_REPORT_END, setting.REPORT_END)
+    runs = (inputs.PREVIOUS_REPORT_END, inputs.REPORT_END)
     return audits.facts_change_feed(*(ticket_facts(logs.fetched_by(run)) for run in runs))
 
 
@@ -33,3 +33,13 @@ def log_quality_audit(spark: SparkSession, folder: str) -> DataFrame:
 def broken_references(spark: SparkSession, folder: str) -> DataFrame:
     """The users, tickets and metric sets that should be fetched again."""
     return audits.broken_references(read_logs(spark, folder))
+
+
+def stale_metric_sets(spark: SparkSession, folder: str) -> DataFrame:
+    """Completed tickets that the report misplaces because their metric set lags behind."""
+    return audits.stale_metric_sets(read_logs(spark, folder))
+
+
+def recipient_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """The invalid, unsubscribed and repeated contacts that each audience's mail would go to."""
+    return audits.recipient_audit(read_contact_lists(spark, folder))

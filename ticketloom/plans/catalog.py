@@ -6,7 +6,17 @@ from importlib import resources
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ticketloom.plans import analyses, audits, exports, facts, history, models, reports, steps, streams
+from ticketloom.plans import (
+    analyses,
+    audits,
+    exports,
+    facts,
+    history,
+    models,
+    reports,
+    steps,
+    streams,
+)
 
 Query = Callable[[SparkSession, str], DataFrame]
 

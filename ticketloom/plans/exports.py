@@ -8,22 +8,22 @@ from ticketloom.config import ENTITY_KEYS
 from ticketloom.jobs import ingest, reporting
 from ticketloom.operators.facts import ticket_measures
 from ticketloom.operators.versions import append_batches
-from ticketloom.plans import setting
+from ticketloom.plans import inputs
 from ticketloom.sources.landing import scan_contact_lists
 
 
 def export_page_validation(spark: SparkSession, folder: str) -> DataFrame:
     """A verdict and record counts for every page; unusable ones are quarantined."""
-    root = setting.output_folder(spark, "validation")
-    return ingest.validate_pages(setting.pages(spark, folder), root).select(
+    root = inputs.output_folder(spark, "validation")
+    return ingest.validate_pages(inputs.pages(spark, folder), root).select(
         "page_no", "verdict", "ticket_records", "user_records", "metric_records", "next_page"
     )
 
 
 def export_records(spark: SparkSession, folder: str) -> DataFrame:
     """Load the pages into three record tables, and list every delivery stored there."""
-    root = setting.output_folder(spark, "records")
-    store = ingest.load_export_records(setting.pages(spark, folder), root, load_id="initial")
+    root = inputs.output_folder(spark, "records")
+    store = ingest.load_export_records(inputs.pages(spark, folder), root, load_id="initial")
     tables = [
         store.read(entity).withColumns({"entity": F.lit(entity), "record_key": F.col(key)})
         for entity, key in ENTITY_KEYS.items()
@@ -35,8 +35,8 @@ def export_records(spark: SparkSession, folder: str) -> DataFrame:
 
 def export_to_ticket_facts(spark: SparkSession, folder: str) -> DataFrame:
     """Land the pages, build and store the facts, and read them with rating, tier and reply time."""
-    root = setting.output_folder(spark, "helpdesk")
-    facts = ingest.export_to_ticket_facts(setting.landed_pages(spark, folder), root)
+    root = inputs.output_folder(spark, "helpdesk")
+    facts = ingest.export_to_ticket_facts(inputs.landed_pages(spark, folder), root)
     return ticket_measures(facts.withColumn("solved_text", F.col("solved_at"))).select(
         "ticket_id",
         "updated_at",
@@ -55,12 +55,12 @@ def export_to_ticket_facts(spark: SparkSession, folder: str) -> DataFrame:
 def export_to_weekly_mail(spark: SparkSession, folder: str) -> DataFrame:
     """The whole weekly run, from landed pages and contacts to one message in the outbox."""
     message = reporting.export_to_weekly_mail(
-        setting.landed_pages(spark, folder),
-        scan_contact_lists(spark, setting.land_contacts(spark, folder)),
-        setting.output_folder(spark, "helpdesk"),
-        as_of=setting.REPORT_END,
-        sender=setting.SENDER,
-        audience_id=setting.AUDIENCE_ID,
+        inputs.landed_pages(spark, folder),
+        scan_contact_lists(spark, inputs.land_contacts(spark, folder)),
+        inputs.output_folder(spark, "helpdesk"),
+        as_of=inputs.REPORT_END,
+        sender=inputs.SENDER,
+        audience_id=inputs.AUDIENCE_ID,
     )
     totals = ("group_rows", "agent_rows", "solved_tickets", "backlog_tickets")
     return message.select("sender", "recipients", "subject", "html", *totals)
@@ -68,9 +68,9 @@ def export_to_weekly_mail(spark: SparkSession, folder: str) -> DataFrame:
 
 def export_cursor_audit(spark: SparkSession, folder: str) -> DataFrame:
     """Where the chain of pages ended, got stuck or broke."""
-    return export_audits.export_cursor_audit(setting.pages(spark, folder))
+    return export_audits.export_cursor_audit(inputs.pages(spark, folder))
 
 
 def export_field_census(spark: SparkSession, folder: str) -> DataFrame:
     """The members and JSON types that export records carry, to catch drift from the schema."""
-    return export_audits.export_field_census(setting.pages(spark, folder))
+    return export_audits.export_field_census(inputs.pages(spark, folder))

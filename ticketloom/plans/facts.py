@@ -7,7 +7,7 @@ from ticketloom.config import DURATIONS, ENTITY_KEYS
 from ticketloom.jobs import maintenance
 from ticketloom.operators import facts
 from ticketloom.operators.versions import append_batches
-from ticketloom.plans import setting
+from ticketloom.plans import inputs
 from ticketloom.sources.exports import read_facts_csv, write_facts_csv
 from ticketloom.sources.logs import read_logs
 
@@ -26,43 +26,43 @@ _CORE_FACTS = (
 
 def ticket_facts(spark: SparkSession, folder: str) -> DataFrame:
     """One current, wide row per ticket: the table that all reports start from."""
-    return setting.all_facts(spark, folder)
+    return inputs.all_facts(spark, folder)
 
 
 def ticket_measures(spark: SparkSession, folder: str) -> DataFrame:
     """Each ticket's solve time, rating, tier, business hours and assignee group."""
     hours = [f"{duration}_hours" for duration in DURATIONS]
     read = ["solved_at", "score", "tier", *hours, "assignee_group", "completed"]
-    return setting.measured(spark, folder).select("ticket_id", "status", "name", "replies", *read)
+    return inputs.measured(spark, folder).select("ticket_id", "status", "name", "replies", *read)
 
 
 def custom_field_values(spark: SparkSession, folder: str) -> DataFrame:
     """Every custom field of every current ticket, as a long table."""
-    return facts.custom_field_values(setting.tickets(spark, folder))
+    return facts.custom_field_values(inputs.tickets(spark, folder))
 
 
 def facts_since_start_time(spark: SparkSession, folder: str) -> DataFrame:
     """The facts of only those tickets that changed since the refresh's start time."""
     logs = read_logs(spark, folder)
-    return facts.ticket_facts(logs, setting.REFRESH_START_TIME).select(*_CORE_FACTS)
+    return facts.ticket_facts(logs, inputs.REFRESH_START_TIME).select(*_CORE_FACTS)
 
 
 def facts_csv_export(spark: SparkSession, folder: str) -> DataFrame:
     """Export the facts as CSV and read them back."""
-    path = setting.output_folder(spark, "export")
-    write_facts_csv(setting.all_facts(spark, folder), path)
+    path = inputs.output_folder(spark, "export")
+    write_facts_csv(inputs.all_facts(spark, folder), path)
     return read_facts_csv(spark, path)
 
 
 def facts_incremental_upsert(spark: SparkSession, folder: str) -> DataFrame:
     """Merge the logs into a stored facts table one monthly load at a time, and read that table."""
-    root = setting.output_folder(spark, "facts")
+    root = inputs.output_folder(spark, "facts")
     return maintenance.apply_monthly_loads(read_logs(spark, folder), root).select(*_CORE_FACTS)
 
 
 def compact_version_logs(spark: SparkSession, folder: str) -> DataFrame:
     """Shrink the three logs to their current versions, and list what was kept for each key."""
-    root = setting.output_folder(spark, "compacted")
+    root = inputs.output_folder(spark, "compacted")
     store = maintenance.compact_logs(read_logs(spark, folder), root)
     kept = [
         store.read(entity).withColumns({"entity": F.lit(entity), "record_key": F.col(key)})

@@ -4,45 +4,50 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ticketloom.analytics import agents, backlog, bot, lifecycle
 from ticketloom.jobs.maintenance import store_state_history
-from ticketloom.plans import setting
+from ticketloom.plans import inputs
 from ticketloom.sources.logs import read_logs
 
 
 def ticket_state_history(spark: SparkSession, folder: str) -> DataFrame:
     """Store every ticket's spells of status and assignee, and read that table."""
-    root = setting.output_folder(spark, "history")
-    return store_state_history(setting.ticket_log(spark, folder), root)
+    root = inputs.output_folder(spark, "history")
+    return store_state_history(inputs.ticket_log(spark, folder), root)
 
 
 def daily_backlog(spark: SparkSession, folder: str) -> DataFrame:
     """Each queue's backlog at the end of every past day."""
-    log = setting.ticket_log(spark, folder)
-    return backlog.daily_backlog(log, setting.FIRST_DAY, setting.LAST_DAY)
+    log = inputs.ticket_log(spark, folder)
+    return backlog.daily_backlog(log, inputs.FIRST_DAY, inputs.LAST_DAY)
+
+
+def weekly_backlog_flow(spark: SparkSession, folder: str) -> DataFrame:
+    """What entered and left each queue's backlog in every week, to explain why it moved."""
+    return backlog.weekly_backlog_flow(inputs.ticket_log(spark, folder))
 
 
 def agent_peak_load(spark: SparkSession, folder: str) -> DataFrame:
     """The most open and pending tickets that each assignee ever held at once."""
-    return backlog.agent_peak_load(setting.ticket_log(spark, folder))
+    return backlog.agent_peak_load(inputs.ticket_log(spark, folder))
 
 
 def status_transitions(spark: SparkSession, folder: str) -> DataFrame:
     """How tickets flow between statuses, and how long each step takes."""
-    return lifecycle.status_transitions(setting.ticket_log(spark, folder))
+    return lifecycle.status_transitions(inputs.ticket_log(spark, folder))
 
 
 def time_in_status(spark: SparkSession, folder: str) -> DataFrame:
     """Each ticket's calendar and business hours in the unfinished statuses."""
-    return lifecycle.time_in_status(setting.ticket_log(spark, folder), setting.HISTORY_END)
+    return lifecycle.time_in_status(inputs.ticket_log(spark, folder), inputs.HISTORY_END)
 
 
 def reopen_rates(spark: SparkSession, folder: str) -> DataFrame:
     """How often each assignee's solves do not hold."""
-    return lifecycle.reopen_rates(setting.ticket_log(spark, folder))
+    return lifecycle.reopen_rates(inputs.ticket_log(spark, folder))
 
 
 def agent_handoffs(spark: SparkSession, folder: str) -> DataFrame:
     """Who passes tickets to whom."""
-    return lifecycle.agent_handoffs(setting.ticket_log(spark, folder), setting.names(spark, folder))
+    return lifecycle.agent_handoffs(inputs.ticket_log(spark, folder), inputs.names(spark, folder))
 
 
 def bot_containment(spark: SparkSession, folder: str) -> DataFrame:
@@ -52,4 +57,4 @@ def bot_containment(spark: SparkSession, folder: str) -> DataFrame:
 
 def solver_credit(spark: SparkSession, folder: str) -> DataFrame:
     """Who held each ticket when it was solved, beside the assignee that the report credits."""
-    return agents.solver_credit(setting.measured(spark, folder), read_logs(spark, folder))
+    return agents.solver_credit(inputs.measured(spark, folder), read_logs(spark, folder))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ticketloom.analytics.lifecycle import handoff_counts
 from ticketloom.models import agent_scores, completion, forecast, predictions
-from ticketloom.plans import setting
+from ticketloom.plans import inputs
 from ticketloom.sources.logs import read_logs
 
 TRAINING_END = datetime(2024, 1, 1)
@@ -15,52 +15,52 @@ FORECAST_START = date(2024, 1, 15)
 
 def bad_rating_model(spark: SparkSession, folder: str) -> DataFrame:
     """Which completed tickets probably left the customer unhappy, rated or not."""
-    root = setting.output_folder(spark, "model")
-    return predictions.bad_rating_model(setting.measured(spark, folder), TRAINING_END, root)
+    root = inputs.output_folder(spark, "model")
+    return predictions.bad_rating_model(inputs.measured(spark, folder), TRAINING_END, root)
 
 
 def resolution_time_model(spark: SparkSession, folder: str) -> DataFrame:
     """Each new ticket's predicted business hours to resolution."""
     return predictions.resolution_time_model(
-        setting.measured_without_names(spark, folder),
-        setting.ticket_log(spark, folder),
+        inputs.measured_without_names(spark, folder),
+        inputs.ticket_log(spark, folder),
         TRAINING_END,
-        setting.output_folder(spark, "model"),
+        inputs.output_folder(spark, "model"),
     )
 
 
 def bot_escalation_model(spark: SparkSession, folder: str) -> DataFrame:
     """Which of the bot's tickets will probably need a person."""
-    root = setting.output_folder(spark, "model")
+    root = inputs.output_folder(spark, "model")
     return predictions.bot_escalation_model(read_logs(spark, folder), TRAINING_END, root)
 
 
 def queue_routing_model(spark: SparkSession, folder: str) -> DataFrame:
     """The suggested queue for each new ticket."""
-    root = setting.output_folder(spark, "model")
-    return predictions.queue_routing_model(setting.ticket_log(spark, folder), TRAINING_END, root)
+    root = inputs.output_folder(spark, "model")
+    return predictions.queue_routing_model(inputs.ticket_log(spark, folder), TRAINING_END, root)
 
 
 def ticket_volume_forecast(spark: SparkSession, folder: str) -> DataFrame:
     """Each queue's daily new tickets, forecast two weeks ahead."""
-    return forecast.ticket_volume_forecast(setting.tickets(spark, folder), FORECAST_START)
+    return forecast.ticket_volume_forecast(inputs.tickets(spark, folder), FORECAST_START)
 
 
 def expected_hours_to_completion(spark: SparkSession, folder: str) -> DataFrame:
     """How long a ticket in each queue and unfinished status still has to go."""
-    return completion.expected_hours_to_completion(setting.ticket_log(spark, folder))
+    return completion.expected_hours_to_completion(inputs.ticket_log(spark, folder))
 
 
 def handoff_rank(spark: SparkSession, folder: str) -> DataFrame:
     """The agents at whom escalations end up, directly or through others."""
-    return agent_scores.handoff_rank(handoff_counts(setting.ticket_log(spark, folder)))
+    return agent_scores.handoff_rank(handoff_counts(inputs.ticket_log(spark, folder)))
 
 
 def adjusted_resolution_speed(spark: SparkSession, folder: str) -> DataFrame:
     """Agents' resolution times after allowing for their queues and customers."""
-    return agent_scores.adjusted_resolution_speed(setting.measured_without_names(spark, folder))
+    return agent_scores.adjusted_resolution_speed(inputs.measured_without_names(spark, folder))
 
 
 def agent_segments(spark: SparkSession, folder: str) -> DataFrame:
     """Four peer groups of agents with similar working patterns."""
-    return agent_scores.agent_segments(setting.measured(spark, folder))
+    return agent_scores.agent_segments(inputs.measured(spark, folder))

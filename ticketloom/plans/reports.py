@@ -9,7 +9,7 @@ from ticketloom.functions.clock import in_window
 from ticketloom.functions.ticket_fields import is_backlog
 from ticketloom.jobs import reporting
 from ticketloom.operators import mail, scorecards
-from ticketloom.plans import setting
+from ticketloom.plans import inputs
 from ticketloom.sources.exports import snapshot_facts
 from ticketloom.sources.logs import read_contact_lists
 
@@ -18,17 +18,17 @@ REPLAY_END = datetime(2024, 1, 17, 12, 30)
 
 def weekly_report(spark: SparkSession, folder: str) -> DataFrame:
     """The formatted, numbered rows of the group table and the agent table."""
-    return reporting.weekly_report(setting.all_facts(spark, folder), setting.REPORT_END).rows()
+    return reporting.weekly_report(inputs.all_facts(spark, folder), inputs.REPORT_END).rows()
 
 
 def report_scope(spark: SparkSession, folder: str) -> DataFrame:
     """The tickets behind the report, and why each is there."""
-    measured = setting.measured_without_names(spark, folder)
-    return scorecards.report_scope(measured, setting.REPORT_END).select(
+    measured = inputs.measured_without_names(spark, folder)
+    return scorecards.report_scope(measured, inputs.REPORT_END).select(
         "ticket_id",
         "status",
         "solved_at",
-        in_window(F.col("solved_at"), setting.REPORT_END).alias("in_period"),
+        in_window(F.col("solved_at"), inputs.REPORT_END).alias("in_period"),
         "completed",
         is_backlog(F.col("status")).alias("backlog"),
     )
@@ -36,46 +36,47 @@ def report_scope(spark: SparkSession, folder: str) -> DataFrame:
 
 def agent_scorecard(spark: SparkSession, folder: str) -> DataFrame:
     """The week's numbers per agent name, including those that the mail hides."""
-    return scorecards.agent_scorecard(setting.in_scope(spark, folder))
+    return scorecards.agent_scorecard(inputs.in_scope(spark, folder))
 
 
 def group_scorecard(spark: SparkSession, folder: str) -> DataFrame:
     """The week's numbers for the bot and for the team."""
-    return scorecards.group_scorecard(setting.in_scope(spark, folder))
+    return scorecards.group_scorecard(inputs.in_scope(spark, folder))
 
 
 def facts_snapshot_replay(spark: SparkSession, folder: str) -> DataFrame:
     """Snapshot the facts, then compute both scorecards for an earlier end from the snapshot."""
-    path = setting.output_folder(spark, "snapshot")
-    snapshot_facts(setting.all_facts(spark, folder), path)
+    path = inputs.output_folder(spark, "snapshot")
+    snapshot_facts(inputs.all_facts(spark, folder), path)
     return reporting.replay_report(spark, path, REPLAY_END).cards
 
 
 def weekly_scorecard_backfill(spark: SparkSession, folder: str) -> DataFrame:
     """Fill a history table with the agent scorecard of every past weekly run, and read it."""
     week = timedelta(days=7)
-    weeks = (setting.REPORT_END - setting.FIRST_REPORT_END) // week + 1
-    ends = [setting.FIRST_REPORT_END + number * week for number in range(weeks)]
-    root = setting.output_folder(spark, "history")
-    return reporting.backfill_scorecards(setting.all_facts(spark, folder), root, ends)
+    weeks = (inputs.REPORT_END - inputs.FIRST_REPORT_END) // week + 1
+    ends = [inputs.FIRST_REPORT_END + number * week for number in range(weeks)]
+    root = inputs.output_folder(spark, "history")
+    return reporting.backfill_scorecards(inputs.all_facts(spark, folder), root, ends)
 
 
 def weekly_mail_per_organization(spark: SparkSession, folder: str) -> DataFrame:
     """Queue a report on its own tickets for each customer audience, and read the outbox."""
     messages = reporting.queue_organization_mail(
-        setting.all_facts(spark, folder),
+        inputs.all_facts(spark, folder),
         read_contact_lists(spark, folder),
-        setting.output_folder(spark, "mail"),
-        as_of=setting.REPORT_END,
-        sender=setting.SENDER,
+        inputs.output_folder(spark, "mail"),
+        as_of=inputs.REPORT_END,
+        sender=inputs.SENDER,
     )
+    addressing = ("audience_id", "organization_id", "recipients", "subject")
     totals = ("solved_tickets", "backlog_tickets", "agent_rows")
-    return messages.select("audience_id", "organization_id", "recipients", "subject", *totals, "html")
+    return messages.select(*addressing, *totals, "html")
 
 
 def scorecard_html_tables(spark: SparkSession, folder: str) -> DataFrame:
     """The week's agent table as HTML, once per queue."""
-    cards = scorecards.agent_scorecard(setting.in_scope(spark, folder), ["group_id"])
+    cards = scorecards.agent_scorecard(inputs.in_scope(spark, folder), ["group_id"])
     return mail.agent_tables(cards, ["group_id"])
 
 

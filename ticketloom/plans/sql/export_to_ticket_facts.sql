@@ -21,7 +21,8 @@ SELECT ticket_id, t.updated_at, status, assignee_id, u.record ->> '$.name' AS na
     try_cast((m.record -> '$.replies')::VARCHAR AS BIGINT) AS replies,
     if(json_type(score) = 'VARCHAR', score ->> '$', NULL) AS score,
     if(json_type(tier_entry, '$.value') = 'VARCHAR', tier_entry ->> '$.value', NULL) AS tier,
-    try_cast((m.record -> '$.reply_time_in_minutes.business')::VARCHAR AS DOUBLE) / 60 AS reply_hours
+    try_cast((m.record -> '$.reply_time_in_minutes.business')::VARCHAR AS DOUBLE) / 60
+        AS reply_hours
 FROM live t
 LEFT JOIN newest u ON u.entity = 'users' AND u.record_key = t.assignee_id
 LEFT JOIN newest m ON m.entity = 'metric_sets' AND m.record_key = t.ticket_id

@@ -1,4 +1,6 @@
-WITH replayed AS (SELECT * EXCLUDE (report_end) FROM quality WHERE report_end = '2024-01-17 12:30:00')
+WITH replayed AS (
+    SELECT * EXCLUDE (report_end) FROM quality WHERE report_end = '2024-01-17 12:30:00'
+)
 SELECT g.*, q.* EXCLUDE (section, label, solved_tickets)
 FROM (
     SELECT 'group' AS section, assignee_group AS label,

@@ -11,5 +11,6 @@ reached AS (
 SELECT ticket_id, case_id, count(*) OVER whole_case AS case_tickets,
     count(DISTINCT requester_id) OVER whole_case AS case_requesters,
     count(*) FILTER (status IN ('open', 'pending')) OVER whole_case AS case_backlog
-FROM facts JOIN (SELECT ticket_id, min(origin) AS case_id FROM reached GROUP BY ALL) USING (ticket_id)
+FROM facts
+JOIN (SELECT ticket_id, min(origin) AS case_id FROM reached GROUP BY ALL) USING (ticket_id)
 WINDOW whole_case AS (PARTITION BY case_id)

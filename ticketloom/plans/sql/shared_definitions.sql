@@ -29,7 +29,8 @@ facts AS (SELECT * FROM facts_with_deleted WHERE status IS DISTINCT FROM 'delete
 field_entries AS (
     SELECT seq, unnest(entries) AS entry, generate_subscripts(entries, 1) AS entry_no
     FROM (
-        SELECT seq, if(json_type(fields) = 'ARRAY', json_extract(fields, '$[*]'), [fields]) AS entries
+        SELECT seq,
+            if(json_type(fields) = 'ARRAY', json_extract(fields, '$[*]'), [fields]) AS entries
         FROM (SELECT DISTINCT seq, try_cast(custom_fields AS JSON) AS fields FROM ticket_versions)
     )
 ),
@@ -68,7 +69,8 @@ measured AS (
 done AS (
     SELECT *,
         CASE score WHEN 'good' THEN 1 WHEN 'bad' THEN 0 END::DOUBLE AS happy,
-        CASE WHEN score IN ('good', 'bad') THEN 1 WHEN score = 'offered' THEN 0 END::DOUBLE AS rated,
+        CASE WHEN score IN ('good', 'bad') THEN 1 WHEN score = 'offered' THEN 0 END::DOUBLE
+            AS rated,
         if(replies = 1, 1, 0)::DOUBLE AS one_touch
     FROM measured WHERE completed
 ),
@@ -94,7 +96,8 @@ quality AS (
         avg(full_resolution_minutes) / 60 AS avg_full_resolution_time
     FROM done
     JOIN (
-        SELECT unnest(generate_series(TIMESTAMP '2023-10-09', TIMESTAMP '2024-01-29', INTERVAL 7 DAY)
+        SELECT unnest(
+            generate_series(TIMESTAMP '2023-10-09', TIMESTAMP '2024-01-29', INTERVAL 7 DAY)
             || [TIMESTAMP '2024-01-17 12:30:00']) AS report_end
     ) ON solved_at BETWEEN report_end - INTERVAL 7 DAY AND report_end
     GROUP BY GROUPING SETS ((report_end, name), (report_end, assignee_group))
@@ -158,7 +161,8 @@ judged_pages AS (
 ),
 page_records AS (
     SELECT *,
-        try_cast(regexp_extract((record -> if(entity = 'metric_sets', '$.ticket_id', '$.id'))::VARCHAR,
+        try_cast(regexp_extract(
+            (record -> if(entity = 'metric_sets', '$.ticket_id', '$.id'))::VARCHAR,
             '^-?\d+$') AS BIGINT) AS record_key,
         try_cast(record ->> '$.updated_at' AS TIMESTAMP) AS updated_at
     FROM (

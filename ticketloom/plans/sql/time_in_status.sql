@@ -1,7 +1,7 @@
 WITH spans AS (
     SELECT ticket_id, status, updated_at AS began,
-        lead(updated_at, 1, TIMESTAMP '2024-02-01') OVER (PARTITION BY ticket_id ORDER BY updated_at)
-            AS ended
+        lead(updated_at, 1, TIMESTAMP '2024-02-01')
+            OVER (PARTITION BY ticket_id ORDER BY updated_at) AS ended
     FROM timeline WHERE updated_at < '2024-02-01'
 )
 SELECT ticket_id,

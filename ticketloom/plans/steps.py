@@ -7,7 +7,7 @@ from ticketloom.config import DURATIONS, ENTITY_KEYS
 from ticketloom.functions import clock, formatting, measures, ticket_fields
 from ticketloom.jobs.reporting import queue_weekly_mail
 from ticketloom.operators import display, facts, mail, pages, scorecards, versions
-from ticketloom.plans import setting
+from ticketloom.plans import inputs
 from ticketloom.sources import exports, landing
 from ticketloom.sources.logs import read_contact_lists, read_log
 from ticketloom.sources.schemas import DEFAULT_SCHEMA, TICKET
@@ -18,13 +18,12 @@ _TICKET_STATE = ("id", "updated_at", "status", "assignee_id")
 
 def scan_export_pages(spark: SparkSession, folder: str) -> DataFrame:
     """The export pages as read from the landing zone."""
-    return setting.landed_pages(spark, folder)
+    return inputs.landed_pages(spark, folder)
 
 
 def unnest_entities(spark: SparkSession, folder: str) -> DataFrame:
     """Where in the pages each ticket, user and metric-set record stands, and its own id."""
-    as_ids = dict.fromkeys(ENTITY_KEYS, "array<struct<id:string>>")
-    judged = materialize(pages.judge_pages(setting.pages(spark, folder), as_ids))
+    judged = materialize(pages.judge_pages(inputs.pages(spark, folder)))
     records = [
         pages.unnest_entities(judged, entity).withColumn("entity", F.lit(entity))
         for entity in ENTITY_KEYS
@@ -34,27 +33,27 @@ def unnest_entities(spark: SparkSession, folder: str) -> DataFrame:
 
 def records_to_table(spark: SparkSession, folder: str) -> DataFrame:
     """The pages' ragged ticket records as typed columns."""
-    records = pages.unnest_entities(pages.parse_pages(setting.pages(spark, folder)), "tickets")
+    records = pages.unnest_entities(pages.parse_pages(inputs.pages(spark, folder)), "tickets")
     return pages.records_to_table(records, TICKET).drop("satisfaction_rating", "custom_fields")
 
 
 def append_batches(spark: SparkSession, folder: str) -> DataFrame:
     """The ticket versions of the log and of the export pages in one table, repeats included."""
     schema = DEFAULT_SCHEMA.without_free_text()
-    parsed = pages.parse_pages(setting.pages(spark, folder), schema)
-    loads = setting.ticket_log(spark, folder), pages.entity_table(parsed, "tickets", schema)
+    parsed = pages.parse_pages(inputs.pages(spark, folder), schema)
+    loads = inputs.ticket_log(spark, folder), pages.entity_table(parsed, "tickets", schema)
     return versions.append_batches(*loads).select("seq", "page_no", "record_no", *_TICKET_STATE)
 
 
 def updated_since(spark: SparkSession, folder: str) -> DataFrame:
     """The ticket versions that a partial refresh reads."""
-    recent = versions.updated_since(setting.ticket_log(spark, folder), setting.REFRESH_START_TIME)
+    recent = versions.updated_since(inputs.ticket_log(spark, folder), inputs.REFRESH_START_TIME)
     return recent.select("seq", *_TICKET_STATE)
 
 
 def drop_free_text(spark: SparkSession, folder: str) -> DataFrame:
     """The ticket log without what customers wrote."""
-    return versions.drop_free_text(setting.ticket_log(spark, folder))
+    return versions.drop_free_text(inputs.ticket_log(spark, folder))
 
 
 def latest_tickets(spark: SparkSession, folder: str) -> DataFrame:
@@ -79,21 +78,21 @@ def exclude_deleted(spark: SparkSession, folder: str) -> DataFrame:
 
 def user_names(spark: SparkSession, folder: str) -> DataFrame:
     """Every user's current name."""
-    return setting.names(spark, folder)
+    return inputs.names(spark, folder)
 
 
 def join_metrics(spark: SparkSession, folder: str) -> DataFrame:
     """The current tickets with their metric sets."""
     metric_log = read_log(spark, folder, "metric_sets")
-    return facts.join_metrics(setting.tickets(spark, folder), metric_log).select(
+    return facts.join_metrics(inputs.tickets(spark, folder), metric_log).select(
         "ticket_id", "updated_at", "metric_id", "metric_updated_at", "solved_at", "replies"
     )
 
 
 def join_assignee(spark: SparkSession, folder: str) -> DataFrame:
     """The current tickets with their assignees' names."""
-    tickets, log = setting.tickets(spark, folder), setting.ticket_log(spark, folder)
-    named = facts.join_assignee(tickets, setting.names(spark, folder), shaped_like=log)
+    tickets, log = inputs.tickets(spark, folder), inputs.ticket_log(spark, folder)
+    named = facts.join_assignee(tickets, inputs.names(spark, folder), shaped_like=log)
     return named.select("ticket_id", "assignee_id", "name")
 
 
@@ -111,32 +110,32 @@ def parse_wall_clock(spark: SparkSession, folder: str) -> DataFrame:
 
 def satisfaction_score(spark: SparkSession, folder: str) -> DataFrame:
     """How the rating of every ticket version is read."""
-    read = facts.ticket_measures(setting.ticket_log(spark, folder))
+    read = facts.ticket_measures(inputs.ticket_log(spark, folder))
     return read.select("seq", "satisfaction_rating", "score")
 
 
 def custom_field_value(spark: SparkSession, folder: str) -> DataFrame:
     """How each current ticket's tier is read from its custom fields."""
-    read = facts.ticket_measures(setting.tickets(spark, folder))
+    read = facts.ticket_measures(inputs.tickets(spark, folder))
     return read.select("ticket_id", "custom_fields", "tier")
 
 
 def business_minutes(spark: SparkSession, folder: str) -> DataFrame:
     """Each ticket's five durations in business minutes."""
     minutes = [f"{duration}_minutes" for duration in DURATIONS]
-    return setting.measured_without_names(spark, folder).select("ticket_id", *minutes)
+    return inputs.measured_without_names(spark, folder).select("ticket_id", *minutes)
 
 
 def minutes_to_hours(spark: SparkSession, folder: str) -> DataFrame:
     """Each ticket's five durations in business hours."""
     hours = [f"{duration}_hours" for duration in DURATIONS]
-    return setting.measured_without_names(spark, folder).select("ticket_id", *hours)
+    return inputs.measured_without_names(spark, folder).select("ticket_id", *hours)
 
 
 def window_bounds(spark: SparkSession, folder: str) -> DataFrame:
     """The period that a report would cover if run right after each day's last ticket record."""
     day = F.col("fetched_at").cast("date").alias("fetch_date")
-    runs = setting.ticket_log(spark, folder).groupBy(day).agg(F.max("fetched_at").alias("as_of"))
+    runs = inputs.ticket_log(spark, folder).groupBy(day).agg(F.max("fetched_at").alias("as_of"))
     start, end = clock.window_bounds(F.col("as_of"))
     return runs.select("fetch_date", start.alias("period_start"), end.alias("period_end"))
 
@@ -150,8 +149,8 @@ def period_labels(spark: SparkSession, folder: str) -> DataFrame:
 
 def completed_only(spark: SparkSession, folder: str) -> DataFrame:
     """The tickets that the report's quality measures cover."""
-    measured = setting.measured_without_names(spark, folder)
-    completed = scorecards.completed_only(scorecards.report_scope(measured, setting.REPORT_END))
+    measured = inputs.measured_without_names(spark, folder)
+    completed = scorecards.completed_only(scorecards.report_scope(measured, inputs.REPORT_END))
     return completed.select("ticket_id", "status", "solved_at")
 
 
@@ -192,12 +191,12 @@ def mean_hours(spark: SparkSession, folder: str) -> DataFrame:
 
 def status_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Solved tickets and backlog per assignee group."""
-    return scorecards.status_counts(setting.in_scope(spark, folder))
+    return scorecards.status_counts(inputs.in_scope(spark, folder))
 
 
 def group_quality(spark: SparkSession, folder: str) -> DataFrame:
     """The quality measures per assignee group."""
-    return scorecards.group_quality(setting.in_scope(spark, folder))
+    return scorecards.group_quality(inputs.in_scope(spark, folder))
 
 
 def format_percentage(spark: SparkSession, folder: str) -> DataFrame:
@@ -212,7 +211,7 @@ def format_hours(spark: SparkSession, folder: str) -> DataFrame:
 
 def hide_columns(spark: SparkSession, folder: str) -> DataFrame:
     """The agent scorecard without the measures that the mail leaves out."""
-    return display.hide_columns(scorecards.agent_scorecard(setting.in_scope(spark, folder)))
+    return display.hide_columns(scorecards.agent_scorecard(inputs.in_scope(spark, folder)))
 
 
 def order_scorecard(spark: SparkSession, folder: str) -> DataFrame:
@@ -222,52 +221,52 @@ def order_scorecard(spark: SparkSession, folder: str) -> DataFrame:
 
 def display_labels(spark: SparkSession, folder: str) -> DataFrame:
     """The whole group scorecard under its headings."""
-    return display.display_labels(scorecards.group_scorecard(setting.in_scope(spark, folder)))
+    return display.display_labels(scorecards.group_scorecard(inputs.in_scope(spark, folder)))
 
 
 def html_table(spark: SparkSession, folder: str) -> DataFrame:
     """The week's agent table as HTML, once per channel."""
-    cards = scorecards.agent_scorecard(setting.in_scope(spark, folder), ["channel"])
+    cards = scorecards.agent_scorecard(inputs.in_scope(spark, folder), ["channel"])
     return mail.agent_tables(cards, ["channel"]).select("channel", "html")
 
 
 def scan_contacts(spark: SparkSession, folder: str) -> DataFrame:
     """Every audience's contacts as read from the landing zone."""
-    return landing.scan_contacts(spark, setting.land_contacts(spark, folder))
+    return landing.scan_contacts(spark, inputs.land_contacts(spark, folder))
 
 
 def recipient_list(spark: SparkSession, folder: str) -> DataFrame:
     """The addresses of each landed audience."""
-    lists = landing.scan_contact_lists(spark, setting.land_contacts(spark, folder))
+    lists = landing.scan_contact_lists(spark, inputs.land_contacts(spark, folder))
     return mail.recipient_lists(lists)
 
 
 def write_facts_csv(spark: SparkSession, folder: str) -> DataFrame:
     """The CSV export as another tool sees it: every column as text."""
-    table = setting.all_facts(spark, folder)
-    written = exports.write_facts_csv(table, setting.output_folder(spark, "export"))
+    table = inputs.all_facts(spark, folder)
+    written = exports.write_facts_csv(table, inputs.output_folder(spark, "export"))
     as_text = ", ".join(f"{column} string" for column in table.columns)
     return spark.read.schema(as_text).options(**exports.CSV_OPTIONS).csv(written)
 
 
 def snapshot_facts(spark: SparkSession, folder: str) -> DataFrame:
     """The facts as read back from a snapshot."""
-    path = setting.output_folder(spark, "snapshot")
-    exports.snapshot_facts(setting.all_facts(spark, folder), path)
+    path = inputs.output_folder(spark, "snapshot")
+    exports.snapshot_facts(inputs.all_facts(spark, folder), path)
     return exports.read_snapshot(spark, path)
 
 
 def report_outbox(spark: SparkSession, folder: str) -> DataFrame:
     """The weekly message on the logs' tickets, as stored in the outbox."""
     return queue_weekly_mail(
-        setting.all_facts(spark, folder),
+        inputs.all_facts(spark, folder),
         read_contact_lists(spark, folder),
-        setting.output_folder(spark, "mail"),
-        as_of=setting.REPORT_END,
-        sender=setting.SENDER,
-        audience_id=setting.AUDIENCE_ID,
+        inputs.output_folder(spark, "mail"),
+        as_of=inputs.REPORT_END,
+        sender=inputs.SENDER,
+        audience_id=inputs.AUDIENCE_ID,
     ).select("sender", "recipients", "subject", "html")
 
 
 def _per_agent(spark: SparkSession, folder: str, *names: str) -> DataFrame:
-    return scorecards.agent_scorecard(setting.in_scope(spark, folder)).select("name", *names)
+    return scorecards.agent_scorecard(inputs.in_scope(spark, folder)).select("name", *names)

@@ -4,16 +4,16 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ticketloom.plans import setting
+from ticketloom.plans import inputs
+from ticketloom.session import concurrently
 from ticketloom.sources.logs import Logs, read_log
-from ticketloom.sources.store import concurrently
 from ticketloom.streaming import activity, alerts, ingest, scorecard
 from ticketloom.streaming.feeds import replay_log, replay_pages
 
 
 def stream_page_ingest(spark: SparkSession, folder: str) -> DataFrame:
     """Load arriving pages into the three record tables, and sum up what they hold."""
-    pages = replay_pages(setting.pages(spark, folder), setting.output_folder(spark, "pages"))
+    pages = replay_pages(inputs.pages(spark, folder), inputs.output_folder(spark, "pages"))
     return ingest.page_ingest(pages, _root(spark)).catch_up()
 
 
@@ -26,7 +26,7 @@ def stream_current_tickets(spark: SparkSession, folder: str) -> DataFrame:
 def stream_live_scorecard(spark: SparkSession, folder: str) -> DataFrame:
     """The group scorecard, kept live from all three feeds."""
     feeds = Logs(*_feeds(spark, folder, *Logs._fields))
-    return scorecard.live_scorecard(feeds, _root(spark), setting.REPORT_END).catch_up()
+    return scorecard.live_scorecard(feeds, _root(spark), inputs.REPORT_END).catch_up()
 
 
 def stream_hourly_activity(spark: SparkSession, folder: str) -> DataFrame:
@@ -58,7 +58,7 @@ def stream_idle_ticket_alerts(spark: SparkSession, folder: str) -> DataFrame:
 
 def _feed(spark: SparkSession, folder: str, entity: str) -> DataFrame:
     log = read_log(spark, folder, entity)
-    return replay_log(log, setting.output_folder(spark, entity), entity)
+    return replay_log(log, inputs.output_folder(spark, entity), entity)
 
 
 def _feeds(spark: SparkSession, folder: str, *entities: str) -> list[DataFrame]:
@@ -66,4 +66,4 @@ def _feeds(spark: SparkSession, folder: str, *entities: str) -> list[DataFrame]:
 
 
 def _root(spark: SparkSession) -> str:
-    return setting.output_folder(spark, "stream")
+    return inputs.output_folder(spark, "stream")

@@ -1,9 +1,14 @@
-"""Spark session set-up."""
+"""Setting up a Spark session and sharing it between actions."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Iterable, Mapping
+from concurrent.futures import ThreadPoolExecutor
+from typing import TypeVar
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+T = TypeVar("T")
+
 
 def prepare(spark: SparkSession) -> SparkSession:
     """Let JSON objects repeat a member name, the last one winning.
@@ -23,3 +28,11 @@ def build_session(
     if master:
         builder = builder.master(master)
     return prepare(builder.getOrCreate())
+
+
+def concurrently(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> list[T]:
+    """Run independent Spark actions side by side, so that one's stragglers idle no executor."""
+    in_session = inheritable_thread_target(spark)
+    with ThreadPoolExecutor() as pool:
+        running = [pool.submit(in_session(action)) for action in actions]
+        return [action.result() for action in running]

@@ -20,7 +20,7 @@ LOG_TABLES = {
 
 
 class Logs(NamedTuple):
-    """The three change logs. Each has many versions per key, and `seq` gives their arrival order."""
+    """The three change logs, each with many versions per key and their arrival order in `seq`."""
 
     tickets: DataFrame
     metric_sets: DataFrame

@@ -10,14 +10,12 @@ import copy
 import json
 import uuid
 from collections import defaultdict
-from collections.abc import Callable, Iterable, Iterator
-from concurrent.futures import ThreadPoolExecutor
+from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 from functools import reduce
-from typing import Any, TypeVar
+from typing import Any
 from urllib.parse import unquote
 
-from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -25,8 +23,6 @@ from pyspark.sql.types import StructType
 from ticketloom.session import prepare
 from ticketloom.sources.files import Files
 
-T = TypeVar("T")
-
 
 class Store:
     """The tables under `root`, as of the newest commit at the time the store is opened.
@@ -158,14 +154,6 @@ class Draft(Store):
         self._tables[table] = {"schema": schema.jsonValue(), "folders": folders}
 
 
-def concurrently(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> list[T]:
-    """Run independent Spark actions side by side, so that one's stragglers idle no executor."""
-    in_session = inheritable_thread_target(spark)
-    with ThreadPoolExecutor() as pool:
-        running = [pool.submit(in_session(action)) for action in actions]
-        return [action.result() for action in running]
-
-
 def _partition_value(folder: str) -> str:
     return unquote(folder.rpartition("=")[2])
 

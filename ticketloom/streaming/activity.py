@@ -144,7 +144,8 @@ def _touched_sessions(draft: Draft, arrived: DataFrame, gap: timedelta) -> DataF
         # Sessions only grow, and a removal carries the span of the session that absorbed it.
         nearby = (F.col("last_slot") >= first - 1) & (F.col("first_slot") <= last + 1)
         stored = SESSIONS.read(draft, arrived.select("assignee_id").distinct(), prune=nearby)
-        pieces = pieces.unionByName(stored.withColumn("is_new", F.lit(False)).select(pieces.columns))
+        stored = stored.withColumn("is_new", F.lit(False)).drop("updates", "tickets")
+        pieces = pieces.unionByName(stored)
 
     in_order = Window.partitionBy("assignee_id").orderBy("session_start", "is_new")
     reach = F.max("session_end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))

@@ -41,7 +41,8 @@ def bad_rating_alerts(
 
     def apply(draft: Draft, batch: DataFrame) -> None:
         with Scratch(draft.spark, "batch") as scratch:
-            BAD_RATINGS.upsert(draft, join_assignee(scratch.keep(batch), names))
+            alerts = scratch.keep(batch)
+            BAD_RATINGS.upsert(draft, join_assignee(alerts, names, shaped_like=alerts))
 
     return StreamJob(earliest, root, apply, BAD_RATINGS.read)
 

@@ -1,9 +1,10 @@
 """Running a stream into a store, each batch exactly once."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from ticketloom.sources.store import Draft, Store
@@ -39,21 +40,14 @@ class StreamJob:
     output_mode: str = "update"
 
     def start(self, **trigger) -> StreamingQuery:
-        """Start, or resume from the checkpoint, with a trigger such as `processingTime="1 min"`."""
+        """Start, or resume from the checkpoint, with a trigger like `processingTime="1 hour"`."""
         writer = (
             self.changes.writeStream.outputMode(self.output_mode)
             .option("checkpointLocation", f"{self.root}/_checkpoint")
             .foreachBatch(self._commit_batch)
         )
-        settings = self.changes.sparkSession.conf
-        unset = [key for key in _STATE_DEFAULTS if settings.get(key, None) is None]
-        for key in unset:
-            settings.set(key, _STATE_DEFAULTS[key])
-        try:
+        with _state_defaults(self.changes.sparkSession):
             return (writer.trigger(**trigger) if trigger else writer).start()
-        finally:
-            for key in unset:
-                settings.unset(key)
 
     def catch_up(self) -> DataFrame:
         """Process all that has arrived since the last run, stop, and return the result."""
@@ -76,3 +70,20 @@ class StreamJob:
         with store.commit() as draft:
             self.apply(draft, batch)
             draft.notes["batch"] = number
+
+
+@contextmanager
+def _state_defaults(spark: SparkSession) -> Iterator[None]:
+    """Fill in the unset state settings while a stream starts and takes its copy of them."""
+    defaults = dict(_STATE_DEFAULTS)
+    if spark.sparkContext.master.startswith("local"):
+        # Each partition gets its own state store, and one machine gains nothing from 200 of them.
+        defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+    unset = [key for key in defaults if spark.conf.get(key, None) is None]
+    for key in unset:
+        spark.conf.set(key, defaults[key])
+    try:
+        yield
+    finally:
+        for key in unset:
+            spark.conf.unset(key)
