@@ -50,6 +50,13 @@ def test_unusable_pages_are_quarantined_unchanged(spark, landed, tmp_path):
     assert_same_rows(rows_of(quarantine.select("body", "http_status", "verdict")), replies[2:])
 
 
+def test_a_downloader_may_write_any_iso_time(spark, tmp_path):
+    times = ["2024-01-20T10:00:00.5Z", "2024-01-20T12:00:00.500+02:00", "2024-01-20 10:00:00.5"]
+    (tmp_path / "1.json").write_text("\n".join(json.dumps({"fetched_at": at}) for at in times))
+    read = landing.scan_export_pages(spark, str(tmp_path)).select("fetched_at")
+    assert rows_of(read) == [(datetime(2024, 1, 20, 10, 0, 0, 500000),)] * 3
+
+
 def test_an_odd_value_costs_only_itself(landed, tmp_path):
     odd = {"id": 1, "updated_at": 5, "status": "open", "assignee_id": "7", "tags": "x"}
     odd |= {"satisfaction_rating": '{"score":"good"}', "custom_fields": 3, "group_id": 1.5}

@@ -36,7 +36,7 @@ class Inbox:
         for entity, rows in records.items():
             numbered = [{"seq": next(self._arrival)} | row for row in rows]
             write_log(self._folder / entity / f"{next(self._arrival)}.parquet", entity, numbered)
-        return job.catch_up()
+        return job.catch_up().result()
 
 
 @pytest.fixture
@@ -45,6 +45,11 @@ def inbox(spark, tmp_path):
         yield Inbox(spark, tmp_path)
 
 
+def test_a_job_can_run_before_anything_has_arrived(inbox):
+    job = ingest.current_tickets(inbox.feeds.tickets, inbox.root).catch_up()
+    assert inbox.deliver(job, tickets=[ticket(1, START, "open")]).count() == 1
+
+
 def test_a_late_older_version_neither_overwrites_nor_revives(inbox):
     job = ingest.current_tickets(inbox.feeds.tickets, inbox.root)
     inbox.deliver(job, tickets=[ticket(1, after(days=1), "solved"), ticket(2, None, "deleted")])

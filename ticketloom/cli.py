@@ -4,6 +4,7 @@ import argparse
 from collections.abc import Sequence
 from datetime import datetime
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from ticketloom.config import DEFAULT_CONFIG, ReportConfig
@@ -23,7 +24,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     options = _parser().parse_args(arguments)
     try:
         options.run(options)
-    except (ingest.BrokenPageError, FileNotFoundError) as problem:
+    except (AnalysisException, FileNotFoundError, ValueError) as problem:
         raise SystemExit(f"ticketloom: {problem}") from problem
 
 

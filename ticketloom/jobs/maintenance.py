@@ -1,6 +1,5 @@
 """Keeping derived tables current, so that later runs need not read the whole history."""
 
-from datetime import date, datetime, time, timedelta
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,7 +8,6 @@ from pyspark.sql import functions as F
 from ticketloom.analytics.demand import requester_sketches
 from ticketloom.analytics.lifecycle import ticket_state_history
 from ticketloom.config import ENTITY_KEYS
-from ticketloom.functions.clock import instant
 from ticketloom.functions.ticket_fields import is_deleted
 from ticketloom.operators import facts, versions
 from ticketloom.operators.skew import lookup
@@ -86,9 +84,14 @@ def apply_monthly_loads(logs: Logs, root: str) -> DataFrame:
     """
     store = Store(logs.tickets.sparkSession, root)
     month = F.trunc(F.col("fetched_at").cast("date"), "month")
-    months = versions.append_batches(*(log.select(month.alias("month")) for log in logs))
-    for (first_day,) in sorted(months.distinct().collect()):
-        apply_load(store, _fetched_in_month(logs, first_day), f"{first_day:%Y-%m}")
+    dated = [versions.drop_free_text(log).withColumn("month", month) for log in logs]
+    with Scratch(store.spark, "loads") as scratch:
+        # Split once, so that each load reads its own rows and not the whole archive again.
+        split = concurrently(store.spark, (partial(scratch.keep, log, "month") for log in dated))
+        months = versions.append_batches(*(log.select("month") for log in split)).distinct()
+        for (first_day,) in sorted(months.collect()):
+            load = Logs(*(log.where(F.col("month") == first_day).drop("month") for log in split))
+            apply_load(store, load, f"{first_day:%Y-%m}")
     if FACTS.name not in store:
         apply_load(store, logs, "empty")
     return FACTS.read(store)
@@ -122,10 +125,3 @@ def _touched_tickets(before: Store, arrived: Logs) -> DataFrame:
     held = before.read(_SEEN["tickets"].name)
     theirs = lookup(held, renamed, ["assignee_id"], ["id"], "left_semi", shaped_like=held)
     return touched.union(theirs.select("id"))
-
-
-def _fetched_in_month(logs: Logs, first_day: date) -> Logs:
-    start = datetime.combine(first_day, time())
-    end = (start + timedelta(days=31)).replace(day=1)
-    in_month = (F.col("fetched_at") >= instant(start)) & (F.col("fetched_at") < instant(end))
-    return Logs(*(log.where(in_month) for log in logs))

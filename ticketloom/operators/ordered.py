@@ -161,13 +161,13 @@ def value_as_of(
     versions = log.where(F.col("updated_at").isNotNull() & F.col("id").isNotNull()).select(
         "id", F.col("updated_at").alias("at"), "seq", F.struct(column).alias("version")
     )
-    questions = rows.select(
+    questions = reusable(rows).select(
         F.col(key).alias("id"), F.col(moment).alias("at"), F.struct("*").alias("row")
     )
     # The arbitrary last position lets even a flood of exact copies be cut into pieces.
     events = versions.unionByName(questions, allowMissingColumns=True).withColumns(
         {"asks": F.col("version").isNull(), "copy": F.monotonically_increasing_id()}
     )
-    order = ["at", "asks", "seq", "copy"]
-    answered = scan(events, ["id"], order, current=last_known(F.col("version")))
+    order = KeyOrder(events, ["id"], ["at", "asks", "seq", "copy"])
+    answered = order.scan(events, current=last_known(F.col("version")))
     return answered.where("asks").select("row.*", F.col("current")[column].alias(alias))

@@ -24,15 +24,9 @@ from ticketloom.functions.reuse import built_once
 GROUP_SECTION, AGENT_SECTION = "group", "agent"
 
 
-@built_once
-def in_scope(as_of: datetime, days: int = 7) -> Column:
-    """Whether a ticket was solved in the period or is unfinished, at any age; never null."""
-    return in_window(F.col("solved_at"), as_of, days) | ~F.col("completed")
-
-
 def report_scope(tickets: DataFrame, as_of: datetime, days: int = 7) -> DataFrame:
-    """The tickets behind the report that ends at `as_of`."""
-    return tickets.where(in_scope(as_of, days))
+    """The tickets behind a report: those solved in the period, and unfinished ones of any age."""
+    return tickets.where(in_window(F.col("solved_at"), as_of, days) | ~F.col("completed"))
 
 
 def completed_only(tickets: DataFrame) -> DataFrame:

@@ -1,9 +1,12 @@
 """Queries that replay the stored tables through a streaming job and return what it stored."""
 
+from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ticketloom.config import ENTITY_KEYS
+from ticketloom.operators.versions import VERSION_ORDER
 from ticketloom.plans import inputs
 from ticketloom.session import concurrently
 from ticketloom.sources.logs import Logs, read_log
@@ -14,55 +17,66 @@ from ticketloom.streaming.feeds import replay_log, replay_pages
 def stream_page_ingest(spark: SparkSession, folder: str) -> DataFrame:
     """Load arriving pages into the three record tables, and sum up what they hold."""
     pages = replay_pages(inputs.pages(spark, folder), inputs.output_folder(spark, "pages"))
-    return ingest.page_ingest(pages, _root(spark)).catch_up()
+    return ingest.page_ingest(pages, _root(spark)).catch_up().result()
 
 
 def stream_current_tickets(spark: SparkSession, folder: str) -> DataFrame:
     """Each ticket's current version, kept up to date from the feed."""
-    current = ingest.current_tickets(_feed(spark, folder, "tickets"), _root(spark)).catch_up()
+    zone = inputs.output_folder(spark, "tickets")
+    tickets = replay_log(inputs.ticket_log(spark, folder), zone, "tickets")
+    current = ingest.current_tickets(tickets, _root(spark)).catch_up().result()
     return current.select("ticket_id", "seq", "updated_at", "status", "assignee_id", "group_id")
 
 
 def stream_live_scorecard(spark: SparkSession, folder: str) -> DataFrame:
     """The group scorecard, kept live from all three feeds."""
-    feeds = Logs(*_feeds(spark, folder, *Logs._fields))
-    return scorecard.live_scorecard(feeds, _root(spark), inputs.REPORT_END).catch_up()
+    feeds = Logs(**_feeds(spark, folder, **scorecard.NEEDED_COLUMNS))
+    return scorecard.live_scorecard(feeds, _root(spark), inputs.REPORT_END).catch_up().result()
 
 
 def stream_hourly_activity(spark: SparkSession, folder: str) -> DataFrame:
     """Ticket updates per hour and status, without redeliveries."""
-    return activity.hourly_activity(_feed(spark, folder, "tickets"), _root(spark)).catch_up()
+    feeds = _feeds(spark, folder, tickets=["status"])
+    return activity.hourly_activity(feeds["tickets"], _root(spark)).catch_up().result()
 
 
 def stream_agent_sessions(spark: SparkSession, folder: str) -> DataFrame:
     """Each assignee's bursts of work."""
-    return activity.agent_sessions(_feed(spark, folder, "tickets"), _root(spark)).catch_up()
+    feeds = _feeds(spark, folder, tickets=["assignee_id"])
+    return activity.agent_sessions(feeds["tickets"], _root(spark)).catch_up().result()
 
 
 def stream_solves_with_metrics(spark: SparkSession, folder: str) -> DataFrame:
     """Solved-ticket records with the metric records made just after them, or with none."""
-    feeds = _feeds(spark, folder, "tickets", "metric_sets")
-    return activity.solves_with_metrics(*feeds, _root(spark)).catch_up()
+    reply = ["replies", "reply_time_in_minutes"]
+    feeds = _feeds(spark, folder, tickets=["status"], metric_sets=reply)
+    job = activity.solves_with_metrics(feeds["tickets"], feeds["metric_sets"], _root(spark))
+    return job.catch_up().result()
 
 
 def stream_bad_rating_alerts(spark: SparkSession, folder: str) -> DataFrame:
     """One alert per ticket that was rated bad."""
-    tickets, users = _feed(spark, folder, "tickets"), read_log(spark, folder, "users")
-    return alerts.bad_rating_alerts(tickets, users, _root(spark)).catch_up()
+    feeds = _feeds(spark, folder, tickets=["assignee_id", "satisfaction_rating", "custom_fields"])
+    users = read_log(spark, folder, "users")
+    return alerts.bad_rating_alerts(feeds["tickets"], users, _root(spark)).catch_up().result()
 
 
 def stream_idle_ticket_alerts(spark: SparkSession, folder: str) -> DataFrame:
     """One alert for each time that a new or open ticket went 48 hours without an update."""
-    return alerts.idle_ticket_alerts(_feed(spark, folder, "tickets"), _root(spark)).catch_up()
+    feeds = _feeds(spark, folder, tickets=["status", "assignee_id"])
+    return alerts.idle_ticket_alerts(feeds["tickets"], _root(spark)).catch_up().result()
 
 
-def _feed(spark: SparkSession, folder: str, entity: str) -> DataFrame:
-    log = read_log(spark, folder, entity)
-    return replay_log(log, inputs.output_folder(spark, entity), entity)
+def _feeds(spark: SparkSession, folder: str, **columns: Sequence[str]) -> dict[str, DataFrame]:
+    """Replay every row of the named logs, copying only keys, times and the columns a job reads."""
 
+    def replay(entity: str) -> DataFrame:
+        needed = ENTITY_KEYS[entity], *VERSION_ORDER, *columns[entity]
+        log = read_log(spark, folder, entity).select(*needed)
+        return replay_log(log, inputs.output_folder(spark, entity), entity)
 
-def _feeds(spark: SparkSession, folder: str, *entities: str) -> list[DataFrame]:
-    return concurrently(spark, (partial(_feed, spark, folder, entity) for entity in entities))
+    streams = concurrently(spark, (partial(replay, entity) for entity in columns))
+    return dict(zip(columns, streams, strict=True))
 
 
 def _root(spark: SparkSession) -> str:

@@ -58,6 +58,14 @@ class KeyedTable:
             self._merge_newest(draft)
         return _live(stored)
 
+    def replace(self, draft: Draft, matching: DataFrame, rows: DataFrame) -> DataFrame:
+        """Upsert `rows` and return them, and delete the other stored rows that `matching` names."""
+        if self.name not in draft:
+            return self.upsert(draft, rows)
+        stored = self.read(draft, matching).select(*self.key)
+        both = rows.withColumn(_REMOVED, F.lit(False)).join(stored, list(self.key), "full")
+        return self.upsert(draft, both.fillna({_REMOVED: True}), remove=_REMOVED)
+
     def _merge_newest(self, draft: Draft) -> None:
         """Keep reads short. A folder is rewritten only once the newer ones outweigh it."""
         sizes = draft.sizes(self.name)

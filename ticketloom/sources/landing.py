@@ -4,24 +4,35 @@ Pages land as JSON Lines, many to a file: each line holds the reply's body uncha
 with its `page_no`, so that fetch order does not depend on file names and files can be split.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
+from ticketloom.functions.clock import parse_utc
 from ticketloom.session import prepare
-from ticketloom.sources.schemas import CONTACT_LIST, PAGE
+from ticketloom.sources.schemas import CONTACT_LIST
 
 # A damaged line means a damaged file and not a bad reply, so it fails the job.
-LANDING_OPTIONS = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]", "mode": "FAILFAST"}
+_READ_MODE = "FAILFAST"
+_TIME_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS'Z'"
+_LANDED_PAGE = "page_no bigint, fetched_at string, url string, http_status int, body string"
 
 
-def land_json(rows: DataFrame, folder: str) -> None:
-    """Add pages or contact lists to a landing folder."""
-    rows.write.mode("append").options(**LANDING_OPTIONS).json(folder)
+def land_json(rows: DataFrame, folder: str, rows_per_file: int = 0) -> None:
+    """Add pages or contact lists to a landing folder; by default one file per partition."""
+    writer = rows.write.mode("append").option("maxRecordsPerFile", rows_per_file)
+    writer.option("timestampNTZFormat", _TIME_FORMAT).json(folder)
+
+
+def read_landed_pages(reader: DataFrameReader | DataStreamReader, folder: str) -> DataFrame:
+    """Landed pages through a batch or a stream reader; `fetched_at` may be any ISO-8601 time."""
+    lines = reader.json(folder, schema=_LANDED_PAGE, mode=_READ_MODE)
+    return lines.withColumn("fetched_at", parse_utc(F.col("fetched_at")))
 
 
 def scan_export_pages(spark: SparkSession, folder: str) -> DataFrame:
     """Landed pages as `(page_no, fetched_at, url, http_status, body)`."""
-    return prepare(spark).read.schema(PAGE).options(**LANDING_OPTIONS).json(folder)
+    return read_landed_pages(prepare(spark).read, folder)
 
 
 def scan_page_files(spark: SparkSession, folder: str) -> DataFrame:
@@ -47,7 +58,7 @@ def scan_page_files(spark: SparkSession, folder: str) -> DataFrame:
 
 def scan_contact_lists(spark: SparkSession, folder: str) -> DataFrame:
     """Landed audiences as `(audience_id, organization_id, data)`, one JSON line each."""
-    return spark.read.schema(CONTACT_LIST).options(**LANDING_OPTIONS).json(folder)
+    return spark.read.json(folder, schema=CONTACT_LIST, mode=_READ_MODE)
 
 
 def scan_contacts(spark: SparkSession, folder: str, audience_id: str | None = None) -> DataFrame:

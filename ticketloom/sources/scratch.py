@@ -25,7 +25,6 @@ class Scratch:
     def __init__(self, spark: SparkSession, purpose: str) -> None:
         root = _shared_root(spark)
         self._spark = spark
-        self._tables = 0
         self._folder = Files(spark, root).new_temporary_folder(
             f"{root}/ticketloom-{purpose}-{uuid.uuid4().hex}"
         )
@@ -44,11 +43,11 @@ class Scratch:
         """A location inside the folder."""
         return f"{self._folder.location}/{name}"
 
-    def keep(self, rows: DataFrame) -> DataFrame:
+    def keep(self, rows: DataFrame, partition_by: str | None = None) -> DataFrame:
         """Compute `rows` once and return them as read from storage."""
-        self._tables += 1
-        table = self.path(f"table-{self._tables}")
-        rows.write.option("parquet.block.size", _ROW_GROUP_BYTES).parquet(table)
+        table = self.path(uuid.uuid4().hex)
+        writer = rows.write.option("parquet.block.size", _ROW_GROUP_BYTES)
+        writer.parquet(table, partitionBy=partition_by)
         return self._spark.read.schema(rows.schema).parquet(table)
 
 

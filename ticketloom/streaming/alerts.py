@@ -79,12 +79,8 @@ def idle_ticket_alerts(
         due = changed.select("ticket_id").union(ran_out.select("ticket_id"))
         resumed_at = F.lead("first_at").over(Window.partitionBy("ticket_id").orderBy("slot"))
         idle = awaiting & (F.coalesce("resumed_at", now) > since + patience)
-        judged = (
-            _STRETCHES.read(draft, due)
-            .withColumn("resumed_at", resumed_at)
-            .withColumn("attended", ~F.coalesce(idle, F.lit(False)))
-        )
-        IDLE_ALERTS.upsert(draft, judged.drop("first_at"), remove="attended")
+        alerts = _STRETCHES.read(draft, due).withColumn("resumed_at", resumed_at).where(idle)
+        IDLE_ALERTS.replace(draft, due, alerts.drop("first_at"))
 
     return StreamJob(stretches, root, apply, lambda store: IDLE_ALERTS.read(store).drop("slot"))
 

@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ticketloom.operators.versions import drop_free_text
 from ticketloom.session import prepare
-from ticketloom.sources.landing import LANDING_OPTIONS, scan_export_pages
-from ticketloom.sources.schemas import DEFAULT_SCHEMA, PAGE, ExportSchema
+from ticketloom.sources.landing import land_json, read_landed_pages, scan_export_pages
+from ticketloom.sources.schemas import DEFAULT_SCHEMA, ExportSchema
 
 # Bounds a batch after a long stop, so that catching up commits its progress along the way.
 FILES_PER_BATCH = 2_000
@@ -29,8 +29,8 @@ def stream_pages(
     spark: SparkSession, folder: str, files_per_batch: int = FILES_PER_BATCH
 ) -> DataFrame:
     """Export pages as they land, in the layout of `scan_export_pages`."""
-    reader = prepare(spark).readStream.schema(PAGE).options(**LANDING_OPTIONS)
-    return reader.option("maxFilesPerTrigger", files_per_batch).json(folder)
+    reader = prepare(spark).readStream.option("maxFilesPerTrigger", files_per_batch)
+    return read_landed_pages(reader, folder)
 
 
 def replay_log(log: DataFrame, folder: str, entity: str, batches: int = 3) -> DataFrame:
@@ -43,8 +43,7 @@ def replay_log(log: DataFrame, folder: str, entity: str, batches: int = 3) -> Da
 
 def replay_pages(pages: DataFrame, folder: str, batches: int = 3) -> DataFrame:
     """Land stored pages in a new `folder` and stream them in about `batches` batches."""
-    per_file = _share(pages.count(), batches)
-    pages.write.options(maxRecordsPerFile=per_file, **LANDING_OPTIONS).json(folder)
+    land_json(pages, folder, rows_per_file=_share(pages.count(), batches))
     files = scan_export_pages(pages.sparkSession, folder).inputFiles()
     return stream_pages(pages.sparkSession, folder, _share(len(files), batches))
 

@@ -15,6 +15,7 @@ _STATE_DEFAULTS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 
@@ -49,13 +50,13 @@ class StreamJob:
         with _state_defaults(self.changes.sparkSession):
             return (writer.trigger(**trigger) if trigger else writer).start()
 
-    def catch_up(self) -> DataFrame:
-        """Process all that has arrived since the last run, stop, and return the result."""
+    def catch_up(self) -> "StreamJob":
+        """Process whatever has arrived since the last run, then stop."""
         self.start(availableNow=True).awaitTermination()
-        return self.result()
+        return self
 
     def result(self) -> DataFrame:
-        """The result as of the last committed batch."""
+        """The result as of the last committed batch; there must have been one."""
         return self.read(Store(self.changes.sparkSession, self.root))
 
     def _commit_batch(self, batch: DataFrame, number: int) -> None:

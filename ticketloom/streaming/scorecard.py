@@ -7,10 +7,10 @@ from pyspark.sql import functions as F
 
 from ticketloom.config import DEFAULT_CONFIG, DURATIONS, ENTITY_KEYS, ReportConfig
 from ticketloom.functions.measures import TALLIES, add_tallies, contributions
-from ticketloom.functions.ticket_fields import assignee_group, is_deleted
+from ticketloom.functions.ticket_fields import assignee_group
 from ticketloom.operators.facts import ticket_measures
-from ticketloom.operators.scorecards import group_measures, in_scope
-from ticketloom.operators.versions import append_batches, version_rank
+from ticketloom.operators.scorecards import group_measures, report_scope
+from ticketloom.operators.versions import append_batches, exclude_deleted, version_rank
 from ticketloom.sources.keyed_table import KeyedTable
 from ticketloom.sources.logs import Logs
 from ticketloom.sources.scratch import Scratch
@@ -19,9 +19,11 @@ from ticketloom.streaming.job import StreamJob
 
 SCORECARD_TABLE = "group_scorecard"
 _ASSIGNEE_TABLE = "assignee_tallies"
+
+# Holds only the tickets in scope, so it grows with the week and the backlog and not with history.
 _CONTRIBUTIONS = KeyedTable("ticket_contributions", ("ticket_id",))
 
-_NEEDED = {
+NEEDED_COLUMNS = {
     "tickets": ("status", "assignee_id", "satisfaction_rating", "custom_fields"),
     "metric_sets": ("solved_at", "replies", *(f"{name}_time_in_minutes" for name in DURATIONS)),
     "users": ("name",),
@@ -39,12 +41,11 @@ def live_scorecard(
     """
 
     def versions(entity: str) -> DataFrame:
+        row = F.struct(*NEEDED_COLUMNS[entity]).alias("row")
         return feeds.of(entity).select(
             F.lit(entity == "users").alias("is_user"),
             F.col(ENTITY_KEYS[entity]).alias("key"),
-            F.struct(version_rank().alias("rank"), F.struct(*_NEEDED[entity]).alias("row")).alias(
-                entity
-            ),
+            F.struct(version_rank().alias("rank"), row).alias(entity),
         )
 
     def apply(draft: Draft, batch: DataFrame) -> None:
@@ -60,9 +61,9 @@ def live_scorecard(
         draft.replace(SCORECARD_TABLE, groups.select("assignee_group", *group_measures()))
 
     newest = (
-        append_batches(*map(versions, _NEEDED))
+        append_batches(*map(versions, NEEDED_COLUMNS))
         .groupBy("is_user", "key")
-        .agg(*(F.max(entity).alias(entity) for entity in _NEEDED))
+        .agg(*(F.max(entity).alias(entity) for entity in NEEDED_COLUMNS))
     )
     return StreamJob(newest, root, apply, lambda store: store.read(SCORECARD_TABLE))
 
@@ -74,15 +75,13 @@ def _corrections(
     tickets = changed.where(F.col("tickets").isNotNull()).select(
         F.col("key").alias("ticket_id"), "tickets.row.*", "metric_sets.row.*"
     )
-    taken_back = []
+    ids, taken_back = tickets.select("ticket_id"), []
     if _CONTRIBUTIONS.name in draft:
-        earlier = _CONTRIBUTIONS.read(draft, tickets.select("ticket_id"))
+        earlier = _CONTRIBUTIONS.read(draft, ids)
         taken_back = [earlier.selectExpr("assignee_id", *(f"-{n} AS {n}" for n in TALLIES))]
-    left = is_deleted(F.col("status")) | ~in_scope(as_of, config.days)
-    current = ticket_measures(tickets, config).select(
-        "ticket_id", "assignee_id", *contributions(), left.alias("left")
-    )
-    return append_batches(_CONTRIBUTIONS.upsert(draft, current, remove="left"), *taken_back)
+    scoped = report_scope(ticket_measures(exclude_deleted(tickets), config), as_of, config.days)
+    current = scoped.select("ticket_id", "assignee_id", *contributions())
+    return append_batches(_CONTRIBUTIONS.replace(draft, ids, current), *taken_back)
 
 
 def _update_assignees(draft: Draft, changes: DataFrame, config: ReportConfig) -> DataFrame:
