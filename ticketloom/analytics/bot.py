@@ -1,60 +1,66 @@
 """What the bot finishes alone and what it passes on to people."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ticketloom.config import DEFAULT_CONFIG, ReportConfig
 from ticketloom.functions.clock import week_start
 from ticketloom.functions.measures import percentage, satisfaction_pct
-from ticketloom.operators.facts import current_tickets, ticket_measures, user_names
+from ticketloom.functions.ticket_fields import is_completed, satisfaction_score
+from ticketloom.operators.facts import user_names
 from ticketloom.operators.skew import lookup
+from ticketloom.operators.versions import exclude_deleted, version_rank
 from ticketloom.sources.logs import Logs
 from ticketloom.sources.scratch import materialize
 
 
 def bot_tickets(logs: Logs, *columns: str, config: ReportConfig = DEFAULT_CONFIG) -> DataFrame:
-    """The current tickets that were first assigned to a user who now has the bot's name.
+    """The undeleted tickets that were first assigned to a user who now has the bot's name.
 
     `assignment` is a struct of that version's `updated_at` and `columns`, and `escalated` says
-    whether anybody else ever held the ticket.
+    whether anybody else ever held the ticket. Status, channel and rating are the current ones.
+    All come from a single pass over the log.
     """
     named_as_bot = user_names(logs.users).where(F.col("name") == config.bot_name)
     # Once stored, the list has a known size, and a short one is joined without a shuffle.
     bots = materialize(named_as_bot.select("assignee_id", F.lit(True).alias("is_bot")))
-    assigned = logs.tickets.where(F.col("assignee_id").isNotNull())
-    dated = F.when(F.col("updated_at").isNotNull(), F.struct("updated_at", "seq"))
-    begun_by_bot = (
-        lookup(assigned, bots, ["assignee_id"], ["seq"], shaped_like=assigned)
+    assigned = F.col("assignee_id").isNotNull()
+    assignment_rank = F.when(assigned & F.col("updated_at").isNotNull(), version_rank())
+    if_to_bot = F.when(F.col("is_bot"), F.struct("updated_at", *columns))
+    current = F.struct("status", "channel", "satisfaction_rating")
+    return (
+        lookup(logs.tickets, bots, ["assignee_id"], ["seq"], shaped_like=logs.tickets)
         .groupBy(F.col("id").alias("ticket_id"))
         .agg(
-            F.min_by(F.struct("is_bot", "updated_at", *columns), dated).alias("assignment"),
-            F.bool_or(F.col("is_bot").isNull()).alias("escalated"),
+            F.min_by(if_to_bot, assignment_rank).alias("assignment"),
+            F.bool_or(assigned & F.col("is_bot").isNull()).alias("escalated"),
+            F.max_by(current, version_rank()).alias("current"),
         )
-        .where("assignment.is_bot")
+        .where(F.col("assignment").isNotNull())
+        .select("ticket_id", "assignment", "escalated", "current.*")
+        .transform(exclude_deleted)
     )
-    return current_tickets(logs.tickets).join(begun_by_bot, "ticket_id")
 
 
 def bot_containment(logs: Logs, config: ReportConfig = DEFAULT_CONFIG) -> DataFrame:
     """Per week of assignment and channel, the bot's tickets by outcome, and their ratings."""
     escalated = F.col("escalated")
-    contained = ~escalated & F.col("completed")
-    good, bad = F.col("score") == "good", F.col("score") == "bad"
-    satisfaction = [
-        satisfaction_pct(F.count_if(among & good), F.count_if(among & bad)).alias(name)
-        for name, among in (
-            ("contained_satisfaction", contained),
-            ("escalated_satisfaction", escalated),
-        )
-    ]
+    contained = ~escalated & is_completed(F.col("status"))
+
+    def satisfaction(among: Column) -> Column:
+        good, bad = (F.count_if(among & (F.col("score") == score)) for score in ("good", "bad"))
+        return satisfaction_pct(good, bad)
+
     return (
-        ticket_measures(bot_tickets(logs, config=config), config)
+        bot_tickets(logs, config=config)
+        .withColumn("score", satisfaction_score(F.col("satisfaction_rating")))
         .groupBy(week_start(F.col("assignment.updated_at")).alias("week_start"), "channel")
         .agg(
             F.count("*").alias("bot_tickets"),
             F.count_if(escalated).alias("escalated_tickets"),
             F.count_if(contained).alias("contained_tickets"),
             percentage(F.count_if(contained), F.count("*")).alias("containment_percentage"),
-            *satisfaction,
+            satisfaction(contained).alias("contained_satisfaction"),
+            satisfaction(escalated).alias("escalated_satisfaction"),
         )
     )

@@ -44,17 +44,24 @@ def linked_ticket_cases(tickets: DataFrame) -> DataFrame:
     targets = F.explode(F.array_compact(F.array("problem_id", "followup_of")))
     claims = nodes.select(F.col("ticket_id").alias("a"), targets.alias("b"))
     members = connected_components(_to_known_tickets(claims, nodes)).toDF("ticket_id", "case_id")
-    cased = nodes.join(members, "ticket_id", "left").select(
-        "ticket_id", F.coalesce("case_id", "ticket_id").alias("case_id"), "requester_id", "backlog"
-    )
-    return with_totals(
-        cased,
+    founders = members.selectExpr("case_id AS ticket_id", "case_id").distinct()
+    linked = with_totals(
+        nodes.join(members.union(founders), "ticket_id").drop("problem_id", "followup_of"),
         ["case_id"],
         ["ticket_id"],
         case_tickets=F.count("*"),
         case_requesters=F.count_distinct("requester_id"),
         case_backlog=F.count_if("backlog"),
     ).drop("requester_id", "backlog")
+    # Most tickets have no links, and their cases need no aggregation.
+    alone = nodes.join(members.union(founders), "ticket_id", "left_anti").selectExpr(
+        "ticket_id",
+        "ticket_id AS case_id",
+        "1L AS case_tickets",
+        "bigint(requester_id IS NOT NULL) AS case_requesters",
+        "bigint(backlog) AS case_backlog",
+    )
+    return linked.unionByName(alone)
 
 
 def _to_known_tickets(claims: DataFrame, nodes: DataFrame) -> DataFrame:

@@ -9,8 +9,8 @@ stop on a bound of the true error and fail if they cannot reach it.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ticketloom.operators.skew import find_hot_keys, reusable, salted_join
-from ticketloom.sources.scratch import LoopState, materialize
+from ticketloom.operators.skew import SALT, find_hot_keys, is_small, reusable
+from ticketloom.sources.scratch import LoopState, Scratch
 
 _STEPS_PER_PASS = 5
 
@@ -19,21 +19,6 @@ class NotConvergedError(RuntimeError):
     """An iteration used up its steps before it reached the required accuracy."""
 
 
-class _Matrix:
-    """Stored weights, ready to be multiplied many times."""
-
-    def __init__(self, weights: DataFrame) -> None:
-        self._weights = materialize(weights.select("node", "source", "weight"))
-        self._hot = find_hot_keys(self._weights, ["source"])
-
-    def terms(self, vectors: DataFrame) -> DataFrame:
-        """The products with each column of `vectors`, still to be summed by `node`."""
-        columns = [column for column in vectors.columns if column != "node"]
-        sources = vectors.withColumnRenamed("node", "source")
-        pairs = salted_join(self._weights, sources, ["source"], ["node"], self._hot, "inner")
-        return pairs.selectExpr("node", *(f"weight * {column} AS {column}" for column in columns))
-
-
 def solve_flow(
     unknowns: DataFrame, weights: DataFrame, tolerance: float, max_steps: int = 10_000
 ) -> DataFrame:
@@ -44,21 +29,23 @@ def solve_flow(
     all the remaining ones are added as a geometric series. The largest residual, as a share of its
     node's base, bounds the relative error of every value.
     """
-    matrix, loop = _Matrix(weights), LoopState()
+    loop = LoopState()
     constant = reusable(unknowns).selectExpr("node", "base", "base AS value")
     gain, last_gain = F.col("gain"), F.col("last_gain")
-    state = _add_up(
-        constant.withColumn("last_gain", F.col("base")),
-        matrix.terms(constant.withColumnRenamed("base", "gain")),
-    )
-    for _ in range(0, max_steps, _STEPS_PER_PASS):
-        for _ in range(_STEPS_PER_PASS):
-            state = _add_up(constant, matrix.terms(state.drop("base")))
-        state = loop.advance(state, rate=F.try_divide(F.sum(gain), F.sum(last_gain)))
-        rate = loop.totals["rate"] if 0 < (loop.totals["rate"] or 0) < 1 else 0.0
-        residual = F.abs(gain - rate * last_gain) / (1 - rate)
-        if state.where(residual > tolerance * F.col("base")).isEmpty():
-            return state.select("node", (F.col("value") + gain * rate / (1 - rate)).alias("value"))
+    with _Matrix(weights) as matrix:
+        state = _add_up(
+            constant.withColumn("last_gain", F.col("base")),
+            matrix.terms(constant.withColumnRenamed("base", "gain")),
+        )
+        for _ in range(0, max_steps, _STEPS_PER_PASS):
+            for _ in range(_STEPS_PER_PASS):
+                state = _add_up(constant, matrix.terms(state.drop("base")))
+            state = loop.advance(state, rate=F.try_divide(F.sum(gain), F.sum(last_gain)))
+            rate = loop.totals["rate"] if 0 < (loop.totals["rate"] or 0) < 1 else 0.0
+            residual = F.abs(gain - rate * last_gain) / (1 - rate)
+            if state.where(residual > tolerance * F.col("base")).isEmpty():
+                limit = F.col("value") + gain * rate / (1 - rate)
+                return state.select("node", limit.alias("value"))
     raise NotConvergedError(f"values still grow after {max_steps} steps")
 
 
@@ -71,7 +58,9 @@ def solve_symmetric(
     the diagonal, in the form of Chronopoulos and Gear that needs one product and one reduction
     per step. It stops when the residual's Euclidean length is at most `max_residual`.
     """
-    matrix, loop = _Matrix(weights), LoopState()
+    loop = LoopState()
+    # `heading` is the search direction. `pull` and `image` are the matrix times the heading and
+    # times the scaled residual.
     state = unknowns.selectExpr(
         "node", "diagonal", "0D AS value", "target AS residual", "0D AS heading", "0D AS pull"
     )
@@ -83,27 +72,62 @@ def solve_symmetric(
         "squared_length": F.sum(residual * residual),
     }
     last_energy = stride = None
-    for _ in range(max_steps):
-        off_diagonal = matrix.terms(state.select("node", scaled.alias("image")))
-        state = loop.advance(_add_up(state.withColumn("image", residual), off_diagonal), **sums)
-        if (loop.totals["squared_length"] or 0.0) <= max_residual**2:
-            return state.select("node", "value")
-        energy, curvature = loop.totals["energy"], loop.totals["curvature"]
-        momentum = energy / last_energy if last_energy else 0.0
-        stride = energy / (curvature - (momentum * energy / stride if stride else 0.0))
-        last_energy = energy
-        heading, pull = scaled + momentum * F.col("heading"), image + momentum * F.col("pull")
-        state = state.withColumns(
-            {
-                "heading": heading,
-                "pull": pull,
-                "value": F.col("value") + stride * heading,
-                "residual": residual - stride * pull,
-            }
-        )
+    with _Matrix(weights) as matrix:
+        for _ in range(max_steps):
+            off_diagonal = matrix.terms(state.select("node", scaled.alias("image")))
+            state = loop.advance(_add_up(state.withColumn("image", residual), off_diagonal), **sums)
+            if (loop.totals["squared_length"] or 0.0) <= max_residual**2:
+                return state.select("node", "value")
+            energy, curvature = loop.totals["energy"], loop.totals["curvature"]
+            momentum = energy / last_energy if last_energy else 0.0
+            stride = energy / (curvature - (momentum * energy / stride if stride else 0.0))
+            last_energy = energy
+            heading, pull = scaled + momentum * F.col("heading"), image + momentum * F.col("pull")
+            state = state.withColumns(
+                {
+                    "heading": heading,
+                    "pull": pull,
+                    "value": F.col("value") + stride * heading,
+                    "residual": residual - stride * pull,
+                }
+            )
     raise NotConvergedError(f"the residual is still above {max_residual} after {max_steps} steps")
 
 
+class _Matrix:
+    """Weights that are multiplied many times within a `with` block.
+
+    Large ones are salted, partitioned and cached once, so that a step shuffles only the vectors.
+    A lost cache block is rebuilt from their stored copy.
+    """
+
+    def __init__(self, weights: DataFrame) -> None:
+        spark = weights.sparkSession
+        self._scratch = Scratch(spark, "matrix")
+        stored = self._scratch.keep(weights.select("node", "source", "weight"))
+        self._hot = find_hot_keys(stored, ["source"])
+        self._key = ["source", SALT] if self._hot else ["source"]
+        self._weights = self._hot.deal(stored, ["node"]) if self._hot else stored
+        if not is_small(stored):
+            partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+            arranged = self._weights.repartition(partitions, *self._key)
+            self._weights = arranged.sortWithinPartitions(*self._key).persist()
+
+    def __enter__(self) -> "_Matrix":
+        return self
+
+    def __exit__(self, *failure) -> None:
+        self._weights.unpersist()
+        self._scratch.remove()
+
+    def terms(self, vectors: DataFrame) -> DataFrame:
+        """The products with each column of `vectors`, still to be summed by `node`."""
+        columns = [column for column in vectors.columns if column != "node"]
+        sources = vectors.withColumnRenamed("node", "source")
+        pairs = self._weights.join(self._hot.repeat(sources) if self._hot else sources, self._key)
+        return pairs.selectExpr("node", *(f"weight * {column} AS {column}" for column in columns))
+
+
 def _add_up(own: DataFrame, terms: DataFrame) -> DataFrame:
     rows = own.unionByName(terms, allowMissingColumns=True)
     columns = [column for column in rows.columns if column != "node"]

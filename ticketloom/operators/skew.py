@@ -25,6 +25,8 @@ _PROBES_OF_A_HOT_KEY = 4
 _PROBE_TASKS = 8
 _SEED = 1
 
+SALT = "_salt"
+
 
 @dataclass(frozen=True)
 class HotKeys:
@@ -40,6 +42,17 @@ class HotKeys:
     pieces: int
     piece_in_order: Column
 
+    def deal(self, rows: DataFrame, spread_by: Sequence[str]) -> DataFrame:
+        """Add a `SALT` that spreads each hot key's rows over its pieces, and is 0 for the rest."""
+        return rows.withColumn(SALT, F.pmod(F.hash(*spread_by), self._pieces_of_key()))
+
+    def repeat(self, table: DataFrame) -> DataFrame:
+        """Repeat each row once for every `SALT` that `deal` can give its key."""
+        return table.withColumn(SALT, F.explode(F.sequence(F.lit(0), self._pieces_of_key() - 1)))
+
+    def _pieces_of_key(self) -> Column:
+        return F.when(self.contains, self.pieces).otherwise(1)
+
 
 def is_small(rows: DataFrame) -> bool:
     """Whether every table behind `rows` is known to be within Spark's broadcast threshold."""
@@ -59,6 +72,7 @@ def find_hot_keys(rows: DataFrame, key: Sequence[str], order: Sequence[str] = ()
     if is_small(rows):
         return None
     hot_rows = int(rows.sparkSession.conf.get(HOT_KEY_ROWS_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
+    # The cast gives the same hash on a join's other side, even if its key is a narrower type.
     key_hash = F.xxhash64(*(F.col(name).try_cast(rows.schema[name].dataType) for name in key))
     point = F.struct(key_hash.alias("_key_hash"), *order)
     points = rows.select(point.alias("point"))
@@ -92,29 +106,16 @@ def lookup(
     A small table is left for Spark to broadcast. Beyond that size the join shuffles, and the rows
     of each hot key are dealt out by their `spread_by` columns, which must vary within a key.
     `shaped_like` is a cheaper frame with about the same key frequencies, to probe instead.
+    `how` is 'left', 'inner', 'left_semi' or 'left_anti'.
     """
     if is_small(table):
         return rows.join(table, list(key), how)
     if shaped_like is None:
         rows = shaped_like = reusable(rows)
-    return salted_join(rows, table, key, spread_by, find_hot_keys(shaped_like, key), how)
-
-
-def salted_join(
-    rows: DataFrame,
-    table: DataFrame,
-    key: Sequence[str],
-    spread_by: Sequence[str],
-    hot: HotKeys | None,
-    how: str = "left",
-) -> DataFrame:
-    """A left, inner, semi or anti join that repeats the table's row for each piece of a hot key."""
+    hot = find_hot_keys(shaped_like, key)
     if hot is None:
         return rows.join(table, list(key), how)
-    pieces = F.when(hot.contains, hot.pieces).otherwise(1)
-    dealt = rows.withColumn("_salt", F.pmod(F.hash(*spread_by), pieces))
-    repeated = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), pieces - 1)))
-    return dealt.join(repeated, [*key, "_salt"], how).drop("_salt")
+    return hot.deal(rows, spread_by).join(hot.repeat(table), [*key, SALT], how).drop(SALT)
 
 
 def with_totals(
