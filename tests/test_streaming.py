@@ -1,4 +1,7 @@
-"""Streaming jobs, stopped after every delivery and resumed from their checkpoint."""
+"""Streaming jobs, stopped after every delivery and resumed from their checkpoint.
+
+All records, names and texts are made up.
+"""
 
 from datetime import datetime, timedelta
 from itertools import count
@@ -13,6 +16,7 @@ from ticketloom.sources.landing import land_json
 from ticketloom.sources.logs import read_export_pages, read_log
 from ticketloom.streaming import activity, alerts, feeds, ingest, scorecard
 from ticketloom.streaming.job import StreamJob
+from ticketloom.streaming.sessions import agent_sessions
 
 START = datetime(2024, 1, 23)
 
@@ -93,7 +97,7 @@ def test_the_live_scorecard_takes_contributions_back(inbox):
 
 
 def test_a_late_event_joins_two_sessions(inbox):
-    job = activity.agent_sessions(inbox.feeds.tickets, inbox.root)
+    job = agent_sessions(inbox.feeds.tickets, inbox.root)
 
     def sessions(*events):
         versions = [ticket(key, after(minutes=minute), "open", 7) for key, minute in events]
@@ -142,6 +146,15 @@ def test_an_idle_alert_is_raised_by_the_feed_and_withdrawn_by_a_late_version(inb
     assert raised(ticket(1, after(hours=48), "open")) == []
 
 
+def test_an_old_idle_alert_learns_when_its_ticket_resumes(inbox):
+    job = alerts.idle_ticket_alerts(inbox.feeds.tickets, inbox.root)
+    old = [ticket(1, after(days=day), "open") for day in (0, 5, 6)]
+    inbox.deliver(job, tickets=[*old, ticket(2, after(days=40), "solved")])
+    found = inbox.deliver(job, tickets=[ticket(1, after(days=41), "solved")])
+    gaps = sorted(rows_of(found.select("idle_since", "resumed_at")))
+    assert gaps == [(START, after(days=5)), (after(days=6), after(days=41))]
+
+
 def test_pages_are_stored_once_across_restarts(spark, tmp_path):
     def deliver(name, *pages):
         stored = read_export_pages(spark, write_helpdesk(tmp_path / name, pages=pages))

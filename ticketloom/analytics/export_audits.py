@@ -58,12 +58,14 @@ def export_cursor_audit(pages: DataFrame) -> DataFrame:
 def export_field_census(pages: DataFrame) -> DataFrame:
     """Which top-level members, of which JSON types, the records carry, declared or not."""
     judged = judge_pages(pages, dict.fromkeys(ENTITY_KEYS, "variant"))
-    arrays = F.map_from_arrays(F.lit(list(ENTITY_KEYS)), F.array(*ENTITY_KEYS))
-    if_object = F.col("record").try_cast("map<string,variant>")
+    objects = [
+        F.array_compact(F.transform(entity, lambda record: record.try_cast("map<string,variant>")))
+        for entity in ENTITY_KEYS
+    ]
+    by_entity = F.map_from_arrays(F.lit(list(ENTITY_KEYS)), F.array(*objects))
     members = (
-        judged.select("page_no", F.explode(arrays).alias("entity", "records"))
+        judged.select("page_no", F.explode(by_entity).alias("entity", "records"))
         .select("page_no", "entity", F.explode("records").alias("record"))
-        .withColumn("record", F.explode(F.array_compact(F.array(if_object))))
         .select("page_no", "entity", F.posexplode_outer("record"))
     )
     counts = members.groupBy(

@@ -93,6 +93,7 @@ def apply_monthly_loads(logs: Logs, root: str) -> DataFrame:
             load = Logs(*(log.where(F.col("month") == first_day).drop("month") for log in split))
             apply_load(store, load, f"{first_day:%Y-%m}")
     if FACTS.name not in store:
+        # An archive without rows still leaves tables that can be read.
         apply_load(store, logs, "empty")
     return FACTS.read(store)
 

@@ -10,7 +10,7 @@ from ticketloom.operators.versions import VERSION_ORDER
 from ticketloom.plans import inputs
 from ticketloom.session import concurrently
 from ticketloom.sources.logs import Logs, read_log
-from ticketloom.streaming import activity, alerts, ingest, scorecard
+from ticketloom.streaming import activity, alerts, ingest, scorecard, sessions
 from ticketloom.streaming.feeds import replay_log, replay_pages
 
 
@@ -43,7 +43,7 @@ def stream_hourly_activity(spark: SparkSession, folder: str) -> DataFrame:
 def stream_agent_sessions(spark: SparkSession, folder: str) -> DataFrame:
     """Each assignee's bursts of work."""
     feeds = _feeds(spark, folder, tickets=["assignee_id"])
-    return activity.agent_sessions(feeds["tickets"], _root(spark)).catch_up().result()
+    return sessions.agent_sessions(feeds["tickets"], _root(spark)).catch_up().result()
 
 
 def stream_solves_with_metrics(spark: SparkSession, folder: str) -> DataFrame:

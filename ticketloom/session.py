@@ -14,7 +14,7 @@ def prepare(spark: SparkSession) -> SparkSession:
     """Let JSON objects repeat a member name, the last one winning.
 
     By default Spark rejects the whole text, so one odd value would cost a page of records.
-    Every reader of this library calls this; no other session setting affects results.
+    The library's readers call this, so it also holds in a session that was built elsewhere.
     """
     spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     return spark

@@ -1,5 +1,7 @@
 """The few file operations that Spark's readers and writers do not offer."""
 
+import uuid
+
 from pyspark.sql import SparkSession
 
 
@@ -42,11 +44,10 @@ class Files:
         if self._system.exists(target) or not self._system.rename(self._path(draft), target):
             raise FileExistsError(file)
 
-    def new_temporary_folder(self, folder: str) -> "TemporaryFolder":
-        """Create `folder`, which must not exist yet, for the lifetime of the application."""
+    def new_temporary_folder(self, parent: str, label: str) -> "TemporaryFolder":
+        """Create a uniquely named folder in `parent`, for the lifetime of the application."""
+        folder = f"{parent}/{label}-{uuid.uuid4().hex}"
         path = self._path(folder)
-        if self._system.exists(path):
-            raise FileExistsError(folder)
         self._system.mkdirs(path)
         self._system.deleteOnExit(path)
         return TemporaryFolder(folder, self._system, path)

@@ -25,9 +25,7 @@ class Scratch:
     def __init__(self, spark: SparkSession, purpose: str) -> None:
         root = _shared_root(spark)
         self._spark = spark
-        self._folder = Files(spark, root).new_temporary_folder(
-            f"{root}/ticketloom-{purpose}-{uuid.uuid4().hex}"
-        )
+        self._folder = Files(spark, root).new_temporary_folder(root, f"ticketloom-{purpose}")
 
     def __enter__(self) -> "Scratch":
         return self

@@ -1,22 +1,18 @@
-"""What is happening on the live feeds: updates per hour, bursts of work, and measured solves."""
+"""What is happening on the live feeds: updates per hour, and solves with their metrics."""
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ticketloom.functions.clock import hour_start, slot_number
 from ticketloom.functions.ticket_fields import business_minutes, minutes_to_hours
-from ticketloom.operators.skew import lookup
 from ticketloom.operators.versions import append_batches
 from ticketloom.sources.keyed_table import KeyedTable
-from ticketloom.sources.scratch import Scratch
 from ticketloom.sources.store import Draft, Store
 from ticketloom.streaming.job import StreamJob
 
 HOURLY_TABLE = "hourly_activity"
-SESSIONS = KeyedTable("sessions", ("assignee_id", "session_start"))
-_EVENTS = KeyedTable("session_events", ("assignee_id", "slot", "ticket_id", "updated_at"))
 
 # Every solve has a row without a metric record, which stays superseded once one has matched.
 _SOLVES = KeyedTable("solves", ("ticket_seq", "metric_seq"), precedence=("superseded",))
@@ -56,37 +52,6 @@ def hourly_activity(tickets: DataFrame, root: str) -> StreamJob:
     return StreamJob(new_updates, root, apply, lambda store: store.read(HOURLY_TABLE))
 
 
-def agent_sessions(
-    tickets: DataFrame, root: str, gap: timedelta = timedelta(minutes=30)
-) -> StreamJob:
-    """Group each assignee's updates into sessions, split wherever more than `gap` passes.
-
-    Events are filed in time slots as wide as the gap, and a slot can only belong to one session.
-    So sessions are merged from slots and not from events, however busy an assignee is.
-    """
-    events = (
-        tickets.select("assignee_id", F.col("id").alias("ticket_id"), "updated_at")
-        .dropna()
-        .withColumn("slot", slot_number(F.col("updated_at"), gap))
-    )
-
-    def apply(draft: Draft, batch: DataFrame) -> None:
-        arrived = _EVENTS.upsert(draft, batch.distinct())
-        with Scratch(draft.spark, "batch") as scratch:
-            spans = scratch.keep(_touched_sessions(draft, arrived, gap))
-            absorbed = spans.withColumns(
-                {"session_start": F.explode("absorbed"), "merged_away": F.lit(True)}
-            )
-            counted = _count_events(draft, spans).withColumn("merged_away", F.lit(False))
-            changes = append_batches(counted, absorbed.drop("absorbed"))
-            SESSIONS.upsert(draft, changes, remove="merged_away")
-
-    def read(store: Store) -> DataFrame:
-        return SESSIONS.read(store).drop("first_slot", "last_slot")
-
-    return StreamJob(events, root, apply, read, "append")
-
-
 def solves_with_metrics(
     tickets: DataFrame, metric_sets: DataFrame, root: str, within: timedelta = timedelta(minutes=5)
 ) -> StreamJob:
@@ -116,6 +81,7 @@ def solves_with_metrics(
     )
 
     def apply(draft: Draft, batch: DataFrame) -> None:
+        # A pair gives two rows: itself, and its solve's unmatched row marked as superseded.
         matched = F.col("metric_seq").isNotNull()
         flags = F.when(matched, F.lit([False, True])).otherwise(F.lit([False]))
         metric_columns = ("metric_seq", "replies", "reply_hours")
@@ -129,51 +95,3 @@ def solves_with_metrics(
         return _SOLVES.read(store).where("NOT superseded").drop("superseded")
 
     return StreamJob(append_batches(pairs, solves), root, apply, read, "append")
-
-
-def _touched_sessions(draft: Draft, arrived: DataFrame, gap: timedelta) -> DataFrame:
-    """The spans of the sessions that hold new events, and the stored sessions they `absorbed`."""
-    pieces = arrived.groupBy("assignee_id", F.col("slot").alias("first_slot")).agg(
-        F.max("slot").alias("last_slot"),
-        F.min("updated_at").alias("session_start"),
-        F.max("updated_at").alias("session_end"),
-        F.lit(True).alias("is_new"),
-    )
-    if SESSIONS.name in draft:
-        first, last = map(F.lit, arrived.agg(F.min("slot"), F.max("slot")).first())
-        # Sessions only grow, and a removal carries the span of the session that absorbed it.
-        nearby = (F.col("last_slot") >= first - 1) & (F.col("first_slot") <= last + 1)
-        stored = SESSIONS.read(draft, arrived.select("assignee_id").distinct(), prune=nearby)
-        stored = stored.withColumn("is_new", F.lit(False)).drop("updates", "tickets")
-        pieces = pieces.unionByName(stored)
-
-    in_order = Window.partitionBy("assignee_id").orderBy("session_start", "is_new")
-    reach = F.max("session_end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
-    stored_starts = F.collect_list(F.when(~F.col("is_new"), F.col("session_start")))
-    return (
-        pieces.withColumn("opens", F.col("session_start") > reach + gap)
-        .withColumn("session_no", F.count_if("opens").over(in_order))
-        .groupBy("assignee_id", "session_no")
-        .agg(
-            *(F.min(name).alias(name) for name in ("session_start", "first_slot")),
-            *(F.max(name).alias(name) for name in ("session_end", "last_slot", "is_new")),
-            F.array_remove(stored_starts, F.min("session_start")).alias("absorbed"),
-        )
-        .where("is_new")
-        .drop("session_no", "is_new")
-    )
-
-
-def _count_events(draft: Draft, spans: DataFrame) -> DataFrame:
-    """The sessions of `spans`, with their events and tickets counted from the stored events."""
-    session = ["assignee_id", "session_start", "session_end", "first_slot", "last_slot"]
-    slots = spans.select(*session, F.explode(F.sequence("first_slot", "last_slot")).alias("slot"))
-    first, last = map(F.lit, spans.agg(F.min("first_slot"), F.max("last_slot")).first())
-    events = draft.read(_EVENTS.name).where(F.col("slot").between(first, last))
-    return (
-        lookup(events, slots, ["assignee_id", "slot"], _EVENTS.key, "inner", shaped_like=events)
-        .groupBy(*session, "ticket_id")
-        .agg(F.count_distinct("updated_at").alias("updates"))
-        .groupBy(*session)
-        .agg(F.sum("updates").alias("updates"), F.count("*").alias("tickets"))
-    )

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from ticketloom.config import DEFAULT_CONFIG, ReportConfig
 from ticketloom.functions.clock import slot_number
 from ticketloom.operators.facts import join_assignee, ticket_measures, user_names
-from ticketloom.operators.versions import version_rank
+from ticketloom.operators.versions import append_batches, version_rank
 from ticketloom.sources.keyed_table import KeyedTable
 from ticketloom.sources.scratch import Scratch, materialize
 from ticketloom.sources.store import Draft
@@ -68,30 +68,40 @@ def idle_ticket_alerts(
         )
         .select("ticket_id", "slot", "first_at", "idle_since", "last.*")
     )
-    since, awaiting = F.col("idle_since"), F.col("status").isin(*AWAITING_STATUSES)
 
     def apply(draft: Draft, batch: DataFrame) -> None:
-        changed = _STRETCHES.upsert(draft, batch)
-        before, now = _advance_clock(draft, changed)
-        ran_out = draft.read(_STRETCHES.name).where(
-            awaiting & (since >= before - patience) & (since < now - patience)
-        )
-        due = changed.select("ticket_id").union(ran_out.select("ticket_id"))
-        resumed_at = F.lead("first_at").over(Window.partitionBy("ticket_id").orderBy("slot"))
-        idle = awaiting & (F.coalesce("resumed_at", now) > since + patience)
-        alerts = _STRETCHES.read(draft, due).withColumn("resumed_at", resumed_at).where(idle)
-        IDLE_ALERTS.replace(draft, due, alerts.drop("first_at"))
+        _update_idle_alerts(draft, _STRETCHES.upsert(draft, batch), patience)
 
     return StreamJob(stretches, root, apply, lambda store: IDLE_ALERTS.read(store).drop("slot"))
 
 
-def _advance_clock(draft: Draft, stretches: DataFrame) -> tuple[Column, Column]:
-    """The feed's newest update time before and after this batch."""
+def _update_idle_alerts(draft: Draft, changed: DataFrame, patience: timedelta) -> None:
+    """Judge the tickets that have `changed` stretches, and those whose patience just ran out.
+
+    A gap can only shrink. So of the time before this batch's oldest stretch, nothing but the
+    stored alerts can change, and the stretches of that time are not read.
+    """
+    since, awaiting = F.col("idle_since"), F.col("status").isin(*AWAITING_STATUSES)
+    before = _time(draft.notes.get("clock"))
+    bounds = F.least(before - patience, F.min(since)), F.greatest(before, F.max(since))
+    oldest, draft.notes["clock"] = changed.agg(*(at.cast("string") for at in bounds)).first()
+    now = _time(draft.notes["clock"])
+    is_recent = F.col("slot") >= slot_number(_time(oldest), patience)
+
+    ran_out = draft.read(_STRETCHES.name).where(
+        awaiting & (since >= before - patience) & (since < now - patience)
+    )
+    due = changed.select("ticket_id").union(ran_out.select("ticket_id"))
+    candidates = _STRETCHES.read(draft, due, prune=is_recent).withColumn("resumed_at", _time(None))
+    if IDLE_ALERTS.name in draft:
+        candidates = append_batches(candidates, IDLE_ALERTS.read(draft, due, prune=~is_recent))
+
+    next_update = F.lead("first_at").over(Window.partitionBy("ticket_id").orderBy("slot"))
+    alerts = candidates.withColumn("resumed_at", F.least("resumed_at", next_update)).where(
+        awaiting & (F.coalesce("resumed_at", now) > since + patience)
+    )
+    IDLE_ALERTS.replace(draft, due, alerts.drop("first_at"))
 
-    def noted() -> Column:
-        return F.lit(draft.notes.get("clock")).cast("timestamp_ntz")
 
-    before = noted()
-    newest = F.greatest(before, F.max("idle_since"))
-    draft.notes["clock"] = stretches.agg(newest.cast("string")).first()[0]
-    return before, noted()
+def _time(text: str | None) -> Column:
+    return F.lit(text).cast("timestamp_ntz")
