@@ -1,12 +1,15 @@
 """Comparing results, and small conveniences for the tests."""
 
 import math
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from html.parser import HTMLParser
 
 import duckdb
+import pandas as pd
 
 from ticketloom.operators.skew import HOT_KEY_ROWS_SETTING
+from ticketloom.plans.catalog import all_queries, with_shared_definitions
 from ticketloom.sources.logs import LOG_TABLES
 
 # Plan as for very large tables: nothing is broadcast, and keys with a few rows are hot.
@@ -29,6 +32,35 @@ def run_sql(folder, statement):
         return result.columns, result.fetchall()
 
 
+class Results:
+    """Ready-made queries on one helpdesk, run side by side because each leaves most cores idle.
+
+    A query's failure is raised only in the tests that ask for that query.
+    """
+
+    def __init__(self, spark, folder, names):
+        def run(name):
+            result = all_queries()[name](spark, folder)
+            return result.columns, result.collect()
+
+        self.folder = folder
+        with ThreadPoolExecutor(8) as pool:
+            self._outcomes = {name: pool.submit(run, name) for name in names}
+
+    def columns(self, name):
+        return self._outcomes[name].result()[0]
+
+    def rows(self, name):
+        return self._outcomes[name].result()[1]
+
+    def table(self, name):
+        return pd.DataFrame(self.rows(name), columns=self.columns(name))
+
+    def exact(self, statement):
+        """The rows of a statement that uses shared definitions such as `facts` or `timeline`."""
+        return run_sql(self.folder, with_shared_definitions(statement))[1]
+
+
 def assert_same_rows(actual, expected):
     """The same rows in any order, floats to nine digits."""
     actual, expected = (sorted(map(tuple, rows), key=_sort_key) for rows in (actual, expected))

@@ -8,30 +8,34 @@ import pytest
 
 from tests.awkward_helpdesk import write_awkward_helpdesk
 from tests.builders import ticket, write_helpdesk
-from tests.helpers import AS_IF_HUGE, rows_of, run_sql, settings
+from tests.helpers import AS_IF_HUGE, Results, rows_of, run_sql, settings
 from ticketloom.analytics.agents import review_sample
 from ticketloom.models.completion import expected_hours_to_completion
-from ticketloom.plans import analyses, inputs, models
-from ticketloom.plans.catalog import all_statements, with_shared_definitions
-
-
-@pytest.fixture(params=["stored", "awkward"])
-def folder(request, spark, data_dir, tmp_path):
-    """The stored helpdesk as it is, and an awkward one with its hot keys split."""
+from ticketloom.plans import inputs
+from ticketloom.plans.catalog import all_statements
+
+ESTIMATES = (
+    "adjusted_resolution_speed",
+    "handoff_rank",
+    "expected_hours_to_completion",
+    "approx_active_requesters",
+    "approx_duration_percentiles",
+    "review_sample",
+)
+
+
+@pytest.fixture(scope="module", params=["stored", "awkward"])
+def results(request, spark, data_dir, tmp_path_factory):
+    """On the stored helpdesk as it is, and on an awkward one with its hot keys split."""
     if request.param == "stored":
-        yield f"{data_dir}/sf0.1"
-    else:
-        with settings(spark, AS_IF_HUGE):
-            yield write_awkward_helpdesk(tmp_path, seed=4)
-
-
-def exact(folder, statement):
-    return run_sql(folder, with_shared_definitions(statement))[1]
+        return Results(spark, f"{data_dir}/sf0.1", ESTIMATES)
+    folder = write_awkward_helpdesk(tmp_path_factory.mktemp("estimates"), seed=4)
+    with settings(spark, AS_IF_HUGE):
+        return Results(spark, folder, ESTIMATES)
 
 
-def test_active_requesters_are_close_to_the_distinct_counts(spark, folder):
-    truth = exact(
-        folder,
+def test_active_requesters_are_close_to_the_distinct_counts(results):
+    truth = results.exact(
         """SELECT group_id, midnight::DATE, count(*),
             count(DISTINCT requester_id) FILTER (midnight::DATE - created_at::DATE < 7),
             count(DISTINCT requester_id)
@@ -39,16 +43,15 @@ def test_active_requesters_are_close_to_the_distinct_counts(spark, folder):
             days(midnight) ON midnight::DATE - created_at::DATE BETWEEN 0 AND 27
         WHERE requester_id IS NOT NULL GROUP BY 1, 2""",
     )
-    found = {row[:2]: row[2:] for row in rows_of(analyses.approx_active_requesters(spark, folder))}
+    found = {row[:2]: row[2:] for row in results.rows("approx_active_requesters")}
     assert len(found) == len(truth)
     for queue, day, tickets, *requesters in truth:
         assert found[queue, day][0] == tickets
         assert list(found[queue, day][1:]) == pytest.approx(requesters, rel=0.05)
 
 
-def test_sketched_percentiles_are_within_one_percent_of_rank(spark, folder):
-    truth = exact(
-        folder,
+def test_sketched_percentiles_are_within_one_percent_of_rank(results):
+    truth = results.exact(
         """SELECT group_id, duration, week_start, list(amount / 60 ORDER BY amount)
         FROM (
             SELECT group_id, date_trunc('week', solved_at)::DATE AS week_start,
@@ -58,7 +61,7 @@ def test_sketched_percentiles_are_within_one_percent_of_rank(spark, folder):
         )
         WHERE amount IS NOT NULL GROUP BY group_id, duration, ROLLUP (week_start)""",
     )
-    found = {r[:3]: r[3:] for r in rows_of(analyses.approx_duration_percentiles(spark, folder))}
+    found = {r[:3]: r[3:] for r in results.rows("approx_duration_percentiles")}
     assert len(found) == len(truth)
     for *key, values in truth:
         tickets, *estimates = found[tuple(key)]
@@ -68,8 +71,8 @@ def test_sketched_percentiles_are_within_one_percent_of_rank(spark, folder):
             assert low <= estimate <= high
 
 
-def test_handoff_rank_solves_the_pagerank_equations(spark, folder):
-    _, edges = run_sql(folder, all_statements()["agent_handoffs"])
+def test_handoff_rank_solves_the_pagerank_equations(results):
+    _, edges = run_sql(results.folder, all_statements()["agent_handoffs"])
     agents = sorted({agent for edge in edges for agent in edge[:2]})
     passed = np.zeros((len(agents), len(agents)))
     for giver, taker, _, _, handoffs, _ in edges:
@@ -80,15 +83,14 @@ def test_handoff_rank_solves_the_pagerank_equations(spark, folder):
         np.eye(len(agents)) - 0.85 * shares.T, np.full(len(agents), 0.15 / len(agents))
     )
 
-    found = np.array(sorted(rows_of(models.handoff_rank(spark, folder))))
+    found = np.array(sorted(results.rows("handoff_rank")))
     assert (found[:, :3].T == [agents, passed.sum(axis=0), passed.sum(axis=1)]).all()
     assert found[:, 3] == pytest.approx(scores, rel=1e-3)
     assert found[:, 3].sum() == pytest.approx(1)
 
 
-def test_adjusted_speed_solves_the_ridge_regression(spark, folder):
-    tickets = exact(
-        folder,
+def test_adjusted_speed_solves_the_ridge_regression(results):
+    tickets = results.exact(
         """SELECT assignee_id, group_id, organization_id, ln(1 + full_resolution_minutes / 60)
         FROM done WHERE assignee_id IS NOT NULL AND full_resolution_minutes >= 0""",
     )
@@ -102,7 +104,7 @@ def test_adjusted_speed_solves_the_ridge_regression(spark, folder):
         sums[effects] += value
     solution = np.linalg.solve(together + 10 * np.eye(len(index)), sums)
 
-    found = models.adjusted_resolution_speed(spark, folder).collect()
+    found = results.rows("adjusted_resolution_speed")
     assert sorted(row.assignee_id for row in found) == sorted({row[0] for row in tickets})
     for row in found:
         effect = index[0, row.assignee_id]
@@ -111,9 +113,8 @@ def test_adjusted_speed_solves_the_ridge_regression(spark, folder):
         assert row.adjusted_factor == pytest.approx(np.exp(solution[effect]), rel=0.01)
 
 
-def test_expected_hours_solve_their_equations(spark, folder):
-    moves = exact(
-        folder,
+def test_expected_hours_solve_their_equations(results):
+    moves = results.exact(
         """SELECT (group_id, status), lead((group_id, status)) OVER ticket,
             epoch(lead(updated_at) OVER ticket - updated_at) / 3600 AS elapsed
         FROM timeline WINDOW ticket AS (PARTITION BY ticket_id ORDER BY updated_at)
@@ -128,7 +129,7 @@ def test_expected_hours_solve_their_equations(spark, folder):
             chances[index[state], index[following]] += 1 / counts[state]
     solution = np.linalg.solve(np.eye(len(index)) - chances, hours)
 
-    found = {r[:2]: r[2:] for r in rows_of(models.expected_hours_to_completion(spark, folder))}
+    found = {r[:2]: r[2:] for r in results.rows("expected_hours_to_completion")}
     assert found.keys() == index.keys()
     for state, number in index.items():
         assert found[state] == pytest.approx((counts[state], hours[number], solution[number]))
@@ -153,10 +154,10 @@ def test_expected_hours_are_null_where_a_ticket_might_never_finish(spark, tmp_pa
     assert {row[:2]: row.expected_hours for row in rows} == finite | never
 
 
-def test_review_sample_draws_three_different_eligible_tickets(spark, folder):
-    eligible = dict(exact(folder, "SELECT name, list(ticket_id) FROM week_done GROUP BY name"))
+def test_review_sample_draws_three_different_eligible_tickets(results):
+    eligible = dict(results.exact("SELECT name, list(ticket_id) FROM week_done GROUP BY name"))
     eligible.pop(None, None)
-    drawn = analyses.review_sample(spark, folder).collect()
+    drawn = results.rows("review_sample")
     places = {(name, n + 1) for name, ids in eligible.items() for n in range(min(3, len(ids)))}
     assert {row[:2] for row in drawn} == places
     assert len({row.ticket_id for row in drawn}) == len(drawn) == len(places)

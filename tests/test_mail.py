@@ -1,75 +1,93 @@
-"""Each HTML query shows the plain weekly report of exactly the tickets that it covers."""
+"""Each HTML query shows the weekly report, as SQL states it, of exactly the tickets it covers."""
 
 import pytest
-from pyspark.sql import functions as F
 
 from tests.awkward_helpdesk import write_awkward_helpdesk
-from tests.helpers import html_tables
+from tests.helpers import AS_IF_HUGE, Results, html_tables, run_sql, settings
 from ticketloom import export_to_ticket_facts, weekly_report
-from ticketloom.plans import exports, inputs, reports, steps
+from ticketloom.plans import inputs
+from ticketloom.plans.catalog import all_statements
 from ticketloom.sources.logs import read_export_pages
-from ticketloom.sources.scratch import materialize
+
+HTML_QUERIES = (
+    "export_to_weekly_mail",
+    "weekly_mail_per_organization",
+    "scorecard_html_tables",
+    "html_table",
+    "report_outbox",
+)
 
 
 @pytest.fixture(scope="module")
-def folder(tmp_path_factory):
-    return write_awkward_helpdesk(tmp_path_factory.mktemp("mail"), seed=1)
+def results(spark, tmp_path_factory):
+    folder = write_awkward_helpdesk(tmp_path_factory.mktemp("mail"), seed=1)
+    with settings(spark, AS_IF_HUGE):
+        return Results(spark, folder, HTML_QUERIES)
 
 
-@pytest.fixture(scope="module")
-def facts(spark, folder):
-    return materialize(inputs.all_facts(spark, folder))
+def cells(values):
+    return ["" if value is None else str(value) for value in values]
+
+
+def bodies(markup):
+    return [table[1:] for table in html_tables(markup)]
 
 
-def shown(facts):
-    """The group and the agent table of these facts, as cell texts."""
+def report_of(results, condition):
+    """The rows of the group and the agent table over the facts that meet a SQL condition."""
+    all_facts = "FROM facts_with_deleted WHERE"
+    statement = all_statements()["weekly_report"]
+    assert all_facts in statement
+    _, rows = run_sql(results.folder, statement.replace(all_facts, f"{all_facts} {condition} AND"))
     return [
-        [table.columns]
-        + sorted(["" if cell is None else str(cell) for cell in row] for row in table.collect())
-        for table in weekly_report(facts, inputs.REPORT_END).tables()
+        sorted(cells([row[1], *row[3:]]) for row in rows if row[0] == "group"),
+        sorted(cells([row[1], row[3], *row[7:]]) for row in rows if row[0] == "agent"),
     ]
 
 
-def test_each_audience_sees_only_its_organization(spark, folder, facts, as_if_huge):
-    rows = reports.weekly_mail_per_organization(spark, folder).collect()
+def test_each_audience_sees_only_its_organization(results):
+    rows = results.rows("weekly_mail_per_organization")
     messages = {message.audience_id: message for message in rows}
     assert len(rows) == len(messages)
     assert set(messages) == {"null-contact", "no-tickets", *(f"list-{n}" for n in range(26))}
     assert messages["null-contact"].recipients == [None]
-    assert len({message.html for message in rows if message.organization_id == 1}) == 1
-    for name in ("list-0", "null-contact", "no-tickets"):
-        message = messages[name]
-        groups, agents = shown(facts.where(F.col("organization_id") == message.organization_id))
-        assert html_tables(message.html) == [groups, agents]
-        assert message.agent_rows == len(agents) - 1
-        assert message.solved_tickets == sum(int(row[1]) for row in groups[1:])
-        assert message.backlog_tickets == sum(int(row[2]) for row in groups[1:])
-
-
-def test_each_queue_gets_its_own_agent_table(spark, folder, facts):
-    tables = reports.scorecard_html_tables(spark, folder).collect()
+    customers = {message.organization_id for message in rows}
+    reports = {key: report_of(results, f"organization_id = {key}") for key in customers}
+    for message in rows:
+        groups, agents = reports[message.organization_id]
+        assert bodies(message.html) == [groups, agents]
+        assert message.agent_rows == len(agents)
+        assert message.solved_tickets == sum(int(row[1]) for row in groups)
+        assert message.backlog_tickets == sum(int(row[2]) for row in groups)
+
+
+def test_each_queue_gets_its_own_agent_table(results):
+    tables = results.rows("scorecard_html_tables")
     assert {table.group_id for table in tables} == {None, 1, 2, 3}
+    [message] = results.rows("report_outbox")
     for table in tables:
-        _, agents = shown(facts.where(F.col("group_id").eqNullSafe(table.group_id)))
-        assert html_tables(table.html) == [agents]
-        assert table.names == [row[0] for row in agents[1:]]
-        assert table.solved_tickets == sum(int(row[1]) for row in agents[1:])
+        _, agents = report_of(results, f"group_id IS NOT DISTINCT FROM {table.group_id or 'NULL'}")
+        assert html_tables(table.html) == [[html_tables(message.html)[1][0], *agents]]
+        assert table.names == [row[0] for row in agents]
+        assert table.solved_tickets == sum(int(row[1]) for row in agents)
 
 
-def test_each_channel_gets_its_own_agent_table(spark, folder, facts):
-    tables = dict(steps.html_table(spark, folder).collect())
+def test_each_channel_gets_its_own_agent_table(results):
+    tables = dict(results.rows("html_table"))
     assert set(tables) == {None, "web", "Web", "chat"}
-    assert html_tables(tables["Web"]) == shown(facts.where("channel = 'Web'"))[1:]
+    assert bodies(tables["Web"]) == report_of(results, "channel = 'Web'")[1:]
 
 
-def test_outbox_message_covers_all_tickets(spark, folder, facts):
-    [message] = steps.report_outbox(spark, folder).collect()
-    assert html_tables(message.html) == shown(facts)
+def test_outbox_message_covers_all_tickets(results):
+    [message] = results.rows("report_outbox")
+    assert bodies(message.html) == report_of(results, "true")
 
 
-def test_whole_run_from_landed_files(spark, folder, tmp_path):
-    [message] = exports.export_to_weekly_mail(spark, folder).collect()
-    groups, agents = shown(export_to_ticket_facts(read_export_pages(spark, folder), str(tmp_path)))
+def test_whole_run_from_landed_files(spark, results, tmp_path):
+    [message] = results.rows("export_to_weekly_mail")
+    facts = export_to_ticket_facts(read_export_pages(spark, results.folder), str(tmp_path))
+    tables = weekly_report(facts, inputs.REPORT_END).tables()
+    groups, agents = ([table.columns, *map(cells, table.collect())] for table in tables)
     assert html_tables(message.html) == [groups, agents]
     assert (message.group_rows, message.agent_rows) == (2, len(agents) - 1)
     assert message.recipients == ["b@example.com", None, " A@example.com", "b@example.com"]

@@ -5,26 +5,49 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.awkward_helpdesk import write_awkward_helpdesk
-from tests.helpers import assert_same_rows, rows_of, run_sql
+from tests.helpers import Results, assert_same_rows, rows_of
 from ticketloom.functions.clock import instant
 from ticketloom.models import forecast, predictions, token_model
 from ticketloom.models.agent_scores import WORKING_PATTERN
 from ticketloom.plans import inputs, models
-from ticketloom.plans.catalog import with_shared_definitions
 
-
-@pytest.fixture(scope="module")
-def stored(data_dir):
-    return f"{data_dir}/sf0.1"
+# The rows that each model owes an answer for, with the columns that precede the answer.
+OWED = {
+    "bad_rating_model": "SELECT ticket_id, happy = 0 FROM done WHERE solved_at >= '2024-01-01'",
+    "queue_routing_model": "SELECT ticket_id, group_id FROM facts WHERE created_at >= '2024-01-01'",
+    "resolution_time_model": """
+        SELECT ticket_id, if(completed, full_resolution_minutes / 60, NULL)
+        FROM measured WHERE created_at >= '2024-01-01'""",
+    "bot_escalation_model": """
+        SELECT v.id, bool_or(u.name IS DISTINCT FROM 'Bot')
+        FROM ticket_versions v LEFT JOIN newest_users u ON u.id = v.assignee_id
+        WHERE v.assignee_id IS NOT NULL AND v.id IN (SELECT ticket_id FROM facts) GROUP BY v.id
+        HAVING min(v.updated_at) >= '2024-01-01'
+            AND first(u.name ORDER BY v.updated_at NULLS LAST, v.seq) = 'Bot'""",
+    "agent_segments": """
+        SELECT name, count(*), avg(one_touch) * 100, avg(reply_minutes) / 60 AS a,
+            avg(requester_wait_minutes) / 60 AS b, avg(full_resolution_minutes) / 60 AS c
+        FROM done WHERE name <> 'Bot' GROUP BY name
+        HAVING count(*) >= 5 AND a + b + c IS NOT NULL""",
+    "ticket_volume_forecast": """
+        SELECT group_id, DATE '2024-01-15' + ahead, count(*) FILTER (age = ahead)
+        FROM (
+            SELECT group_id, created_at::DATE - DATE '2024-01-15' AS age,
+                unnest(range(14))::INTEGER AS ahead
+            FROM facts WHERE group_id IS NOT NULL
+        )
+        GROUP BY group_id, ahead HAVING min(age) < 0""",
+}
 
 
 @pytest.fixture(scope="module")
-def awkward(tmp_path_factory):
-    return write_awkward_helpdesk(tmp_path_factory.mktemp("models"), seed=5)
+def stored(spark, data_dir):
+    return Results(spark, f"{data_dir}/sf0.1", OWED)
 
 
-def exact(folder, statement):
-    return run_sql(folder, with_shared_definitions(statement))[1]
+@pytest.fixture(scope="module")
+def awkward(spark, tmp_path_factory):
+    return Results(spark, write_awkward_helpdesk(tmp_path_factory.mktemp("models"), seed=5), OWED)
 
 
 def area_under_curve(outcomes, scores):
@@ -34,32 +57,31 @@ def area_under_curve(outcomes, scores):
     return wins / positives / (~outcomes).sum()
 
 
-def test_bad_ratings_are_ranked_and_calibrated(spark, stored):
-    rated = models.bad_rating_model(spark, stored).dropna().toPandas()
+def test_bad_ratings_are_ranked_and_calibrated(stored):
+    rated = stored.table("bad_rating_model").dropna()
     assert len(rated) >= 1000
     assert area_under_curve(rated.is_bad, rated.bad_probability) >= 0.67
     assert rated.bad_probability.mean() == pytest.approx(rated.is_bad.mean(), abs=0.05)
 
 
-def test_escalations_are_ranked_and_calibrated(spark, stored):
-    tickets = models.bot_escalation_model(spark, stored).toPandas()
+def test_escalations_are_ranked_and_calibrated(stored):
+    tickets = stored.table("bot_escalation_model")
     assert len(tickets) >= 1000
     assert area_under_curve(tickets.escalated, tickets.escalation_probability) >= 0.67
     assert abs(tickets.escalation_probability.mean() - tickets.escalated.mean()) <= 0.07
 
 
-def test_most_tickets_are_routed_to_their_final_queue(spark, stored):
-    tickets = models.queue_routing_model(spark, stored).dropna().toPandas()
+def test_most_tickets_are_routed_to_their_final_queue(stored):
+    tickets = stored.table("queue_routing_model").dropna()
     assert (tickets.group_id == tickets.predicted_group_id).mean() >= 0.6
 
 
-def test_resolution_times_beat_the_training_median(spark, stored):
-    [(median,)] = exact(
-        stored,
+def test_resolution_times_beat_the_training_median(stored):
+    [(median,)] = stored.exact(
         """SELECT median(full_resolution_minutes) / 60 FROM done
         WHERE created_at < '2024-01-01' AND solved_at < '2024-01-01'""",
     )
-    tickets = models.resolution_time_model(spark, stored).dropna().toPandas()
+    tickets = stored.table("resolution_time_model").dropna()
 
     def error(hours):
         return (np.log1p(tickets.actual_hours) - np.log1p(hours)).abs().mean()
@@ -67,19 +89,18 @@ def test_resolution_times_beat_the_training_median(spark, stored):
     assert error(tickets.predicted_hours) <= 0.98 * error(median)
 
 
-def test_forecast_beats_the_four_week_mean(spark, stored):
-    means = exact(
-        stored,
+def test_forecast_beats_the_four_week_mean(stored):
+    means = stored.exact(
         """SELECT group_id, count(*) / 28 FROM facts
         WHERE created_at::DATE BETWEEN '2023-12-18' AND '2024-01-14' GROUP BY group_id""",
     )
-    days = models.ticket_volume_forecast(spark, stored).collect()
+    days = stored.rows("ticket_volume_forecast")
     error = sum(abs(day.actual_tickets - day.forecast_tickets) for day in days)
     assert error <= 0.9 * sum(abs(day.actual_tickets - dict(means)[day.group_id]) for day in days)
 
 
-def test_segments_are_tight_and_each_agent_is_in_the_nearest(spark, stored):
-    agents = models.agent_segments(spark, stored).toPandas()
+def test_segments_are_tight_and_each_agent_is_in_the_nearest(stored):
+    agents = stored.table("agent_segments")
     pattern = agents[list(WORKING_PATTERN)]
     points = (pattern - pattern.mean()) / pattern.std(ddof=0)
     centres = points.groupby(agents.segment).mean()
@@ -89,45 +110,16 @@ def test_segments_are_tight_and_each_agent_is_in_the_nearest(spark, stored):
     assert distances[agents.index, agents.segment].sum() <= 0.45 * (points.to_numpy() ** 2).sum()
 
 
-# The rows that each model owes an answer for, with the columns that precede the answer.
-OWED = {
-    "bad_rating_model": "SELECT ticket_id, happy = 0 FROM done WHERE solved_at >= '2024-01-01'",
-    "queue_routing_model": "SELECT ticket_id, group_id FROM facts WHERE created_at >= '2024-01-01'",
-    "resolution_time_model": """
-        SELECT ticket_id, if(completed, full_resolution_minutes / 60, NULL)
-        FROM measured WHERE created_at >= '2024-01-01'""",
-    "bot_escalation_model": """
-        SELECT v.id, bool_or(u.name IS DISTINCT FROM 'Bot')
-        FROM ticket_versions v LEFT JOIN newest_users u ON u.id = v.assignee_id
-        WHERE v.assignee_id IS NOT NULL AND v.id IN (SELECT ticket_id FROM facts) GROUP BY v.id
-        HAVING min(v.updated_at) >= '2024-01-01'
-            AND first(u.name ORDER BY v.updated_at NULLS LAST, v.seq) = 'Bot'""",
-    "agent_segments": """
-        SELECT name, count(*), avg(one_touch) * 100, avg(reply_minutes) / 60 AS a,
-            avg(requester_wait_minutes) / 60 AS b, avg(full_resolution_minutes) / 60 AS c
-        FROM done WHERE name <> 'Bot' GROUP BY name
-        HAVING count(*) >= 5 AND a + b + c IS NOT NULL""",
-    "ticket_volume_forecast": """
-        SELECT group_id, DATE '2024-01-15' + ahead, count(*) FILTER (age = ahead)
-        FROM (
-            SELECT group_id, created_at::DATE - DATE '2024-01-15' AS age,
-                unnest(range(14))::INTEGER AS ahead
-            FROM facts WHERE group_id IS NOT NULL
-        )
-        GROUP BY group_id, ahead HAVING min(age) < 0""",
-}
-
-
 @pytest.mark.parametrize("name", OWED)
-def test_every_awkward_row_gets_a_finite_answer(spark, awkward, name):
-    rows = rows_of(getattr(models, name)(spark, awkward))
+def test_every_awkward_row_gets_a_finite_answer(awkward, name):
+    rows = awkward.rows(name)
     assert rows
-    assert_same_rows([row[:-1] for row in rows], exact(awkward, OWED[name]))
+    assert_same_rows([row[:-1] for row in rows], awkward.exact(OWED[name]))
     assert all(0 <= row[-1] < np.inf for row in rows)
 
 
 def test_later_ratings_do_not_reach_the_model(spark, awkward, tmp_path):
-    measured = inputs.measured(spark, awkward)
+    measured = inputs.measured(spark, awkward.folder)
     later = F.col("solved_at") >= instant(models.TRAINING_END)
     spoiled = measured.withColumn("score", F.when(later, "bad").otherwise(F.col("score")))
     first, second = (

@@ -1,51 +1,36 @@
 """Every query that SQL can state gives the rows of its statement, on three kinds of helpdesk."""
 
-from concurrent.futures import ThreadPoolExecutor
-
 import pytest
 
 from tests.awkward_helpdesk import write_awkward_helpdesk
 from tests.builders import write_helpdesk
-from tests.helpers import AS_IF_HUGE, assert_same_rows, rows_of, run_sql, settings
+from tests.helpers import AS_IF_HUGE, Results, assert_same_rows, run_sql, settings
 from ticketloom.plans.catalog import all_queries, all_statements
 
 QUERIES, STATEMENTS = all_queries(), all_statements()
 
 
-def run_all(spark, folder, names):
-    """Run queries side by side, as each leaves most cores idle; a failure stays with its query."""
-
-    def run(name):
-        result = QUERIES[name](spark, folder)
-        return result.columns, rows_of(result)
-
-    with ThreadPoolExecutor(6) as pool:
-        return folder, {name: pool.submit(run, name) for name in names}
-
-
 def check(results, name):
-    folder, outcomes = results
-    columns, rows = outcomes[name].result()
-    expected_columns, expected_rows = run_sql(folder, STATEMENTS[name])
-    assert columns == expected_columns
-    assert_same_rows(rows, expected_rows)
+    columns, rows = run_sql(results.folder, STATEMENTS[name])
+    assert results.columns(name) == columns
+    assert_same_rows(results.rows(name), rows)
 
 
 @pytest.fixture(scope="module")
 def on_stored_tables(spark, data_dir):
-    return run_all(spark, f"{data_dir}/sf0.01", STATEMENTS)
+    return Results(spark, f"{data_dir}/sf0.01", STATEMENTS)
 
 
 @pytest.fixture(scope="module")
 def on_awkward_tables(spark, tmp_path_factory):
     folder = write_awkward_helpdesk(tmp_path_factory.mktemp("awkward"))
     with settings(spark, AS_IF_HUGE):
-        return run_all(spark, folder, STATEMENTS)
+        return Results(spark, folder, STATEMENTS)
 
 
 @pytest.fixture(scope="module")
 def on_empty_tables(spark, tmp_path_factory):
-    return run_all(spark, write_helpdesk(tmp_path_factory.mktemp("empty")), QUERIES)
+    return Results(spark, write_helpdesk(tmp_path_factory.mktemp("empty")), QUERIES)
 
 
 @pytest.mark.parametrize("name", STATEMENTS)
@@ -65,5 +50,5 @@ def test_empty_tables(on_empty_tables, name):
 
 @pytest.mark.parametrize("name", sorted(QUERIES.keys() - STATEMENTS.keys()))
 def test_empty_tables_give_no_rows_but_the_weekly_message(on_empty_tables, name):
-    _, rows = on_empty_tables[1][name].result()
+    rows = on_empty_tables.rows(name)
     assert len(rows) == (1 if name in ("export_to_weekly_mail", "report_outbox") else 0)

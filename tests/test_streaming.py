@@ -10,8 +10,10 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from tests.builders import metric_set, page, ticket, user, write_helpdesk, write_log
-from tests.helpers import assert_same_rows, rows_of, settings
+from tests.helpers import assert_same_rows, rows_of, run_sql, settings
 from ticketloom import Logs, Store
+from ticketloom.plans.catalog import all_statements
+from ticketloom.sources.keyed_table import MAX_FOLDERS
 from ticketloom.sources.landing import land_json
 from ticketloom.sources.logs import read_export_pages, read_log
 from ticketloom.streaming import activity, alerts, feeds, ingest, scorecard
@@ -172,8 +174,17 @@ def test_pages_are_stored_once_across_restarts(spark, tmp_path):
     assert rows_of(store.read("quarantine").select("page_no", "verdict")) == [(3, "rate_limited")]
 
 
-def test_a_replay_comes_in_several_batches(spark, data_dir, tmp_path):
-    log = read_log(spark, f"{data_dir}/sf0.001", "tickets")
-    replayed = feeds.replay_log(log, f"{tmp_path}/feed", "tickets", batches=4)
-    ingest.current_tickets(replayed, f"{tmp_path}/store").catch_up()
-    assert Store(spark, f"{tmp_path}/store").version == 4
+def test_a_long_run_in_order_of_arrival(spark, data_dir, tmp_path):
+    """Each batch covers a short stretch of time, and there are enough for tables to be merged."""
+    folder, batches = f"{data_dir}/sf0.01", MAX_FOLDERS + 2
+    log = read_log(spark, folder, "tickets").coalesce(1).sortWithinPartitions("seq")
+    feed = feeds.replay_log(log, f"{tmp_path}/feed", "tickets", batches)
+    jobs = {
+        "stream_agent_sessions": agent_sessions(feed, f"{tmp_path}/sessions"),
+        "stream_idle_ticket_alerts": alerts.idle_ticket_alerts(feed, f"{tmp_path}/alerts"),
+    }
+    for running in [job.start(availableNow=True) for job in jobs.values()]:
+        running.awaitTermination()
+    for name, job in jobs.items():
+        assert Store(spark, job.root).version == batches
+        assert_same_rows(rows_of(job.result()), run_sql(folder, all_statements()[name])[1])
