@@ -4,8 +4,12 @@ import re
 
 import pytest
 
+from tests.awkward_helpdesk import BUSY_TICKET, write_awkward_helpdesk
 from tests.helpers import settings
+from ticketloom.operators.ordered import following
+from ticketloom.operators.timeline import Timeline
 from ticketloom.plans.catalog import all_queries
+from ticketloom.sources.logs import read_log
 
 
 @pytest.fixture
@@ -47,8 +51,16 @@ def test_timeline_steps_share_one_shuffle(plan_of):
     assert shuffles(plan_of("time_in_status")) == 1
 
 
-def test_no_window_spans_a_whole_hot_ticket(plan_of, as_if_huge):
-    assert not re.search(r"windowspecdefinition\(ticket_id", plan_of("time_in_status"))
+def test_no_window_spans_a_whole_hot_ticket(spark, tmp_path, capsys, as_if_huge):
+    log = read_log(spark, write_awkward_helpdesk(tmp_path), "tickets")
+    runs = Timeline.of(log, "status").changes("status").look(next=following("status"))
+    busy = f"ticket_id = {BUSY_TICKET}"
+    assert runs.usual.where(busy).isEmpty() and not runs.hot.where(busy).isEmpty()
+
+    runs.hot.explain()
+    assert "windowspecdefinition(ticket_id" not in capsys.readouterr().out
+    runs.usual.explain()
+    assert shuffles(capsys.readouterr().out) == 1
 
 
 def test_a_page_is_parsed_once(plan_of):

@@ -9,7 +9,7 @@ from ticketloom.config import DEFAULT_CONFIG, ReportConfig
 from ticketloom.functions.clock import in_window
 from ticketloom.functions.measures import percentage
 from ticketloom.operators.grouping import top_per_key
-from ticketloom.operators.ordered import KeyOrder, least_after, value_as_of
+from ticketloom.operators.ordered import Ordered, least_after, value_as_of
 from ticketloom.operators.scorecards import completed_only
 from ticketloom.operators.skew import reusable, with_totals
 from ticketloom.sources.logs import Logs
@@ -120,13 +120,15 @@ def repeat_contacts(measured: DataFrame, days: int = 7) -> DataFrame:
         .select("requester_id", "ticket_id", "name", "replies", F.inline(F.array(filing, solve)))
         .where(F.col("at").isNotNull())
     )
-    order = KeyOrder(events, ["requester_id"], ["at", "is_solve", "ticket_id"])
     is_filing = ~F.col("is_solve")
-    # With offsets dropped, a ticket can seem filed after its own solve; then the next one counts.
-    events = order.scan(events, next_at=least_after(F.when(is_filing, F.col("at"))))
-    upcoming = F.when(is_filing, F.struct("at", "ticket_id", "next_at"))
-    solves = order.scan(events, upcoming=least_after(upcoming)).where("is_solve")
+    solves = (
+        Ordered.by(events, ["requester_id"], ["at", "is_solve", "ticket_id"])
+        .look(next_at=least_after(F.when(is_filing, F.col("at"))))
+        .look(upcoming=least_after(F.when(is_filing, F.struct("at", "ticket_id", "next_at"))))
+        .rows.where("is_solve")
+    )
 
+    # With offsets dropped, a ticket can seem filed after its own solve; then the next one counts.
     is_own = F.col("upcoming.ticket_id") == F.col("ticket_id")
     came_back_at = F.when(is_own, F.col("upcoming.next_at")).otherwise(F.col("upcoming.at"))
     repeated = F.coalesce(came_back_at <= F.col("at") + timedelta(days=days), F.lit(False))

@@ -18,7 +18,7 @@ from ticketloom.functions.clock import HOUR, in_window, seconds_between
 from ticketloom.functions.measures import satisfaction_pct
 from ticketloom.functions.ticket_fields import is_backlog, is_completed, is_deleted
 from ticketloom.operators import facts
-from ticketloom.operators.ordered import KeyOrder, least_after, previous
+from ticketloom.operators.ordered import Ordered, least_after, previous
 from ticketloom.operators.scorecards import completed_only, report_scope
 from ticketloom.operators.timeline import Timeline
 from ticketloom.operators.versions import append_batches, latest_tickets
@@ -146,9 +146,12 @@ def log_quality_audit(logs: Logs) -> DataFrame:
             for entity, key in ENTITY_KEYS.items()
         )
     )
-    order = KeyOrder(rows, ["entity", "key"], ["updated_at", "seq"])
-    records = order.gather(rows).groupBy(*rows.columns).agg(F.count("*").alias("copies"))
-    compared = order.scan(records, before=previous("updated_at"), newer=least_after(F.col("seq")))
+    compared = (
+        Ordered.by(rows, ["entity", "key"], ["updated_at", "seq"])
+        .transform(lambda copies: copies.groupBy(*rows.columns).agg(F.count("*").alias("copies")))
+        .look(before=previous("updated_at"), newer=least_after(F.col("seq")))
+        .rows
+    )
     updated_at = F.col("updated_at")
     return compared.groupBy("entity", "fetch_date").agg(
         F.sum("copies").alias("row_count"),

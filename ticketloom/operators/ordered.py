@@ -2,11 +2,12 @@
 
 A plain window gives a whole key to one task. Here a hot key is cut into consecutive pieces, the
 window runs within each piece, and a one-row summary per piece carries neighbours and running
-totals across the cuts. Without hot keys, the plan is the plain window.
+totals across the cuts. All other keys take the plain window and pay nothing extra.
 """
 
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from typing import Self
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -98,56 +99,83 @@ def _total(value: Column, side: Callable[[_Frames], WindowSpec]) -> Look:
     )
 
 
-class KeyOrder:
-    """An ascending order of rows within keys, nulls first, and the cuts for its hot keys.
+@dataclass(frozen=True)
+class Ordered:
+    """Rows in ascending order within their keys, nulls first, with the hot keys kept apart.
+
+    Rows that tie in the order stay in one piece, so it should be unique within a key.
 
-    `shaped_like` is probed once; any frame with about the same keys and positions can then be
-    scanned. Rows that tie in `order` stay in one piece, so the order should be unique in a key.
+    Attributes:
+        key: The columns that group the rows.
+        order: The columns that order a key's rows.
+        usual: The rows of ordinary keys. They are shuffled once, for all steps together.
+        hot: The rows of hot keys, if there are any.
+        piece: The number of a hot row's piece.
     """
 
-    def __init__(self, shaped_like: DataFrame, key: Sequence[str], order: Sequence[str]) -> None:
-        self._key, self._order = list(key), list(order)
-        self._hot = find_hot_keys(shaped_like, key, order)
+    key: Sequence[str]
+    order: Sequence[str]
+    usual: DataFrame
+    hot: DataFrame | None = None
+    piece: Column | None = None
+
+    @classmethod
+    def by(cls, rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> Self:
+        """Probe and split `rows`. They are read more than once, so make costly ones `reusable`."""
+        hot = find_hot_keys(rows, key, order)
+        if hot is None:
+            return cls(key, order, rows.repartition(*key))
+        usual = rows.where(~hot.contains).repartition(*key)
+        return cls(key, order, usual, rows.where(hot.contains), hot.piece_in_order)
+
+    @property
+    def rows(self) -> DataFrame:
+        """All rows as one frame."""
+        return self.usual if self.hot is None else self.usual.unionByName(self.hot)
+
+    def transform(self, step: Callable[[DataFrame], DataFrame]) -> Self:
+        """Apply a step that treats each key on its own and keeps the key and order columns."""
+        hot = None if self.hot is None else step(self.hot)
+        return replace(self, usual=step(self.usual), hot=hot)
 
-    def gather(self, rows: DataFrame) -> DataFrame:
-        """Shuffle by key ahead of a finer grouping, so that it and the scans share one shuffle.
+    def where(self, condition: Column) -> Self:
+        """Skip the other rows, so that those around them become neighbours."""
+        return self.transform(lambda rows: rows.where(condition))
 
-        With hot keys this does nothing, and the finer grouping thins them out first.
-        """
-        return rows if self._hot else rows.repartition(*self._key)
+    def with_column(self, name: str, value: Column) -> Self:
+        """Add a value that each row can compute alone."""
+        return self.transform(lambda rows: rows.withColumn(name, value))
 
-    def scan(self, rows: DataFrame, **looks: Look) -> DataFrame:
+    def look(self, **looks: Look) -> Self:
         """Add one column per look, under its keyword."""
-        if self._hot is None:
-            frames = _Frames(self._key, self._order)
-            return rows.withColumns({n: look.over(look.value, frames) for n, look in looks.items()})
-
-        number = F.when(self._hot.contains, self._hot.piece_in_order)
-        piece = F.struct(F.struct(*self._key).alias("key"), number.alias("number"))
-        cut = reusable(rows).withColumn("_piece", piece)
-        within = _Frames(["_piece"], self._order)
+        frames = _Frames(self.key, self.order)
+        answers = {name: look.over(look.value, frames) for name, look in looks.items()}
+        hot = None if self.hot is None else self._look_piecewise(looks)
+        return replace(self, usual=self.usual.withColumns(answers), hot=hot)
+
+    def _look_piecewise(self, looks: dict[str, Look]) -> DataFrame:
+        piece = F.struct(F.struct(*self.key).alias("key"), self.piece.alias("number"))
+        cut = reusable(self.hot.withColumn("_piece", piece))
+        position = F.struct(*self.order)
+        summaries = cut.groupBy("_piece").agg(
+            *(look.summary(look.value, position).alias(name) for name, look in looks.items())
+        )
+        across = _Frames(["_piece.key"], ["_piece.number"])
+        carried = [look.over(F.col(name), across).alias(name) for name, look in looks.items()]
+        # One row per piece, and there are fewer pieces than the fixed number of probes.
+        beyond = F.broadcast(summaries.select("_piece", F.struct(*carried).alias("_beyond")))
+
+        within = _Frames(["_piece"], self.order)
         answers = {
             name: look.merge(look.over(look.value, within), F.col("_beyond")[name])
             for name, look in looks.items()
         }
-        # One row per piece, and there are no more pieces than twice the fixed number of probes.
-        beyond = F.broadcast(self._across_pieces(cut.where(self._hot.contains), looks))
         return cut.join(beyond, "_piece", "left").withColumns(answers).drop("_piece", "_beyond")
 
-    def _across_pieces(self, hot_rows: DataFrame, looks: dict[str, Look]) -> DataFrame:
-        position = F.struct(*self._order)
-        summaries = hot_rows.groupBy("_piece").agg(
-            *(look.summary(look.value, position).alias(name) for name, look in looks.items())
-        )
-        pieces = _Frames(["_piece.key"], ["_piece.number"])
-        answers = [look.over(F.col(name), pieces).alias(name) for name, look in looks.items()]
-        return summaries.select("_piece", F.struct(*answers).alias("_beyond"))
-
 
 def scan(rows: DataFrame, key: Sequence[str], order: Sequence[str], **looks: Look) -> DataFrame:
-    """Probe `rows` and scan them once."""
-    rows = reusable(rows)
-    return KeyOrder(rows, key, order).scan(rows, **looks)
+    """`rows` with one more column per look."""
+    return Ordered.by(reusable(rows), key, order).look(**looks).rows
 
 
 def value_as_of(
@@ -168,6 +196,6 @@ def value_as_of(
     events = versions.unionByName(questions, allowMissingColumns=True).withColumns(
         {"asks": F.col("version").isNull(), "copy": F.monotonically_increasing_id()}
     )
-    order = KeyOrder(events, ["id"], ["at", "asks", "seq", "copy"])
-    answered = order.scan(events, current=last_known(F.col("version")))
+    in_order = Ordered.by(events, ["id"], ["at", "asks", "seq", "copy"])
+    answered = in_order.look(current=last_known(F.col("version"))).rows
     return answered.where("asks").select("row.*", F.col("current")[column].alias(alias))

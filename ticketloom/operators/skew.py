@@ -5,6 +5,7 @@ table. Such keys are found by probing and then spread over many tasks. The probe
 where rows are processed: whatever it finds or misses, the result is the same and whole.
 """
 
+import math
 from collections import Counter
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -20,8 +21,9 @@ HOT_KEY_ROWS_SETTING = "spark.ticketloom.hotKeyRows"
 DEFAULT_HOT_KEY_ROWS = 100_000
 
 # At most this many probes are fetched at any size, which bounds all that is derived from them.
-MAX_PROBES = 20_000
-_PROBES_OF_A_HOT_KEY = 4
+MAX_PROBES = 100_000
+_PROBES_OF_A_HOT_KEY = 20
+_PROBES_PER_PIECE = 5
 _PROBE_TASKS = 8
 _SEED = 1
 
@@ -76,21 +78,26 @@ def find_hot_keys(rows: DataFrame, key: Sequence[str], order: Sequence[str] = ()
     key_hash = F.xxhash64(*(F.col(name).try_cast(rows.schema[name].dataType) for name in key))
     point = F.struct(key_hash.alias("_key_hash"), *order)
     points = rows.select(point.alias("point"))
+    needed = min(_PROBES_OF_A_HOT_KEY, hot_rows)
     probes = (
-        points.sample(min(1.0, _PROBES_OF_A_HOT_KEY / hot_rows), _SEED)
+        points.sample(needed / hot_rows, _SEED)
         .repartition(_PROBE_TASKS)
         .orderBy(F.rand(_SEED))
         .limit(MAX_PROBES)
+        .orderBy("point")
         .select("point._key_hash", F.to_json("point"))
         .collect()
     )
     hits = Counter(hashed for hashed, _ in probes)
-    hot = {hashed for hashed, count in hits.items() if count >= _PROBES_OF_A_HOT_KEY}
+    hot = {hashed for hashed, count in hits.items() if count >= needed}
     if not hot:
         return None
-    cuts = [text for hashed, text in probes if hashed in hot]
-    piece = _cuts_passed(point, cuts, points.schema["point"].dataType)
-    return HotKeys(key_hash.isin(*hot), max(hits.values()), piece)
+    cuts = [text for hashed, text in probes if hashed in hot][::_PROBES_PER_PIECE]
+    return HotKeys(
+        contains=key_hash.isin(*hot),
+        pieces=math.ceil(max(hits.values()) / _PROBES_PER_PIECE),
+        piece_in_order=_cuts_passed(point, cuts, points.schema["point"].dataType),
+    )
 
 
 def lookup(

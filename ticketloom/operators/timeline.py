@@ -1,60 +1,43 @@
 """Each ticket's versions in the order in which they happened."""
 
-from dataclasses import dataclass, replace
 from functools import reduce
 from operator import or_
+from typing import Self
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ticketloom.operators.ordered import KeyOrder, Look, following, previous
+from ticketloom.operators.ordered import Look, Ordered, following, previous
 from ticketloom.operators.versions import latest_per_key
 
 
-@dataclass(frozen=True)
-class Timeline:
+class Timeline(Ordered):
     """Dated ticket versions, one per ticket and instant, that can look at their neighbours.
 
     All steps on a timeline share one shuffle by ticket. If a mail loop has given some ticket too
     many versions for one task, that ticket is cut into stretches of time instead.
     """
 
-    rows: DataFrame
-    order: KeyOrder
-
     @classmethod
-    def of(cls, ticket_log: DataFrame, *columns: str) -> "Timeline":
+    def of(cls, ticket_log: DataFrame, *columns: str) -> Self:
         """Rows of `(ticket_id, updated_at, *columns)`; of one instant, the last arrival counts."""
         dated = ticket_log.where(F.col("updated_at").isNotNull()).select(
             F.col("id").alias("ticket_id"), "updated_at", "seq", *columns
         )
-        order = KeyOrder(dated, ["ticket_id"], ["updated_at"])
-        versions = latest_per_key(order.gather(dated), ["ticket_id", "updated_at"], ["seq"])
-        return cls(versions.drop("seq"), order)
-
-    def where(self, condition: Column) -> "Timeline":
-        """Skip the other versions, so that those around them become neighbours."""
-        return replace(self, rows=self.rows.where(condition))
-
-    def with_column(self, name: str, value: Column) -> "Timeline":
-        """Add a value that each version can compute alone."""
-        return replace(self, rows=self.rows.withColumn(name, value))
-
-    def look(self, **looks: Look) -> "Timeline":
-        """Add values from the earlier or later versions of the same ticket."""
-        return replace(self, rows=self.order.scan(self.rows, **looks))
+        return cls.by(dated, ["ticket_id"], ["updated_at"]).transform(
+            lambda rows: latest_per_key(rows, ["ticket_id", "updated_at"], ["seq"]).drop("seq")
+        )
 
-    def changes(self, *columns: str, **looks: Look) -> "Timeline":
+    def changes(self, *columns: str, **looks: Look) -> Self:
         """The first version of each run with equal `columns`, null equalling null.
 
         `looks` are answered in the same scan, before the other versions are dropped.
         """
         before = F.col("_before")
         differs = [~before[column].eqNullSafe(F.col(column)) for column in columns]
-        starts = self.look(_before=previous(*columns), **looks).rows.where(
-            reduce(or_, differs, before.isNull())
-        )
-        return replace(self, rows=starts.drop("_before"))
+        starts_run = reduce(or_, differs, before.isNull())
+        compared = self.look(_before=previous(*columns), **looks)
+        return compared.transform(lambda rows: rows.where(starts_run).drop("_before"))
 
     def with_next(self, *columns: str) -> DataFrame:
         """The rows with `next`, a struct of the following version's `updated_at` and `columns`."""
