@@ -1,7 +1,10 @@
 """What is happening on the live feeds: updates per hour, and solves with their metrics."""
 
+from collections.abc import Iterator
 from datetime import timedelta
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -73,9 +76,9 @@ def solves_with_metrics(
         minutes_to_hours(business_minutes(F.col("reply_time_in_minutes"))).alias("reply_hours"),
     )
     pairs = (
-        solves.dropDuplicates(["ticket_seq"])
+        _without_copies(solves, "ticket_seq")
         .withColumn("slot", F.explode(F.array(slot, slot + 1)))
-        .join(metrics.dropDuplicates(["metric_seq"]), ["ticket_id", "slot"])
+        .join(_without_copies(metrics, "metric_seq"), ["ticket_id", "slot"])
         .where(F.col("measured_at").between(F.col("updated_at"), F.col("updated_at") + within))
         .select("ticket_seq", "metric_seq", "ticket_id", "updated_at", "replies", "reply_hours")
     )
@@ -95,3 +98,18 @@ def solves_with_metrics(
         return _SOLVES.read(store).where("NOT superseded").drop("superseded")
 
     return StreamJob(append_batches(pairs, solves), root, apply, read, "append")
+
+
+def _without_copies(records: DataFrame, seq: str) -> DataFrame:
+    """A stream with one row per `seq`.
+
+    On a stream, `dropDuplicates` shuffles every copy. Thinning them out within each Arrow batch
+    first keeps a flood of one record from landing on one task.
+    """
+
+    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            _, firsts = np.unique(batch[seq].to_numpy(), return_index=True)
+            yield batch.take(firsts)
+
+    return records.mapInArrow(thin_out, records.schema).dropDuplicates([seq])
