@@ -12,7 +12,7 @@ from ticketloom.functions.custom_fields import custom_field_pairs
 # What a customer states about a request.
 REQUEST_COLUMNS = ("tags", "custom_fields", "channel", "priority", "ticket_type")
 
-_MAX_DOUBLINGS = 24
+_MAX_DOUBLINGS = 20
 
 
 def labelled(*columns: str) -> Column:
@@ -22,9 +22,9 @@ def labelled(*columns: str) -> Column:
 
 def magnitude(column: str) -> Column:
     """One token for each doubling that an amount reaches, so that near amounts share tokens."""
-    doublings = F.least(F.floor(F.log2(F.col(column) + 1)), F.lit(_MAX_DOUBLINGS))
-    steps = F.when(F.col(column) >= 0, F.sequence(F.lit(0), doublings))
-    return _prefixed(f"{column}>", steps)
+    steps = F.lit([f"{column}>{step}" for step in range(_MAX_DOUBLINGS)])
+    reached = F.when(F.col(column) >= 0, F.log2(F.col(column) + 1.0) + 1).otherwise(0)
+    return F.slice(steps, 1, reached.cast("int"))
 
 
 def request_tokens() -> Column:

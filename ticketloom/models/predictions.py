@@ -105,6 +105,6 @@ def _backtest(
     model: TokenModel, tickets: DataFrame, label: Column, later: Column, root: str
 ) -> DataFrame:
     """Fit on the earlier tickets that have a label, and score all the `later` ones."""
-    tickets = materialize(tickets)
-    model.fit(tickets.withColumn("label", label).where(~later & label.isNotNull()), root)
+    tickets = materialize(tickets.where(later | label.isNotNull()))
+    model.fit(tickets.where(~later).withColumn("label", label), root)
     return model.score(tickets.where(later), root)
