@@ -1,7 +1,6 @@
 """Atomic commits, upserts and scratch space."""
 
 import random
-from pathlib import Path
 
 import pytest
 
@@ -70,6 +69,17 @@ def test_upserts_behave_like_a_dictionary_across_merges(spark, tmp_path):
     assert "/v000001-" in store.folders("t")[0], "small changes must not rewrite the big first load"
 
 
+def test_a_filter_reaches_the_oldest_folder_without_reviving_its_rows(spark, tmp_path, capsys):
+    store, table = Store(spark, str(tmp_path)), KeyedTable("t", ("id",))
+    for keys, status in ((3, "open"), (1, "solved")):
+        with store.commit() as draft:
+            table.upsert(draft, spark.range(keys).selectExpr("id", f"'{status}' AS status"))
+    still_open = table.read(store).where("status = 'open'")
+    assert sorted(row.id for row in still_open.collect()) == [1, 2]
+    still_open.explain("formatted")
+    assert "EqualTo(status,open)" in capsys.readouterr().out
+
+
 def test_scratch_lives_in_the_checkpoint_folder_and_removes_only_itself(spark, tmp_path):
     (tmp_path / "other-job").mkdir()
     with settings(spark, {"spark.sql.legacy.setCommandRejectsSparkCoreConfs": "false"}):
@@ -82,4 +92,4 @@ def test_scratch_lives_in_the_checkpoint_folder_and_removes_only_itself(spark, t
             for _ in range(3):
                 state = loop.advance(state.selectExpr("id + 1 AS id"))
     assert sorted(rows_of(state)) == [(3,), (4,), (5,)]
-    assert len(list(Path(tmp_path).iterdir())) == 2
+    assert len(list(tmp_path.iterdir())) == 2

@@ -66,9 +66,9 @@ def apply_load(store: Store, load: Logs, load_id: str) -> bool:
         remembering = (partial(_remember, draft, name, load.of(name)) for name in Logs._fields)
         arrived = Logs(*concurrently(store.spark, remembering))
         touched = _touched_tickets(store, arrived)
-        tickets = scratch.keep(facts.as_ticket_rows(_SEEN["tickets"].read(draft, touched)))
-        metric_sets = _SEEN["metric_sets"].read(draft, tickets.select("ticket_id"))
-        users = _SEEN["users"].read(draft, tickets.selectExpr("assignee_id AS id").distinct())
+        tickets = scratch.keep(facts.as_ticket_rows(_SEEN["tickets"].find(draft, touched)))
+        metric_sets = _SEEN["metric_sets"].find(draft, tickets.select("ticket_id"))
+        users = _SEEN["users"].find(draft, tickets.selectExpr("assignee_id AS id").distinct())
         rebuilt = facts.join_assignee(
             facts.join_metrics(tickets, metric_sets), facts.user_names(users), shaped_like=tickets
         )
@@ -120,7 +120,7 @@ def _touched_tickets(before: Store, arrived: Logs) -> DataFrame:
     touched = arrived.tickets.select("id").union(arrived.metric_sets.select("ticket_id"))
     if FACTS.name not in before:
         return touched
-    known = _SEEN["users"].read(before, arrived.users.select("id")).selectExpr("id", "name AS was")
+    known = _SEEN["users"].find(before, arrived.users.select("id")).selectExpr("id", "name AS was")
     compared = arrived.users.join(known, "id", "left")
     renamed = compared.where("name IS DISTINCT FROM was").selectExpr("id AS assignee_id")
     held = before.read(_SEEN["tickets"].name)

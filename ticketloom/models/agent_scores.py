@@ -24,7 +24,7 @@ WORKING_PATTERN = (
 )
 
 
-def handoff_rank(handoffs: DataFrame, damping: float = 0.85, tolerance: float = 5e-4) -> DataFrame:
+def handoff_rank(handoffs: DataFrame, damping: float = 0.85, tolerance: float = 1e-3) -> DataFrame:
     """The weighted PageRank of every assignee in `handoff_counts`, within a relative `tolerance`.
 
     An agent who passes nothing on spreads their score evenly, just as the damping does. That only
@@ -43,7 +43,8 @@ def handoff_rank(handoffs: DataFrame, damping: float = 0.85, tolerance: float =
         F.col("from_id").alias("source"),
         (damping * F.col("handoffs") / F.col("handoffs_out")).alias("weight"),
     )
-    scores = solve_flow(agents.withColumn("base", F.lit(1.0)), weights, tolerance)
+    # Dividing by the sum adds its error to each score's own.
+    scores = solve_flow(agents.withColumn("base", F.lit(1.0)), weights, tolerance / (2 + tolerance))
     share = F.col("value") / scores.agg(F.sum("value")).scalar()
     return agents.join(scores, "node").select(
         F.col("node").alias("assignee_id"), "handoffs_in", "handoffs_out", share.alias("rank_score")

@@ -26,22 +26,25 @@ class KeyedTable:
     key: tuple[str, ...]
     precedence: tuple[str, ...] = (_VERSION,)
 
-    def read(
-        self, store: Store, matching: DataFrame | None = None, prune: Column | None = None
-    ) -> DataFrame:
-        """The current rows; with `matching`, a frame of key columns, only those that it names.
+    def read(self, store: Store) -> DataFrame:
+        """All current rows."""
+        if self.precedence != (_VERSION,) or len(store.folders(self.name)) == 1:
+            return self._resolve(store, store.read(self.name))
+        # Most rows are in the oldest folder. Kept out of the window, they are filtered as they are
+        # scanned, and only those that a query wants meet the keys that have changed since.
+        oldest, newer = store.read(self.name, slice(1)), store.read(self.name, slice(1, None))
+        changed = newer.select(F.struct(*self.key).alias("_changed"))
+        unchanged = oldest.join(changed, F.struct(*self.key) == F.col("_changed"), "left_anti")
+        return _live(unchanged.unionByName(latest_per_key(newer, self.key, self.precedence)))
+
+    def find(self, store: Store, matching: DataFrame, prune: Column | None = None) -> DataFrame:
+        """The current rows that `matching`, a frame of some or all key columns, names.
 
         `prune` filters the stored files before the current rows are picked. It must never accept
         an outdated row while rejecting the row that replaced it.
         """
-        rows = store.read(self.name)
-        if prune is not None:
-            rows = rows.where(prune)
-        if matching is not None:
-            rows = rows.join(matching, matching.columns, "left_semi").select(*rows.columns)
-        if len(store.folders(self.name)) > 1:
-            rows = latest_per_key(rows, self.key, self.precedence)
-        return _live(rows)
+        rows = store.read(self.name) if prune is None else store.read(self.name).where(prune)
+        return self._resolve(store, rows.join(matching, matching.columns, "left_semi"))
 
     def upsert(self, draft: Draft, rows: DataFrame, remove: str | None = None) -> DataFrame:
         """Insert or update `rows`, one per key, and return them as stored.
@@ -62,16 +65,21 @@ class KeyedTable:
         """Upsert `rows` and return them, and delete the other stored rows that `matching` names."""
         if self.name not in draft:
             return self.upsert(draft, rows)
-        stored = self.read(draft, matching).select(*self.key)
+        stored = self.find(draft, matching).select(*self.key)
         both = rows.withColumn(_REMOVED, F.lit(False)).join(stored, list(self.key), "full")
         return self.upsert(draft, both.fillna({_REMOVED: True}), remove=_REMOVED)
 
+    def _resolve(self, store: Store, rows: DataFrame) -> DataFrame:
+        if len(store.folders(self.name)) > 1:
+            rows = latest_per_key(rows, self.key, self.precedence)
+        return _live(rows)
+
     def _merge_newest(self, draft: Draft) -> None:
         """Keep reads short. A folder is rewritten only once the newer ones outweigh it."""
         sizes = draft.sizes(self.name)
         outweighed = (i for i, size in enumerate(sizes[:-2]) if size <= sum(sizes[i + 1 :]))
         keep = next(outweighed, len(sizes) - 2)
-        merged = latest_per_key(draft.read(self.name, skip=keep), self.key, self.precedence)
+        merged = latest_per_key(draft.read(self.name, slice(keep, None)), self.key, self.precedence)
         draft.replace(self.name, merged if keep else merged.where(~F.col(_REMOVED)), keep)
 
 

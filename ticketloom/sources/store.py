@@ -59,11 +59,11 @@ class Store:
         """The columns of the table."""
         return StructType.fromJson(self._entry(table)["schema"])
 
-    def read(self, table: str, skip: int = 0) -> DataFrame:
-        """The rows of a Parquet table, leaving out its `skip` oldest folders."""
+    def read(self, table: str, only: slice = slice(None)) -> DataFrame:
+        """The rows of a Parquet table, or of `only` some of its `folders`."""
         schema = self.schema(table)
         by_base = defaultdict(list)
-        for folder in self.folders(table)[skip:]:
+        for folder in self.folders(table)[only]:
             parent, _, name = folder.rpartition("/")
             by_base[parent if "=" in name else None].append(folder)
         if not by_base:

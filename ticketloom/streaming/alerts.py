@@ -92,9 +92,9 @@ def _update_idle_alerts(draft: Draft, changed: DataFrame, patience: timedelta) -
         awaiting & (since >= before - patience) & (since < now - patience)
     )
     due = changed.select("ticket_id").union(ran_out.select("ticket_id"))
-    candidates = _STRETCHES.read(draft, due, prune=is_recent).withColumn("resumed_at", _time(None))
+    candidates = _STRETCHES.find(draft, due, prune=is_recent).withColumn("resumed_at", _time(None))
     if IDLE_ALERTS.name in draft:
-        candidates = append_batches(candidates, IDLE_ALERTS.read(draft, due, prune=~is_recent))
+        candidates = append_batches(candidates, IDLE_ALERTS.find(draft, due, prune=~is_recent))
 
     next_update = F.lead("first_at").over(Window.partitionBy("ticket_id").orderBy("slot"))
     alerts = candidates.withColumn("resumed_at", F.least("resumed_at", next_update)).where(

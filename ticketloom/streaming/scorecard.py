@@ -77,7 +77,7 @@ def _corrections(
     )
     ids, taken_back = tickets.select("ticket_id"), []
     if _CONTRIBUTIONS.name in draft:
-        earlier = _CONTRIBUTIONS.read(draft, ids)
+        earlier = _CONTRIBUTIONS.find(draft, ids)
         taken_back = [earlier.selectExpr("assignee_id", *(f"-{n} AS {n}" for n in TALLIES))]
     scoped = report_scope(ticket_measures(exclude_deleted(tickets), config), as_of, config.days)
     current = scoped.select("ticket_id", "assignee_id", *contributions())

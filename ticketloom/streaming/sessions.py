@@ -55,7 +55,7 @@ def _pieces(draft: Draft, arrived: DataFrame, gap: timedelta) -> DataFrame:
     first, last = _time_range(arrived, "updated_at", "updated_at")
     # Sessions only grow, and a removal carries the end of the session that absorbed it.
     nearby = (F.col("session_end") >= first - gap) & (F.col("session_start") <= last + gap)
-    stored = SESSIONS.read(draft, arrived.select("assignee_id").distinct(), prune=nearby)
+    stored = SESSIONS.find(draft, arrived.select("assignee_id").distinct(), prune=nearby)
     return pieces.union(stored.select(*_SPAN, F.lit(False)))
 
 
