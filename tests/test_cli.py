@@ -27,19 +27,28 @@ def test_mail_then_replay_then_a_strict_failure(run, tmp_path):
         (tmp_path / name).mkdir()
         (tmp_path / name / "1.json").write_text(json.dumps(content))
     (tmp_path / "pages" / "2.json").write_text("cut off")
-    load = f"--pages {tmp_path}/pages --one-page-per-file --out {tmp_path}/out"
+    load = f"--pages {tmp_path}/pages --one-page-per-file --store {tmp_path}/out"
 
     addressing = f"--contacts {tmp_path}/contacts --audience leads --sender desk@example.com"
     said = run(f"mail {load} {addressing} --as-of 2024-01-29")
     assert "(2024-01-22 - 2024-01-29)' for 1 recipients; 1 pages quarantined" in said
 
-    tables = run(f"report --facts {tmp_path}/out --as-of 2024-01-29 --bot-name Robo")
+    tables = run(f"report --source {tmp_path}/out --as-of 2024-01-29 --bot-name Robo")
     assert tables.count("Robo") == 2 and "Support Team" not in tables
 
     with pytest.raises(SystemExit, match="1 broken page"):
         run(f"facts {load} --strict")
 
 
+def test_a_backfill_reads_logs_and_loaded_facts_alike(run, data_dir, tmp_path):
+    load = f"load --data {data_dir}/sf0.001 --load-id all --store {tmp_path}/current"
+    assert "is now merged" in run(load) and "was already merged" in run(load)
+    backfill = "backfill --first-end 2024-01-01 --as-of 2024-01-29"
+    from_logs = run(f"{backfill} --source {data_dir}/sf0.001 --store {tmp_path}/a")
+    assert from_logs == run(f"{backfill} --source {tmp_path}/current --store {tmp_path}/b")
+    assert " 0 rows" not in from_logs
+
+
 def test_queries_can_be_listed_and_written(spark, run, data_dir, tmp_path):
     assert "report_reconciliation" in run("list")
     run(f"query report_reconciliation --data {data_dir}/sf0.001 --out {tmp_path}/result")

@@ -1,23 +1,56 @@
-"""The command line: the weekly jobs and the ready-made queries."""
+"""The command line: the batch jobs and the ready-made queries."""
 
-import argparse
-from collections.abc import Sequence
+from argparse import ArgumentParser, Namespace
+from collections.abc import Callable, Sequence
 from datetime import datetime
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from ticketloom.config import DEFAULT_CONFIG, ReportConfig
-from ticketloom.jobs import ingest, reporting
+from ticketloom.jobs import ingest, maintenance, reporting
 from ticketloom.operators.facts import ticket_facts
 from ticketloom.plans.catalog import all_queries
 from ticketloom.session import build_session
 from ticketloom.sources import landing
-from ticketloom.sources.exports import read_snapshot
+from ticketloom.sources.exports import CSV_TABLE, read_snapshot
 from ticketloom.sources.logs import read_logs
 from ticketloom.sources.schemas import DEFAULT_SCHEMA
 from ticketloom.sources.store import Store
 
+_SWITCH = {"action": "store_true"}
+_TIME = {"required": True, "type": datetime.fromisoformat}
+
+# Every option, as arguments for `add_argument`.
+_OPTIONS = {
+    "--pages": {"required": True, "help": "folder of landed export pages"},
+    "--one-page-per-file": _SWITCH | {"help": "each file is one numbered reply"},
+    "--contacts": {"required": True, "help": "folder of landed contact lists"},
+    "--data": {"required": True, "help": "folder that holds the change logs and other tables"},
+    "--source": {"required": True, "help": "a store with facts, or a folder of change logs"},
+    "--store": {"required": True, "help": "the store that the job maintains"},
+    "--start-time": {"type": int, "default": 0, "help": "epoch seconds; 0 keeps all tickets"},
+    "--csv": {"help": "also export the facts as CSV here"},
+    "--snapshot": {"help": "also keep a snapshot here"},
+    "--ticket-members": {"default": "", "help": "more members to keep, as DDL"},
+    "--load-id": {"required": True, "help": "name of the load; each is merged once"},
+    "--as-of": _TIME | {"help": "the report end, in ISO-8601"},
+    "--first-end": _TIME | {"help": "no report end is earlier than this"},
+    "--rerun": _SWITCH | {"help": "replace periods that are already finished"},
+    "--audience": {"required": True, "help": "id of the audience to write to"},
+    "--sender": {"required": True, "help": "the From address"},
+    "--days": {"type": int, "default": DEFAULT_CONFIG.days, "help": "length of a period"},
+    "--bot-name": {"default": DEFAULT_CONFIG.bot_name},
+    "--team-name": {"default": DEFAULT_CONFIG.team_name},
+    "--tier-field-id": {"type": int, "default": DEFAULT_CONFIG.tier_field_id},
+    "--strict": _SWITCH | {"help": "fail on broken pages and unreadable solve times"},
+    "--rows": {"type": int, "default": 50, "help": "how many rows to print"},
+    "--out": {"help": "write the result as Parquet to this new folder instead of printing it"},
+    "name": {"choices": list(all_queries()), "metavar": "name", "help": "a name from `list`"},
+}
+_PAGES = ("--pages", "--one-page-per-file")
+_REPORT = ("--as-of", "--days", "--bot-name", "--team-name", "--tier-field-id", "--strict")
+
 
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run one command."""
@@ -28,46 +61,103 @@ def main(arguments: Sequence[str] | None = None) -> None:
         raise SystemExit(f"ticketloom: {problem}") from problem
 
 
-def _build_facts(options: argparse.Namespace) -> None:
+def _parser() -> ArgumentParser:
+    parser = ArgumentParser(prog="ticketloom", description=__doc__)
+    parser.add_argument("--master", help="Spark master; by default the launcher's")
+    commands = parser.add_subparsers(required=True, metavar="command")
+
+    def command(name: str, run: Callable[[Namespace], None], *options: str) -> None:
+        added = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
+        added.set_defaults(run=run)
+        for option in options:
+            added.add_argument(option, **_OPTIONS[option])
+
+    extras = ("--start-time", "--csv", "--snapshot", "--ticket-members", "--strict")
+    addressing = ("--store", "--contacts", "--sender")
+    command("mail", _queue_mail, *_PAGES, *addressing, "--audience", *_REPORT)
+    command("facts", _build_facts, *_PAGES, "--store", *extras)
+    command("load", _apply_load, "--data", "--load-id", "--store")
+    command("report", _show_report, "--source", *_REPORT, "--rows")
+    command("customer-mail", _queue_customer_mail, "--source", *addressing, *_REPORT)
+    command("backfill", _backfill, "--source", "--store", "--first-end", "--rerun", *_REPORT)
+    command("query", _run_query, "name", "--data", "--out", "--rows")
+    command("list", _list_queries)
+    command("unused", _list_unused, "--store")
+    return parser
+
+
+def _queue_mail(options: Namespace) -> None:
+    """Go from export pages to the weekly message in the outbox."""
+    spark = build_session(options.master)
+    outbox = reporting.export_to_weekly_mail(
+        _pages(spark, options),
+        landing.scan_contact_lists(spark, options.contacts),
+        options.store,
+        as_of=options.as_of,
+        sender=options.sender,
+        audience_id=options.audience,
+        config=_config(options),
+    )
+    subject, recipients = outbox.selectExpr("subject", "size(recipients)").first()
+    print(f"Queued '{subject}' for {recipients} recipients; {_set_aside(spark, options.store)}.")
+
+
+def _build_facts(options: Namespace) -> None:
+    """Build ticket facts from export pages."""
     spark = build_session(options.master)
     facts = ingest.export_to_ticket_facts(
         _pages(spark, options),
-        options.out,
+        options.store,
         start_time=options.start_time,
         csv_path=options.csv,
         snapshot_path=options.snapshot,
         schema=DEFAULT_SCHEMA.widen(tickets=options.ticket_members),
         strict=options.strict,
     )
-    print(f"Stored {facts.count()} tickets in {options.out}; {_set_aside(spark, options.out)}.")
+    print(f"Stored {facts.count()} tickets; {_set_aside(spark, options.store)}.")
+    if options.csv:
+        print("The CSV files are in", *Store(spark, options.csv).folders(CSV_TABLE))
 
 
-def _queue_mail(options: argparse.Namespace) -> None:
+def _apply_load(options: Namespace) -> None:
+    """Merge newly arrived log records into incrementally kept facts."""
     spark = build_session(options.master)
-    outbox = reporting.export_to_weekly_mail(
-        _pages(spark, options),
-        landing.scan_contact_lists(spark, options.contacts),
-        options.out,
+    load = read_logs(spark, options.data)
+    is_new = maintenance.apply_load(Store(spark, options.store), load, options.load_id)
+    print(f"Load '{options.load_id}' {'is now' if is_new else 'was already'} merged.")
+
+
+def _show_report(options: Namespace) -> None:
+    """Print the group table and the agent table."""
+    for table in reporting.weekly_report(_facts(options), options.as_of, _config(options)).tables():
+        table.show(options.rows, truncate=False)
+
+
+def _queue_customer_mail(options: Namespace) -> None:
+    """Queue for each customer audience the report on its own tickets."""
+    facts = _facts(options)
+    messages = reporting.queue_organization_mail(
+        facts,
+        landing.scan_contact_lists(facts.sparkSession, options.contacts),
+        options.store,
         as_of=options.as_of,
         sender=options.sender,
-        audience_id=options.audience,
         config=_config(options),
     )
-    subject, recipients = outbox.selectExpr("subject", "size(recipients)").first()
-    print(f"Queued '{subject}' for {recipients} recipients; {_set_aside(spark, options.out)}.")
+    print(f"Queued {messages.count()} messages.")
 
 
-def _show_report(options: argparse.Namespace) -> None:
-    spark = build_session(options.master)
-    if options.facts:
-        facts = read_snapshot(spark, options.facts)
-    else:
-        facts = ticket_facts(read_logs(spark, options.logs))
-    for table in reporting.weekly_report(facts, options.as_of, _config(options)).tables():
-        table.show(options.rows, truncate=False)
+def _backfill(options: Namespace) -> None:
+    """Store the agent scorecard of every past period."""
+    config = _config(options)
+    ends = reporting.consecutive_ends(options.first_end, options.as_of, config.days)
+    facts = _facts(options)
+    history = reporting.backfill_scorecards(facts, options.store, ends, config, options.rerun)
+    print(f"The history has {history.count()} rows.")
 
 
-def _run_query(options: argparse.Namespace) -> None:
+def _run_query(options: Namespace) -> None:
+    """Run a ready-made query."""
     result = all_queries()[options.name](build_session(options.master), options.data)
     if options.out:
         result.write.parquet(options.out)
@@ -75,86 +165,37 @@ def _run_query(options: argparse.Namespace) -> None:
         result.show(options.rows)
 
 
-def _list_queries(_: argparse.Namespace) -> None:
+def _list_queries(_: Namespace) -> None:
+    """List the ready-made queries."""
     for name, query in all_queries().items():
         print(f"{name:30} {query.__doc__}")
 
 
-def _list_unused(options: argparse.Namespace) -> None:
+def _list_unused(options: Namespace) -> None:
+    """List a store's replaced and abandoned folders."""
     for folder in Store(build_session(options.master), options.store).unused_folders():
         print(folder)
 
 
-def _pages(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+def _pages(spark: SparkSession, options: Namespace) -> DataFrame:
     scan = landing.scan_page_files if options.one_page_per_file else landing.scan_export_pages
     return scan(spark, options.pages)
 
 
+def _facts(options: Namespace) -> DataFrame:
+    store = Store(build_session(options.master), options.source)
+    if maintenance.FACTS.name in store:
+        return maintenance.FACTS.read(store)
+    if store.version:
+        return read_snapshot(store.spark, options.source)
+    return ticket_facts(read_logs(store.spark, options.source))
+
+
 def _set_aside(spark: SparkSession, root: str) -> str:
     return f"{Store(spark, root).read(ingest.QUARANTINE_TABLE).count()} pages quarantined"
 
 
-def _config(options: argparse.Namespace) -> ReportConfig:
+def _config(options: Namespace) -> ReportConfig:
     return ReportConfig(
         options.days, options.bot_name, options.team_name, options.tier_field_id, options.strict
     )
-
-
-def _parser() -> argparse.ArgumentParser:
-    pages = argparse.ArgumentParser(add_help=False)
-    pages.add_argument("--pages", required=True, help="folder of landed export pages")
-    pages.add_argument(
-        "--one-page-per-file", action="store_true", help="each file is one numbered reply"
-    )
-    pages.add_argument("--out", required=True, help="store for the facts, quarantine and outbox")
-
-    strict = argparse.ArgumentParser(add_help=False)
-    strict.add_argument("--strict", action="store_true", help="fail on broken pages and times")
-
-    period = argparse.ArgumentParser(add_help=False)
-    period.add_argument(
-        "--as-of", required=True, type=datetime.fromisoformat, help="end of the period, ISO-8601"
-    )
-    period.add_argument("--days", type=int, default=DEFAULT_CONFIG.days)
-    period.add_argument("--bot-name", default=DEFAULT_CONFIG.bot_name)
-    period.add_argument("--team-name", default=DEFAULT_CONFIG.team_name)
-    period.add_argument("--tier-field-id", type=int, default=DEFAULT_CONFIG.tier_field_id)
-
-    screen = argparse.ArgumentParser(add_help=False)
-    screen.add_argument("--rows", type=int, default=50, help="how many rows to print")
-
-    parser = argparse.ArgumentParser(prog="ticketloom", description=__doc__)
-    parser.add_argument("--master", help="Spark master; by default the launcher's")
-    commands = parser.add_subparsers(required=True, metavar="command")
-
-    def command(name: str, run, summary: str, *parents) -> argparse.ArgumentParser:
-        added = commands.add_parser(name, help=summary, description=summary, parents=parents)
-        added.set_defaults(run=run)
-        return added
-
-    facts = command("facts", _build_facts, "build ticket facts from export pages", pages, strict)
-    facts.add_argument("--start-time", type=int, default=0, help="epoch seconds; 0 keeps all")
-    facts.add_argument("--csv", help="also export the facts as CSV here")
-    facts.add_argument("--snapshot", help="also keep a snapshot here")
-    facts.add_argument("--ticket-members", default="", help="more members to keep, as DDL")
-
-    mail = command("mail", _queue_mail, "go from export pages to the outbox", pages, period, strict)
-    mail.add_argument("--contacts", required=True, help="folder of landed contact lists")
-    mail.add_argument("--audience", required=True, help="id of the audience to write to")
-    mail.add_argument("--sender", required=True, help="the message's From address")
-
-    report = command("report", _show_report, "print the two report tables", period, strict, screen)
-    source = report.add_mutually_exclusive_group(required=True)
-    source.add_argument("--facts", help="store or snapshot that holds the facts")
-    source.add_argument("--logs", help="folder that holds the three change logs")
-
-    query = command("query", _run_query, "run a ready-made query", screen)
-    query.add_argument("name", choices=all_queries(), metavar="name")
-    query.add_argument("--data", required=True, help="folder that holds the helpdesk's tables")
-    query.add_argument("--out", help="write the result as Parquet to this new folder")
-
-    command("list", _list_queries, "list the ready-made queries")
-
-    unused = command("unused", _list_unused, "list a store's replaced and abandoned folders")
-    unused.add_argument("store")
-    return parser

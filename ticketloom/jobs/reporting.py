@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from datetime import datetime
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -134,6 +134,14 @@ def queue_organization_mail(
     return _replace_weeks(store, ORGANIZATION_OUTBOX_TABLE, messages, [as_of])
 
 
+def consecutive_ends(earliest: datetime, last: datetime, days: int = 7) -> list[datetime]:
+    """The ends of the consecutive periods up to `last`, none of them before `earliest`."""
+    if earliest > last:
+        raise ValueError(f"the first report end, {earliest}, is after the last, {last}")
+    period = timedelta(days=days)
+    return [last - back * period for back in range((last - earliest) // period, -1, -1)]
+
+
 def backfill_scorecards(
     facts: DataFrame,
     root: str,

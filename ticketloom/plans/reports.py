@@ -1,6 +1,6 @@
 """Queries that make the weekly report, its mail and its history from the change logs."""
 
-from datetime import datetime, timedelta
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -53,9 +53,7 @@ def facts_snapshot_replay(spark: SparkSession, folder: str) -> DataFrame:
 
 def weekly_scorecard_backfill(spark: SparkSession, folder: str) -> DataFrame:
     """Fill a history table with the agent scorecard of every past weekly run, and read it."""
-    week = timedelta(days=7)
-    weeks = (inputs.REPORT_END - inputs.FIRST_REPORT_END) // week + 1
-    ends = [inputs.FIRST_REPORT_END + number * week for number in range(weeks)]
+    ends = reporting.consecutive_ends(inputs.FIRST_REPORT_END, inputs.REPORT_END)
     root = inputs.output_folder(spark, "history")
     return reporting.backfill_scorecards(inputs.all_facts(spark, folder), root, ends)
 
