@@ -51,8 +51,9 @@ def html_rows(columns: Sequence[str], order_by: str, only: Column | None = None)
 
     Nulls are empty cells. The result is a single value, so use it on scorecards, not on tickets.
     """
-    cells = [F.coalesce(escape_html(F.col(name).cast("string")), F.lit("")) for name in columns]
-    markup = F.concat(F.lit("<tr><td>"), F.concat_ws("</td><td>", *cells), F.lit("</td></tr>\n"))
+    texts = F.array(*(F.col(name).cast("string") for name in columns))
+    cells = F.array_join(F.transform(texts, escape_html), "</td><td>", null_replacement="")
+    markup = F.concat(F.lit("<tr><td>"), cells, F.lit("</td></tr>\n"))
     row = F.struct(F.col(order_by).alias("position"), markup.alias("markup"))
     rows = F.sort_array(F.collect_list(row if only is None else F.when(only, row)))
     return F.array_join(rows["markup"], "")

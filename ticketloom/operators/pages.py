@@ -39,7 +39,7 @@ def judge_pages(pages: DataFrame, record_types: Mapping[str, str] | None = None)
     have a link and arrays, and only the others keep their `body`. An array that is absent or no
     array is null. `record_types` gives each entity's SQL type; by default only ids are read.
     """
-    reply = _reply(**record_types or dict.fromkeys(ENTITY_KEYS, "struct<id:string>"))
+    reply = _reply(**(record_types or dict.fromkeys(ENTITY_KEYS, "struct<id:string>")))
     # Filters cannot move below a generator, so Spark does not parse again for each of them.
     parsed = pages.withColumn("_reply", F.explode(F.array(reply)))
     return parsed.withColumns(_findings()).drop("_reply")
@@ -76,8 +76,7 @@ def unnest_entities(judged: DataFrame, entity: str) -> DataFrame:
 
 def records_to_table(records: DataFrame, members: StructType) -> DataFrame:
     """Spread the records of `parse_pages` into columns; absent or unreadable members are null."""
-    typed = [_typed(F.col("record")[member.name], member).alias(member.name) for member in members]
-    return records.select("page_no", "record_no", "fetched_at", *typed)
+    return records.select("page_no", "record_no", "fetched_at", *map(_member_column, members))
 
 
 def entity_table(
@@ -149,7 +148,11 @@ def _delivered_type(members: StructType) -> str:
     return f"struct<{fields}>"
 
 
-def _typed(delivered: Column, member: StructField) -> Column:
+@built_once
+def _member_column(member: StructField) -> Column:
+    value = F.col("record")[member.name]
     if member.dataType == TimestampNTZType():
-        return parse_utc(delivered)
-    return json_text.as_json_text(delivered) if member.dataType == VariantType() else delivered
+        value = parse_utc(value)
+    elif member.dataType == VariantType():
+        value = json_text.as_json_text(value)
+    return value.alias(member.name)
