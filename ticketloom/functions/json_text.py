@@ -88,7 +88,9 @@ def as_json_text(value: Column) -> Column:
 def number_member(text: Column, name: str) -> Column:
     """The numeric member `name` of the JSON object in `text`, as a double."""
     plain = _plain_member(text, name, f"({PLAIN_INTEGER}|null)")
-    return F.coalesce(plain, F.to_json(value_at(document(text), f".{name}"))).try_cast("double")
+    member = F.coalesce(plain, F.to_json(value_at(document(text), f".{name}")))
+    # Null is common, and a cast that fails costs an exception.
+    return let(member, lambda found: F.when(found != "null", found)).try_cast("double")
 
 
 def string_member(text: Column, name: str) -> Column:
