@@ -39,13 +39,31 @@ def test_a_table_of_unknown_size_is_not_small(spark):
     assert not skew.is_small(spark.sparkContext.parallelize([(1,)]).toDF("id int"))
 
 
-def test_hot_keys_are_cut_into_small_consecutive_pieces(rows, hot_from_200_rows):
-    hot = skew.find_hot_keys(rows, ["key"], ["place"])
-    hot_rows = rows.where(hot.contains).withColumn("piece", hot.piece_in_order)
-    assert {row.key for row in hot_rows.collect()} == {0, None}
-    pieces = [row.piece for row in hot_rows.where("key = 0").orderBy("place").collect()]
-    assert pieces == sorted(pieces)
-    assert max(map(pieces.count, set(pieces))) < ROWS / 3 / 5
+def pieces_by_key(rows):
+    hot = skew.find_hot_keys(rows, ["key"])
+    repeated = hot.repeat(hot.split(rows)[1].select("key").distinct())
+    return dict(rows_of(repeated.groupBy("key").count()))
+
+
+def test_each_hot_key_gets_pieces_for_its_own_size(rows, hot_from_200_rows):
+    pieces = pieces_by_key(rows)
+    assert pieces.keys() == {0, None}
+    assert 5 < pieces[None] < 0.75 * pieces[0]
+
+
+def test_a_key_is_hot_from_the_same_size_in_a_huge_table(spark, hot_from_200_rows):
+    huge = spark.range(50_000_000).selectExpr("if(id % 25000 = 0, -1, id) AS key")
+    pieces = pieces_by_key(huge)
+    assert pieces.keys() == {-1} and pieces[-1] >= 2000 / 200
+
+
+def test_a_list_of_hot_keys_too_long_to_broadcast_is_joined(
+    spark, rows, hot_from_200_rows, monkeypatch
+):
+    monkeypatch.setattr(skew, "_MOST_BROADCAST_KEYS", 1)
+    table = spark.range(1500).selectExpr("id AS key", "id * 10 AS found")
+    joined = skew.lookup(rows, table, ["key"], ["id"])
+    assert_same_rows(rows_of(joined), rows_of(rows.join(table, "key", "left")))
 
 
 def test_scan_equals_the_plain_window(rows, hot_from_200_rows):

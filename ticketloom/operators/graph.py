@@ -7,12 +7,9 @@ executor costs one pass at most. Joins on a root that many nodes share are salte
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ticketloom.operators.skew import is_small, lookup, reusable
+from ticketloom.operators.skew import lookup, reusable
 from ticketloom.sources.scratch import LoopState
 
-# While the links are small enough to broadcast, a jump needs no shuffle and a pass takes several.
-_JUMPS_WITHOUT_SHUFFLE = 5
-
 
 def find_roots(links: DataFrame) -> DataFrame:
     """`(node, root, depth)` for acyclic `(node, parent)` links with one row per node.
@@ -23,14 +20,13 @@ def find_roots(links: DataFrame) -> DataFrame:
     reached = reusable(links).selectExpr("node", "parent AS root", "1 AS depth", "false AS arrived")
     while True:
         ancestors = reached.selectExpr("node AS root", "struct(root, depth, arrived) AS further")
-        moved = reached.where("NOT arrived")
-        for _ in range(_JUMPS_WITHOUT_SHUFFLE if is_small(ancestors) else 1):
-            moved = lookup(moved, ancestors, ["root"], ["node"], shaped_like=moved).selectExpr(
-                "node",
-                "coalesce(further.root, root) AS root",
-                "depth + coalesce(further.depth, 0) AS depth",
-                "coalesce(further.arrived, true) AS arrived",
-            )
+        climbing = reached.where("NOT arrived")
+        moved = lookup(climbing, ancestors, ["root"], ["node"], shaped_like=climbing).selectExpr(
+            "node",
+            "coalesce(further.root, root) AS root",
+            "depth + coalesce(further.depth, 0) AS depth",
+            "coalesce(further.arrived, true) AS arrived",
+        )
         everyone = moved.unionByName(reached.where("arrived"))
         reached = loop.advance(everyone, climbing=F.count_if(~F.col("arrived")))
         if not loop.totals["climbing"]:

@@ -1,8 +1,8 @@
 """Look along each key's rows in order, without moving a hot key into one task.
 
-A plain window gives a whole key to one task. Here a hot key is cut into consecutive pieces, the
-window runs within each piece, and a one-row summary per piece carries neighbours and running
-totals across the cuts. All other keys take the plain window and pay nothing extra.
+A plain window gives a whole key to one task. Here Spark's range partitioning cuts a hot key into
+consecutive pieces, the window runs within each piece, and a one-row summary per piece carries
+neighbours and running totals across the cuts. All other keys take the plain window.
 """
 
 from collections.abc import Callable, Sequence
@@ -13,6 +13,8 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from ticketloom.operators.skew import find_hot_keys, reusable
+from ticketloom.session import shuffle_partitions
+from ticketloom.sources.scratch import materialize
 
 
 @dataclass(frozen=True)
@@ -110,23 +112,24 @@ class Ordered:
         order: The columns that order a key's rows.
         usual: The rows of ordinary keys. They are shuffled once, for all steps together.
         hot: The rows of hot keys, if there are any.
-        piece: The number of a hot row's piece.
+        ranges: Into how many consecutive ranges the hot rows are cut.
     """
 
     key: Sequence[str]
     order: Sequence[str]
     usual: DataFrame
     hot: DataFrame | None = None
-    piece: Column | None = None
+    ranges: int = 1
 
     @classmethod
     def by(cls, rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> Self:
         """Probe and split `rows`. They are read more than once, so make costly ones `reusable`."""
-        hot = find_hot_keys(rows, key, order)
-        if hot is None:
+        hot_keys = find_hot_keys(rows, key)
+        if hot_keys is None:
             return cls(key, order, rows.repartition(*key))
-        usual = rows.where(~hot.contains).repartition(*key)
-        return cls(key, order, usual, rows.where(hot.contains), hot.piece_in_order)
+        usual, hot = hot_keys.split(rows)
+        ranges = min(hot_keys.total_pieces, shuffle_partitions(rows.sparkSession))
+        return cls(key, order, usual.repartition(*key), hot, ranges)
 
     @property
     def rows(self) -> DataFrame:
@@ -150,27 +153,10 @@ class Ordered:
         """Add one column per look, under its keyword."""
         frames = _Frames(self.key, self.order)
         answers = {name: look.over(look.value, frames) for name, look in looks.items()}
-        hot = None if self.hot is None else self._look_piecewise(looks)
-        return replace(self, usual=self.usual.withColumns(answers), hot=hot)
-
-    def _look_piecewise(self, looks: dict[str, Look]) -> DataFrame:
-        piece = F.struct(F.struct(*self.key).alias("key"), self.piece.alias("number"))
-        cut = reusable(self.hot.withColumn("_piece", piece))
-        position = F.struct(*self.order)
-        summaries = cut.groupBy("_piece").agg(
-            *(look.summary(look.value, position).alias(name) for name, look in looks.items())
-        )
-        across = _Frames(["_piece.key"], ["_piece.number"])
-        carried = [look.over(F.col(name), across).alias(name) for name, look in looks.items()]
-        # One row per piece, and there are fewer pieces than the fixed number of probes.
-        beyond = F.broadcast(summaries.select("_piece", F.struct(*carried).alias("_beyond")))
-
-        within = _Frames(["_piece"], self.order)
-        answers = {
-            name: look.merge(look.over(look.value, within), F.col("_beyond")[name])
-            for name, look in looks.items()
-        }
-        return cut.join(beyond, "_piece", "left").withColumns(answers).drop("_piece", "_beyond")
+        usual, hot = self.usual.withColumns(answers), self.hot
+        if hot is not None:
+            hot = scan_in_ranges(hot, self.key, self.order, self.ranges, **looks)
+        return replace(self, usual=usual, hot=hot)
 
 
 def scan(rows: DataFrame, key: Sequence[str], order: Sequence[str], **looks: Look) -> DataFrame:
@@ -178,6 +164,29 @@ def scan(rows: DataFrame, key: Sequence[str], order: Sequence[str], **looks: Loo
     return Ordered.by(reusable(rows), key, order).look(**looks).rows
 
 
+def scan_in_ranges(
+    rows: DataFrame, key: Sequence[str], order: Sequence[str], ranges: int, **looks: Look
+) -> DataFrame:
+    """As `scan`, for keys that are known to be huge: all rows are cut into `ranges` ranges."""
+    piece = F.struct(F.struct(*key).alias("key"), F.spark_partition_id().alias("number"))
+    # Spark draws the ranges anew for each run, so they are fixed by storing them.
+    cut = materialize(rows.repartitionByRange(ranges, *key, *order).withColumn("_piece", piece))
+    position = F.struct(*order)
+    summaries = cut.groupBy("_piece").agg(
+        *(look.summary(look.value, position).alias(name) for name, look in looks.items())
+    )
+    across = _Frames(["_piece.key"], ["_piece.number"])
+    carried = [look.over(F.col(name), across).alias(name) for name, look in looks.items()]
+    beyond = summaries.select("_piece", F.struct(*carried).alias("_beyond"))
+
+    within = _Frames(["_piece"], order)
+    answers = {
+        name: look.merge(look.over(look.value, within), F.col("_beyond")[name])
+        for name, look in looks.items()
+    }
+    return cut.join(beyond, "_piece", "left").withColumns(answers).drop("_piece", "_beyond")
+
+
 def value_as_of(
     rows: DataFrame, key: str, moment: str, log: DataFrame, column: str, alias: str
 ) -> DataFrame:

@@ -5,59 +5,70 @@ table. Such keys are found by probing and then spread over many tasks. The probe
 where rows are processed: whatever it finds or misses, the result is the same and whole.
 """
 
-import math
-from collections import Counter
 from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType
 
-from ticketloom.sources.scratch import materialize
+from ticketloom.sources.scratch import Scratch, materialize
 
 # About how many rows make a key hot.
 HOT_KEY_ROWS_SETTING = "spark.ticketloom.hotKeyRows"
 DEFAULT_HOT_KEY_ROWS = 100_000
 
-# At most this many probes are fetched at any size, which bounds all that is derived from them.
-MAX_PROBES = 100_000
 _PROBES_OF_A_HOT_KEY = 20
 _PROBES_PER_PIECE = 5
-_PROBE_TASKS = 8
 _SEED = 1
 
+# Two numbers per key. A longer list is joined by a shuffle, whose skew Spark splits at run time.
+_MOST_BROADCAST_KEYS = 1_000_000
+
 SALT = "_salt"
 
 
 @dataclass(frozen=True)
 class HotKeys:
-    """The keys too big for one task, and how to cut each into pieces of similar size.
+    """The keys too big for one task, each with the number of pieces that it needs.
 
     Attributes:
-        contains: Whether a row has such a key.
-        pieces: How many pieces the biggest key needs.
-        piece_in_order: For a row of a hot key, a piece number that rises with the probed order.
+        key_hash: The hash of a row's key.
+        table: One row of `_key_hash` and `_pieces` per hot key.
+        total_pieces: The pieces of all hot keys together.
     """
 
-    contains: Column
-    pieces: int
-    piece_in_order: Column
+    key_hash: Column
+    table: DataFrame
+    total_pieces: int
+
+    def split(self, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """The rows of ordinary keys, and the rows of hot keys."""
+        return self._join(rows, "left_anti"), self._join(rows, "left_semi")
 
     def deal(self, rows: DataFrame, spread_by: Sequence[str]) -> DataFrame:
         """Add a `SALT` that spreads each hot key's rows over its pieces, and is 0 for the rest."""
-        return rows.withColumn(SALT, F.pmod(F.hash(*spread_by), self._pieces_of_key()))
+        return self._salted(rows, F.pmod(F.hash(*spread_by), self._pieces()))
 
     def repeat(self, table: DataFrame) -> DataFrame:
         """Repeat each row once for every `SALT` that `deal` can give its key."""
-        return table.withColumn(SALT, F.explode(F.sequence(F.lit(0), self._pieces_of_key() - 1)))
+        return self._salted(table, F.explode(F.sequence(F.lit(0), self._pieces() - 1)))
+
+    def _salted(self, rows: DataFrame, salt: Column) -> DataFrame:
+        return self._join(rows, "left").withColumn(SALT, salt).drop("_key_hash", "_pieces")
+
+    def _join(self, rows: DataFrame, how: str) -> DataFrame:
+        return rows.join(self.table, self.key_hash == F.col("_key_hash"), how)
 
-    def _pieces_of_key(self) -> Column:
-        return F.when(self.contains, self.pieces).otherwise(1)
+    @staticmethod
+    def _pieces() -> Column:
+        return F.coalesce("_pieces", F.lit(1))
 
 
 def is_small(rows: DataFrame) -> bool:
-    """Whether every table behind `rows` is known to be within Spark's broadcast threshold."""
+    """Whether every table behind `rows` is known to be within Spark's broadcast threshold.
+
+    This only spares small inputs a probe or a stored copy; it never picks an algorithm.
+    """
     limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
     tables = rows._jdf.queryExecution().analyzed().collectLeaves()
     return all(tables.apply(i).stats().sizeInBytes() <= limit for i in range(tables.size()))
@@ -69,35 +80,31 @@ def reusable(rows: DataFrame) -> DataFrame:
     return rows if is_stored or is_small(rows) else materialize(rows)
 
 
-def find_hot_keys(rows: DataFrame, key: Sequence[str], order: Sequence[str] = ()) -> HotKeys | None:
-    """Probe `rows` for hot keys, reading only the named columns. Small inputs need no probe."""
+def find_hot_keys(rows: DataFrame, key: Sequence[str]) -> HotKeys | None:
+    """Probe `rows` for hot keys, reading only the key. Small inputs need no probe.
+
+    The same share of rows is drawn at any size and counted per key on the executors, so a key is
+    hot from the same number of rows in a table of millions as in one of trillions.
+    """
     if is_small(rows):
         return None
-    hot_rows = int(rows.sparkSession.conf.get(HOT_KEY_ROWS_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
+    spark = rows.sparkSession
+    hot_rows = int(spark.conf.get(HOT_KEY_ROWS_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
+    needed = min(_PROBES_OF_A_HOT_KEY, hot_rows)
     # The cast gives the same hash on a join's other side, even if its key is a narrower type.
     key_hash = F.xxhash64(*(F.col(name).try_cast(rows.schema[name].dataType) for name in key))
-    point = F.struct(key_hash.alias("_key_hash"), *order)
-    points = rows.select(point.alias("point"))
-    needed = min(_PROBES_OF_A_HOT_KEY, hot_rows)
-    probes = (
-        points.sample(needed / hot_rows, _SEED)
-        .repartition(_PROBE_TASKS)
-        .orderBy(F.rand(_SEED))
-        .limit(MAX_PROBES)
-        .orderBy("point")
-        .select("point._key_hash", F.to_json("point"))
-        .collect()
-    )
-    hits = Counter(hashed for hashed, _ in probes)
-    hot = {hashed for hashed, count in hits.items() if count >= needed}
-    if not hot:
+    probes = rows.select(key_hash.alias("_key_hash")).sample(needed / hot_rows, _SEED)
+    hits = probes.groupBy("_key_hash").count().where(F.col("count") >= needed)
+    pieces = F.ceil(F.col("count") / _PROBES_PER_PIECE).cast("int").alias("_pieces")
+
+    scratch = Scratch(spark, "hot-keys")
+    table, found = scratch.keep_measured(hits.select("_key_hash", pieces), pieces=F.sum("_pieces"))
+    if not found["rows"]:
+        scratch.remove()
         return None
-    cuts = [text for hashed, text in probes if hashed in hot][::_PROBES_PER_PIECE]
-    return HotKeys(
-        contains=key_hash.isin(*hot),
-        pieces=math.ceil(max(hits.values()) / _PROBES_PER_PIECE),
-        piece_in_order=_cuts_passed(point, cuts, points.schema["point"].dataType),
-    )
+    if found["rows"] <= _MOST_BROADCAST_KEYS:
+        table = F.broadcast(table)
+    return HotKeys(key_hash, table, found["pieces"])
 
 
 def lookup(
@@ -135,14 +142,3 @@ def with_totals(
     keyed = materialize(rows).withColumn("_group", F.struct(*key))
     groups = keyed.groupBy("_group").agg(*(total.alias(name) for name, total in totals.items()))
     return lookup(keyed, groups, ["_group"], spread_by, shaped_like=keyed).drop("_group")
-
-
-def _cuts_passed(point: Column, cuts: list[str], point_type: DataType) -> Column:
-    """How many of the JSON-encoded `cuts` lie at or before `point`, by binary search."""
-    ordered = F.sort_array(F.from_json(F.lit(f"[{','.join(cuts)}]"), ArrayType(point_type)))
-    strides = F.array(*(F.lit(2**bit) for bit in reversed(range(len(cuts).bit_length()))))
-
-    def advance(passed: Column, stride: Column) -> Column:
-        return passed + F.when(F.get(ordered, passed + stride - 1) <= point, stride).otherwise(0)
-
-    return F.aggregate(strides, F.lit(0), advance)

@@ -30,6 +30,11 @@ def build_session(
     return prepare(builder.getOrCreate())
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of tasks that the session gives a shuffle."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def concurrently(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> list[T]:
     """Run independent Spark actions side by side, so that one's stragglers idle no executor."""
     in_session = inheritable_thread_target(spark)

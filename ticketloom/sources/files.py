@@ -33,13 +33,17 @@ class Files:
         finally:
             stream.close()
 
-    def create_text(self, file: str, text: str, draft: str) -> None:
-        """Make `file` appear whole or not at all, by way of `draft`. It must not exist yet."""
-        stream = self._system.create(self._path(draft), False)
+    def create(self, file: str, content: bytes) -> None:
+        """Write a small file that must not exist yet."""
+        stream = self._system.create(self._path(file), False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
+
+    def create_text(self, file: str, text: str, draft: str) -> None:
+        """Make `file` appear whole or not at all, by way of `draft`. It must not exist yet."""
+        self.create(draft, text.encode())
         target = self._path(file)
         if self._system.exists(target) or not self._system.rename(self._path(draft), target):
             raise FileExistsError(file)

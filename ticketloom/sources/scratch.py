@@ -48,6 +48,12 @@ class Scratch:
         writer.parquet(table, partitionBy=partition_by)
         return self._spark.read.schema(rows.schema).parquet(table)
 
+    def keep_measured(self, rows: DataFrame, **totals: Column) -> tuple[DataFrame, dict[str, Any]]:
+        """As `keep`, with the number of `rows` and the `totals`, gathered while writing."""
+        seen = Observation()
+        named = [total.alias(name) for name, total in ({"rows": F.count("*")} | totals).items()]
+        return self.keep(rows.observe(seen, *named)), seen.get
+
 
 class LoopState:
     """Stores the state of an iterative job after each pass and drops the one before."""
@@ -62,14 +68,16 @@ class LoopState:
         Its number of `rows` and the aggregates in `totals` are gathered while it is written.
         """
         outdated, self._current = self._current, Scratch(rows.sparkSession, "loop")
-        seen = Observation()
-        named = [total.alias(name) for name, total in ({"rows": F.count("*")} | totals).items()]
-        stored = self._current.keep(rows.observe(seen, *named))
-        self.totals = seen.get
+        stored, self.totals = self._current.keep_measured(rows, **totals)
         if outdated:
             outdated.remove()
         return stored
 
+    def remove(self) -> None:
+        """Drop the last state too, once nothing reads it any more."""
+        if self._current:
+            self._current.remove()
+
 
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute `rows` once, for several later uses."""
@@ -81,6 +89,6 @@ def _shared_root(spark: SparkSession) -> str:
     configured = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
     if configured:
         return configured.rstrip("/")
-    if context.master.startswith("local"):
+    if context.master.partition("[")[0] == "local":
         return tempfile.gettempdir()
     raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that every executor can reach")
