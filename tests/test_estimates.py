@@ -135,8 +135,7 @@ def test_expected_hours_solve_their_equations(results):
         assert found[state] == pytest.approx((counts[state], hours[number], solution[number]))
 
 
-@pytest.mark.parametrize("direct_limit", [500, 0], ids=["direct", "distributed"])
-def test_expected_hours_are_null_where_a_ticket_might_never_finish(spark, tmp_path, direct_limit):
+def test_expected_hours_are_null_where_a_ticket_might_never_finish(spark, tmp_path):
     journeys = [
         [(None, "new"), (None, "open"), (None, "open"), (None, "solved")],
         [(2, "new"), (2, "open"), (2, "pending"), (2, "open")],
@@ -148,12 +147,22 @@ def test_expected_hours_are_null_where_a_ticket_might_never_finish(spark, tmp_pa
         for hour, (queue, status) in enumerate(journey)
     ]
     log = inputs.ticket_log(spark, write_helpdesk(tmp_path, tickets=versions))
-    rows = expected_hours_to_completion(log, direct_limit=direct_limit).collect()
+    rows = expected_hours_to_completion(log).collect()
     never = dict.fromkeys([(2, "new"), (2, "open"), (2, "pending")])
     finite = {(None, "new"): pytest.approx(3, rel=1e-3), (None, "open"): pytest.approx(2, rel=1e-3)}
     assert {row[:2]: row.expected_hours for row in rows} == finite | never
 
 
+def test_expected_hours_on_a_slowly_draining_cycle(spark, tmp_path):
+    versions = [
+        ticket(1, datetime(2024, 1, 1) + timedelta(hours=hour), status)
+        for hour, status in enumerate(["open", "pending"] * 500 + ["solved"])
+    ]
+    log = inputs.ticket_log(spark, write_helpdesk(tmp_path, tickets=versions))
+    found = {row.status: row.expected_hours for row in expected_hours_to_completion(log).collect()}
+    assert found == pytest.approx({"open": 1000, "pending": 999}, rel=1e-3)
+
+
 def test_review_sample_draws_three_different_eligible_tickets(results):
     eligible = dict(results.exact("SELECT name, list(ticket_id) FROM week_done GROUP BY name"))
     eligible.pop(None, None)

@@ -1,15 +1,21 @@
 """Models are judged on tickets that they have not seen, and may not peek at the answers."""
 
+from datetime import date, datetime, timedelta
+
 import numpy as np
 import pytest
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from tests.awkward_helpdesk import write_awkward_helpdesk
+from tests.builders import ticket, write_helpdesk
 from tests.helpers import Results, assert_same_rows, rows_of
+from ticketloom import read_logs, ticket_facts, ticket_measures
 from ticketloom.functions.clock import instant
-from ticketloom.models import forecast, predictions, token_model
+from ticketloom.models import features, forecast, predictions, token_model
 from ticketloom.models.agent_scores import WORKING_PATTERN
 from ticketloom.plans import inputs, models
+from ticketloom.session import concurrently
 
 # The rows that each model owes an answer for, with the columns that precede the answer.
 OWED = {
@@ -139,6 +145,50 @@ def test_later_tickets_do_not_reach_the_forecast(spark, data_dir):
     assert_same_rows(rows_of(first), rows_of(second))
 
 
+def test_a_day_long_ago_still_counts_in_the_forecast(spark, tmp_path):
+    def forecast_with(old_tickets):
+        days = [*range(200), *[10] * old_tickets]
+        created = [datetime(2023, 1, 1) + timedelta(day) for day in days]
+        rows = [ticket(n, at, "new", group_id=1, created_at=at) for n, at in enumerate(created)]
+        tickets = inputs.tickets(spark, write_helpdesk(tmp_path / str(old_tickets), tickets=rows))
+        days_ahead = forecast.ticket_volume_forecast(tickets, date(2023, 1, 1) + timedelta(200))
+        return [row.forecast_tickets for row in days_ahead.collect()]
+
+    assert forecast_with(0) == pytest.approx([1] * 14)
+    assert forecast_with(20) != pytest.approx([1] * 14, abs=0.01)
+
+
+def test_every_doubling_of_an_amount_adds_a_token(spark):
+    amounts = spark.sql("SELECT explode(array(NULL, -1, 0, 3, pow(2, 20), pow(2, 40))) AS x")
+    assert rows_of(amounts.select(F.size(features.magnitude("x")))) == [*zip([0, 0, 1, 3, 21, 41])]
+
+
+def test_later_versions_of_scored_tickets_do_not_reach_the_models(spark, data_dir, tmp_path):
+    logs, cutoff = read_logs(spark, f"{data_dir}/sf0.01"), models.TRAINING_END
+    ticket_window, updated = Window.partitionBy("id"), F.col("updated_at")
+    assigned = F.min(F.when(F.col("assignee_id").isNotNull(), updated)).over(ticket_window)
+    is_later = (F.min("created_at").over(ticket_window) >= instant(cutoff)) & (updated > assigned)
+    other = {"tags": F.lit(["x"]), "priority": "x", "channel": "x", "custom_fields": "[]"}
+    changes = {name: F.when(is_later, v).otherwise(F.col(name)) for name, v in other.items()}
+    changes["group_id"] = F.when(is_later, 0).otherwise(F.col("group_id"))
+    jobs = [
+        lambda logs, root: predictions.queue_routing_model(logs.tickets, cutoff, root),
+        lambda logs, root: predictions.bot_escalation_model(logs, cutoff, root),
+        lambda logs, root: predictions.resolution_time_model(
+            ticket_measures(ticket_facts(logs)), logs.tickets, cutoff, root
+        ),
+    ]
+
+    def answers(number, job, given):
+        return lambda: [(r[0], r[-1]) for r in job(given, f"{tmp_path}/{number}").collect()]
+
+    spoiled = logs._replace(tickets=logs.tickets.withColumns(changes))
+    runs = [(job, given) for job in jobs for given in (logs, spoiled)]
+    found = concurrently(spark, (answers(number, *run) for number, run in enumerate(runs)))
+    for original, changed in zip(found[::2], found[1::2], strict=True):
+        assert original and dict(changed) == pytest.approx(dict(original), rel=1e-12, abs=1e-4)
+
+
 @pytest.mark.parametrize(
     ("kind", "label", "examples", "expected"),
     [

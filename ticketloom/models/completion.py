@@ -1,7 +1,5 @@
 """How long a ticket still has to go, from an absorbing Markov chain over queues and statuses."""
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -13,14 +11,12 @@ from ticketloom.operators.skew import lookup
 from ticketloom.operators.timeline import Timeline
 from ticketloom.sources.scratch import LoopState, materialize
 
-# A helpdesk has four states per queue however many tickets it has. Up to this many, their
-# equations are solved directly, like any model's parameters; beyond it they stay in Spark.
-DIRECT_SOLVE_STATES = 500
+# Every equation is rewritten to keep this share of its own value, whatever share of the moves
+# really stay. Long stays then cost no steps, and a cycle like open, pending, open does not swing.
+_STAYING_SHARE = 0.2
 
 
-def expected_hours_to_completion(
-    ticket_log: DataFrame, tolerance: float = 5e-4, direct_limit: int = DIRECT_SOLVE_STATES
-) -> DataFrame:
+def expected_hours_to_completion(ticket_log: DataFrame, tolerance: float = 5e-4) -> DataFrame:
     """Per queue and unfinished status, the expected hours until a state that nothing ever left.
 
     It is null where a ticket might, by the moves seen, never get there.
@@ -35,60 +31,42 @@ def expected_hours_to_completion(
         )
         .agg(F.count("*").alias("taken"), F.sum(seconds_to_next()).alias("seconds"))
     )
+    is_leaving = F.col("node") != F.col("source")
     states = materialize(
         flows.groupBy("node").agg(
-            F.sum("taken").alias("moves"), (F.sum("seconds") / F.sum("taken") / HOUR).alias("base")
+            F.sum("taken").alias("moves"),
+            F.sum(F.when(is_leaving, F.col("taken"))).alias("leaving"),
+            (F.sum("seconds") / HOUR).alias("hours"),
         )
     )
-    onward = lookup(flows, states.selectExpr("node AS source"), ["source"], ["node"], "left_semi")
-    onward = onward.join(states, "node").withColumn("weight", F.col("taken") / F.col("moves"))
-    if states.count() <= direct_limit:
-        expected = _solve_directly(states, onward)
-    else:
-        expected = _solve_iteratively(states, onward, tolerance)
+    moving = states.selectExpr("node AS source")
+    onward = lookup(flows.where(is_leaving), moving, ["source"], ["node"], "left_semi", flows)
+    expected = _solve(states, materialize(onward), tolerance)
     return states.join(expected, "node", "left").selectExpr(
-        "node.*", "moves", "base AS avg_move_hours", "value AS expected_hours"
+        "node.*", "moves", "hours / moves AS avg_move_hours", "value AS expected_hours"
     )
 
 
-def _solve_directly(states: DataFrame, onward: DataFrame) -> DataFrame:
-    listed = states.collect()
-    index = {state.node: number for number, state in enumerate(listed)}
-    taken = np.zeros((len(listed), len(listed)))
-    for node, source, count in onward.select("node", "source", "taken").collect():
-        taken[index[node], index[source]] = count
-    moves = np.array([state.moves for state in listed])
-    base = np.array([state.base for state in listed])
-
-    def leading_to(goals: np.ndarray) -> np.ndarray:
-        while (wider := goals | (taken @ goals > 0)).sum() > goals.sum():
-            goals = wider
-        return goals
-
-    trapped = ~leading_to(taken.sum(axis=1) < moves)
-    finite = np.flatnonzero(~leading_to(trapped))
-    chances = taken[np.ix_(finite, finite)] / moves[finite, None]
-    hours = np.linalg.solve(np.eye(len(finite)) - chances, base[finite])
-    solution = pa.table({"node": [listed[i].node.asDict() for i in finite], "value": hours})
-    schema = states.selectExpr("node", "base AS value").schema
-    return states.sparkSession.createDataFrame(solution, schema)
-
-
-def _solve_iteratively(states: DataFrame, onward: DataFrame, tolerance: float) -> DataFrame:
-    onward = materialize(onward)
-    staying = onward.groupBy("node", "moves").agg(F.sum("taken").alias("taken"))
-    exits = states.join(staying.where("taken = moves"), "node", "left_anti")
+def _solve(states: DataFrame, onward: DataFrame, tolerance: float) -> DataFrame:
+    """`(node, value)` for the states that surely finish, given the moves between different ones."""
+    unfinished = onward.groupBy("node").agg(F.sum("taken").alias("taken"))
+    exits = states.join(unfinished, "node", "left").where("coalesce(taken, 0) < leaving")
     trapped = states.join(_leading_to(exits, onward), "node", "left_anti")
-    finite = states.join(_leading_to(trapped, onward), "node", "left_anti")
-    return solve_flow(finite, onward.join(finite, "node", "left_semi"), tolerance)
+    finite = materialize(states.join(_leading_to(trapped, onward), "node", "left_anti"))
+
+    per_departure = (1 - _STAYING_SHARE) / F.col("leaving")
+    weights = onward.join(finite, "node").select("node", "source", F.col("taken") * per_departure)
+    stays = finite.select("node", "node", F.lit(_STAYING_SHARE))
+    unknowns = finite.select("node", (F.col("hours") * per_departure).alias("base"))
+    return solve_flow(unknowns, weights.union(stays).toDF("node", "source", "weight"), tolerance)
 
 
 def _leading_to(goals: DataFrame, onward: DataFrame) -> DataFrame:
     """The goals and all states from which one of them can be reached."""
     loop = LoopState()
     found, known = loop.advance(goals.select("node")), 0
-    while (count := found.count()) > known:
-        known = count
+    while loop.totals["rows"] > known:
+        known = loop.totals["rows"]
         nearer = lookup(onward, found.toDF("source"), ["source"], ["node"], "left_semi")
         found = loop.advance(found.union(nearer.select("node")).distinct())
     return found

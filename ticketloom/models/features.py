@@ -12,8 +12,6 @@ from ticketloom.functions.custom_fields import custom_field_pairs
 # What a customer states about a request.
 REQUEST_COLUMNS = ("tags", "custom_fields", "channel", "priority", "ticket_type")
 
-_MAX_DOUBLINGS = 20
-
 
 def labelled(*columns: str) -> Column:
     """One `column=value` token per column; a null value gives the bare name."""
@@ -22,9 +20,10 @@ def labelled(*columns: str) -> Column:
 
 def magnitude(column: str) -> Column:
     """One token for each doubling that an amount reaches, so that near amounts share tokens."""
-    steps = F.lit([f"{column}>{step}" for step in range(_MAX_DOUBLINGS)])
-    reached = F.when(F.col(column) >= 0, F.log2(F.col(column) + 1.0) + 1).otherwise(0)
-    return F.slice(steps, 1, reached.cast("int"))
+    amount = F.col(column)
+    steps = F.sequence(F.lit(0), F.log2(amount + 1.0).cast("int"))
+    tokens = F.transform(steps, lambda step: F.concat(F.lit(f"{column}>"), step))
+    return F.when((amount >= 0) & (amount < float("inf")), tokens).otherwise(F.array())
 
 
 def request_tokens() -> Column:

@@ -6,29 +6,33 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ticketloom.analytics.demand import daily_volume
-from ticketloom.functions.clock import dates_from
 from ticketloom.operators.grouping import fill_gaps
 from ticketloom.sources.scratch import materialize
 
-HISTORY_DAYS = 16 * 7
-
-# A day this old counts half as much towards a queue's share as yesterday does.
+# A day this old counts half as much as yesterday: towards the helpdesk's trend and weekday
+# pattern, and towards a queue's share.
+_TREND_HALF_LIFE_DAYS = 180
 _SHARE_HALF_LIFE_DAYS = 28
 
+# A falling line would soon reach zero, so it stops at this share of the usual volume.
+_LOWEST_TREND = 0.1
+
 # The tickets that a queue needs on a weekday before its own pattern outweighs the common one.
 _WEEKDAY_PRIOR_TICKETS = 500
 
 
 def ticket_volume_forecast(tickets: DataFrame, first_day: date, days: int = 14) -> DataFrame:
-    """Forecast `days` from `first_day` on, from earlier days alone, beside the actual counts.
+    """Forecast `days` from `first_day` on, from all earlier days, beside the actual counts.
 
     Single queues are too noisy for a trend of their own. The helpdesk as a whole gets a linear
     trend and a weekday pattern, and each queue its recent share of that.
     """
     past = F.col("day") < first_day
-    volume = daily_volume(tickets)
+    volume = materialize(daily_volume(tickets))
     known = volume.withColumn("known", F.bool_or(past).over(Window.partitionBy("group_id")))
-    span = dates_from(first_day - timedelta(HISTORY_DAYS), first_day + timedelta(days - 1))
+    [oldest] = volume.where(past).agg(F.max(F.datediff(F.lit(first_day), "day"))).first()
+    last_day = first_day + timedelta(days - 1)
+    span = F.sequence(F.date_sub(F.lit(first_day), oldest or 0), F.lit(last_day))
     series = materialize(
         fill_gaps(known.where("known").drop("known"), "group_id", "day", span)
         .fillna({"tickets": 0})
@@ -55,16 +59,20 @@ def ticket_volume_forecast(tickets: DataFrame, first_day: date, days: int = 14)
 
 
 def _overall_curve(series: DataFrame) -> DataFrame:
-    """The fitted tickets of all queues for each `lead`, from the first day that had any."""
+    """The fitted tickets of all queues for each `lead`, by least squares weighted for recency."""
     lead = F.col("lead")
-    opened = series.where("lead < 0 AND tickets > 0").agg(F.min(lead)).scalar()
-    totals = (
-        series.where(lead >= opened)
-        .groupBy("lead", "weekday")
-        .agg(F.sum(F.when(lead < 0, F.col("tickets"))).alias("total"))
-        .withColumn("usual", F.avg("total").over(Window.partitionBy("weekday")))
-    )
+    recency = F.when(lead < 0, F.pow(2, lead / _TREND_HALF_LIFE_DAYS))
+    weekday = Window.partitionBy("weekday")
+    weighted, weights = (F.sum(term).over(weekday) for term in (recency * F.col("total"), recency))
+    totals = series.groupBy("lead", "weekday").agg(F.sum("tickets").alias("total"))
+    totals = totals.withColumn("usual", F.try_divide(weighted, weights))
+
     level = F.try_divide("total", "usual")
-    intercept, slope = totals.agg(F.regr_intercept(level, lead), F.regr_slope(level, lead)).first()
-    trend = F.lit(1.0) if slope is None else F.greatest(intercept + slope * lead, F.lit(0.0))
+    moments = (lead, level, lead * level, F.pow(lead, 2))
+    means = [F.try_divide(F.sum(recency * moment), F.sum(recency)) for moment in moments]
+    fitted = totals.where((lead < 0) & level.isNotNull())
+    days, x, y, xy, xx = fitted.agg(F.count("*"), *means).first()
+    trend = F.lit(1.0)
+    if days > 1 and xx > x * x:
+        trend = F.greatest(y + (xy - x * y) / (xx - x * x) * (lead - x), F.lit(_LOWEST_TREND))
     return totals.select("lead", (F.col("usual") * trend).alias("overall"))

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ticketloom.operators.skew import SALT, find_hot_keys, is_small, reusable
+from ticketloom.session import shuffle_partitions
 from ticketloom.sources.scratch import LoopState, Scratch
 
 _STEPS_PER_PASS = 5
@@ -37,15 +38,21 @@ def solve_flow(
             constant.withColumn("last_gain", F.col("base")),
             matrix.terms(constant.withColumnRenamed("base", "gain")),
         )
+        rate = 0.0
         for _ in range(0, max_steps, _STEPS_PER_PASS):
             for _ in range(_STEPS_PER_PASS):
                 state = _add_up(constant, matrix.terms(state.drop("base")))
-            state = loop.advance(state, rate=F.try_divide(F.sum(gain), F.sum(last_gain)))
-            rate = loop.totals["rate"] if 0 < (loop.totals["rate"] or 0) < 1 else 0.0
+            # The bound holds for any rate, so that of the last pass is tested while this one runs.
             residual = F.abs(gain - rate * last_gain) / (1 - rate)
-            if state.where(residual > tolerance * F.col("base")).isEmpty():
+            state = loop.advance(
+                state,
+                inexact=F.count_if(residual > tolerance * F.col("base")),
+                rate=F.try_divide(F.sum(gain), F.sum(last_gain)),
+            )
+            if not loop.totals["inexact"]:
                 limit = F.col("value") + gain * rate / (1 - rate)
                 return state.select("node", limit.alias("value"))
+            rate = loop.totals["rate"] if 0 < (loop.totals["rate"] or 0) < 1 else 0.0
     raise NotConvergedError(f"values still grow after {max_steps} steps")
 
 
@@ -109,8 +116,7 @@ class _Matrix:
         self._key = ["source", SALT] if self._hot else ["source"]
         self._weights = self._hot.deal(stored, ["node"]) if self._hot else stored
         if not is_small(stored):
-            partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-            arranged = self._weights.repartition(partitions, *self._key)
+            arranged = self._weights.repartition(shuffle_partitions(spark), *self._key)
             self._weights = arranged.sortWithinPartitions(*self._key).persist()
 
     def __enter__(self) -> "_Matrix":
