@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tests.builders import TIER_FIELD
 from ticketloom import ReportConfig
 from ticketloom.functions import clock, formatting, ticket_fields
-from ticketloom.functions.custom_fields import custom_field_value
+from ticketloom.functions.custom_fields import custom_field_pairs, custom_field_value
 
 
 def evaluate(spark, function, values, data_type="string"):
@@ -182,3 +182,23 @@ def test_only_the_exact_name_is_the_bot(spark):
 def test_a_period_cannot_be_empty():
     with pytest.raises(ValueError, match="at least one day"):
         ReportConfig(days=0)
+
+
+def test_custom_field_values_keep_their_own_spelling(spark):
+    values = {
+        "12345678901234567890.123456789": "12345678901234567890.123456789",
+        "12500000.5": "12500000.5",
+        '["😀"]': '["😀"]',
+        '[ "😀" , " a, ]\\"b " ]': '["😀"," a, ]\\"b "]',
+        '{"z": 1e3, "value": {"a": [null]}}': '{"z":1e3,"value":{"a":[null]}}',
+        '" \\u00e9 "': " é ",
+        '"null"': "null",
+        " null ": None,
+    }
+    layouts = ('[{"id":1,"value":%s}]', '{"value": %s, "id": 1}', '[7, {"id":2}, {"value":%s}]')
+    expected = {layout % text: value for layout in layouts for text, value in values.items()}
+
+    def last_value(fields):
+        return F.element_at(custom_field_pairs(fields), -1)["field_value"]
+
+    assert_maps(spark, last_value, expected)

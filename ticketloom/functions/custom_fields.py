@@ -14,6 +14,7 @@ _VALUE = rf"{PLAIN_SCALAR}|\[(?:{PLAIN_SCALAR}(?:,{PLAIN_SCALAR}){{0,32}}+)?\]"
 _ENTRY = rf'\{{"id":({PLAIN_INTEGER}),"value":({_VALUE})\}}'
 _PLAIN_LIST = rf"\A\[{_ENTRY}(?:,{_ENTRY}){{0,64}}+\]\z"
 _PARSED_ENTRY = "struct<id:variant,value:variant>"
+_JSON_TOKEN = r'"(?:[^"\\]++|\\.)*+"|[\[\]{},:]|[^\s"\[\]{},:]++'
 
 
 def custom_field_value(fields: Column, field_id: int) -> Column:
@@ -36,7 +37,7 @@ def custom_field_pairs(fields: Column) -> Column:
     """An array of `(field_id, field_value)` for the entries, in their order.
 
     The id is null unless it is a 64-bit integer. A string value is its content, JSON null is
-    null, and any other value is its compact JSON text.
+    null, and any other value is its own text without the white space between its tokens.
     """
 
     def pair(field_id: Column, value: Column) -> Column:
@@ -49,17 +50,44 @@ def custom_field_pairs(fields: Column) -> Column:
             number.try_cast("bigint"), F.when(value != "null", F.coalesce(_unquoted(value), value))
         ),
     )
-    # Values come from the entries' own text, because a variant reorders an object's members.
-    parsed = F.zip_with(
-        _parsed_entries(fields),
-        F.coalesce(F.from_json(fields, "array<string>"), F.array(fields)),
-        lambda entry, text: pair(
-            json_text.as_integer(entry["id"]), F.get_json_object(text, "$.value")
-        ),
-    )
+
+    def parsed_pair(entry: Column, text: Column) -> Column:
+        value = F.coalesce(json_text.as_string(entry["value"]), F.when(text != "null", text))
+        return pair(json_text.as_integer(entry["id"]), F.when(entry.isNotNull(), value))
+
+    parsed = F.zip_with(_parsed_entries(fields), _value_texts(fields), parsed_pair)
     return F.when(fields.rlike(_PLAIN_LIST), plain).otherwise(parsed)
 
 
+def _value_texts(fields: Column) -> Column:
+    """Each entry's `value` as it was written. A parser would round numbers and respell strings."""
+
+    def gather(tokens: Column) -> Column:
+        def step(so_far: Column, token: Column) -> Column:
+            at, depth, start = so_far["at"], so_far["depth"], so_far["start"]
+            key = F.try_parse_json(F.get(tokens, at - 1)).cast("string")
+            opens = (depth == 2) & (token == ":") & (key == "value")
+            closes = (depth == 2) & token.isin(",", "}") & (start > 0)
+            ends_entry = (depth == 1) & token.isin(",", "]")
+            nesting = F.when(token.isin("[", "{"), 1).when(token.isin("]", "}"), -1).otherwise(0)
+            text = F.array_join(F.slice(tokens, start + 1, at - start), "")
+            found, last = so_far["found"], so_far["last"]
+            return F.struct(
+                (at + 1).alias("at"),
+                (depth + nesting).alias("depth"),
+                F.when(opens, at + 1).when(closes, 0).otherwise(start).alias("start"),
+                F.when(closes, text).when(~ends_entry, last).alias("last"),
+                F.when(ends_entry, F.array_append(found, last)).otherwise(found).alias("found"),
+            )
+
+        nothing = "0 AS at, 0 AS depth, 0 AS start, string(NULL) AS last"
+        initial = F.expr(f"struct({nothing}, CAST(array() AS array<string>) AS found)")
+        return F.aggregate(tokens, initial, step)["found"]
+
+    as_list = F.when(fields.rlike(r"\A\s*\["), fields).otherwise(F.printf(F.lit("[%s]"), fields))
+    return let(F.regexp_extract_all(as_list, F.lit(_JSON_TOKEN), 0), gather)
+
+
 def _parsed_entries(fields: Column) -> Column:
     """The entries as `(id, value)` variants; elements that are not objects are null."""
     return let(
