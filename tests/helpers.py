@@ -4,6 +4,7 @@ import math
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from html.parser import HTMLParser
+from itertools import takewhile
 
 import duckdb
 import pandas as pd
@@ -96,6 +97,25 @@ def settings(spark, values):
                 spark.conf.set(key, value)
 
 
+@contextmanager
+def counting_rows(spark):
+    """Count the rows that the stages within a block have `read` from files and `shuffled`."""
+    context, counts = spark.sparkContext._jsc.sc(), {"read": 0, "shuffled": 0}
+
+    def stages_newest_first():
+        context.listenerBus().waitUntilEmpty()
+        no_quantiles = spark.sparkContext._gateway.new_array(spark._jvm.double, 0)
+        stages = context.statusStore().stageList(None, False, False, no_quantiles, None).iterator()
+        while stages.hasNext():
+            yield stages.next()
+
+    last_before = next((stage.stageId() for stage in stages_newest_first()), -1)
+    yield counts
+    for stage in takewhile(lambda stage: stage.stageId() > last_before, stages_newest_first()):
+        counts["read"] += stage.inputRecords()
+        counts["shuffled"] += stage.shuffleWriteRecords()
+
+
 def html_tables(markup):
     """The tables in a piece of HTML, each as rows of cell texts, the header first."""
     reader = _TableReader()

@@ -1,6 +1,7 @@
 """Atomic commits, upserts and scratch space."""
 
 import random
+from contextlib import suppress
 
 import pytest
 
@@ -38,6 +39,34 @@ def test_replacing_deletes_nothing_and_reports_what_is_unused(spark, tmp_path):
     assert (tmp_path / "notes.txt").exists()
 
 
+def test_a_replaced_partition_is_reported_as_unused(spark, tmp_path):
+    store, weeks = Store(spark, str(tmp_path)), spark.range(2).selectExpr("id", "id AS week")
+    with store.commit() as draft:
+        draft.replace_partitions("a", weeks, "week", ["0", "1"])
+    first_week = store.folders("a")[0]
+    with store.commit() as draft:
+        draft.replace_partitions("a", weeks.where("week = 0"), "week", ["0"])
+    assert store.unused_folders() == [first_week]
+
+
+def test_a_journal_hides_failed_attempts_and_its_commits_do_not_grow(spark, tmp_path):
+    def add(number, fails=False):
+        with suppress(InterruptedError), Store(spark, str(tmp_path)).commit() as draft:
+            draft.journal("a", spark.range(number, number + 1, 1, 1))
+            if fails:
+                raise InterruptedError
+
+    add(-1, fails=True)
+    for number in range(20):
+        add(number)
+    add(-2, fails=True)
+    store = Store(spark, str(tmp_path))
+    assert store.version == 20 and sorted(rows_of(store.read("a"))) == [*zip(range(20))]
+    assert {spark.read.parquet(path).first().id for path in store.unused_folders()} == {-1, -2}
+    sizes = [file.stat().st_size for file in (tmp_path / "_commits").glob("[0-9]*.json")]
+    assert max(sizes) - min(sizes) <= 2
+
+
 def test_a_second_writer_fails_instead_of_undoing_the_first(spark, tmp_path):
     first, second = Store(spark, str(tmp_path)), Store(spark, str(tmp_path))
     with first.commit() as draft:

@@ -16,10 +16,9 @@ class Files:
         """The names of the files and folders that match a glob pattern, sorted."""
         return [status.getPath().getName() for status in self._matches(pattern)]
 
-    def last_name(self, pattern: str) -> str | None:
-        """The last of `names`, without fetching the others."""
-        matches = self._matches(pattern)
-        return matches[len(matches) - 1].getPath().getName() if len(matches) else None
+    def exists(self, location: str) -> bool:
+        """Whether there is a file or folder at `location`."""
+        return self._system.exists(self._path(location))
 
     def size(self, folder: str) -> int:
         """The bytes stored under `folder`."""
@@ -48,19 +47,25 @@ class Files:
         if self._system.exists(target) or not self._system.rename(self._path(draft), target):
             raise FileExistsError(file)
 
-    def new_temporary_folder(self, parent: str, label: str) -> "TemporaryFolder":
-        """Create a uniquely named folder in `parent`, for the lifetime of the application."""
-        folder = f"{parent}/{label}-{uuid.uuid4().hex}"
-        path = self._path(folder)
+    def new_folder(self, location: str) -> "OwnFolder":
+        """Create a folder that must not exist yet."""
+        path = self._path(location)
+        if self._system.exists(path):
+            raise FileExistsError(location)
         self._system.mkdirs(path)
-        self._system.deleteOnExit(path)
-        return TemporaryFolder(folder, self._system, path)
+        return OwnFolder(location, self._system, path)
+
+    def new_temporary_folder(self, parent: str, label: str) -> "OwnFolder":
+        """Create a uniquely named folder in `parent`, for the lifetime of the application."""
+        folder = self.new_folder(f"{parent}/{label}-{uuid.uuid4().hex}")
+        self._system.deleteOnExit(self._path(folder.location))
+        return folder
 
     def _matches(self, pattern: str):
         return self._system.globStatus(self._path(pattern)) or []
 
 
-class TemporaryFolder:
+class OwnFolder:
     """A folder that this run created, and therefore the only kind that it may remove."""
 
     def __init__(self, location: str, system, path) -> None:
@@ -69,6 +74,6 @@ class TemporaryFolder:
         self._path = path
 
     def remove(self) -> None:
-        """Give the space back before the application ends."""
+        """Delete the folder with all that it holds."""
         self._system.delete(self._path, True)
         self._system.cancelDeleteOnExit(self._path)

@@ -9,10 +9,12 @@ table never deletes a file. One job writes to a store at a time.
 import copy
 import json
 import uuid
+from bisect import bisect_left
 from collections import defaultdict
 from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 from functools import reduce
+from itertools import count
 from typing import Any
 from urllib.parse import unquote
 
@@ -36,10 +38,9 @@ class Store:
         self.spark = prepare(spark)
         self.root = root.rstrip("/")
         self._files = Files(spark, self.root)
-        newest = self._files.last_name(f"{self.root}/_commits/*.json")
         state = {"version": 0, "notes": {}, "tables": {}}
-        if newest:
-            state = json.loads(self._files.read_text(f"{self.root}/_commits/{newest}"))
+        if newest := self._count_commits():
+            state = json.loads(self._files.read_text(self._commit_file(newest)))
         self.version: int = state["version"]
         self.notes: dict[str, Any] = state["notes"]
         self._tables: dict[str, dict] = state["tables"]
@@ -61,7 +62,13 @@ class Store:
 
     def read(self, table: str, only: slice = slice(None)) -> DataFrame:
         """The rows of a Parquet table, or of `only` some of its `folders`."""
-        schema = self.schema(table)
+        schema, entry = self.schema(table), self._entry(table)
+        if "appends" in entry:
+            marked = StructType([*schema, *StructType.fromDDL("_append long, _attempt string")])
+            rows = self.spark.read.schema(marked).parquet(f"{self.root}/{table}")
+            abandoned = F.col("_attempt").isin([*map(_partition_value, entry["abandoned"])])
+            committed = rows.where((F.col("_append") <= entry["appends"]) & ~abandoned)
+            return committed.drop("_append", "_attempt")
         by_base = defaultdict(list)
         for folder in self.folders(table)[only]:
             parent, _, name = folder.rpartition("/")
@@ -81,9 +88,14 @@ class Store:
         """Replaced and never committed folders, for a retention job to clear while none writes."""
         unused = []
         for table, entry in self._tables.items():
-            used = {folder.split("/")[1] for folder in entry["folders"]}
-            written = self._files.names(f"{self.root}/{table}/v[0-9]*-*")
-            unused += [f"{self.root}/{table}/{name}" for name in written if name not in used]
+            used = set(entry["folders"])
+            partitioned = {folder.rpartition("/")[0] for folder in used} - {table}
+            written = [*entry.get("abandoned", []), *self._inside(table, "v[0-9]*-*")]
+            if "appends" in entry:
+                written += self._inside(f"{table}/_append={entry['appends'] + 1}", "*=*")
+            for folder in sorted(partitioned):
+                written += self._inside(folder, "*=*")
+            unused += [f"{self.root}/{name}" for name in written if name not in used | partitioned]
         return unused
 
     @contextmanager
@@ -93,12 +105,27 @@ class Store:
         yield draft
         state = {"version": draft.version, "notes": draft.notes, "tables": draft._tables}
         self._files.create_text(
-            f"{self.root}/_commits/{draft.version:012d}.json",
+            self._commit_file(draft.version),
             json.dumps(state),
             draft=f"{self.root}/_commits/{uuid.uuid4().hex}.draft",
         )
         self.version, self.notes, self._tables = draft.version, draft.notes, draft._tables
 
+    def _inside(self, folder: str, pattern: str) -> list[str]:
+        return [f"{folder}/{name}" for name in self._files.names(f"{self.root}/{folder}/{pattern}")]
+
+    def _commit_file(self, version: int) -> str:
+        return f"{self.root}/_commits/{version:012d}.json"
+
+    def _count_commits(self) -> int:
+        """They are numbered without gaps, so a binary search finds the last without a listing."""
+
+        def is_missing(version: int) -> bool:
+            return not self._files.exists(self._commit_file(version))
+
+        beyond = next(2**power for power in count() if is_missing(2**power))
+        return bisect_left(range(1, beyond), True, beyond // 2, key=is_missing)
+
     def _entry(self, table: str) -> dict:
         if table not in self._tables:
             raise FileNotFoundError(f"no table {table!r} has been committed to {self.root}")
@@ -129,6 +156,20 @@ class Draft(Store):
         schema = _widened(self.schema(table), rows.schema) if table in self else rows.schema
         return self._write(rows, self.new_folder(table, schema, keep=len(self._listed(table))))
 
+    def journal(self, table: str, rows: DataFrame) -> None:
+        """Add `rows` to a table that only ever grows, without making the commit file any longer.
+
+        The appends are numbered partitions, and a commit holds just their count and the attempts
+        that failed before they were committed. A new column is null for the earlier rows.
+        """
+        entry = self._tables.get(table, {"folders": [], "appends": 0, "abandoned": []})
+        schema = _widened(self.schema(table), rows.schema) if table in self else rows.schema
+        number = entry["appends"] + 1
+        abandoned = entry["abandoned"] + self._inside(f"{table}/_append={number}", "*=*")
+        rows.write.parquet(f"{self.root}/{table}/_append={number}/_attempt={uuid.uuid4().hex}")
+        changes = {"schema": schema.jsonValue(), "appends": number, "abandoned": abandoned}
+        self._tables[table] = entry | changes
+
     def replace_partitions(
         self, table: str, rows: DataFrame, column: str, values: Iterable[str]
     ) -> None:
