@@ -2,14 +2,13 @@
 
 import csv
 from datetime import datetime
-from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
 from tests.awkward_helpdesk import write_awkward_helpdesk
 from tests.builders import metric_set, ticket, user, write_helpdesk
-from tests.helpers import assert_same_rows, rows_of
+from tests.helpers import assert_same_rows, counting_rows, rows_of
 from ticketloom import Logs, Store, read_logs, ticket_facts
 from ticketloom.config import FREE_TEXT_COLUMNS
 from ticketloom.jobs import maintenance
@@ -57,17 +56,25 @@ def test_csv_keeps_difficult_values_and_other_tools_can_read_it(spark, tmp_path)
     versions.append(ticket(1, None, None, subject="private words"))
     facts = ticket_facts(read_logs(spark, write_helpdesk(tmp_path, tickets=versions)))
     exports.write_facts_csv(facts.union(facts), f"{tmp_path}/export")
-    folder = exports.write_facts_csv(facts, f"{tmp_path}/export")
+    exports.write_facts_csv(facts, f"{tmp_path}/export")
     assert_same_rows(rows_of(exports.read_facts_csv(spark, f"{tmp_path}/export")), rows_of(facts))
 
     records = []
-    for file in Path(folder).glob("*.csv"):
+    for file in (tmp_path / "export").rglob("*.csv"):
         assert b"private words" not in file.read_bytes()
         with file.open(newline="", encoding="utf-8") as lines:
             records += csv.DictReader(lines)
     assert sorted(record["status"] for record in records) == sorted([*texts, ""])
 
 
+def test_an_export_of_an_earlier_run_is_listed_but_never_deleted(spark, tmp_path, monkeypatch):
+    earlier = exports.write_facts_csv(spark.range(3), str(tmp_path))
+    monkeypatch.setattr(exports, "_own_exports", {})
+    exports.write_facts_csv(spark.range(1), str(tmp_path))
+    assert exports.read_facts_csv(spark, str(tmp_path)).count() == 1
+    assert Store(spark, str(tmp_path)).unused_folders() == [earlier]
+
+
 def test_a_snapshot_replaces_the_one_before(spark, logs, tmp_path):
     facts = ticket_facts(logs)
     exports.snapshot_facts(facts.select("ticket_id"), str(tmp_path))
@@ -135,3 +142,30 @@ def test_loads_merge_once_and_survive_a_stop(spark, tmp_path, monkeypatch):
     assert stored() == expected
     assert apply(first, "first, delivered again")
     assert stored() == expected
+
+
+def test_a_month_that_gained_rows_is_merged_again(spark, tmp_path):
+    def merged(name, keys):
+        rows = [ticket(key, "2024-01-05", "open", fetched_at=f"2024-01-0{key}") for key in keys]
+        logs = read_logs(spark, write_helpdesk(tmp_path / name, tickets=rows))
+        facts = maintenance.apply_monthly_loads(logs, f"{tmp_path}/store")
+        assert_same_rows(rows_of(facts), rows_of(ticket_facts(logs)))
+        return Store(spark, f"{tmp_path}/store").version
+
+    assert [merged("a", [5]), merged("b", [5, 6]), merged("c", [5, 6])] == [1, 2, 2]
+
+
+def test_a_small_load_neither_reads_nor_shuffles_the_whole_tables(spark, tmp_path):
+    def apply(name, keys):
+        folder = write_helpdesk(
+            tmp_path / name,
+            tickets=[{"id": key, "assignee_id": key} for key in keys],
+            metric_sets=[{"ticket_id": key} for key in keys],
+            users=[{"id": key, "name": "Ann"} for key in keys],
+        )
+        maintenance.apply_load(Store(spark, f"{tmp_path}/store"), read_logs(spark, folder), name)
+
+    apply("big", range(150_000))
+    with counting_rows(spark) as work:
+        apply("small", range(149_990, 150_000))
+    assert 0 < work["read"] < 150_000 and work["shuffled"] < 1_000

@@ -1,5 +1,6 @@
 """Keeping derived tables current, so that later runs need not read the whole history."""
 
+from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,6 +15,7 @@ from ticketloom.operators.skew import lookup
 from ticketloom.session import concurrently
 from ticketloom.sources.keyed_table import KeyedTable
 from ticketloom.sources.logs import Logs
+from ticketloom.sources.pruning import Ranges
 from ticketloom.sources.scratch import Scratch
 from ticketloom.sources.store import Draft, Store
 
@@ -57,18 +59,22 @@ def apply_load(store: Store, load: Logs, load_id: str) -> bool:
     """Merge one load into the stored `FACTS`; return False if it had been merged before.
 
     Only the tickets that the load touches are rebuilt and written: those with a new version, a
-    new metric set or a renamed assignee. The tables and the list of finished loads change in one
-    commit, so a stop at any point leaves the store as it was before the load.
+    new metric set or a renamed assignee. Stored rows are read only in the ranges of ids that these
+    need, except that a rename scans all tickets' assignees. The tables and the list of finished
+    loads change in one commit, so a stop at any point leaves the store as it was before the load.
     """
     if load_id in store.notes.get("loads", []):
         return False
     with Scratch(store.spark, "load") as scratch, store.commit() as draft:
         remembering = (partial(_remember, draft, name, load.of(name)) for name in Logs._fields)
         arrived = Logs(*concurrently(store.spark, remembering))
-        touched = _touched_tickets(store, arrived)
-        tickets = scratch.keep(facts.as_ticket_rows(_SEEN["tickets"].find(draft, touched)))
-        metric_sets = _SEEN["metric_sets"].find(draft, tickets.select("ticket_id"))
-        users = _SEEN["users"].find(draft, tickets.selectExpr("assignee_id AS id").distinct())
+        touched = scratch.keep(_touched_tickets(store, arrived, scratch))
+        near = Ranges.covering(touched, "id")
+        tickets = _SEEN["tickets"].find(draft, touched, near.hold("id"))
+        tickets = scratch.keep(facts.as_ticket_rows(tickets))
+        ticket_ids = tickets.select("ticket_id")
+        metric_sets = _SEEN["metric_sets"].find(draft, ticket_ids, near.hold("ticket_id"))
+        users = _find_users(draft, tickets.selectExpr("assignee_id AS id"))
         rebuilt = facts.join_assignee(
             facts.join_metrics(tickets, metric_sets), facts.user_names(users), shaped_like=tickets
         )
@@ -80,18 +86,28 @@ def apply_load(store: Store, load: Logs, load_id: str) -> bool:
 def apply_monthly_loads(logs: Logs, root: str) -> DataFrame:
     """Bring a store up from archived logs, a month of arrivals at a time; return its facts.
 
-    A month that is recorded as finished is skipped, so feed later arrivals through `apply_load`.
+    A load is named after its month and, for each log, its number of rows and last arrival. So a
+    finished month is skipped, and one that has gained rows since is merged again.
     """
     store = Store(logs.tickets.sparkSession, root)
     month = F.trunc(F.col("fetched_at").cast("date"), "month")
     dated = [versions.drop_free_text(log).withColumn("month", month) for log in logs]
+    arrivals = versions.append_batches(
+        *(log.select("month", F.lit(n).alias("log"), "seq") for n, log in enumerate(dated))
+    )
+    load_ids: dict[date, str] = {}
+    extents = arrivals.groupBy("month", "log").agg(F.count("*"), F.max("seq")).collect()
+    for day, number, rows, last in sorted(extents):
+        load_ids[day] = load_ids.get(day, f"{day:%Y-%m}") + f" {Logs._fields[number]}:{rows}:{last}"
+    due = [day for day, name in load_ids.items() if name not in store.notes.get("loads", [])]
+
     with Scratch(store.spark, "loads") as scratch:
         # Split once, so that each load reads its own rows and not the whole archive again.
-        split = concurrently(store.spark, (partial(scratch.keep, log, "month") for log in dated))
-        months = versions.append_batches(*(log.select("month") for log in split)).distinct()
-        for (first_day,) in sorted(months.collect()):
-            load = Logs(*(log.where(F.col("month") == first_day).drop("month") for log in split))
-            apply_load(store, load, f"{first_day:%Y-%m}")
+        wanted = (log.where(F.col("month").isin(due)) for log in dated)
+        split = concurrently(store.spark, (partial(scratch.keep, log, "month") for log in wanted))
+        for day in due:
+            load = Logs(*(log.where(F.col("month") == day).drop("month") for log in split))
+            apply_load(store, load, load_ids[day])
     if FACTS.name not in store:
         # An archive without rows still leaves tables that can be read.
         apply_load(store, logs, "empty")
@@ -115,14 +131,20 @@ def _remember(draft: Draft, entity: str, log: DataFrame) -> DataFrame:
     return _SEEN[entity].upsert(draft, newest)
 
 
-def _touched_tickets(before: Store, arrived: Logs) -> DataFrame:
+def _find_users(store: Store, ids: DataFrame) -> DataFrame:
+    return _SEEN["users"].find(store, ids.distinct(), Ranges.covering(ids, "id").hold("id"))
+
+
+def _touched_tickets(before: Store, arrived: Logs, scratch: Scratch) -> DataFrame:
     """Ids of all tickets whose facts the load may change; a few others do no harm."""
     touched = arrived.tickets.select("id").union(arrived.metric_sets.select("ticket_id"))
     if FACTS.name not in before:
         return touched
-    known = _SEEN["users"].find(before, arrived.users.select("id")).selectExpr("id", "name AS was")
-    compared = arrived.users.join(known, "id", "left")
-    renamed = compared.where("name IS DISTINCT FROM was").selectExpr("id AS assignee_id")
+    known = _find_users(before, arrived.users.select("id")).selectExpr("id", "name AS was")
+    changed = arrived.users.join(known, "id", "left").where("name IS DISTINCT FROM was")
+    renamed, found = scratch.keep_measured(changed.selectExpr("id AS assignee_id"))
+    if not found["rows"]:
+        return touched
     held = before.read(_SEEN["tickets"].name)
     theirs = lookup(held, renamed, ["assignee_id"], ["id"], "left_semi", shaped_like=held)
     return touched.union(theirs.select("id"))

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, MapType, StringType, StructField, StructType
 
+from ticketloom.sources.files import Files, OwnFolder
 from ticketloom.sources.store import Store
 
 SNAPSHOT_TABLE = "facts"
@@ -28,6 +29,9 @@ CSV_OPTIONS = {
     **_TIME_FORMATS,
 }
 
+# The CSV folders that this run has created, by location.
+_own_exports: dict[str, OwnFolder] = {}
+
 
 def snapshot_facts(facts: DataFrame, path: str) -> DataFrame:
     """Store the facts as Parquet in place of any earlier snapshot; return them as stored."""
@@ -43,12 +47,19 @@ def read_snapshot(spark: SparkSession, path: str) -> DataFrame:
 def write_facts_csv(facts: DataFrame, path: str) -> str:
     """Export the facts in place of any earlier export, with nested values as JSON.
 
-    Returns the folder of plain CSV files to hand to other tools.
+    Returns the folder of plain CSV files to hand to other tools. The export that it replaces is
+    deleted if this same run wrote it. One from an earlier run is only listed as unused, like all
+    other files that the library finds at a path it is given.
     """
     as_json = {name: F.to_json(name, _TIME_FORMATS) for name in _nested_columns(facts.schema)}
-    with Store(facts.sparkSession, path).commit() as draft:
+    store = Store(facts.sparkSession, path)
+    replaced = store.folders(CSV_TABLE) if CSV_TABLE in store else []
+    with store.commit() as draft:
         folder = draft.new_folder(CSV_TABLE, facts.schema)
-        facts.withColumns(as_json).write.options(**CSV_OPTIONS).csv(folder)
+        _own_exports[folder] = Files(store.spark, folder).new_folder(folder)
+        facts.withColumns(as_json).write.mode("append").options(**CSV_OPTIONS).csv(folder)
+    for earlier in _own_exports.keys() & replaced:
+        _own_exports.pop(earlier).remove()
     return folder
 
 
