@@ -10,7 +10,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from tests.builders import metric_set, page, ticket, user, write_helpdesk, write_log
-from tests.helpers import assert_same_rows, rows_of, run_sql, settings
+from tests.helpers import assert_same_rows, counting_rows, rows_of, run_sql, settings
 from ticketloom import Logs, Store
 from ticketloom.plans.catalog import all_statements
 from ticketloom.sources.keyed_table import MAX_FOLDERS
@@ -188,3 +188,19 @@ def test_a_long_run_in_order_of_arrival(spark, data_dir, tmp_path):
     for name, job in jobs.items():
         assert Store(spark, job.root).version == batches
         assert_same_rows(rows_of(job.result()), run_sql(folder, all_statements()[name])[1])
+
+
+@pytest.mark.parametrize("build", [agent_sessions, alerts.idle_ticket_alerts])
+def test_a_batch_reads_no_more_after_a_long_history(spark, inbox, build):
+    """The bot never pauses: it updates a new ticket every ten minutes."""
+    job, per_week = build(inbox.feeds.tickets, inbox.root), 7 * 24 * 6
+
+    def rows_read(first_week, weeks):
+        numbers = range(first_week * per_week, (first_week + weeks) * per_week)
+        versions = [ticket(n, after(minutes=10 * n), "open", 7) for n in numbers]
+        with counting_rows(spark) as work:
+            inbox.deliver(job, tickets=versions)
+        return work["read"]
+
+    _, early, _, _, late = map(rows_read, (0, 1, 2, 22, 23), (1, 1, 20, 1, 1))
+    assert 0 < late <= 1.2 * early

@@ -1,4 +1,4 @@
-"""Upserts into a store, at a cost that follows the change and not the table."""
+"""Upserts into a store that write only what changes, and reads that skip unrelated files."""
 
 from dataclasses import dataclass
 
@@ -37,6 +37,10 @@ class KeyedTable:
         unchanged = oldest.join(changed, F.struct(*self.key) == F.col("_changed"), "left_anti")
         return _live(unchanged.unionByName(latest_per_key(newer, self.key, self.precedence)))
 
+    def read_where(self, store: Store, on_key: Column) -> DataFrame:
+        """The current rows whose key meets a condition, which is applied as the files are read."""
+        return self._resolve(store, store.read(self.name).where(on_key))
+
     def find(self, store: Store, matching: DataFrame, prune: Column | None = None) -> DataFrame:
         """The current rows that `matching`, a frame of some or all key columns, names.
 
@@ -61,14 +65,6 @@ class KeyedTable:
             self._merge_newest(draft)
         return _live(stored)
 
-    def replace(self, draft: Draft, matching: DataFrame, rows: DataFrame) -> DataFrame:
-        """Upsert `rows` and return them, and delete the other stored rows that `matching` names."""
-        if self.name not in draft:
-            return self.upsert(draft, rows)
-        stored = self.find(draft, matching).select(*self.key)
-        both = rows.withColumn(_REMOVED, F.lit(False)).join(stored, list(self.key), "full")
-        return self.upsert(draft, both.fillna({_REMOVED: True}), remove=_REMOVED)
-
     def _resolve(self, store: Store, rows: DataFrame) -> DataFrame:
         if len(store.folders(self.name)) > 1:
             rows = latest_per_key(rows, self.key, self.precedence)

@@ -22,18 +22,9 @@ _SOLVES = KeyedTable("solves", ("ticket_seq", "metric_seq"), precedence=("supers
 
 
 def hourly_activity(tickets: DataFrame, root: str) -> StreamJob:
-    """Count the distinct updates per hour and status; a redelivery never counts again.
-
-    An update is new if all its deliveries so far came in one batch. Unlike `dropDuplicates`, this
-    aggregate merges copies before the shuffle, so a flood of them does not land on one task.
-    """
-    new_updates = (
-        tickets.where(F.col("updated_at").isNotNull())
-        .withColumn("batch_time", F.current_timestamp())
-        .groupBy("id", "updated_at", "status")
-        .agg((F.min("batch_time") == F.max("batch_time")).alias("is_new"))
-        .where("is_new")
-    )
+    """Count the distinct updates per hour and status; a redelivery never counts again."""
+    dated = tickets.where(F.col("updated_at").isNotNull())
+    new_updates = dated.select("id", "updated_at", "status").dropDuplicates()
 
     def apply(draft: Draft, batch: DataFrame) -> None:
         counts = batch.select(

@@ -10,6 +10,7 @@ from ticketloom.functions.clock import slot_number
 from ticketloom.operators.facts import join_assignee, ticket_measures, user_names
 from ticketloom.operators.versions import append_batches, version_rank
 from ticketloom.sources.keyed_table import KeyedTable
+from ticketloom.sources.pruning import Ranges
 from ticketloom.sources.scratch import Scratch, materialize
 from ticketloom.sources.store import Draft
 from ticketloom.streaming.job import StreamJob
@@ -78,29 +79,42 @@ def idle_ticket_alerts(
 def _update_idle_alerts(draft: Draft, changed: DataFrame, patience: timedelta) -> None:
     """Judge the tickets that have `changed` stretches, and those whose patience just ran out.
 
-    A gap can only shrink. So of the time before this batch's oldest stretch, nothing but the
-    stored alerts can change, and the stretches of that time are not read.
+    A gap can only shrink. So before a ticket's oldest changed stretch nothing but its stored alerts
+    can change, and its stretches of that time are not read. Each table is read once.
     """
-    since, awaiting = F.col("idle_since"), F.col("status").isin(*AWAITING_STATUSES)
+    since, slot = F.col("idle_since"), F.col("slot")
     before = _time(draft.notes.get("clock"))
-    bounds = F.least(before - patience, F.min(since)), F.greatest(before, F.max(since))
-    oldest, draft.notes["clock"] = changed.agg(*(at.cast("string") for at in bounds)).first()
-    now = _time(draft.notes["clock"])
-    is_recent = F.col("slot") >= slot_number(_time(oldest), patience)
-
-    ran_out = draft.read(_STRETCHES.name).where(
-        awaiting & (since >= before - patience) & (since < now - patience)
-    )
-    due = changed.select("ticket_id").union(ran_out.select("ticket_id"))
-    candidates = _STRETCHES.find(draft, due, prune=is_recent).withColumn("resumed_at", _time(None))
+    latest = F.greatest(before, F.max(since)).cast("string")
+    oldest, draft.notes["clock"] = changed.agg(F.min(slot), latest).first()
+    now, was_patient = _time(draft.notes["clock"]), since >= before - patience
+    is_recent = F.coalesce(slot_number(before - patience, patience), F.lit(oldest)) <= slot
+
+    # A late record makes the scan go back in time for its own ticket only.
+    late = Ranges.covering(changed.where(~is_recent), "ticket_id")
+    wanted = is_recent | (late.hold("ticket_id") & (slot >= oldest))
+    reach = changed.groupBy("ticket_id").agg(F.min(slot).alias("changed_from"))
+    stretches = _STRETCHES.read_where(draft, wanted).join(reach, "ticket_id", "left")
+    rows = stretches.where(was_patient | (slot >= F.col("changed_from")))
+    rows = rows.withColumns({"resumed_at": _time(None), "was_alert": F.lit(False)})
     if IDLE_ALERTS.name in draft:
-        candidates = append_batches(candidates, IDLE_ALERTS.find(draft, due, prune=~is_recent))
-
-    next_update = F.lead("first_at").over(Window.partitionBy("ticket_id").orderBy("slot"))
-    alerts = candidates.withColumn("resumed_at", F.least("resumed_at", next_update)).where(
-        awaiting & (F.coalesce("resumed_at", now) > since + patience)
+        near = Ranges.covering(changed, "ticket_id").hold("ticket_id")
+        stored = IDLE_ALERTS.find(draft, reach.select("ticket_id"), near)
+        rows = append_batches(rows, stored.withColumn("was_alert", F.lit(True)))
+
+    # Where a slot has both, the stretch is newer than the alert.
+    state = F.struct("first_at", since, "status", "assignee_id", "resumed_at")
+    slots = rows.repartition("ticket_id").groupBy(*IDLE_ALERTS.key)
+    slots = slots.agg(F.min_by(state, "was_alert").alias("state"), F.max("was_alert").alias("was"))
+    next_update = F.lead("first_at").over(Window.partitionBy("ticket_id").orderBy(slot))
+    waited = F.coalesce("resumed_at", now) > since + patience
+    is_idle = F.col("status").isin(*AWAITING_STATUSES) & waited
+    judged = (
+        slots.select(*IDLE_ALERTS.key, "state.*", "was")
+        .withColumn("resumed_at", F.least("resumed_at", next_update))
+        .withColumn("gone", ~is_idle.eqNullSafe(True))
+        .where("was OR NOT gone")
     )
-    IDLE_ALERTS.replace(draft, due, alerts.drop("first_at"))
+    IDLE_ALERTS.upsert(draft, judged.drop("first_at", "was"), remove="gone")
 
 
 def _time(text: str | None) -> Column:

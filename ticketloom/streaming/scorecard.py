@@ -55,7 +55,7 @@ def live_scorecard(
                 F.col("key").alias("assignee_id"),
                 assignee_group(F.col("users.row.name"), config).alias("new_group"),
             )
-            corrections = _corrections(draft, changed, as_of, config)
+            corrections = _corrections(draft, changed, as_of, config, scratch)
             assignees = _update_assignees(draft, append_batches(corrections, renames), config)
         groups = assignees.where("tickets > 0").groupBy("assignee_group").agg(*add_tallies())
         draft.replace(SCORECARD_TABLE, groups.select("assignee_group", *group_measures()))
@@ -69,19 +69,21 @@ def live_scorecard(
 
 
 def _corrections(
-    draft: Draft, changed: DataFrame, as_of: datetime, config: ReportConfig
+    draft: Draft, changed: DataFrame, as_of: datetime, config: ReportConfig, scratch: Scratch
 ) -> DataFrame:
     """Store the changed tickets' contributions; return them, and their earlier ones negated."""
     tickets = changed.where(F.col("tickets").isNotNull()).select(
         F.col("key").alias("ticket_id"), "tickets.row.*", "metric_sets.row.*"
     )
-    ids, taken_back = tickets.select("ticket_id"), []
-    if _CONTRIBUTIONS.name in draft:
-        earlier = _CONTRIBUTIONS.find(draft, ids)
-        taken_back = [earlier.selectExpr("assignee_id", *(f"-{n} AS {n}" for n in TALLIES))]
     scoped = report_scope(ticket_measures(exclude_deleted(tickets), config), as_of, config.days)
     current = scoped.select("ticket_id", "assignee_id", *contributions())
-    return append_batches(_CONTRIBUTIONS.replace(draft, ids, current), *taken_back)
+    if _CONTRIBUTIONS.name not in draft:
+        return _CONTRIBUTIONS.upsert(draft, current)
+    earlier = scratch.keep(_CONTRIBUTIONS.find(draft, tickets.select("ticket_id")))
+    staying = current.withColumn("gone", F.lit(False))
+    both = staying.join(earlier.select("ticket_id"), "ticket_id", "full").fillna({"gone": True})
+    taken_back = earlier.selectExpr("assignee_id", *(f"-{n} AS {n}" for n in TALLIES))
+    return append_batches(_CONTRIBUTIONS.upsert(draft, both, remove="gone"), taken_back)
 
 
 def _update_assignees(draft: Draft, changes: DataFrame, config: ReportConfig) -> DataFrame:

@@ -3,24 +3,28 @@
 Events are filed in time slots as wide as the gap that ends a session, so a slot belongs to one
 session only. Sessions are therefore merged from slots and not from events, and what one task sees
 of an assignee is bounded by the calendar, however busy they are.
+
+A session's counts are added to and never recounted, so a batch costs the same however long the
+session has run. For that, each session keeps one witness per ticket: the slot of one of its events.
 """
 
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ticketloom.functions.clock import slot_number
 from ticketloom.operators.skew import lookup
 from ticketloom.operators.versions import append_batches
 from ticketloom.sources.keyed_table import KeyedTable
+from ticketloom.sources.pruning import Ranges
 from ticketloom.sources.scratch import Scratch
-from ticketloom.sources.store import Draft
+from ticketloom.sources.store import Draft, Store
 from ticketloom.streaming.job import StreamJob
 
 SESSIONS = KeyedTable("sessions", ("assignee_id", "session_start"))
-_EVENTS = KeyedTable("session_events", ("updated_at", "assignee_id", "ticket_id"))
-_SPAN = ("assignee_id", "session_start", "session_end")
+_EVENTS = KeyedTable("session_events", ("slot", "updated_at", "assignee_id", "ticket_id"))
+_WITNESSES = KeyedTable("session_tickets", ("ticket_id", "assignee_id", "slot"))
 
 
 def agent_sessions(
@@ -32,70 +36,106 @@ def agent_sessions(
     """
 
     def apply(draft: Draft, batch: DataFrame) -> None:
-        arrived = _EVENTS.upsert(draft, batch.distinct())
         with Scratch(draft.spark, "batch") as scratch:
-            touched = scratch.keep(_merge(_pieces(draft, arrived, gap), gap))
-            counted = _count_events(draft, touched, gap).withColumn("gone", F.lit(False))
-            absorbed = touched.withColumn("session_start", F.explode("absorbed")).select(*_SPAN)
-            changes = append_batches(counted, absorbed.withColumn("gone", F.lit(True)))
-            SESSIONS.upsert(draft, changes, remove="gone")
-
-    events = tickets.selectExpr("assignee_id", "id AS ticket_id", "updated_at").dropna()
-    return StreamJob(events, root, apply, SESSIONS.read, "append")
+            _add_events(draft, scratch.keep(batch.distinct()), gap, scratch)
 
+    def read(store: Store) -> DataFrame:
+        return SESSIONS.read(store).select(*SESSIONS.key, "session_end", "updates", "tickets")
 
-def _pieces(draft: Draft, arrived: DataFrame, gap: timedelta) -> DataFrame:
-    """The span of the new events in each slot, and the stored sessions that they could touch."""
-    new = arrived.groupBy("assignee_id", slot_number(F.col("updated_at"), gap).alias("slot")).agg(
-        F.min("updated_at").alias("session_start"), F.max("updated_at").alias("session_end")
+    events = tickets.selectExpr("assignee_id", "id AS ticket_id", "updated_at").dropna()
+    filed = events.withColumn("slot", slot_number(F.col("updated_at"), gap))
+    return StreamJob(filed, root, apply, read, "append")
+
+
+def _add_events(draft: Draft, arrived: DataFrame, gap: timedelta, scratch: Scratch) -> None:
+    stored = []
+    if SESSIONS.name in draft:
+        slots = Ranges.covering(arrived, "slot")
+        if not slots.bounds:
+            return
+        # Sessions only grow, and a removal carries the end of the session that absorbed it.
+        nearby = F.col("last_slot") >= slots.bounds[0][0] - 1
+        stored = [SESSIONS.find(draft, arrived.select("assignee_id").distinct(), nearby)]
+        seen = draft.read(_EVENTS.name).where(slots.hold("slot"))
+        arrived = arrived.join(seen, list(_EVENTS.key), "left_anti")
+    fresh = _EVENTS.upsert(draft, arrived.sortWithinPartitions("slot"))
+    new = fresh.groupBy("assignee_id", F.col("slot").alias("last_slot")).agg(
+        F.min("updated_at").alias("session_start"),
+        F.max("updated_at").alias("session_end"),
+        F.count("*").alias("updates"),
+        F.lit(0).cast("long").alias("tickets"),
     )
-    pieces = new.select(*_SPAN, F.lit(True).alias("is_new"))
-    if SESSIONS.name not in draft:
-        return pieces
-    first, last = _time_range(arrived, "updated_at", "updated_at")
-    # Sessions only grow, and a removal carries the end of the session that absorbed it.
-    nearby = (F.col("session_end") >= first - gap) & (F.col("session_start") <= last + gap)
-    stored = SESSIONS.find(draft, arrived.select("assignee_id").distinct(), prune=nearby)
-    return pieces.union(stored.select(*_SPAN, F.lit(False)))
+    pieces = scratch.keep(_merge(append_batches(new, *stored), gap))
+    witnesses = _WITNESSES.upsert(draft, _new_witnesses(draft, fresh, pieces, scratch))
+    SESSIONS.upsert(draft, _changed_sessions(pieces, witnesses), remove="gone")
 
 
 def _merge(pieces: DataFrame, gap: timedelta) -> DataFrame:
-    """The spans that hold new events, with the starts of the stored sessions they `absorbed`."""
-    in_order = Window.partitionBy("assignee_id").orderBy("session_start", "is_new")
+    """Give new slots, which have no tickets yet, and the sessions they touch a `merged` session.
+
+    Its `base` is the piece with the most tickets. Only those of the others have to be looked at.
+    """
+    in_order = Window.partitionBy("assignee_id").orderBy("session_start", "tickets")
     reach = F.max("session_end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
-    stored_starts = F.collect_list(F.when(~F.col("is_new"), F.col("session_start")))
+    together = Window.partitionBy("assignee_id", "session_no")
+    totals = {
+        "session_start": F.min("session_start"),
+        "session_end": F.max("session_end"),
+        "last_slot": F.max("last_slot"),
+        "updates": F.sum("updates"),
+        "base": F.max(F.struct("tickets", "first_slot", "last_slot")),
+        "is_touched": F.bool_or(F.col("tickets") == 0),
+    }
+    merged = F.struct(*(total.over(together).alias(name) for name, total in totals.items()))
     return (
-        pieces.withColumn("opens", F.col("session_start") > reach + gap)
+        pieces.withColumn("first_slot", slot_number(F.col("session_start"), gap))
+        .withColumn("opens", F.col("session_start") > reach + gap)
         .withColumn("session_no", F.count_if("opens").over(in_order))
-        .groupBy("assignee_id", "session_no")
-        .agg(
-            F.min("session_start").alias("session_start"),
-            F.max("session_end").alias("session_end"),
-            F.bool_or("is_new").alias("is_touched"),
-            F.array_remove(stored_starts, F.min("session_start")).alias("absorbed"),
-        )
-        .where("is_touched")
-        .select(*_SPAN, "absorbed")
+        .withColumn("merged", merged)
+        .where("merged.is_touched")
     )
 
 
-def _count_events(draft: Draft, spans: DataFrame, gap: timedelta) -> DataFrame:
-    """The spans with their distinct events and tickets, counted from the stored events."""
-    start, end, moment = F.col("session_start"), F.col("session_end"), F.col("updated_at")
-    covered = F.sequence(slot_number(start, gap), slot_number(end, gap))
-    slots = spans.select(*_SPAN, F.explode(covered).alias("slot"))
-    in_range = moment.between(*_time_range(spans, "session_start", "session_end"))
-    events = draft.read(_EVENTS.name).where(in_range).withColumn("slot", slot_number(moment, gap))
-    return (
-        lookup(events, slots, ["assignee_id", "slot"], _EVENTS.key, "inner", shaped_like=events)
-        .groupBy(*_SPAN, "ticket_id")
-        .agg(F.count_distinct(moment).alias("updates"))
-        .groupBy(*_SPAN)
-        .agg(F.sum("updates").alias("updates"), F.count("*").alias("tickets"))
+def _new_witnesses(
+    draft: Draft, fresh: DataFrame, pieces: DataFrame, scratch: Scratch
+) -> DataFrame:
+    """A witness for each ticket that a merged session has and its base had not."""
+    slots = pieces.where("tickets = 0 OR first_slot <> merged.base.first_slot").select(
+        "assignee_id", "tickets", "merged", F.expr("explode(sequence(first_slot, last_slot)) slot")
     )
-
-
-def _time_range(rows: DataFrame, start: str, end: str) -> list[Column]:
-    """The least `start` and the greatest `end` as literals, which let a scan skip files."""
-    bounds = rows.agg(F.min(start).cast("string"), F.max(end).cast("string")).first()
-    return [F.lit(bound).cast("timestamp_ntz") for bound in bounds]
+    events = fresh.select(*_WITNESSES.key)
+    stored = events.limit(0)
+    if _WITNESSES.name in draft:
+        stored = draft.read(_WITNESSES.name).select(*_WITNESSES.key)
+        absorbed = Ranges.covering(slots.where("tickets > 0"), "slot")
+        events = events.union(stored.where(absorbed.hold("slot")))
+    slots = slots.select("assignee_id", "slot", "merged.session_start", "merged.base").distinct()
+    candidates = scratch.keep(
+        lookup(events, slots, ["assignee_id", "slot"], ["ticket_id"], "inner", shaped_like=events)
+        .groupBy("ticket_id", *SESSIONS.key, "base")
+        .agg(F.min("slot").alias("slot"))
+    )
+    known = stored.where(Ranges.covering(candidates, "ticket_id").hold("ticket_id"))
+    is_in_base = F.expr(
+        "ticket_id = ticket AND assignee_id = assignee"
+        " AND seen_in BETWEEN base.first_slot AND base.last_slot"
+    )
+    new = candidates.join(known.toDF("ticket", "assignee", "seen_in"), is_in_base, "left_anti")
+    return new.drop("base").sortWithinPartitions("ticket_id")
+
+
+def _changed_sessions(pieces: DataFrame, witnesses: DataFrame) -> DataFrame:
+    """The merged sessions, and as `gone` the stored ones that now lie within another."""
+    gained = witnesses.groupBy(*SESSIONS.key).count()
+    merged = pieces.select("assignee_id", "merged.*").distinct()
+    counted = merged.join(gained, list(SESSIONS.key), "left").selectExpr(
+        *SESSIONS.key,
+        "session_end",
+        "last_slot",
+        "updates",
+        "base.tickets + coalesce(count, 0) AS tickets",
+        "false AS gone",
+    )
+    absorbed = pieces.where("tickets > 0 AND session_start > merged.session_start")
+    removals = absorbed.selectExpr(*SESSIONS.key, "merged.last_slot", "true AS gone")
+    return append_batches(counted, removals)
