@@ -207,6 +207,8 @@ def stale_metric_sets(logs: Logs) -> DataFrame:
         .where(F.col("completed") & F.col("next").isNull())
     )
     measured_at, completed_at = F.col("metric_updated_at"), F.col("updated_at")
+    current = facts.current_tickets(logs.tickets).where(is_completed(F.col("status")))
+    completions = completions.join(current, "ticket_id", "left_semi")
     stale = facts.join_metrics(completions, logs.metric_sets).where(measured_at < completed_at)
     return stale.select(
         "ticket_id",

@@ -2,7 +2,7 @@
 
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ticketloom.config import COMPLETED_STATUSES, UNFINISHED_STATUSES
@@ -10,7 +10,7 @@ from ticketloom.functions.clock import HOUR, business_seconds_between, instant,
 from ticketloom.functions.measures import percentage
 from ticketloom.functions.ticket_fields import is_completed
 from ticketloom.operators.ordered import following, total_after, total_before
-from ticketloom.operators.skew import lookup, with_totals
+from ticketloom.operators.skew import lookup
 from ticketloom.operators.timeline import Timeline
 
 # Who is kept waiting in each unfinished status.
@@ -50,10 +50,9 @@ def status_transitions(ticket_log: DataFrame) -> DataFrame:
             (F.avg(seconds_to_next()) / HOUR).alias("avg_hours"),
         )
     )
-    share = percentage(F.col("transitions"), F.col("leaving")).alias("share_percentage")
-    return with_totals(steps, ["from_status"], ["to_status"], leaving=F.sum("transitions")).select(
-        "from_status", "to_status", "transitions", "tickets", share, "avg_hours"
-    )
+    leaving = F.sum("transitions").over(Window.partitionBy("from_status"))
+    share = percentage(F.col("transitions"), leaving).alias("share_percentage")
+    return steps.select("from_status", "to_status", "transitions", "tickets", share, "avg_hours")
 
 
 def time_in_status(ticket_log: DataFrame, as_of: datetime) -> DataFrame:

@@ -10,7 +10,6 @@ from ticketloom.functions.clock import dates_from, in_window, instant, week_star
 from ticketloom.functions.measures import HEADLINE_MEASURES, add_tallies, measures, tally_tickets
 from ticketloom.operators.grouping import fill_gaps
 from ticketloom.operators.scorecards import agent_scorecard, completed_only, scorecard
-from ticketloom.operators.skew import with_totals
 
 SEGMENT_DIMENSIONS = ("assignee_group", "tier", "channel", "priority")
 
@@ -96,12 +95,9 @@ def satisfaction_change_drivers(measured: DataFrame, first_day: date, days: int
         .groupBy("dimension", "segment")
         .agg(*(F.sum(name).alias(name) for name in counted))
     )
-    totalled = with_totals(
-        segments,
-        ["dimension"],
-        ["segment"],
-        before=F.sum("rated_before"),
-        after=F.sum("rated_after"),
+    bad_share_before, bad_share_after = (
+        F.try_divide(f"bad_{side}", F.sum(f"rated_{side}").over(Window.partitionBy("dimension")))
+        for side in ("before", "after")
     )
-    points = (F.try_divide("bad_before", "before") - F.try_divide("bad_after", "after")) * 100
-    return totalled.select("dimension", "segment", *counted, points.alias("contribution_points"))
+    points = (bad_share_before - bad_share_after) * 100
+    return segments.select("dimension", "segment", *counted, points.alias("contribution_points"))

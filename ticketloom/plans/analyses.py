@@ -1,10 +1,19 @@
 """Queries that look at the current tickets from other angles than the weekly report."""
 
-from datetime import timedelta
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ticketloom.analytics import agents, backlog, breakdowns, demand, durations, links, trends
+from ticketloom.analytics import (
+    agents,
+    backlog,
+    breakdowns,
+    demand,
+    durations,
+    links,
+    service_targets,
+    trends,
+)
 from ticketloom.jobs.maintenance import store_requester_sketches
 from ticketloom.operators.facts import join_assignee, ticket_measures
 from ticketloom.plans import inputs
@@ -134,3 +143,18 @@ def followup_chains(spark: SparkSession, folder: str) -> DataFrame:
 def linked_ticket_cases(spark: SparkSession, folder: str) -> DataFrame:
     """Linked tickets merged into cases, to size outages and count issues."""
     return links.linked_ticket_cases(inputs.tickets(spark, folder))
+
+
+def service_target_breaches(spark: SparkSession, folder: str) -> DataFrame:
+    """Each ticket's reply and resolution deadlines in business time, and how they turned out."""
+    holidays = frozenset({date(2023, 12, 25), date(2024, 1, 1)})
+    new_york = service_targets.BusinessCalendar("America/New_York", holidays=holidays)
+    return service_targets.service_target_breaches(
+        inputs.measured_without_names(spark, folder),
+        service_targets.ServiceTargets(
+            {"reply": 4, "full_resolution": 24}, {"enterprise": 0.5}, {"urgent": 0.5}
+        ),
+        service_targets.BusinessCalendar("Europe/Berlin", holidays=holidays),
+        dict.fromkeys((81000000000, 81000000011, 81000000022), new_york),
+        inputs.HISTORY_END,
+    )

@@ -11,3 +11,4 @@ FROM (
 )
 JOIN newest_metric_sets m USING (ticket_id)
 WHERE m.updated_at < completed_at
+    AND ticket_id IN (SELECT id FROM newest_tickets WHERE status IN ('solved', 'closed'))
