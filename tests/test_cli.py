@@ -35,6 +35,8 @@ def test_mail_then_replay_then_a_strict_failure(run, tmp_path):
 
     tables = run(f"report --source {tmp_path}/out --as-of 2024-01-29 --bot-name Robo")
     assert tables.count("Robo") == 2 and "Support Team" not in tables
+    run(f"report --source {tmp_path}/out --as-of 2024-01-29 --out {tmp_path}/report")
+    assert {path.name for path in (tmp_path / "report").iterdir()} == {"groups", "agents"}
 
     with pytest.raises(SystemExit, match="1 broken page"):
         run(f"facts {load} --strict")

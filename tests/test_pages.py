@@ -5,13 +5,16 @@ from datetime import datetime
 
 import pytest
 
-from tests.builders import page, write_helpdesk
+from tests.builders import audience, page, write_helpdesk
 from tests.helpers import assert_same_rows, rows_of
-from ticketloom import Store, export_to_ticket_facts, ticket_measures
+from ticketloom import Store, export_to_ticket_facts, export_to_weekly_mail, ticket_measures
 from ticketloom.config import FREE_TEXT_COLUMNS
 from ticketloom.jobs import ingest
+from ticketloom.operators.members import member_values
+from ticketloom.plans import exports as export_queries
+from ticketloom.plans import steps
 from ticketloom.sources import exports, landing
-from ticketloom.sources.logs import read_export_pages
+from ticketloom.sources.logs import read_contact_lists, read_export_pages
 from ticketloom.sources.schemas import DEFAULT_SCHEMA
 
 EARLY, LATE = "2024-01-01T00:00:00Z", "2024-01-02T00:00:00Z"
@@ -119,3 +122,58 @@ def test_a_later_load_may_bring_new_columns_and_is_applied_once(landed, tmp_path
         store = ingest.load_export_records(landed(page(2, body)), str(tmp_path), "tuesday", wider)
     stored = rows_of(store.read("tickets").select("page_no", "subject", "form"))
     assert_same_rows(stored, [(1, "Hello", None), (2, "Hello", "a")])
+
+
+def test_text_members_of_another_type_are_null(spark, tmp_path):
+    statuses = [5, {"a": 1}, "5"]
+    body = {"tickets": [{"status": status} for status in statuses], "users": [{"name": False}]}
+    records = export_queries.export_records(spark, write_helpdesk(tmp_path, pages=[page(1, body)]))
+    assert_same_rows(rows_of(records.select("status", "name")), [("5", None), *[(None, None)] * 3])
+
+
+def test_all_three_entities_are_tabulated_with_their_nested_members(spark, tmp_path):
+    body = {
+        "tickets": [{"id": 1, "satisfaction_rating": {"score": "good"}, "custom_fields": [{}]}],
+        "users": [{"id": 2, "name": "Ann", "active": True}],
+        "metric_sets": [{"id": 3, "ticket_id": 1, "reply_time_in_minutes": {"business": 5}}],
+    }
+    table = steps.records_to_table(spark, write_helpdesk(tmp_path, pages=[page(1, body)]))
+    rows = table.drop("page_no", "record_no", "fetched_at").orderBy("id").collect()
+    assert [[value for value in row if value is not None] for row in rows] == [
+        ["tickets", 1, '{"score":"good"}', "[{}]"],
+        ["users", 2, "Ann", True],
+        ["metric_sets", 3, 1, '{"business":5}'],
+    ]
+
+
+def test_undeclared_and_widened_members_survive_a_mail_run(spark, tmp_path):
+    tickets = [
+        {"id": 1, "only_in_older": 1},
+        {"id": 1, "form": 2, "Form": None, "a.b `c`": {"n": 2**63}, "subject": "private words"},
+        {"id": 2, "form": "2b", "Form": [True], "status": 5, "assignee_id": 7},
+    ]
+    others = {"metric_sets": [{"ticket_id": 1, "form": 0.1}], "users": [{"id": 7, "name": "Ann"}]}
+    folder = write_helpdesk(tmp_path, [page(1, {"tickets": tickets} | others)], [audience("a", [])])
+    pages, root = read_export_pages(spark, folder), f"{tmp_path}/store"
+    schema = DEFAULT_SCHEMA.widen(tickets="form string").with_all_members()
+    facts = export_to_ticket_facts(pages, root, csv_path=f"{tmp_path}/csv", schema=schema)
+    assert exports.read_facts_csv(spark, f"{tmp_path}/csv").columns == facts.columns
+
+    addressing = {"as_of": datetime(2024, 1, 29), "sender": "desk@example.com", "audience_id": "a"}
+    export_to_weekly_mail(pages, read_contact_lists(spark, folder), root, **addressing)
+    after_mail = exports.read_snapshot(spark, root)
+    assert after_mail.columns == facts.columns and "form" in facts.columns
+    expected = [
+        (1, "tickets", "id", "number", None, "1"),
+        (1, "tickets", "form", "number", None, "2"),
+        (1, "tickets", "a.b `c`", "object", None, f'{{"n":{2**63}}}'),
+        (1, "metric_sets", "ticket_id", "number", None, "1"),
+        (1, "metric_sets", "form", "number", None, "0.1"),
+        (2, "tickets", "id", "number", None, "2"),
+        (2, "tickets", "form", "string", "2b", '"2b"'),
+        (2, "tickets", "Form", "array", None, "[true]"),
+        (2, "tickets", "status", "number", None, "5"),
+        (2, "tickets", "assignee_id", "number", None, "7"),
+        (2, "users", "name", "string", "Ann", '"Ann"'),
+    ]
+    assert_same_rows(rows_of(member_values(after_mail)), expected)

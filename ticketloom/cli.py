@@ -15,7 +15,7 @@ from ticketloom.session import build_session
 from ticketloom.sources import landing
 from ticketloom.sources.exports import CSV_TABLE, read_snapshot
 from ticketloom.sources.logs import read_logs
-from ticketloom.sources.schemas import DEFAULT_SCHEMA
+from ticketloom.sources.schemas import DEFAULT_SCHEMA, ExportSchema
 from ticketloom.sources.store import Store
 
 _SWITCH = {"action": "store_true"}
@@ -32,7 +32,9 @@ _OPTIONS = {
     "--start-time": {"type": int, "default": 0, "help": "epoch seconds; 0 keeps all tickets"},
     "--csv": {"help": "also export the facts as CSV here"},
     "--snapshot": {"help": "also keep a snapshot here"},
-    "--ticket-members": {"default": "", "help": "more members to keep, as DDL"},
+    "--ticket-members": {"default": "", "help": "more members of tickets to keep, as DDL"},
+    "--metric-members": {"default": "", "help": "more members of metric sets to keep, as DDL"},
+    "--all-members": _SWITCH | {"help": "also keep every member that is found, as JSON"},
     "--load-id": {"required": True, "help": "name of the load; each is merged once"},
     "--as-of": _TIME | {"help": "the report end, in ISO-8601"},
     "--first-end": _TIME | {"help": "no report end is earlier than this"},
@@ -48,7 +50,7 @@ _OPTIONS = {
     "--out": {"help": "write the result as Parquet to this new folder instead of printing it"},
     "name": {"choices": list(all_queries()), "metavar": "name", "help": "a name from `list`"},
 }
-_PAGES = ("--pages", "--one-page-per-file")
+_PAGES = ("--pages", "--one-page-per-file", "--ticket-members", "--metric-members", "--all-members")
 _REPORT = ("--as-of", "--days", "--bot-name", "--team-name", "--tier-field-id", "--strict")
 
 
@@ -72,12 +74,12 @@ def _parser() -> ArgumentParser:
         for option in options:
             added.add_argument(option, **_OPTIONS[option])
 
-    extras = ("--start-time", "--csv", "--snapshot", "--ticket-members", "--strict")
+    extras = ("--start-time", "--csv", "--snapshot", "--strict")
     addressing = ("--store", "--contacts", "--sender")
     command("mail", _queue_mail, *_PAGES, *addressing, "--audience", *_REPORT)
     command("facts", _build_facts, *_PAGES, "--store", *extras)
     command("load", _apply_load, "--data", "--load-id", "--store")
-    command("report", _show_report, "--source", *_REPORT, "--rows")
+    command("report", _show_report, "--source", *_REPORT, "--out", "--rows")
     command("customer-mail", _queue_customer_mail, "--source", *addressing, *_REPORT)
     command("backfill", _backfill, "--source", "--store", "--first-end", "--rerun", *_REPORT)
     command("query", _run_query, "name", "--data", "--out", "--rows")
@@ -97,6 +99,7 @@ def _queue_mail(options: Namespace) -> None:
         sender=options.sender,
         audience_id=options.audience,
         config=_config(options),
+        schema=_schema(options),
     )
     subject, recipients = outbox.selectExpr("subject", "size(recipients)").first()
     print(f"Queued '{subject}' for {recipients} recipients; {_set_aside(spark, options.store)}.")
@@ -111,7 +114,7 @@ def _build_facts(options: Namespace) -> None:
         start_time=options.start_time,
         csv_path=options.csv,
         snapshot_path=options.snapshot,
-        schema=DEFAULT_SCHEMA.widen(tickets=options.ticket_members),
+        schema=_schema(options),
         strict=options.strict,
     )
     print(f"Stored {facts.count()} tickets; {_set_aside(spark, options.store)}.")
@@ -128,9 +131,13 @@ def _apply_load(options: Namespace) -> None:
 
 
 def _show_report(options: Namespace) -> None:
-    """Print the group table and the agent table."""
-    for table in reporting.weekly_report(_facts(options), options.as_of, _config(options)).tables():
-        table.show(options.rows, truncate=False)
+    """Print the group table and the agent table, or write both in full."""
+    tables = reporting.weekly_report(_facts(options), options.as_of, _config(options)).tables()
+    for name, table in zip(("groups", "agents"), tables, strict=True):
+        if options.out:
+            table.write.parquet(f"{options.out}/{name}")
+        else:
+            table.show(options.rows, truncate=False)
 
 
 def _queue_customer_mail(options: Namespace) -> None:
@@ -182,6 +189,14 @@ def _pages(spark: SparkSession, options: Namespace) -> DataFrame:
     return scan(spark, options.pages)
 
 
+def _schema(options: Namespace) -> ExportSchema | None:
+    """The members asked for, or None to go on with those that the store has."""
+    schema = DEFAULT_SCHEMA.widen(options.ticket_members, options.metric_members)
+    if options.all_members:
+        schema = schema.with_all_members()
+    return None if schema == DEFAULT_SCHEMA else schema
+
+
 def _facts(options: Namespace) -> DataFrame:
     store = Store(build_session(options.master), options.source)
     if maintenance.FACTS.name in store:

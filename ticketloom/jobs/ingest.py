@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ticketloom.config import ENTITY_KEYS
+from ticketloom.operators import members
 from ticketloom.operators import pages as page_steps
 from ticketloom.operators.facts import ticket_facts
 from ticketloom.session import concurrently
@@ -38,7 +39,7 @@ def export_to_ticket_facts(
     start_time: int = 0,
     csv_path: str | None = None,
     snapshot_path: str | None = None,
-    schema: ExportSchema = DEFAULT_SCHEMA,
+    schema: ExportSchema | None = None,
     strict: bool = False,
 ) -> DataFrame:
     """Build the ticket facts from export pages, store them under `root` and return them.
@@ -49,18 +50,21 @@ def export_to_ticket_facts(
         start_time: Keep only tickets changed since then, in epoch seconds; 0 keeps all.
         csv_path: Where to export the facts as CSV as well, if anywhere.
         snapshot_path: Where to keep a separate snapshot of them, if anywhere.
-        schema: The members to keep; widen it to carry more of them into the facts.
+        schema: The members to keep; widen it to carry more or all of them into the facts. The
+            store remembers it for the runs that give none.
         strict: Raise `BrokenPageError` on a broken page. It is quarantined all the same, and the
             stored facts stay as they were.
     """
-    spark, schema = pages.sparkSession, schema.without_free_text()
+    spark = pages.sparkSession
     with Scratch(spark, "pages") as scratch, Store(spark, root).commit() as draft:
-        parsed = scratch.keep(page_steps.parse_pages(pages, schema))
+        schema = (schema or _remembered_schema(draft)).without_free_text()
+        draft.notes["schema"] = schema.to_json()
+        parse = members.parse_with_members if schema.all_members else page_steps.parse_pages
+        parsed = scratch.keep(parse(pages, schema))
         rejected = draft.replace(QUARANTINE_TABLE, page_steps.rejected_pages(parsed))
         complaint = _complaint_about(rejected) if strict else None
         if not complaint:
-            logs = page_steps.page_logs(parsed, schema)
-            facts = draft.replace(SNAPSHOT_TABLE, ticket_facts(logs, start_time))
+            facts = draft.replace(SNAPSHOT_TABLE, _facts_of(parsed, schema, start_time))
     if complaint:
         raise BrokenPageError(f"{complaint}; see the {QUARANTINE_TABLE} table in {root}")
     if csv_path:
@@ -91,7 +95,18 @@ def append_page_records(draft: Draft, pages: DataFrame, schema: ExportSchema) ->
         parsed = scratch.keep(page_steps.parse_pages(pages, schema))
         tables = {entity: page_steps.entity_table(parsed, entity, schema) for entity in ENTITY_KEYS}
         tables[QUARANTINE_TABLE] = page_steps.rejected_pages(parsed)
-        concurrently(draft.spark, (partial(draft.append, *table) for table in tables.items()))
+        concurrently(draft.spark, (partial(draft.journal, *table) for table in tables.items()))
+
+
+def _remembered_schema(store: Store) -> ExportSchema:
+    noted = store.notes.get("schema")
+    return ExportSchema.from_json(noted) if noted else DEFAULT_SCHEMA
+
+
+def _facts_of(parsed: DataFrame, schema: ExportSchema, start_time: int) -> DataFrame:
+    if schema.all_members:
+        return members.facts_with_members(parsed, schema, start_time)
+    return ticket_facts(page_steps.page_logs(parsed, schema), start_time)
 
 
 def _complaint_about(rejected: DataFrame) -> str | None:

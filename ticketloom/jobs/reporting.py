@@ -14,6 +14,7 @@ from ticketloom.jobs.ingest import export_to_ticket_facts
 from ticketloom.operators import display, mail, scorecards
 from ticketloom.operators.facts import ticket_measures
 from ticketloom.sources.exports import read_snapshot
+from ticketloom.sources.schemas import ExportSchema
 from ticketloom.sources.scratch import materialize
 from ticketloom.sources.store import Store
 
@@ -103,9 +104,13 @@ def export_to_weekly_mail(
     sender: str,
     audience_id: str,
     config: ReportConfig = DEFAULT_CONFIG,
+    schema: ExportSchema | None = None,
 ) -> DataFrame:
-    """The whole weekly run: build and store the facts from export pages, then queue the mail."""
-    facts = export_to_ticket_facts(pages, root, strict=config.strict)
+    """The whole weekly run: build and store the facts from export pages, then queue the mail.
+
+    Without a `schema`, the facts keep the members that the store was last built with.
+    """
+    facts = export_to_ticket_facts(pages, root, schema=schema, strict=config.strict)
     return queue_weekly_mail(
         facts,
         contact_lists,

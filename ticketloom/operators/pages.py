@@ -7,7 +7,7 @@ from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, StructType, TimestampNTZType, VariantType
+from pyspark.sql.types import StringType, StructField, StructType, TimestampNTZType, VariantType
 
 from ticketloom.config import ENTITY_KEYS
 from ticketloom.functions import json_text
@@ -22,6 +22,14 @@ OK = "ok"
 # Verdicts on replies that claim success but cannot be loaded; a strict run fails on them.
 BROKEN_VERDICTS = ("malformed", "no_tickets")
 
+# Spark would read any JSON value as a string, so these are read as variants and then checked.
+_TEXT_MEMBERS = {
+    member
+    for entity in ENTITY_KEYS
+    for member in DEFAULT_SCHEMA.record(entity)
+    if member.dataType == StringType()
+}
+
 
 def spread_pages(pages: DataFrame) -> DataFrame:
     """Deal a small page table out to all cores; a large one already comes in enough splits.
@@ -39,9 +47,9 @@ def judge_pages(pages: DataFrame, record_types: Mapping[str, str] | None = None)
     have a link and arrays, and only the others keep their `body`. An array that is absent or no
     array is null. `record_types` gives each entity's SQL type; by default only ids are read.
     """
-    reply = _reply(**(record_types or dict.fromkeys(ENTITY_KEYS, "struct<id:string>")))
+    read = reply(**(record_types or dict.fromkeys(ENTITY_KEYS, "struct<id:string>")))
     # Filters cannot move below a generator, so Spark does not parse again for each of them.
-    parsed = pages.withColumn("_reply", F.explode(F.array(reply)))
+    parsed = pages.withColumn("_reply", F.explode(F.array(read)))
     return parsed.withColumns(_findings()).drop("_reply")
 
 
@@ -96,7 +104,7 @@ def page_logs(parsed: DataFrame, schema: ExportSchema = DEFAULT_SCHEMA) -> Logs:
 
 
 @built_once
-def _reply(**record_types: str) -> Column:
+def reply(**record_types: str) -> Column:
     """A struct of the link and the three arrays; null unless a success with one JSON object.
 
     A reply that fits the types is read in one pass. Any other is parsed without a schema, freed
@@ -121,20 +129,20 @@ def _reply(**record_types: str) -> Column:
 
 @built_once
 def _findings() -> dict[str, Column]:
-    status, reply = F.col("http_status"), F.col("_reply")
-    ok = reply["tickets"].isNotNull()
+    status, read = F.col("http_status"), F.col("_reply")
+    ok = read["tickets"].isNotNull()
     verdict = (
         F.when(status == 429, "rate_limited")
         .when(~status.eqNullSafe(200), "http_error")
-        .when(reply.isNull(), "malformed")
+        .when(read.isNull(), "malformed")
         .when(~ok, "no_tickets")
         .otherwise(OK)
     )
     return {
         "body": F.when(~ok, F.col("body")),
         "verdict": verdict,
-        "next_page": F.when(ok, json_text.as_string(reply["next_page"])),
-        **{entity: F.when(ok, reply[entity]) for entity in ENTITY_KEYS},
+        "next_page": F.when(ok, json_text.as_string(read["next_page"])),
+        **{entity: F.when(ok, read[entity]) for entity in ENTITY_KEYS},
     }
 
 
@@ -142,6 +150,8 @@ def _delivered_type(members: StructType) -> str:
     """A record's SQL type as it is delivered, with times still being text."""
 
     def delivered(member: StructField) -> str:
+        if member in _TEXT_MEMBERS:
+            return "variant"
         return "string" if member.dataType == TimestampNTZType() else member.dataType.simpleString()
 
     fields = ",".join(f"`{member.name}`:{delivered(member)}" for member in members)
@@ -155,4 +165,6 @@ def _member_column(member: StructField) -> Column:
         value = parse_utc(value)
     elif member.dataType == VariantType():
         value = json_text.as_json_text(value)
+    elif member in _TEXT_MEMBERS:
+        value = json_text.as_string(value)
     return value.alias(member.name)

@@ -7,9 +7,12 @@ from ticketloom.analytics import export_audits
 from ticketloom.config import ENTITY_KEYS
 from ticketloom.jobs import ingest, reporting
 from ticketloom.operators.facts import ticket_measures
+from ticketloom.operators.members import member_values
 from ticketloom.operators.versions import append_batches
 from ticketloom.plans import inputs
+from ticketloom.sources.exports import read_snapshot
 from ticketloom.sources.landing import scan_contact_lists
+from ticketloom.sources.schemas import DEFAULT_SCHEMA
 
 
 def export_page_validation(spark: SparkSession, folder: str) -> DataFrame:
@@ -52,6 +55,19 @@ def export_to_ticket_facts(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def facts_with_all_members(spark: SparkSession, folder: str) -> DataFrame:
+    """Store, export and snapshot the facts with every member, and list the snapshot's values."""
+    root = inputs.output_folder(spark, "helpdesk")
+    ingest.export_to_ticket_facts(
+        inputs.pages(spark, folder),
+        f"{root}/store",
+        csv_path=f"{root}/export",
+        snapshot_path=f"{root}/snapshot",
+        schema=DEFAULT_SCHEMA.with_all_members(),
+    )
+    return member_values(read_snapshot(spark, f"{root}/snapshot"))
+
+
 def export_to_weekly_mail(spark: SparkSession, folder: str) -> DataFrame:
     """The whole weekly run, from landed pages and contacts to one message in the outbox."""
     message = reporting.export_to_weekly_mail(

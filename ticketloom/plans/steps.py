@@ -10,7 +10,7 @@ from ticketloom.operators import display, facts, mail, pages, scorecards, versio
 from ticketloom.plans import inputs
 from ticketloom.sources import exports, landing
 from ticketloom.sources.logs import read_contact_lists, read_log
-from ticketloom.sources.schemas import DEFAULT_SCHEMA, TICKET
+from ticketloom.sources.schemas import DEFAULT_SCHEMA
 from ticketloom.sources.scratch import materialize
 
 _TICKET_STATE = ("id", "updated_at", "status", "assignee_id")
@@ -32,9 +32,13 @@ def unnest_entities(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def records_to_table(spark: SparkSession, folder: str) -> DataFrame:
-    """The pages' ragged ticket records as typed columns."""
-    records = pages.unnest_entities(pages.parse_pages(inputs.pages(spark, folder)), "tickets")
-    return pages.records_to_table(records, TICKET).drop("satisfaction_rating", "custom_fields")
+    """The pages' ragged tickets, users and metric sets as columns, nested members as JSON."""
+    parsed = materialize(pages.parse_pages(inputs.pages(spark, folder)))
+    tables = [
+        pages.entity_table(parsed, entity).select(F.lit(entity).alias("entity"), "*")
+        for entity in ENTITY_KEYS
+    ]
+    return versions.append_batches(*tables)
 
 
 def append_batches(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,6 +1,6 @@
 """Declared schemas of everything that is read, so that no job pays for inference."""
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql.types import (
     ArrayType,
@@ -15,7 +15,7 @@ from pyspark.sql.types import (
     VariantType,
 )
 
-from ticketloom.config import DURATIONS, FREE_TEXT_COLUMNS
+from ticketloom.config import DURATIONS, ENTITY_KEYS, FREE_TEXT_COLUMNS
 
 _LONG, _TEXT, _TIME, _FLAG = LongType(), StringType(), TimestampNTZType(), BooleanType()
 
@@ -78,28 +78,51 @@ CONTACT_LIST = _struct(
 
 @dataclass(frozen=True)
 class ExportSchema:
-    """The members to read from each kind of export record; undeclared members are ignored."""
+    """The members to read from each kind of export record, with their types.
+
+    With `all_members`, the facts also keep every member that the tickets and metric sets turn out
+    to have, as JSON text. Otherwise undeclared members are ignored.
+    """
 
     tickets: StructType
     metric_sets: StructType
     users: StructType
+    all_members: bool = False
+
+    @classmethod
+    def from_json(cls, value: dict) -> "ExportSchema":
+        """The inverse of `to_json`."""
+        return cls(**value | {name: StructType.fromJson(value[name]) for name in ENTITY_KEYS})
+
+    def to_json(self) -> dict:
+        """The schema as plain values, to be kept with a store."""
+        records = {name: self.record(name).jsonValue() for name in ENTITY_KEYS}
+        return records | {"all_members": self.all_members}
+
+    def with_all_members(self) -> "ExportSchema":
+        """The same schema, keeping undeclared members too."""
+        return replace(self, all_members=True)
 
     def widen(self, tickets: str = "", metric_sets: str = "", users: str = "") -> "ExportSchema":
-        """Declare more members in DDL, such as `tickets="form_version string, via variant"`."""
+        """Declare more members in DDL, such as `tickets="form_version string, via variant"`.
+
+        A member declared here as a string takes a value of any type, as its text.
+        """
 
         def widened(schema: StructType, more: str) -> StructType:
             return _struct(**_types(schema) | _types(StructType.fromDDL(more))) if more else schema
 
-        return ExportSchema(
-            widened(self.tickets, tickets),
-            widened(self.metric_sets, metric_sets),
-            widened(self.users, users),
+        return replace(
+            self,
+            tickets=widened(self.tickets, tickets),
+            metric_sets=widened(self.metric_sets, metric_sets),
+            users=widened(self.users, users),
         )
 
     def without_free_text(self) -> "ExportSchema":
         """The same schema, never reading what customers wrote."""
         kept = [field for field in self.tickets if field.name not in FREE_TEXT_COLUMNS]
-        return ExportSchema(StructType(kept), self.metric_sets, self.users)
+        return replace(self, tickets=StructType(kept))
 
     def record(self, entity: str) -> StructType:
         """The members of 'tickets', 'metric_sets' or 'users'."""
