@@ -14,6 +14,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ticketloom.llm import text
 from ticketloom.llm.workers import Batches, map_batches
 from ticketloom.sources.scratch import Scratch
 
@@ -23,6 +24,9 @@ BOUNDARY = 0
 _SEED = 11
 _LEAST_GAIN = 1e-3
 
+# A unit's neighbours are stored as the bytes of these records, which Spark passes on unread.
+_NEIGHBOUR = np.dtype([("other", "<i4"), ("follows", "?"), ("n", "<i8")])
+
 
 @dataclass(frozen=True)
 class Clustering:
@@ -77,7 +81,7 @@ def cluster(bigrams: DataFrame, units: int, classes: int, passes: int) -> Cluste
     start = np.random.default_rng(_SEED).integers(1, classes + 1, units)
     start[BOUNDARY] = BOUNDARY
     with Scratch(bigrams.sparkSession, "clustering") as scratch:
-        neighbours = scratch.keep(neighbours)
+        neighbours = scratch.keep(map_batches(neighbours, _pack, "unit int, neighbours binary"))
         current = _count_transitions(neighbours, start, classes + 1)
         for turn in range(passes):
             is_due = (F.pmod(F.xxhash64("unit"), 2) == turn % 2) & (F.col("unit") != BOUNDARY)
@@ -126,10 +130,21 @@ def _find_moves(neighbours: DataFrame, current: Clustering) -> pa.Table:
     return worthwhile.sort_by([("gain", "descending"), ("unit", "ascending")])
 
 
-def _unpack(batch: pa.RecordBatch) -> list[np.ndarray]:
+def _pack(batches: Batches) -> Batches:
+    for batch in batches:
+        lists = batch["neighbours"]
+        records = np.rec.fromarrays(list(map(np.asarray, lists.flatten().flatten())), _NEIGHBOUR)
+        bounds = text.bounds_of(pc.list_value_length(lists)) * _NEIGHBOUR.itemsize
+        packed = text.slices(np.frombuffer(records.tobytes(), np.uint8), bounds)
+        yield pa.record_batch({"unit": batch["unit"], "neighbours": packed.cast(pa.binary())})
+
+
+def _unpack(batch: pa.RecordBatch) -> tuple[np.ndarray, ...]:
     """Parallel arrays of a row, a neighbour, whether that follows the unit, and how often."""
-    lists = batch["neighbours"]
-    return list(map(np.asarray, [pc.list_parent_indices(lists), *lists.flatten().flatten()]))
+    data, bounds = text.flat_bytes(batch["neighbours"])
+    records = data.view(_NEIGHBOUR)
+    rows = text.owners(bounds // _NEIGHBOUR.itemsize)
+    return rows, records["other"], records["follows"], records["n"]
 
 
 def _n_log_n(counts: np.ndarray) -> np.ndarray:
