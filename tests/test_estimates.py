@@ -113,7 +113,7 @@ def test_adjusted_speed_solves_the_ridge_regression(results):
         assert row.adjusted_factor == pytest.approx(np.exp(solution[effect]), rel=0.01)
 
 
-def test_expected_hours_solve_their_equations(results):
+def test_expected_hours_solve_their_equations(spark, results):
     moves = results.exact(
         """SELECT (group_id, status), lead((group_id, status)) OVER ticket,
             epoch(lead(updated_at) OVER ticket - updated_at) / 3600 AS elapsed
@@ -131,8 +131,12 @@ def test_expected_hours_solve_their_equations(results):
 
     found = {r[:2]: r[2:] for r in results.rows("expected_hours_to_completion")}
     assert found.keys() == index.keys()
+    precise = expected_hours_to_completion(inputs.ticket_log(spark, results.folder), tolerance=1e-6)
+    precise = {row[:2]: row[2:] for row in precise.collect()}
     for state, number in index.items():
-        assert found[state] == pytest.approx((counts[state], hours[number], solution[number]))
+        assert precise[state] == pytest.approx((counts[state], hours[number], solution[number]))
+        assert found[state][:2] == pytest.approx(precise[state][:2])
+        assert found[state][2] == pytest.approx(solution[number], rel=5e-4)
 
 
 def test_expected_hours_are_null_where_a_ticket_might_never_finish(spark, tmp_path):

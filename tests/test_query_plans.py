@@ -8,7 +8,9 @@ from tests.awkward_helpdesk import BUSY_TICKET, write_awkward_helpdesk
 from tests.helpers import settings
 from ticketloom.operators.ordered import following
 from ticketloom.operators.timeline import Timeline
+from ticketloom.operators.pages import entity_table, parse_pages
 from ticketloom.plans.catalog import all_queries
+from ticketloom.sources.logs import read_export_pages
 from ticketloom.sources.logs import read_log
 
 
@@ -39,7 +41,9 @@ def test_versions_are_reduced_before_the_shuffle_and_the_joins_add_none(plan_of)
 
 def test_large_user_tables_are_joined_with_salt_and_not_broadcast(plan_of, as_if_huge):
     plan = plan_of("ticket_facts")
-    assert "Broadcast" not in plan
+    # Only the counted list of hot keys is broadcast.
+    broadcasts = [line for line in plan.splitlines() if "Broadcast" in line and "Join" in line]
+    assert broadcasts and all("_key_hash" in line for line in broadcasts)
     assert re.search(r"hashpartitioning\(assignee_id#\d+L, _salt", plan)
 
 
@@ -63,5 +67,6 @@ def test_no_window_spans_a_whole_hot_ticket(spark, tmp_path, capsys, as_if_huge)
     assert shuffles(capsys.readouterr().out) == 1
 
 
-def test_a_page_is_parsed_once(plan_of):
-    assert plan_of("records_to_table").count("parseJson") == 1
+def test_a_page_is_parsed_once(spark, data_dir, capsys):
+    entity_table(parse_pages(read_export_pages(spark, f"{data_dir}/sf0.001")), "tickets").explain()
+    assert capsys.readouterr().out.count("parseJson") == 1
