@@ -30,6 +30,13 @@ LONE_PAGES = {
     "<form><div class=has-sidebar><main><h2 id=related-work>A</h2>B</main></div></form>": "A B",
     "<table><tr><td>a<td>b<tr><td>c</table></div></b>d": "a b c d",
     "<p>site slogan</p><article></article>": "",
+    "<article><p>before <svg/> after</p></article>": "before after",
+    "<p>a<!-->b<!--->c<!-- hidden --!>d</p><p>e</p>": "abcd e",
+    "<article><p>Post</p><DIV CLASS='commentList'>First!</DIV></article>": "Post",
+    "<article><p class='sc-xAdQ'>Post</p><p ROLE=Banner>b<p style='DISPLAY: None'>n": "Post",
+    f"<p>&#{'1' * 5_000}; &#{'0' * 5_000}65; &#{'0' * 5_000}": "\ufffd A \ufffd",
+    "<form><main>a</main></form><div class=has-sidebar><main>b</main></div>": "a b",
+    "<div>" * 30_000 + "<article>" + "<h1>x</h1>" * 30_000: " ".join("x" * 30_000),
     "<div>" * 20_000 + "deep" + "</b>" * 20_000: "deep",
     "<article>" + "<p>long" * 30_000: " ".join(["long"] * 30_000),
 }

@@ -15,13 +15,17 @@ from itertools import accumulate, compress
 import xxhash
 
 _MARKUP = re.compile(
-    r"""<(?: !--.*?(?:-->|\Z)
+    r"""<(?: !--(?:-?>|.*?(?:--!?>|\Z))
            | [!?][^>]*+>?
            | (script|style|title|textarea)(?=[\s/>]).*?(?:</\1(?=[\s/>])[^>]*+>?|\Z)
            | (/?[a-z][^\s/>]*+) ((?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+')?+)*+) >? )""",
     re.IGNORECASE | re.DOTALL | re.VERBOSE | re.ASCII,
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+("[^"]*+"|'[^']*+'|\S*+))?""")
+_CAMEL_CASE_WORD = re.compile("[A-Za-z][a-z]{2,}")
+
+# Eight digits are already beyond Unicode, and thousands of them would make `html.unescape` raise.
+_DECIMAL_REFERENCE = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*+")
 
 # HTML elements, by how they take part in the text.
 _WITHOUT_CONTENT = set("area base br col embed hr img input link meta source track wbr".split())
@@ -88,6 +92,7 @@ class Page:
         self._depths: dict[str, list[int]] = defaultdict(list)
         self._block_depths = [0]
         self._content_depths: list[int] = []
+        self._acquitted_depth = 0
 
         pieces = _MARKUP.split(markup)
         self._add_text(pieces[0])
@@ -117,7 +122,7 @@ class Page:
         return " ".join("".join(compress(self.runs, chosen)).split())
 
     def _add_text(self, run: str) -> None:
-        self.runs.append(html.unescape(run))
+        self.runs.append(html.unescape(_DECIMAL_REFERENCE.sub(r"&#\1", run)) if "&" in run else run)
         if trimmed := self.runs[-1].strip():
             parent = self._open[-1]
             parent.content.append(trimmed)
@@ -132,7 +137,8 @@ class Page:
                 self._close_from(self._block_depths[-1])
         if is_block:
             self.runs.append(" ")
-        if tag in _WITHOUT_CONTENT or tag in _FRAME or attributes.endswith((" /", '"/', "'/")):
+        closes_itself = attributes == "/" or attributes.endswith((" /", '"/', "'/"))
+        if tag in _WITHOUT_CONTENT or tag in _FRAME or closes_itself:
             return
         purpose = _purpose(tag, attributes)
         if purpose == "header":
@@ -149,9 +155,10 @@ class Page:
 
     def _acquit_wrappers(self) -> None:
         """A form or a "has-sidebar" layout around the page's main content is not furniture."""
-        for wrapper in self._open[: self._content_depths[0]]:
+        for wrapper in self._open[self._acquitted_depth : self._content_depths[0]]:
             if wrapper.purpose == "furniture" and wrapper.tag in ("div", "form"):
                 wrapper.purpose = ""
+        self._acquitted_depth = self._content_depths[0]
 
     def _end(self, tag: str) -> None:
         if self._depths[tag]:
@@ -163,6 +170,7 @@ class Page:
             self.runs.append(" ")
 
     def _close_from(self, depth: int) -> None:
+        self._acquitted_depth = min(self._acquitted_depth, depth)
         while len(self._open) > depth:
             element, parent = self._open.pop(), self._open[-1]
             self._depths[element.tag].pop()
@@ -184,17 +192,19 @@ class Page:
 
 
 def _purpose(tag: str, attributes: str) -> str:
-    named = {name: value.strip("\"'") for name, value in _ATTRIBUTE.findall(attributes.lower())}
-    if "hidden" in named or "display:none" in named.get("style", "").replace(" ", ""):
+    named = {name.lower(): value.strip("\"'") for name, value in _ATTRIBUTE.findall(attributes)}
+    if "hidden" in named or "display:none" in named.get("style", "").lower().replace(" ", ""):
         return "furniture"
-    return _declared_purpose(tag, named.get("role"), named.get("class", ""), named.get("id", ""))
+    role = named.get("role", "").lower()
+    return _declared_purpose(tag, role, named.get("class", ""), named.get("id", ""))
 
 
 @lru_cache(maxsize=4_096)
-def _declared_purpose(tag: str, role: str | None, classes: str, identifier: str) -> str:
+def _declared_purpose(tag: str, role: str, classes: str, identifier: str) -> str:
     # A heading's id is usually its own wording, such as "related-work".
     named = classes if re.fullmatch(r"h\d", tag) else f"{classes} {identifier}"
-    hints = _FURNITURE_NAMES.intersection(re.findall("[a-z]+", named)) | (_FURNITURE_TAGS & {tag})
+    words = re.findall("[A-Za-z]+", named) + _CAMEL_CASE_WORD.findall(named)
+    hints = _FURNITURE_NAMES.intersection(map(str.lower, words)) | (_FURNITURE_TAGS & {tag})
     if "main" in (tag, role):
         return "main"
     if "article" in (tag, role) and not hints & {"comment", "ad", "promo", "related", "sponsored"}:
