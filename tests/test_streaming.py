@@ -111,6 +111,17 @@ def test_a_late_event_joins_two_sessions(inbox):
     assert sessions((3, -30)) == [(after(minutes=-30), after(minutes=90), 5, 3), last]
 
 
+def test_a_flood_of_one_update_is_thinned_before_the_shuffle(spark):
+    updates = spark.range(0, 30_000, 1, 3).selectExpr(
+        "if(id % 100 = 0, id, -1) AS id",
+        "timestamp_ntz'2024-03-10 02:30:00.000001' AS updated_at",
+        "CASE id % 3 WHEN 0 THEN 'open' WHEN 1 THEN '' END AS status",
+    )
+    thinned = rows_of(activity.thin_copies(updates))
+    assert set(thinned) == set(rows_of(updates.distinct()))
+    assert len(thinned) == 300 + 3 * 3
+
+
 def test_a_late_metric_record_replaces_the_unmatched_row_for_good(inbox):
     job = activity.solves_with_metrics(inbox.feeds.tickets, inbox.feeds.metric_sets, inbox.root)
 

@@ -3,7 +3,6 @@
 from collections.abc import Iterator
 from datetime import timedelta
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -24,7 +23,7 @@ _SOLVES = KeyedTable("solves", ("ticket_seq", "metric_seq"), precedence=("supers
 def hourly_activity(tickets: DataFrame, root: str) -> StreamJob:
     """Count the distinct updates per hour and status; a redelivery never counts again."""
     dated = tickets.where(F.col("updated_at").isNotNull())
-    new_updates = dated.select("id", "updated_at", "status").dropDuplicates()
+    new_updates = thin_copies(dated.select("id", "updated_at", "status")).dropDuplicates()
 
     def apply(draft: Draft, batch: DataFrame) -> None:
         counts = batch.select(
@@ -67,9 +66,10 @@ def solves_with_metrics(
         minutes_to_hours(business_minutes(F.col("reply_time_in_minutes"))).alias("reply_hours"),
     )
     pairs = (
-        _without_copies(solves, "ticket_seq")
+        thin_copies(solves)
+        .dropDuplicates(["ticket_seq"])
         .withColumn("slot", F.explode(F.array(slot, slot + 1)))
-        .join(_without_copies(metrics, "metric_seq"), ["ticket_id", "slot"])
+        .join(thin_copies(metrics).dropDuplicates(["metric_seq"]), ["ticket_id", "slot"])
         .where(F.col("measured_at").between(F.col("updated_at"), F.col("updated_at") + within))
         .select("ticket_seq", "metric_seq", "ticket_id", "updated_at", "replies", "reply_hours")
     )
@@ -91,16 +91,16 @@ def solves_with_metrics(
     return StreamJob(append_batches(pairs, solves), root, apply, read, "append")
 
 
-def _without_copies(records: DataFrame, seq: str) -> DataFrame:
-    """A stream with one row per `seq`.
+def thin_copies(records: DataFrame) -> DataFrame:
+    """Keep one of the equal rows in each Arrow batch, without a shuffle.
 
-    On a stream, `dropDuplicates` shuffles every copy. Thinning them out within each Arrow batch
-    first keeps a flood of one record from landing on one task.
+    On a stream, `dropDuplicates` shuffles every copy. Thinning them out first keeps a flood of one
+    record from landing on one task.
     """
 
     def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            _, firsts = np.unique(batch[seq].to_numpy(), return_index=True)
-            yield batch.take(firsts)
+            alike = pa.table(batch).group_by(batch.schema.names, use_threads=False)
+            yield from alike.aggregate([]).to_batches()
 
-    return records.mapInArrow(thin_out, records.schema).dropDuplicates([seq])
+    return records.mapInArrow(thin_out, records.schema)
