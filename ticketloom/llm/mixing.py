@@ -149,7 +149,7 @@ def mix_sources(
     spark = documents.sparkSession
     source = F.struct(F.col(source_column).alias("name")).alias("source")
     size = F.regexp_count(F.coalesce(text_column, F.lit("")), F.lit(WORD)).cast("long")
-    sized = documents.select(row_key(id_column).alias("key"), source, size.alias("size"))
+    sized = documents.select(row_key(documents, id_column).alias("key"), source, size.alias("size"))
     order = {"luck": F.xxhash64("key", F.lit(seed)), "row": F.monotonically_increasing_id()}
     with Scratch(spark, "mixing") as scratch:
         sized, corpus = scratch.keep_measured(sized.withColumns(order), words=F.sum("size"))

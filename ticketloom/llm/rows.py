@@ -2,12 +2,14 @@
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, MapType, StructField, StructType
 
 
-def row_key(id_column: str) -> Column:
+def row_key(documents: DataFrame, id_column: str) -> Column:
     """A never-null key that only identical rows share. It sorts by id, null ids last."""
-    identifier = F.col(id_column)
-    content = F.xxhash64(F.struct("*").cast("string"))
+    identifier, values = F.col(id_column), list(map(_spelled, documents.schema))
+    # The hash skips nulls, so it has to be told where they are.
+    content = F.xxhash64(*values, *(value.isNull() for value in values))
     return F.struct(
         identifier.isNull().alias("lacks_id"), identifier.alias("id"), content.alias("content")
     )
@@ -15,5 +17,12 @@ def row_key(id_column: str) -> Column:
 
 def distinct_rows(documents: DataFrame, id_column: str) -> DataFrame:
     """`(key, row)` for each distinct row. Packed in a struct, its columns cannot clash with any."""
-    packed = documents.select(row_key(id_column).alias("key"), F.struct("*").alias("row"))
+    packed = documents.select(row_key(documents, id_column), F.struct("*")).toDF("key", "row")
     return packed.dropDuplicates(["key"])
+
+
+def _spelled(field: StructField) -> Column:
+    """A column of any name and type as text that keeps nested values apart."""
+    value = F.col("`" + field.name.replace("`", "``") + "`")
+    is_nested = isinstance(field.dataType, ArrayType | MapType | StructType)
+    return F.to_json(value) if is_nested else value.cast("string")

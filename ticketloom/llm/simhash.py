@@ -88,7 +88,7 @@ def drop_near_duplicates(
 
     It is the one with the least id, null counting as greatest, also among repeated rows.
     """
-    keyed = documents.select(row_key(id_column).alias("key"), F.col(text_column).alias("text"))
+    keyed = documents.select(row_key(documents, id_column), text_column).toDF("key", "text")
     groups = near_duplicates(keyed, "key", "text", shingle_words, max_distance)
     kept = groups.select(F.col("component_id").alias("key")).distinct()
     return distinct_rows(documents, id_column).join(kept, "key").select("row.*")
