@@ -28,6 +28,9 @@ _WORD_EDGE = 1
 _NO_GRAM = 0
 _ODD_MULTIPLIER = np.uint32(0x9E3779B1)
 
+# A language's n-grams are ranked in this many parts first, so no task ranks them all.
+_SHORTLISTS = 16
+
 
 @dataclass(frozen=True)
 class LanguageProfiles:
@@ -78,10 +81,9 @@ def learn_profiles(
         "language string, gram long, n long",
     )
     totals = counts.groupBy("language", "gram").agg(F.sum("n").alias("n"))
-    rank = F.row_number().over(Window.partitionBy("language").orderBy(F.desc("n"), "gram"))
+    shortlist = _leading(totals, profile_size, "language", F.col("gram") % _SHORTLISTS)
     profiles = (
-        totals.withColumn("rank", rank)
-        .where(F.col("rank") <= profile_size)
+        _leading(shortlist, profile_size, "language")
         .groupBy("language")
         .agg(F.sort_array(F.collect_list(F.struct("rank", "gram")))["gram"].alias("grams"))
         .orderBy("language")
@@ -135,6 +137,12 @@ def is_recognised(min_score: float = 0.2) -> Column:
     return (F.col("lang_pred") != UNDETERMINED) & (F.col("lang_score") >= min_score)
 
 
+def _leading(totals: DataFrame, size: int, *within: str | Column) -> DataFrame:
+    """The `size` most frequent n-grams of each group, with their `rank` from 1."""
+    rank = F.row_number().over(Window.partitionBy(*within).orderBy(F.desc("n"), "gram"))
+    return totals.withColumn("rank", rank).where(F.col("rank") <= size)
+
+
 def _closeness(own: list[np.ndarray], known: LanguageProfiles) -> np.ndarray:
     """By language and text: one minus the out-of-place distance as a share of its maximum."""
     sizes = np.array([len(profile) for profile in own])
