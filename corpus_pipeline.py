@@ -4,11 +4,16 @@ Each stage takes a session, the documents that the stage before it kept, and the
 All but the last return the columns that they were given.
 """
 
+import argparse
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ticketloom.llm import bpe, language, queries, simhash, toxicity
+from ticketloom.session import build_session
 from ticketloom.sources.scratch import LoopState
+from ticketloom.sources.store import Store
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -70,6 +75,47 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     return docs
 
 
+def run_restartable(spark: SparkSession, sf_dir: str, root: str) -> Store:
+    """As `run`, but commit each stage's result, under its name, to the store at `root`.
+
+    A run that was stopped goes on after its last finished stage. If a file of `documents` or
+    `labels` has changed since, all stages run again. The store's note `rows` names the stages that
+    are finished for the current input, each with its number of rows.
+    """
+    store, docs = Store(spark, root), queries.read_table(spark, sf_dir, "documents")
+    inputs = [_files_digest(table) for table in (docs, queries.read_table(spark, sf_dir, "labels"))]
+    finished = dict(store.notes["rows"]) if store.notes.get("inputs") == inputs else {}
+    for name, stage in STAGES:
+        if name not in finished:
+            with store.commit() as draft:
+                finished[name] = draft.replace(name, stage(spark, docs, sf_dir)).count()
+                draft.notes.update(inputs=inputs, rows=dict(finished))
+        docs = store.read(name)
+    return store
+
+
+def main(arguments: Sequence[str] | None = None) -> None:
+    """Run or resume the pipeline, and print each stage's number of rows and its folder."""
+    parser = argparse.ArgumentParser(description="Filter, deduplicate, mix and encode a corpus.")
+    parser.add_argument("--data", required=True, help="folder with the documents and labels")
+    parser.add_argument("--store", required=True, help="folder for the result of each stage")
+    given = parser.parse_args(arguments)
+    store = run_restartable(build_session(), given.data, given.store)
+    for name, rows in store.notes["rows"].items():
+        print(name, rows, *store.folders(name), sep="\t")
+
+
+def _files_digest(table: DataFrame) -> int | None:
+    """A hash of the paths, sizes and times of a table's files. No column is read for it."""
+    details = (f"_metadata.file_{detail}" for detail in ("path", "size", "modification_time"))
+    files = table.select(F.xxhash64(*details).alias("file")).distinct()
+    return files.agg(F.bit_xor("file")).first()[0]
+
+
 def _packed(docs: DataFrame, *inputs: str) -> DataFrame:
     """An operator's inputs beside the whole `row`, whose columns it then cannot replace."""
     return docs.select(*inputs, F.struct("*").alias("row"))
+
+
+if __name__ == "__main__":
+    main()

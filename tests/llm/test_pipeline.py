@@ -72,3 +72,33 @@ def test_the_mix_is_what_gets_encoded(runs):
 def test_odd_and_empty_corpora_run_through(runs):
     assert runs["odd"] and all(row.round_trips for row in runs["odd"])
     assert runs["empty"] == []
+
+
+def test_a_stopped_run_resumes_and_new_documents_start_it_over(
+    spark, tmp_path, monkeypatch, capsys
+):
+    folder, root, ran = store(spark, tmp_path, CLEAN), str(tmp_path / "store"), []
+
+    def dropping(doc_id):
+        def stage(spark, docs, sf_dir):
+            ran.append(doc_id)
+            if ran == [100, 101]:
+                raise InterruptedError
+            return docs.where(F.col("doc_id") != doc_id)
+
+        return stage
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("a", dropping(100)), ("b", dropping(101))])
+    monkeypatch.setattr(corpus_pipeline, "build_session", lambda: spark)
+    with pytest.raises(InterruptedError):
+        corpus_pipeline.run_restartable(spark, folder, root)
+    resumed = corpus_pipeline.run_restartable(spark, folder, root)
+    assert {row.doc_id for row in resumed.read("b").collect()} == set(range(102, 140))
+
+    corpus_pipeline.main(["--data", folder, "--store", root])
+    report = [line.split("\t")[:2] for line in capsys.readouterr().out.splitlines()]
+    assert report == [["a", "39"], ["b", "38"]] and ran == [100, 101, 101]
+
+    resumed.read("a").write.mode("append").parquet(f"{folder}/documents.parquet")
+    again = corpus_pipeline.run_restartable(spark, folder, root)
+    assert again.notes["rows"] == {"a": 78, "b": 76} and ran[3:] == [100, 101]
