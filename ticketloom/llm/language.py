@@ -9,7 +9,9 @@ Identifying is a map with the profiles broadcast.
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import pairwise
+from functools import reduce
+from itertools import groupby, pairwise
+from operator import itemgetter
 
 import numpy as np
 import pandas as pd
@@ -31,6 +33,12 @@ _ODD_MULTIPLIER = np.uint32(0x9E3779B1)
 # A language's n-grams are ranked in this many parts first, so no task ranks them all.
 _SHORTLISTS = 16
 
+# The n-grams take some fifty times the room of their text, so they are made a part at a time.
+_PART_BYTES = 2**18
+
+# Distinct n-grams in ascending order, and how often each occurs.
+_Tally = tuple[np.ndarray, np.ndarray]
+
 
 @dataclass(frozen=True)
 class LanguageProfiles:
@@ -67,7 +75,8 @@ def learn_profiles(
         for batch in batches:
             for language in batch["language"].unique():
                 texts = batch["text"].filter(pc.equal(batch["language"], language))
-                grams, counts = _tally(_grams(texts)[0])
+                parts = text.in_parts(texts, _PART_BYTES)
+                grams, counts = reduce(_added, (_tally(_grams(part)[0]) for _, part in parts))
                 columns = [pa.repeat(language, len(grams)), grams.astype(np.int64), counts]
                 yield pa.table(columns, ["language", "gram", "n"])
 
@@ -119,8 +128,7 @@ def identify_language(
     def identify_batch(texts: pa.Array) -> dict[str, np.ndarray | pa.Array]:
         known = shared.value
         names, scores = np.full(len(texts), UNDETERMINED, object), np.zeros(len(texts))
-        grams, bounds = _grams(texts)
-        own = [_most_frequent(grams[a:b], text_profile_size) for a, b in pairwise(bounds.tolist())]
+        own = _text_profiles(texts, text_profile_size)
         lettered = [row for row, profile in enumerate(own) if len(profile)]
         if known.languages and lettered:
             closeness = _closeness([own[row] for row in lettered], known)
@@ -157,6 +165,18 @@ def _closeness(own: list[np.ndarray], known: LanguageProfiles) -> np.ndarray:
     return 1 - np.array(distances) / (sizes * known.size)
 
 
+def _text_profiles(texts: pa.Array, size: int, part_bytes: int = _PART_BYTES) -> list[np.ndarray]:
+    """The `size` most frequent n-grams of each whole text, in order."""
+
+    def tallies() -> Iterator[tuple[int, _Tally]]:
+        for first, part in text.in_parts(texts, part_bytes):
+            grams, bounds = _grams(part)
+            yield from enumerate((_tally(grams[a:b]) for a, b in pairwise(bounds.tolist())), first)
+
+    by_text = groupby(tallies(), itemgetter(0))
+    return [_most_frequent(reduce(_added, map(itemgetter(1), own)), size) for _, own in by_text]
+
+
 def _grams(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The hashed n-grams that start at each character, and the offsets around each text's rows.
 
@@ -181,15 +201,19 @@ def _grams(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return grams, bounds + np.arange(len(bounds))
 
 
-def _tally(grams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct n-grams in ascending order, and how often each occurs."""
+def _tally(grams: np.ndarray) -> _Tally:
     ordered = np.append(np.uint32(_NO_GRAM), grams)
     ordered.sort()
     starts = np.flatnonzero(ordered[1:] != ordered[:-1]) + 1
     return ordered[starts], np.append(starts[1:], len(ordered))[: len(starts)] - starts
 
 
-def _most_frequent(grams: np.ndarray, size: int) -> np.ndarray:
-    distinct, counts = _tally(grams)
+def _added(one: _Tally, other: _Tally) -> _Tally:
+    distinct, positions = np.unique(np.append(one[0], other[0]), return_inverse=True)
+    return distinct, np.bincount(positions, np.append(one[1], other[1])).astype(np.int64)
+
+
+def _most_frequent(tally: _Tally, size: int) -> np.ndarray:
+    distinct, counts = tally
     # The low half of each key is the n-gram, and the high half sorts the frequent ones first.
     return np.sort(-counts << 32 | distinct)[:size].astype(np.uint32)

@@ -1,5 +1,6 @@
 """Batches of texts as flat arrays of bytes, code points or words."""
 
+from collections.abc import Iterator
 from enum import IntEnum
 from functools import cache
 
@@ -17,6 +18,8 @@ _WHITE_SPACE = [
     *(0x2028, 0x2029, 0x202F, 0x205F, 0x3000),
 ]
 
+_SEARCHED_BYTES = 2**12
+
 
 class Category(IntEnum):
     """The broad kinds of characters."""
@@ -66,6 +69,20 @@ def slices(data: np.ndarray, bounds: np.ndarray) -> pa.Array:
     return pa.Array.from_buffers(pa.large_binary(), len(bounds) - 1, buffers)
 
 
+def in_parts(texts: pa.Array, part_bytes: int) -> Iterator[tuple[int, pa.Array]]:
+    """The texts in consecutive parts of about `part_bytes`, each with the number of its first text.
+
+    A text can go on in the next part. It is only ever cut before a space or a line feed.
+    """
+    data, bounds = flat_bytes(texts)
+    start = first = 0
+    while first < len(texts):
+        beyond = min(int(np.searchsorted(bounds, start + part_bytes)), len(texts))
+        end = _next_blank(data[: bounds[beyond]], start + part_bytes)
+        yield first, slices(data, bounds[first : beyond + 1].clip(start, end)).cast("large_string")
+        start, first = end, beyond if end == bounds[beyond] else beyond - 1
+
+
 def code_points(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The code points of all texts end to end, and the offsets around each text."""
     joined = flat_bytes(texts)[0].tobytes().decode()
@@ -97,3 +114,12 @@ def terminated_words(texts: pa.Array) -> pa.ListArray:
     blank, nothing = pa.scalar(" ", texts.type), pa.scalar("", texts.type)
     padded = pc.binary_join_element_wise(pc.ascii_lower(texts), blank, nothing)
     return pc.ascii_split_whitespace(pc.ascii_ltrim_whitespace(padded))
+
+
+def _next_blank(data: np.ndarray, start: int) -> int:
+    """The offset of the first space or line feed from `start` on, or else the end."""
+    for at in range(start, len(data), _SEARCHED_BYTES):
+        is_blank = np.isin(data[at : at + _SEARCHED_BYTES], list(b" \n"))
+        if is_blank.any():
+            return at + int(is_blank.argmax())
+    return len(data)
