@@ -4,6 +4,7 @@ import json
 
 import pytest
 
+from tests.builders import ticket, user, write_helpdesk
 from ticketloom.cli import main
 
 
@@ -51,6 +52,15 @@ def test_a_backfill_reads_logs_and_loaded_facts_alike(run, data_dir, tmp_path):
     assert " 0 rows" not in from_logs
 
 
+def test_an_erasure_names_the_cleaned_logs(spark, run, tmp_path):
+    tickets = [ticket(key, None, "open", requester_id=7) for key in (1, 2)]
+    users = [user(7, None, "Kim", user_role="end-user", active=False)]
+    folder = write_helpdesk(tmp_path / "logs", tickets=tickets, users=users)
+    said = run(f"erase --data {folder} --store {tmp_path}/erased")
+    assert "Erased 2 tickets" in said and "Erased 1 users" in said
+    assert spark.read.parquet(said.split()[-1]).select("id", "name").collect() == [(7, None)]
+
+
 def test_queries_can_be_listed_and_written(spark, run, data_dir, tmp_path):
     assert "report_reconciliation" in run("list")
     run(f"query report_reconciliation --data {data_dir}/sf0.001 --out {tmp_path}/result")

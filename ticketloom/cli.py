@@ -8,7 +8,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from ticketloom.config import DEFAULT_CONFIG, ReportConfig
-from ticketloom.jobs import ingest, maintenance, reporting
+from ticketloom.jobs import erasure, ingest, maintenance, reporting
 from ticketloom.operators.facts import ticket_facts
 from ticketloom.plans.catalog import all_queries
 from ticketloom.session import build_session
@@ -79,6 +79,7 @@ def _parser() -> ArgumentParser:
     command("mail", _queue_mail, *_PAGES, *addressing, "--audience", *_REPORT)
     command("facts", _build_facts, *_PAGES, "--store", *extras)
     command("load", _apply_load, "--data", "--load-id", "--store")
+    command("erase", _erase, "--data", "--store")
     command("report", _show_report, "--source", *_REPORT, "--out", "--rows")
     command("customer-mail", _queue_customer_mail, "--source", *addressing, *_REPORT)
     command("backfill", _backfill, "--source", "--store", "--first-end", "--rerun", *_REPORT)
@@ -130,6 +131,15 @@ def _apply_load(options: Namespace) -> None:
     print(f"Load '{options.load_id}' {'is now' if is_new else 'was already'} merged.")
 
 
+def _erase(options: Namespace) -> None:
+    """Copy the ticket and user logs without disabled customers' details."""
+    logs = read_logs(build_session(options.master), options.data)
+    store = erasure.erase_requesters(logs.tickets, logs.users, options.store)
+    for entity in erasure.PERSONAL_COLUMNS:
+        erased = store.read(f"erased_{entity}").count()
+        print(f"Erased {erased} {entity}; the cleaned log is in", *store.folders(entity))
+
+
 def _show_report(options: Namespace) -> None:
     """Print the group table and the agent table, or write both in full."""
     tables = reporting.weekly_report(_facts(options), options.as_of, _config(options)).tables()

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ticketloom.config import DURATIONS, ENTITY_KEYS
-from ticketloom.jobs import maintenance
+from ticketloom.jobs import erasure, maintenance
 from ticketloom.operators import facts
 from ticketloom.operators.versions import append_batches
 from ticketloom.plans import inputs
@@ -69,3 +69,9 @@ def compact_version_logs(spark: SparkSession, folder: str) -> DataFrame:
         for entity, key in ENTITY_KEYS.items()
     ]
     return append_batches(*kept).select("entity", "record_key", "seq", "updated_at", "rows_dropped")
+
+
+def requester_erasure(spark: SparkSession, folder: str) -> DataFrame:
+    """Copy the ticket and user logs without disabled customers' details, and audit the copies."""
+    logs, root = read_logs(spark, folder), inputs.output_folder(spark, "erased")
+    return erasure.erasure_audit(erasure.erase_requesters(logs.tickets, logs.users, root))
