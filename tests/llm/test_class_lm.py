@@ -24,6 +24,9 @@ def sentence(seed):
 
 GRAMMATICAL = [(100 + seed, sentence(seed)) for seed in range(300)]
 
+# A noun and a verb with one ending, both rarer than all other words.
+SAME_ENDING = [(500, "the king sees a king"), (501, "a dog chasing the cat")] * 6
+
 
 @pytest.fixture(scope="module")
 def trained(spark, data_dir):
@@ -31,9 +34,11 @@ def trained(spark, data_dir):
         return lambda: train_class_model(documents(spark, rows), **options)
 
     few = {"classes": 4, "clustered_words": 5, "passes": 2}
+    common = {"classes": 6, "clustered_words": 13, "broadcast_words": 13}
     return side_by_side(
         spark,
         grammar=train(GRAMMATICAL, classes=6),
+        same_ending=train(GRAMMATICAL + SAME_ENDING, **common),
         joined=train(odd_rows() + GRAMMATICAL, broadcast_words=8, **few),
         broadcast=train(odd_rows() + GRAMMATICAL, **few),
         empty=train([], passes=1),
@@ -70,6 +75,30 @@ def test_clustering_separates_kinds_of_words_and_so_notices_word_order(spark, tr
     assert right.perplexity < 6 and wrong.perplexity > 100
 
 
+def test_words_beyond_the_head_get_their_class_from_their_own_neighbours(spark, trained):
+    model = trained["same_ending"]
+    assert not {"king", "chasing"} & set(model.head.words.to_pylist())
+    texts = documents(spark, [(0, "the king chasing a dog"), (1, "the chasing king a dog")])
+    right, wrong = score_texts(texts, model).orderBy("doc_id").collect()
+    assert wrong.perplexity > 10 * right.perplexity
+
+
+def test_scores_equal_those_of_plain_counts_over_each_words_class(spark, trained):
+    model, rows = trained["joined"], odd_rows() + GRAMMATICAL
+    known = {word: (n, number) for word, n, number in model.vocabulary.collect()}
+    texts = [np.array([known[word] for word in [*words_of(text), ""]]).T for _, text in rows]
+    pairs = np.zeros((5, 5))
+    for _, classes in texts:
+        np.add.at(pairs, (np.roll(classes, 1), classes), 1)
+    sizes, successors = pairs.sum(axis=1), np.maximum((pairs > 0).sum(axis=1), 1)[:, None]
+    follows = (pairs + successors * (sizes + 1) / (sizes + 1).sum()) / (sizes[:, None] + successors)
+    members = np.bincount([number for _, number in known.values()], minlength=5)
+    outcomes = sizes + members + [0, 1, 1, 1, 1]
+    expected = [np.log10(follows[np.roll(c, 1), c] * (n + 1) / outcomes[c]).sum() for n, c in texts]
+    scores = [row.score for row in score_texts(documents(spark, rows), model).collect()]
+    assert sorted(scores) == pytest.approx(sorted(expected))
+
+
 def test_counts_and_baseline_are_exact_with_or_without_the_join(spark, trained, as_if_huge):
     counts = Counter(w for _, text in odd_rows() + GRAMMATICAL for w in [*words_of(text), ""])
     outcomes = counts.total() + len(counts) + 1
@@ -88,9 +117,7 @@ def test_counts_and_baseline_are_exact_with_or_without_the_join(spark, trained,
 
 def test_the_next_token_has_a_probability_distribution(trained):
     model = trained["joined"]
-    words, counts = zip(*model.vocabulary.collect(), strict=True)
-    tokens, _, units = model.head.read(pa.array(words))
-    classes = model.classes[units[np.asarray(tokens.offsets)[:-1]]]
+    _, counts, classes = zip(*model.vocabulary.collect(), strict=True)
     known = 10 ** model.steps[:, classes] @ (np.array(counts) + 1)
     assert known + (10 ** model.steps[:, 1:]).sum(axis=1) == pytest.approx(1)
 

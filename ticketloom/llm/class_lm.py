@@ -4,18 +4,21 @@
 
 Tokens are the words of a text, split at ASCII white space and with A-Z lowered, and one end.
 Transitions are interpolated with the classes' overall shares (Witten-Bell), and emissions add one
-to each count, with one unknown word in every class. Exchange clustering (`word_classes`) moves each
-frequent word on its own. Rarer words have too few neighbours to go by, so those with the same
-ending move together, which also gives unknown words a class.
+to each count, with one unknown word in every class.
 
-Every word keeps its own exact count. The vocabulary grows with the corpus and stays a table: a
-bounded head of it is broadcast, and only the other words of a text are joined to it.
+Exchange clustering (`word_classes`) first shapes the classes on the most frequent words, while the
+others move in groups by ending. From there, an exchange step moves each of those others by its own
+neighbours, whatever its rank. Only words seen once stay with their ending: one occurrence is too
+little to go by, and they stand in for the unknown words, which get their class in the same way.
+
+Every word keeps its own exact count and class. The vocabulary grows with the corpus and stays a
+table: a bounded head of it is broadcast, and only the other words of a text are joined to it.
 """
 
 import math
 import zlib
 from collections.abc import Iterator
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -24,34 +27,43 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ticketloom.llm import text
-from ticketloom.llm.word_classes import BOUNDARY, Clustering, cluster
+from ticketloom.llm.word_classes import BOUNDARY, LEAST_GAIN, Clustering, cluster
 from ticketloom.llm.workers import Batches, annotate, combined, map_batches
 from ticketloom.operators.skew import lookup
-from ticketloom.sources.scratch import materialize
+from ticketloom.sources.scratch import Scratch, materialize
 
 _END = ""
 _ENDING_LENGTH = 3
 _ENDING_GROUPS = 2_048
 
+_TOKENS_BEFORE_PACKING = 1_500_000
+_ROWS_MOVED_AT_ONCE = 1_024
+
+# A word's neighbours travel as the bytes of these records. The cells are the classes after it, the
+# word itself after it, and then the same before it.
+_CELL = np.dtype([("cell", "<u2"), ("n", "<u4")])
+
 
 @dataclass(frozen=True)
 class Head:
     """The end token and then the most frequent words, in descending order.
 
-    The units of the clustering are the first `clustered` of them and then the groups of endings.
+    Its units are these words and then the groups of endings.
     """
 
     words: pa.Array
     counts: np.ndarray
-    clustered: int
+
+    @classmethod
+    def of(cls, table: pa.Table) -> "Head":
+        return cls(table["word"].combine_chunks(), table["n"].to_numpy())
 
     def read(self, texts: pa.Array) -> tuple[pa.ListArray, np.ndarray, np.ndarray]:
         """The tokens of the texts, the position of each in the head or -1, and its unit."""
         tokens = text.terminated_words(texts)
         positions = text.positions_in(tokens.values, self.words)
-        units = positions.astype(np.int64)
-        by_ending = (positions < 0) | (positions >= self.clustered)
-        units[by_ending] = self.clustered + _ending_groups(tokens.values.filter(by_ending))
+        units, by_ending = positions.astype(np.int64), positions < 0
+        units[by_ending] = len(self.words) + _ending_groups(tokens.values.filter(by_ending))
         return tokens, positions, units
 
 
@@ -60,9 +72,9 @@ class ClassModel:
     """A trained model.
 
     Attributes:
-        vocabulary: The stored `(word, n)` of all distinct tokens; the end is the empty word.
+        vocabulary: The stored `(word, n, class)` of all distinct tokens; the end is the empty word.
         head: Its most frequent words.
-        classes: The class of each unit.
+        classes: The class of each unit of the head. An unknown word takes that of its ending.
         steps: By previous class and class, the log10 probability of a word that was never seen.
             A word seen `n` times is `n + 1` times as likely.
         tokens: The number of training tokens.
@@ -87,30 +99,36 @@ def train_class_model(
 ) -> ClassModel:
     """Count all words and bigrams of the documents, and cluster them into `classes`.
 
-    Up to `clustered_words` words are clustered singly, in `passes` passes that each move half of
-    them. Up to `broadcast_words` words, no fewer, are scored without a join, which changes no
-    score. A null or empty text is a lone end, and repeated rows count each time.
+    Up to `clustered_words` words shape the classes, in `passes` passes that each move half of
+    them. Then every other word that was seen more than once gets an exchange step of its own. Up to
+    `broadcast_words` words, no fewer, are scored without a join, which changes no score. A null or
+    empty text is a lone end, and repeated rows count each time.
     """
     texts = documents.select(text.readable(text_column).alias("text"))
-    vocabulary = materialize(_count_words(texts))
-    head = _head_of(vocabulary, max(broadcast_words, clustered_words), clustered_words)
-    units = head.clustered + _ENDING_GROUPS
-    clustering = cluster(_count_bigrams(texts, head), units, classes, passes)
-
-    # Every word counts for its ending at first; the clustered ones then move to their own units.
-    words_in_unit = np.zeros(units)
-    for ending, count in vocabulary.groupBy("ending").count().collect():
-        words_in_unit[head.clustered + ending] = count
-    single = np.flatnonzero(head.counts[: head.clustered])
-    np.subtract.at(words_in_unit, head.clustered + _ending_groups(head.words.take(single)), 1)
-    words_in_unit[single] = 1
+    with Scratch(documents.sparkSession, "words") as scratch:
+        core = Head.of(_most_frequent(scratch.keep(_count_words(texts)), clustered_words))
+    start = cluster(_count_bigrams(texts, core), len(core.words) + _ENDING_GROUPS, classes, passes)
+    moves = materialize(_propose_moves(texts, core, start))
+
+    for vocabulary in _ever_fewer(moves):
+        frequent = _most_frequent(vocabulary, max(broadcast_words, clustered_words))
+        head = Head.of(frequent)
+        of_units = np.append(frequent["class"].to_numpy(), start.classes[-_ENDING_GROUPS:])
+        of_units = of_units.astype(np.min_scalar_type(classes))
+        transitions = _count_class_bigrams(texts, vocabulary, head, of_units, classes + 1)
+        if Clustering(of_units, transitions).log_likelihood > start.log_likelihood:
+            break
+
+    words_in_class = np.zeros(classes + 1)
+    for number, count in vocabulary.groupBy("class").count().collect():
+        words_in_class[number] = count
     return ClassModel(
-        vocabulary=vocabulary.select("word", "n"),
+        vocabulary=vocabulary,
         head=head,
-        classes=clustering.classes,
-        steps=_steps(clustering, words_in_unit),
-        tokens=int(clustering.transitions.sum()),
-        distinct=int(words_in_unit.sum()),
+        classes=of_units,
+        steps=_steps(transitions, words_in_class),
+        tokens=int(transitions.sum()),
+        distinct=int(words_in_class.sum()),
     )
 
 
@@ -124,64 +142,102 @@ def score_texts(
     knows no token. Rows with null or repeated ids are each scored on their own, and other columns
     are ignored.
     """
-    shared = documents.sparkSession.sparkContext.broadcast((model.head, model.classes, model.steps))
+    steps, class_type = model.steps, model.classes.dtype
 
-    def score_batch(texts: pa.Array) -> dict[str, np.ndarray | pa.Array]:
-        head, classes, steps = shared.value
-        tokens, positions, units = head.read(texts)
+    def step(guessed: pa.Array, found: pa.Array) -> dict[str, np.ndarray]:
+        classes, bounds = _token_classes(guessed, found, class_type)
+        # Each text's first token follows the end of another, which stands for its own start.
+        return {"stepped": np.add.reduceat(steps[np.roll(classes, 1), classes], bounds[:-1])}
+
+    named = documents.select(id_column, text.readable(text_column)).toDF("id", "text")
+    scratch = Scratch(documents.sparkSession, "scores")
+    tokens = _look_up_tokens(named, model.vocabulary, model.head, model.classes, scratch)
+    n_tokens, counted = F.col("n_tokens"), F.col("counted")
+    score = counted + F.col("stepped")
+    return annotate(tokens, step, "stepped double", F.col("guessed"), F.col("found")).select(
+        F.col("id").alias(id_column),
+        n_tokens,
+        F.col("known").alias("n_known"),
+        (counted - n_tokens * math.log10(model.tokens + model.distinct + 1)).alias("base_score"),
+        score.alias("score"),
+        F.pow(10, -score / n_tokens).alias("perplexity"),
+    )
+
+
+def _look_up_tokens(
+    texts: DataFrame, vocabulary: DataFrame, head: Head, classes: np.ndarray, scratch: Scratch
+) -> DataFrame:
+    """Replace each `text` by its `n_tokens`, how many are `known`, and their `counted` log counts.
+
+    `guessed` holds the tokens' classes by head and ending, and `found` the position and the true
+    class of each known word beyond the head; see `_token_classes`.
+    """
+    shared = texts.sparkSession.sparkContext.broadcast((head, classes))
+
+    def read(batch: pa.Array) -> dict[str, np.ndarray | pa.Array]:
+        head, classes = shared.value
+        tokens, positions, units = head.read(batch)
         bounds, is_rare = np.asarray(tokens.offsets, np.int64), positions < 0
         counts = np.where(is_rare, 0, head.counts[positions])
-        # Each text's first token follows the end of another, which stands for its own start.
-        stepped = steps[np.roll(classes[units], 1), classes[units]]
-        rare = tokens.values.filter(is_rare)
+        rare_bounds = text.bounds_of(is_rare)[bounds]
+        places = np.flatnonzero(is_rare) - bounds[text.owners(rare_bounds)]
+        guessed = text.slices(classes[units].view(np.uint8), bounds * classes.itemsize)
         return {
             "n_tokens": np.diff(bounds),
-            "stepped": np.add.reduceat(stepped, bounds[:-1]),
             "known": np.add.reduceat(counts > 0, bounds[:-1]),
             "counted": np.add.reduceat(np.log10(counts + 1), bounds[:-1]),
-            "rare": pa.ListArray.from_arrays(text.bounds_of(is_rare)[bounds], rare),
+            "guessed": guessed.cast(pa.binary()),
+            "position": pa.ListArray.from_arrays(rare_bounds, places.astype(np.int32)),
+            "word": pa.ListArray.from_arrays(rare_bounds, tokens.values.filter(is_rare)),
         }
 
-    named = documents.select(id_column, text_column).toDF("id", "text")
-    numbered = named.withColumn("row", F.monotonically_increasing_id())
-    schema = "n_tokens long, stepped double, known long, counted double, rare array<string>"
-    scored = annotate(numbered, score_batch, schema, text.readable("text"))
-    partial = materialize(scored.drop("text"))
+    schema = (
+        "n_tokens long, known long, counted double, guessed binary,"
+        " position array<int>, word array<string>"
+    )
+    numbered = texts.withColumn("row", F.monotonically_increasing_id())
+    partial = scratch.keep(annotate(numbered, read, schema, F.col("text")).drop("text"))
 
-    rare = partial.select("row", F.posexplode("rare").alias("position", "word"))
-    found = lookup(rare, model.vocabulary, ["word"], ["row", "position"], "inner", shaped_like=rare)
+    rare = partial.select("row", F.inline(F.arrays_zip("position", "word")))
+    found = lookup(rare, vocabulary, ["word"], ["row", "position"], "inner", shaped_like=rare)
     rest = found.groupBy("row").agg(
-        F.count("*").alias("more_known"), F.sum(F.log10(F.col("n") + 1)).alias("more_counted")
-    )
-    counted = F.col("counted") + F.coalesce("more_counted", F.lit(0.0))
-    n_tokens, score = F.col("n_tokens"), counted + F.col("stepped")
-    return partial.join(rest, "row", "left").select(
-        F.col("id").alias(id_column),
-        n_tokens,
-        (F.col("known") + F.coalesce("more_known", F.lit(0))).alias("n_known"),
-        (counted - n_tokens * math.log10(model.tokens + model.distinct + 1)).alias("base_score"),
-        score.alias("score"),
-        F.pow(10, -score / n_tokens).alias("perplexity"),
+        F.count("*").alias("more_known"),
+        F.sum(F.log10(F.col("n") + 1)).alias("more_counted"),
+        F.collect_list(F.expr("shiftleft(bigint(position), 32) + class")).alias("found"),
     )
+    totals = {
+        "known": F.col("known") + F.coalesce("more_known", F.lit(0)),
+        "counted": F.col("counted") + F.coalesce("more_counted", F.lit(0.0)),
+    }
+    return partial.drop("position", "word").join(rest, "row", "left").withColumns(totals)
+
+
+def _token_classes(
+    guessed: pa.Array, found: pa.Array, class_type: np.dtype
+) -> tuple[np.ndarray, np.ndarray]:
+    """The classes of all texts' tokens end to end, and the offsets around each text."""
+    data, bounds = text.flat_bytes(guessed)
+    classes, bounds = data.view(class_type).astype(np.int64), bounds // class_type.itemsize
+    positions, true_classes = np.divmod(np.asarray(found.flatten()), 2**32)
+    starts = np.repeat(bounds[:-1], np.asarray(pc.list_value_length(found).fill_null(0)))
+    classes[starts + positions] = true_classes
+    return classes, bounds
 
 
 def _count_words(texts: DataFrame) -> DataFrame:
-    """`(word, ending, n)` for each distinct token."""
+    """`(word, n)` for each distinct token."""
 
     def count(batches: Batches) -> Batches:
         tallies = (pc.value_counts(text.terminated_words(batch[0]).values) for batch in batches)
-        tables = (pa.table(tally.flatten(), ["word", "n"]) for tally in tallies)
-        for sums in combined(tables, ["word"]):
-            yield sums.append_column("ending", pa.array(_ending_groups(sums["word"])))
+        return combined((pa.table(tally.flatten(), ["word", "n"]) for tally in tallies), ["word"])
 
-    counts = map_batches(texts, count, "word string, n long, ending int")
-    return counts.groupBy("word", "ending").agg(F.sum("n").alias("n"))
+    counts = map_batches(texts, count, "word string, n long")
+    return counts.groupBy("word").agg(F.sum("n").alias("n"))
 
 
 def _count_bigrams(texts: DataFrame, head: Head) -> DataFrame:
     """`(first, second, n)` for each pair of neighbouring units; a text starts after a boundary."""
-    clustered = replace(head, words=head.words[: head.clustered])
-    shared = texts.sparkSession.sparkContext.broadcast(clustered)
+    shared = texts.sparkSession.sparkContext.broadcast(head)
 
     def count(batches: Batches) -> Iterator[pa.Table]:
         for batch in batches:
@@ -195,19 +251,143 @@ def _count_bigrams(texts: DataFrame, head: Head) -> DataFrame:
     return totals.selectExpr("int(pair >> 32) AS first", f"int(pair % {2**32}) AS second", "n")
 
 
-def _head_of(vocabulary: DataFrame, most: int, most_clustered: int) -> Head:
+def _count_class_bigrams(
+    texts: DataFrame, vocabulary: DataFrame, head: Head, classes: np.ndarray, size: int
+) -> np.ndarray:
+    """How often each class is followed by each class, with every word in its own class."""
+    class_type = classes.dtype
+
+    def count(batches: Batches) -> Batches:
+        counts = np.zeros(size * size, np.int64)
+        for batch in batches:
+            tokens, _ = _token_classes(batch["guessed"], batch["found"], class_type)
+            counts += np.bincount(np.roll(tokens, 1) * size + tokens, minlength=size * size)
+        yield pa.record_batch({"cell": np.flatnonzero(counts), "n": counts[counts > 0]})
+
+    with Scratch(texts.sparkSession, "classes") as scratch:
+        tokens = _look_up_tokens(texts, vocabulary, head, classes, scratch)
+        parts = map_batches(tokens.select("guessed", "found"), count, "cell long, n long")
+        cells = parts.groupBy("cell").agg(F.sum("n").alias("n")).toArrow()
+    transitions = np.zeros((size, size))
+    transitions.flat[cells["cell"].to_numpy()] = cells["n"].to_numpy()
+    return transitions
+
+
+def _count_neighbours(texts: DataFrame, head: Head, clustering: Clustering) -> DataFrame:
+    """`(word, cells)` for all words beyond the head. A word's counts can take several rows."""
+    shared = texts.sparkSession.sparkContext.broadcast((head, clustering.classes))
+    size = len(clustering.transitions)
+    width = 2 * (size + 1)
+
+    def occurrences(batch: pa.Array) -> pa.Table:
+        head, classes = shared.value
+        tokens, positions, units = head.read(batch)
+        at = np.flatnonzero(positions < 0)
+        words = tokens.values.take(at)
+        repeats = np.asarray(pc.equal(words, tokens.values.take(at + 1)))
+        after = np.where(repeats, size, classes[units[at + 1]])
+        before = size + 1 + np.where(np.roll(repeats, 1), size, classes[units[at - 1]])
+        return pa.table({"word": words, "after": np.uint16(after), "before": np.uint16(before)})
+
+    def pack(held: list[pa.Table]) -> pa.RecordBatch:
+        table = pa.concat_tables(held)
+        words = table["word"].combine_chunks().dictionary_encode()
+        firsts = np.asarray(words.indices).astype(np.int64) * width
+        keys = np.concatenate([firsts + table[side].to_numpy() for side in ("after", "before")])
+        keys, n = np.unique(keys, return_counts=True)
+        records = np.rec.fromarrays([keys % width, n], _CELL)
+        bounds = np.searchsorted(keys, np.arange(len(words.dictionary) + 1) * width)
+        packed = text.slices(np.frombuffer(records.tobytes(), np.uint8), bounds * _CELL.itemsize)
+        return pa.record_batch({"word": words.dictionary, "cells": packed.cast(pa.binary())})
+
+    def count(batches: Batches) -> Batches:
+        held: list[pa.Table] = []
+        for batch in batches:
+            held.append(occurrences(batch[0]))
+            if sum(map(len, held)) > _TOKENS_BEFORE_PACKING:
+                yield pack(held)
+                held = []
+        if any(map(len, held)):
+            yield pack(held)
+
+    return map_batches(texts, count, "word string, cells binary")
+
+
+def _sum_neighbours(batches: Batches, width: int) -> Iterator[tuple[pa.Array, np.ndarray]]:
+    """From rows sorted by word, some words at a time with the whole counts of their cells."""
+    last, its_counts = pa.array([], pa.string()), np.zeros((1, width))
+    for batch in batches:
+        for first in range(0, len(batch), _ROWS_MOVED_AT_ONCE):
+            part = batch.slice(first, _ROWS_MOVED_AT_ONCE)
+            encoded = pa.concat_arrays([last, part["word"].cast(last.type)]).dictionary_encode()
+            words, rows = encoded.dictionary, np.asarray(encoded.indices)[len(last) :]
+            data, bounds = text.flat_bytes(part["cells"])
+            records = data.view(_CELL)
+            cells = np.repeat(rows, np.diff(bounds) // _CELL.itemsize) * width + records["cell"]
+            counts = np.bincount(cells, records["n"], len(words) * width).reshape(-1, width)
+            counts[:1] += its_counts
+            # The last word may go on in the next rows.
+            last, its_counts = words[-1:], counts[-1:]
+            if len(words) > 1:
+                yield words[:-1], counts[:-1]
+    if len(last):
+        yield last, its_counts
+
+
+def _propose_moves(texts: DataFrame, head: Head, clustering: Clustering) -> DataFrame:
+    """Each distinct `word` with its count `n`, its `own` class, its `best` one and the `gain`."""
+    size, of_endings = len(clustering.transitions), clustering.classes[-_ENDING_GROUPS:]
+    names = ["word", "n", "own", "best", "gain"]
+    schema = "word string, n long, own long, best long, gain double"
+
+    def choose(batches: Batches) -> Batches:
+        for words, counts in _sum_neighbours(batches, 2 * (size + 1)):
+            n, own = counts[:, : size + 1].sum(axis=1), of_endings[_ending_groups(words)]
+            best, gain, due = own.copy(), np.zeros(len(own)), n > 1
+            sides = counts[due, :size], counts[due, size + 1 : -1], counts[due, size]
+            best[due], gain[due] = clustering.best_moves(own[due], *sides)
+            yield pa.record_batch([words, n.astype(np.int64), own, best, gain], names)
+
+    placed = clustering.classes[: len(head.words)]
+    settled = pa.table([head.words, head.counts, placed, placed, np.zeros(len(placed))], names)
+    neighbours = _count_neighbours(texts, head, clustering).repartition("word")
+    others = map_batches(neighbours.sortWithinPartitions("word"), choose, schema)
+    return others.union(texts.sparkSession.createDataFrame(settled).where("n > 0").coalesce(1))
+
+
+def _ever_fewer(moves: DataFrame) -> Iterator[DataFrame]:
+    """The vocabulary after all moves, then after their more gainful half, and so on down to none.
+
+    Words that move at the same time can undo each other's gains, and then fewer have to be tried.
+    """
+    level = F.when(F.col("gain") > LEAST_GAIN, F.floor(16 * F.log2("gain")))
+
+    def moved_from(least: float) -> DataFrame:
+        chosen = F.when(level >= least, F.col("best")).otherwise(F.col("own"))
+        return moves.select("word", "n", chosen.alias("class"))
+
+    levels = moves.select(level.alias("level")).dropna()
+    histogram = sorted(levels.groupBy("level").count().collect())
+    allowed = left = sum(count for _, count in histogram)
+    for least, count in histogram:
+        if left <= allowed:
+            yield moved_from(least)
+            allowed = left // 2
+        left -= count
+    yield moved_from(math.inf)
+
+
+def _most_frequent(vocabulary: DataFrame, most: int) -> pa.Table:
     """Cut the head between levels of frequency, which needs no sort of the whole vocabulary."""
     level = F.when(F.col("word") == _END, float("inf")).otherwise(F.floor(16 * F.log2("n")))
     levelled = vocabulary.withColumn("level", level)
     histogram = sorted(levelled.groupBy("level").count().collect(), reverse=True)
     if not histogram:
-        return Head(pa.array([_END]), np.zeros(1, np.int64), 1)
+        return pa.table({"word": [_END], "n": [0], "class": [BOUNDARY]})
     levels, words_so_far = [row[0] for row in histogram], np.cumsum([row[1] for row in histogram])
-    last, last_clustered = np.searchsorted(words_so_far - 1, [most, most_clustered], "right") - 1
-    head = levelled.where(F.col("level") >= levels[last]).drop("ending").toArrow()
-    head = head.sort_by([("level", "descending"), ("n", "descending"), ("word", "ascending")])
-    clustered = int(words_so_far[last_clustered])
-    return Head(head["word"].combine_chunks(), head["n"].to_numpy(), clustered)
+    last = np.searchsorted(words_so_far - 1, most, "right") - 1
+    head = levelled.where(F.col("level") >= levels[last]).toArrow()
+    return head.sort_by([("level", "descending"), ("n", "descending"), ("word", "ascending")])
 
 
 def _ending_groups(words: pa.Array) -> np.ndarray:
@@ -217,13 +397,12 @@ def _ending_groups(words: pa.Array) -> np.ndarray:
     return groups[np.asarray(endings.indices)]
 
 
-def _steps(clustering: Clustering, words_in_unit: np.ndarray) -> np.ndarray:
-    counts = clustering.transitions
+def _steps(counts: np.ndarray, words_in_class: np.ndarray) -> np.ndarray:
     sizes = counts.sum(axis=1)
     shares = (sizes + 1) / (sizes + 1).sum()
     successors = np.maximum((counts > 0).sum(axis=1, keepdims=True), 1)
     transitions = (counts + successors * shares) / (sizes[:, None] + successors)
-    emitted = sizes + np.bincount(clustering.classes, words_in_unit, len(sizes)) + 1
+    emitted = sizes + words_in_class + 1
     # The boundary's class has no unknown word: it always emits the end.
     emitted[BOUNDARY] = sizes[BOUNDARY] + 1
     return np.log10(transitions / emitted)

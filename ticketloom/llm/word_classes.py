@@ -22,7 +22,7 @@ from ticketloom.sources.scratch import Scratch
 BOUNDARY = 0
 
 _SEED = 11
-_LEAST_GAIN = 1e-3
+LEAST_GAIN = 1e-3
 
 # A unit's neighbours are stored as the bytes of these records, which Spark passes on unread.
 _NEIGHBOUR = np.dtype([("other", "<i4"), ("follows", "?"), ("n", "<i8")])
@@ -47,22 +47,37 @@ class Clustering:
 
         `after` and `before` count its other neighbours by class, and `itself` its repetitions.
         """
-        own, counts = self.classes[unit], self.transitions.copy()
-        counts[own] -= after
-        counts[:, own] -= before
-        counts[own, own] -= itself
-        sizes, diagonal = self.transitions.sum(axis=1), counts.diagonal()
-        occurrences = after.sum() + itself
-        sizes[own] -= occurrences
-
-        gain = _growth(counts[:, after > 0], after[after > 0]).sum(axis=1)
-        gain += _growth(counts[before > 0].T, before[before > 0]).sum(axis=1)
+        sides = after[None], before[None], np.array([itself])
+        [best], [gain] = self.best_moves(self.classes[[unit]], *sides)
+        return int(best), float(gain)
+
+    def best_moves(
+        self, own: np.ndarray, after: np.ndarray, before: np.ndarray, itself: np.ndarray
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """As `best_move`, with one row for each of many words that are now in the classes `own`."""
+        words, shape = np.arange(len(own)), (len(own), 1)
+        gain, table = np.zeros(after.shape), self.transitions
+        for counts, near, far in ((table.T, after, before), (table, before, after)):
+            rows, others = np.nonzero(near)
+            # Per neighbouring class, its bigrams with every class, less those of the word itself.
+            n, cells, is_own = near[rows, others], counts[others], others == own[rows]
+            cells[np.arange(len(rows)), own[rows]] -= n + is_own * itself[rows]
+            cells[is_own] -= far[rows[is_own]]
+            present, firsts = np.unique(rows, return_index=True)
+            gain[present] += np.add.reduceat(_growth(cells, n[:, None]), firsts)
+
         # A class's row and column share one cell, which grows by both at once.
-        gain += _growth(diagonal, after + before + itself)
-        gain -= _growth(diagonal, after) + _growth(diagonal, before)
-        gain -= 2 * _growth(sizes, occurrences)
-        gain[BOUNDARY] = -np.inf
-        return int(gain.argmax()), float(gain.max() - gain[own])
+        diagonal, both = np.tile(table.diagonal(), shape), after + before + itself[:, None]
+        diagonal[words, own] -= both[words, own]
+        met = np.nonzero(both)
+        gain[met] += _growth(diagonal[met], both[met])
+        gain[met] -= _growth(diagonal[met], after[met]) + _growth(diagonal[met], before[met])
+
+        sizes, occurrences = np.tile(table.sum(axis=1), shape), after.sum(axis=1) + itself
+        sizes[words, own] -= occurrences
+        gain -= 2 * _growth(sizes, occurrences[:, None])
+        gain[:, BOUNDARY] = -np.inf
+        return gain.argmax(axis=1), gain.max(axis=1) - gain[words, own]
 
 
 def cluster(bigrams: DataFrame, units: int, classes: int, passes: int) -> Clustering:
@@ -126,7 +141,7 @@ def _find_moves(neighbours: DataFrame, current: Clustering) -> pa.Table:
             yield pa.record_batch([units, *zip(*found, strict=True)], ["unit", "best", "gain"])
 
     moves = map_batches(neighbours, choose, "unit int, best long, gain double")
-    worthwhile = moves.where(F.col("gain") > _LEAST_GAIN).toArrow()
+    worthwhile = moves.where(F.col("gain") > LEAST_GAIN).toArrow()
     return worthwhile.sort_by([("gain", "descending"), ("unit", "ascending")])
 
 
