@@ -73,6 +73,21 @@ def test_what_recurs_on_a_host_goes_and_copied_articles_stay(spark, as_if_huge):
     assert_same_rows(found, [(n, url, text) for n, (url, _, text) in enumerate(cases)])
 
 
+def test_a_notice_in_many_articles_goes_whatever_its_share_or_length(spark, as_if_huge):
+    notices, story = [prose(seed, 60) for seed in (1, 2, 3)], prose(0, 80)
+    cases = []
+    for n in range(10, 370):
+        own, notice = prose(n, 20), notices[n % 3]
+        tag = "article" if n % 2 else "div"
+        cases += [
+            ("http://sections.example/", f"<{tag}><p>{own}<p>{notice}</{tag}>", own),
+            ("http://briefs.example/", f"<article><p>{own}<p>{notices[0]}</article>", own),
+            ("http://versions.example/", f"<article><p>{story}<p>{n}</article>", f"{story} {n}"),
+        ]
+    found = extracted(spark, [(n, url, markup) for n, (url, markup, _) in enumerate(cases)])
+    assert_same_rows(found, [(n, url, text) for n, (url, _, text) in enumerate(cases)])
+
+
 PIECES = """< > / ' " = & <!-- --> <p> </p> <div> </div> <a> </a> <li> <tr> <td> <main> </main> <h1>
     <article> </article> <header> <form> <script> </script> <button> </button> text""".split()
 

@@ -5,12 +5,14 @@ occurs, and a second pass deletes the subtrees that recur across many of them. C
 adverts, menus and comments that differ from page to page, nor anything on a host with one page. So
 the furniture that the markup itself declares goes too (see `page`).
 
-The first pass shuffles only hashes. The templates come to one short row per host, which Spark
+The first pass shuffles only hashes. The templates come to one row per host, which Spark
 broadcasts if the stored table is small enough, and otherwise joins with the big hosts salted.
 """
 
+import re
 from collections.abc import Collection
 from dataclasses import dataclass
+from itertools import accumulate
 
 import pyarrow as pa
 import xxhash
@@ -24,6 +26,7 @@ from ticketloom.operators.skew import lookup
 from ticketloom.sources.scratch import Scratch, materialize
 
 _HOST = r"^\s*(?:[a-z][a-z0-9+.-]*:)?//(?:[^/?#@]*@)?(\[[^\]]*\]|[^/?#:\s]+)"
+_NUMBER = re.compile(r"\d+")
 
 # Listed among the subtrees of every page, so that the same count gives a host's number of pages.
 _WHOLE_PAGE = 0
@@ -44,6 +47,9 @@ class Recurrence:
 COMMON = Recurrence(pages=3, share=0.5)
 NEARLY_EVERYWHERE = Recurrence(pages=5, share=0.8)
 
+# A notice of one section or language edition never reaches a share of a large host.
+WIDESPREAD_ARTICLES = 100
+
 
 def find_templates(
     pages: DataFrame,
@@ -51,41 +57,53 @@ def find_templates(
     html_column: str = "html",
     anywhere: Recurrence = COMMON,
     in_articles: Recurrence = NEARLY_EVERYWHERE,
+    widespread_articles: int = WIDESPREAD_ARTICLES,
 ) -> DataFrame:
-    """Per `host`, the hashes of its `templates`, and of those that hold `in_articles` too.
+    """Per `host`, the hashes of its `templates`, of those `in_articles` and of `widespread` ones.
 
-    What a page declares to be its article takes stronger evidence to delete. Copies of one article
-    count as one page, so being copied does not make a text a template.
+    What a page declares to be its article takes stronger evidence to delete. A subtree in the
+    content of `widespread_articles` articles is a template on any page, whatever its share of the
+    host. Copies of one article count as one page, so being copied does not make a text a template;
+    for being widespread, so do versions that differ only in numbers, such as dates and counters.
     """
 
     def outline(markups: pa.Array) -> dict[str, pa.Array]:
-        articles, subtrees = [], []
+        found = {"article": [], "wording": [], "subtree": [], "in_content": []}
         for page in map(Page, markups.to_pylist()):
-            article = page.text(_content(page)[0])
-            articles.append(xxhash.xxh3_64_intdigest(article.encode()) - 2**63)
-            subtrees.append(list({_WHOLE_PAGE, *(element.digest for element in page.elements)}))
-        return {"article": pa.array(articles), "subtrees": pa.array(subtrees)}
+            content, _ = _content(page)
+            article, subtrees = page.text(content), _subtrees(page, content)
+            found["article"].append(_digest(article))
+            found["wording"].append(_digest(_NUMBER.sub("0", article)))
+            found["subtree"].append(list(subtrees))
+            found["in_content"].append(list(subtrees.values()))
+        return {name: pa.array(values) for name, values in found.items()}
 
     hosted = pages.select(_host(url_column), html_column).toDF("host", "html").where("host <> ''")
+    schema = "article long, wording long, subtree array<long>, in_content array<boolean>"
     counts = (
-        annotate(hosted, outline, "article long, subtrees array<long>", readable("html"))
-        .select("host", "article", F.explode_outer("subtrees").alias("subtree"))
+        annotate(hosted, outline, schema, readable("html"))
+        .select("host", "article", "wording", F.inline_outer(F.arrays_zip("subtree", "in_content")))
         .groupBy("host", "subtree")
-        .agg(F.count_distinct("article").alias("found_on"))
-        .where(F.col("found_on") >= anywhere.pages)
+        .agg(
+            F.count_distinct("article").alias("found_on"),
+            F.count_distinct(F.when(F.col("in_content"), F.col("wording"))).alias("wordings"),
+        )
+        .where(F.col("found_on") >= min(anywhere.pages, widespread_articles))
     )
-    subtree = F.col("subtree")
+    subtree, is_widespread = F.col("subtree"), F.col("wordings") >= widespread_articles
+    kinds = {
+        "templates": anywhere.is_reached(),
+        "in_articles": anywhere.is_reached() & in_articles.is_reached(),
+        "widespread": is_widespread,
+    }
     with Scratch(pages.sparkSession, "templates") as scratch:
         counts = scratch.keep(counts)
         totals = counts.where(subtree == _WHOLE_PAGE).selectExpr("host", "found_on AS host_pages")
         recurring = lookup(counts, totals, ["host"], ["subtree"], "inner")
         return materialize(
-            recurring.where((subtree != _WHOLE_PAGE) & anywhere.is_reached())
+            recurring.where((subtree != _WHOLE_PAGE) & (anywhere.is_reached() | is_widespread))
             .groupBy("host")
-            .agg(
-                F.collect_list(subtree).alias("templates"),
-                F.collect_list(F.when(in_articles.is_reached(), subtree)).alias("in_articles"),
-            )
+            .agg(*(F.collect_list(F.when(met, subtree)).alias(kind) for kind, met in kinds.items()))
         )
 
 
@@ -113,7 +131,7 @@ def extract_main_text(
     named = pages.select(id_column, url_column, html_column, _host(url_column))
     named = named.toDF("id", "url", "html", "host")
     informed = lookup(named, templates, ["host"], ["id", "url"], shaped_like=named)
-    inputs = readable("html"), F.col("templates"), F.col("in_articles")
+    inputs = readable("html"), F.col("templates"), F.col("in_articles"), F.col("widespread")
     extracted = annotate(informed, extract, "text string", *inputs)
     return extracted.select("id", "url", "text").toDF(id_column, url_column, "text")
 
@@ -133,15 +151,32 @@ def _content(page: Page) -> tuple[list[int], bool]:
     return page.without(plain, menus), False
 
 
+def _subtrees(page: Page, content: list[int]) -> dict[int, bool]:
+    """The page's subtrees by hash, each with whether it holds any text of the `content`."""
+    is_text = (bool(kept and run.strip()) for kept, run in zip(content, page.runs, strict=True))
+    before = list(accumulate(is_text, initial=0))
+    holders = {e.digest: True for e in page.elements if before[e.end] > before[e.start]}
+    return dict.fromkeys([_WHOLE_PAGE, *(e.digest for e in page.elements)], False) | holders
+
+
+def _digest(text: str) -> int:
+    return xxhash.xxh3_64_intdigest(text.encode()) - 2**63
+
+
 def _main_text(
-    markup: str, templates: Collection[int] | None, in_articles: Collection[int] | None
+    markup: str,
+    templates: Collection[int] | None,
+    in_articles: Collection[int] | None,
+    widespread: Collection[int] | None,
 ) -> str:
     page = Page(markup)
     content, is_declared = _content(page)
+    if certain := set(widespread or ()):
+        content = page.without(content, (e for e in page.elements if e.digest in certain))
     recurring = set((in_articles if is_declared else templates) or ())
     whole = page.text(content)
     if not recurring:
         return whole
     own = page.text(page.without(content, (e for e in page.elements if e.digest in recurring)))
-    # If most of a declared article recurs, the host has many versions of it; that is no template.
+    # If most of a declared article recurs without being widespread, the host has versions of it.
     return whole if is_declared and 2 * len(own) < len(whole) else own
