@@ -30,7 +30,7 @@ def test_results_equal_brute_force(spark):
     vectors = [*spread.astype(int).tolist(), *chance.integers(-1, 2, (200, 12)).tolist()]
     rows = [*enumerate(vectors + [[90] * 12] * 400), (2_000, [0] * 12)]
     rows += [(2_025, []), (2_050, [7, -3]), rows[25], (50, rows[7][1])]
-    unusable = [(None, [900] * 12), (3_000, None), (3_025, [900, None]), (3_050, [2**62, 1])]
+    unusable = [(None, [900] * 12), (3_000, None), (3_025, [900, None])]
     asked = [row for row in rows if row[0] % 25 == 0]
     huge = [(n, [2 * 10**9, n % 3 - 1]) for n in range(8)]
     opposed = [(1, [5, 0]), (2, [-5, 0]), (3, [-400, 1])]
@@ -55,6 +55,35 @@ def test_results_equal_brute_force(spark):
     assert found["no_candidates"] == found["no_queries"] == []
 
 
+def test_very_long_vectors_take_part_with_exact_scores(spark):
+    short = [(1, [1, 0]), (2, [0, 1]), (3, [-1, 1]), (4, [1, -1])]
+    outlier = [*short, (3_050, [2**62, 1])]
+    # The products cancel for the first, and the second scores far below the least long.
+    wide = [(5, [2**62, 1 - 2**62]), (6, [-(2**63), -(2**63)]), *short]
+    extremes = [(1, [-(2**63), -1]), (2, [-(2**63), 0]), (3, [2**63 - 1, 0])]
+    cases = {
+        "outlier": (outlier, outlier, 3),
+        "wide": ([(0, [2**40, 2**40])], wide, 5),
+        "extremes": ([(0, [1, 1])], extremes, 2),
+    }
+
+    def search(left, right, k):
+        sides = frame(spark, left), frame(spark, right)
+        return lambda: rows_of(top_inner_products(*sides, k, block_rows=2))
+
+    found = side_by_side(spark, **{name: search(*case) for name, case in cases.items()})
+    for name, case in cases.items():
+        assert_same_rows(found[name], every_pair(*case))
+
+
+def test_a_result_that_does_not_fit_a_long_is_an_error(spark):
+    candidates = frame(spark, [(1, [2**63 - 1, 0]), (2, [2**63 - 1, 1])])
+    with pytest.raises(Exception, match="score does not fit a long"):
+        top_inner_products(frame(spark, [(0, [1, 1])]), candidates, 1)
+    with pytest.raises(Exception, match="component does not fit a long"):
+        frame(spark, [(0, [1e30])], "double").select(quantize(F.col("embedding"), 256)).collect()
+
+
 def test_only_finite_vectors_are_quantized_and_only_integers_searched(spark):
     vectors = [[0.5, -0.001], None, [1.0, None], [float("nan")], [float("-inf")]]
     rows = frame(spark, list(enumerate(vectors)), "double")

@@ -7,7 +7,7 @@ to those other shards whose longest vector could still beat its k-th score.
 Within a shard the scan is by descending length too. Vectors are rotated to the singular directions
 of the candidates, so that the leading coordinates hold most of every score. The partial sum over
 those, plus the Cauchy-Schwarz bound on the rest, rules out most pairs; the survivors get their
-exact integer score.
+exact integer score, in integers of any width for the few pairs that could leave 64 bits.
 
 Queries and candidates meet in blocks of bounded size, so neither side has to fit anywhere whole.
 """
@@ -28,12 +28,13 @@ from ticketloom.sources.scratch import Scratch, materialize
 # The rotation is a square matrix that is computed on one machine and broadcast.
 MAX_DIMENSION = 4_096
 
-# Below this length, no inner product or partial sum leaves 64 bits.
-_MAX_LENGTH = 3e9
+# Up to this product of two lengths, no inner product or partial sum leaves 64 bits.
+_NARROW_PRODUCT = 9e18
+_LONG = np.iinfo(np.int64)
 _LEVELS_PER_DOUBLING = 8
 _LEADING_ENERGY = 0.85
 _ROUNDING_MARGIN = 1e-9
-_NO_SCORE = -(2**63) + 1
+_NO_SCORE = -math.inf
 
 _STRIP_CANDIDATES = 256
 _STRIP_QUERIES = 1_024
@@ -41,9 +42,17 @@ _VALUES_GATHERED_AT_ONCE = 2**21
 
 
 def quantize(vector: Column, scale: float) -> Column:
-    """`floor(scale * x)` for each component; null if the vector is not finite throughout."""
-    whole = F.transform(vector, lambda x: F.floor(x.cast("double") * scale))
-    return F.when(is_finite(vector), whole)
+    """`floor(scale * x)` for each component; null if the vector is not finite throughout.
+
+    A component that does not fit a long is an error, since `floor` would silently clip it.
+    """
+
+    def whole(x: Column) -> Column:
+        scaled = x.cast("double") * scale
+        fits = (scaled >= -(2.0**63)) & (scaled < 2.0**63)
+        return F.when(fits, F.floor(scaled)).otherwise(_too_wide("a quantized component"))
+
+    return F.when(is_finite(vector), F.transform(vector, whole))
 
 
 def top_inner_products(
@@ -60,8 +69,8 @@ def top_inner_products(
     the query's own id are skipped. A query with fewer than `k` candidates gets them all. Vectors of
     different lengths are padded with zeros. Repeated rows count each time, on either side.
 
-    A row takes no part if its id, its vector or a component is null, or if the vector is longer
-    than 3e9, which could overflow a score. Other columns are ignored.
+    A row takes no part if its id, its vector or a component is null. Vectors may be of any length;
+    the search fails only if a score to be returned does not fit a long. Other columns are ignored.
     """
     spark = candidates.sparkSession
     with Scratch(spark, "search") as scratch:
@@ -81,12 +90,12 @@ def top_inner_products(
         def search(visits: DataFrame, visited: Column) -> DataFrame:
             tile = ("block", "shard")
             meetings = visits.groupBy(*tile).cogroup(items.where(visited).groupBy(*tile))
-            schema = "row long, query_id long, id long, score long"
+            schema = "row long, query_id long, id long, score long, excess long"
             return meetings.applyInArrow(lambda left, right: scan.value.best(left, right), schema)
 
         opening = {"shard": F.lit(0).cast("long"), "floor": F.lit(_NO_SCORE)}
         leading = scratch.keep(search(asked.withColumns(opening), F.col("shard") == 0))
-        floor = F.when(F.count("*") == k, F.min("score")).alias("floor")
+        floor = F.when(F.count("*") == k, F.min("score").cast("double")).alias("floor")
         floors = asked.join(leading.groupBy("row").agg(floor), "row", "left")
         floors = floors.withColumn("floor", F.coalesce("floor", F.lit(_NO_SCORE)))
         unfinished = floors.withColumn("last", shards.last_in_reach()).where("last > 0")
@@ -94,11 +103,17 @@ def top_inner_products(
         visits = unfinished.withColumn("shard", F.explode(F.sequence(F.lit(1), "last")))
         others = search(visits, F.col("shard").between(1, reach["last"] or 0))
 
-        rank = F.row_number().over(Window.partitionBy("row").orderBy(F.desc("score"), "id"))
-        best = leading.unionByName(others).withColumn("rank", rank).where(F.col("rank") <= k)
+        best_first = Window.partitionBy("row").orderBy(F.desc("score"), F.desc("excess"), "id")
+        ranked = leading.unionByName(others).withColumn("rank", F.row_number().over(best_first))
+        score = F.when(F.col("excess") == 0, F.col("score")).otherwise(_too_wide("a best score"))
+        best = ranked.where(F.col("rank") <= k).withColumn("score", score)
         return materialize(best.select("query_id", "rank", F.col("id").alias(id_column), "score"))
 
 
+def _too_wide(what: str) -> Column:
+    return F.raise_error(F.lit(f"{what} does not fit a long"))
+
+
 def _usable(rows: DataFrame, id_column: str, vector_column: str) -> DataFrame:
     """`(id, vector, length, level, row)`; a null component makes the length null."""
     element = rows.select(vector_column).schema[0].dataType.elementType
@@ -110,7 +125,7 @@ def _usable(rows: DataFrame, id_column: str, vector_column: str) -> DataFrame:
         rows.select(F.col(id_column).cast("long"), F.col(vector_column).cast("array<long>"))
         .toDF("id", "vector")
         .withColumns({"length": F.sqrt(squares), "row": F.monotonically_increasing_id()})
-        .where(F.col("id").isNotNull() & (F.col("length") <= _MAX_LENGTH))
+        .where(F.col("id").isNotNull() & F.col("length").isNotNull())
         .withColumn("level", level)
     )
 
@@ -194,13 +209,14 @@ class _Scan:
     def best(self, queries: pa.Table, candidates: pa.Table) -> pa.Table:
         """Each query's `k` best candidates among those that score at least its `floor`."""
         items = self._read(candidates.sort_by([("length", "descending"), ("id", "ascending")]))
-        found = [np.zeros((4, 0), np.int64)]
+        found = [np.zeros((5, 0), np.int64)]
         for first in range(0, len(queries), _STRIP_QUERIES):
             strip = queries.slice(first, _STRIP_QUERIES)
-            owners, scores, ids = self._scan(self._read(strip), strip["floor"].to_numpy(), items)
+            floors = strip["floor"].to_numpy()
+            owners, scores, excess, ids = self._scan(self._read(strip), floors, items)
             rows, query_ids = strip["row"].to_numpy(), strip["id"].to_numpy()
-            found.append(np.stack([rows[owners], query_ids[owners], ids, scores]))
-        return pa.table(list(np.hstack(found)), ["row", "query_id", "id", "score"])
+            found.append(np.stack([rows[owners], query_ids[owners], ids, scores, excess]))
+        return pa.table(list(np.hstack(found)), ["row", "query_id", "id", "score", "excess"])
 
     def _read(self, table: pa.Table) -> _Vectors:
         exact = as_matrix(table["vector"].combine_chunks(), len(self.directions), np.int64)
@@ -209,8 +225,8 @@ class _Scan:
         return _Vectors(ids, exact, lengths, heads, np.linalg.norm(rests, axis=1))
 
     def _scan(self, queries: _Vectors, floors: np.ndarray, items: _Vectors) -> np.ndarray:
-        """Rows of query positions, scores and candidate ids."""
-        floors, best = floors.copy(), np.zeros((3, 0), np.int64)
+        """Rows of query positions, scores, their excess and candidate ids."""
+        floors, best = floors.copy(), np.zeros((4, 0), np.int64)
         for first in range(0, len(items.ids), _STRIP_CANDIDATES):
             strip = slice(first, first + _STRIP_CANDIDATES)
             ceilings = queries.lengths * items.lengths[first]
@@ -222,21 +238,29 @@ class _Scan:
             bounds += np.outer(queries.rests[active], items.rests[strip])
             rows, columns = np.nonzero(bounds >= needed[active, None])
             owners, survivors = active[rows], first + columns
-            scores, ids = _exact_scores(queries, owners, items, survivors), items.ids[survivors]
+            scores, excess = _exact_scores(queries, owners, items, survivors)
+            ids = items.ids[survivors]
             enters = (scores >= floors[owners]) & (ids != queries.ids[owners])
 
-            best = np.hstack([best, np.stack([owners, scores, ids])[:, enters]])
-            best = best[:, np.lexsort((best[2], -best[1], best[0]))]
+            best = np.hstack([best, np.stack([owners, scores, excess, ids])[:, enters]])
+            best = best[:, np.lexsort((best[3], ~best[2], ~best[1], best[0]))]
             ranks = np.arange(best.shape[1]) - np.searchsorted(best[0], best[0])
-            filled, kth_scores, _ = best[:, ranks == self.k - 1]
+            filled, kth_scores = best[:2, ranks == self.k - 1]
             floors[filled], best = kth_scores, best[:, ranks < self.k]
         return best
 
 
-def _exact_scores(queries: _Vectors, a: np.ndarray, items: _Vectors, b: np.ndarray) -> np.ndarray:
-    scores = np.empty(len(a), np.int64)
+def _exact_scores(
+    queries: _Vectors, a: np.ndarray, items: _Vectors, b: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """Each pair's score as the nearest long, and the sign of its excess over that."""
+    scores, excess = np.empty(len(a), np.int64), np.zeros(len(a), np.int64)
     step = _VALUES_GATHERED_AT_ONCE // items.exact.shape[1]
     for first in range(0, len(a), step):
         pairs = slice(first, first + step)
         scores[pairs] = np.einsum("ij,ij->i", queries.exact[a[pairs]], items.exact[b[pairs]])
-    return scores
+    for pair in np.flatnonzero(queries.lengths[a] * items.lengths[b] > _NARROW_PRODUCT):
+        wide = queries.exact[a[pair]].astype(object) @ items.exact[b[pair]].astype(object)
+        scores[pair] = min(max(wide, _LONG.min), _LONG.max)
+        excess[pair] = (wide > _LONG.max) - (wide < _LONG.min)
+    return scores, excess
