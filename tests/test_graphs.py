@@ -6,8 +6,10 @@ import numpy as np
 import pytest
 
 from tests.helpers import rows_of
+from ticketloom.models.agent_scores import handoff_rank
 from ticketloom.operators.graph import connected_components, find_roots
 from ticketloom.operators.linear import NotConvergedError, solve_flow, solve_symmetric
+from ticketloom.sources.scratch import LoopState
 
 
 def test_roots_of_a_long_chain_and_a_wide_star(spark, as_if_huge):
@@ -48,3 +50,34 @@ def test_symmetric_system(spark):
     assert solved == pytest.approx(np.linalg.solve([[4, 2, 0], [2, 3, 0], [0, 0, 5]], [1, 2, 3]))
     with pytest.raises(NotConvergedError):
         solve_symmetric(unknowns, weights, 1e-9, max_steps=1)
+
+
+@pytest.fixture
+def explained_passes(monkeypatch):
+    """Print the plan of each pass of a loop, as Spark settled on it while running."""
+    advance = LoopState.advance
+
+    def explain_and_advance(loop, rows, **totals):
+        rows.collect()
+        rows.explain()
+        return advance(loop, rows, **totals)
+
+    monkeypatch.setattr(LoopState, "advance", explain_and_advance)
+
+
+def test_ranking_broadcasts_neither_handoffs_nor_scores(spark, explained_passes, capsys):
+    ring = spark.range(50).selectExpr("id AS from_id", "(id + 1) % 50 AS to_id", "3L AS handoffs")
+    ranks = handoff_rank(ring)
+    assert sorted(rows_of(ranks)) == [(agent, 3, 3, pytest.approx(1 / 50)) for agent in range(50)]
+    ranks.explain()
+    plans = capsys.readouterr().out
+    assert "Join" in plans and "Broadcast" not in plans
+
+
+def test_a_symmetric_system_is_solved_without_broadcasts(spark, explained_passes, capsys):
+    unknowns = spark.range(50).selectExpr("id AS node", "3D AS diagonal", "8D AS target")
+    weights = spark.range(50).selectExpr("id AS node", "49 - id AS source", "1D AS weight")
+    solved = solve_symmetric(unknowns, weights, 1e-9)
+    assert sorted(rows_of(solved)) == [(node, pytest.approx(2)) for node in range(50)]
+    plans = capsys.readouterr().out
+    assert "Join" in plans and "Broadcast" not in plans

@@ -46,7 +46,7 @@ def handoff_rank(handoffs: DataFrame, damping: float = 0.85, tolerance: float =
     # Dividing by the sum adds its error to each score's own.
     scores = solve_flow(agents.withColumn("base", F.lit(1.0)), weights, tolerance / (2 + tolerance))
     share = F.col("value") / scores.agg(F.sum("value")).scalar()
-    return agents.join(scores, "node").select(
+    return agents.join(scores.hint("merge"), "node").select(
         F.col("node").alias("assignee_id"), "handoffs_in", "handoffs_out", share.alias("rank_score")
     )
 

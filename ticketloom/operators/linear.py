@@ -127,10 +127,15 @@ class _Matrix:
         self._scratch.remove()
 
     def terms(self, vectors: DataFrame) -> DataFrame:
-        """The products with each column of `vectors`, still to be summed by `node`."""
+        """The products with each column of `vectors`, still to be summed by `node`.
+
+        Neither side is broadcast. Spark would judge by their compressed size, and gather and
+        unpack the whole matrix on one machine again in every pass.
+        """
         columns = [column for column in vectors.columns if column != "node"]
         sources = vectors.withColumnRenamed("node", "source")
-        pairs = self._weights.join(self._hot.repeat(sources) if self._hot else sources, self._key)
+        salted = self._hot.repeat(sources) if self._hot else sources
+        pairs = self._weights.join(salted.hint("merge"), self._key)
         return pairs.selectExpr("node", *(f"weight * {column} AS {column}" for column in columns))
 
 
