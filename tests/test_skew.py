@@ -5,8 +5,10 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from tests.helpers import assert_same_rows, rows_of, settings
+from ticketloom.analytics.audits import log_quality_audit
 from ticketloom.operators import ordered, skew
 from ticketloom.operators.grouping import top_per_key
+from ticketloom.sources.logs import Logs
 from ticketloom.sources.scratch import materialize
 
 ROWS = 6000
@@ -118,3 +120,47 @@ def test_totals_and_top_lists_keep_the_null_key(rows, hot_from_200_rows):
     place = F.row_number().over(window.orderBy("id")).alias("n")
     expected = rows.select("*", place, F.count("*").over(window)).where("n <= 2")
     assert_same_rows(rows_of(top_per_key(rows, "key", ["id"], 2, "n", "all")), rows_of(expected))
+
+
+@pytest.fixture
+def rows_per_task(spark, hot_from_200_rows, monkeypatch):
+    """How many rows each task of a scan gets, when asked for 100 in a session of two partitions."""
+    look, sizes = ordered.Ordered.look, []
+
+    def look_and_count(self, **looks):
+        looked = look(self, **looks)
+        tasks = [row[-1] for row in looked.rows.select("*", F.spark_partition_id()).collect()]
+        sizes.extend(map(tasks.count, set(tasks)))
+        return looked
+
+    monkeypatch.setattr(ordered.Ordered, "look", look_and_count)
+    few = {"spark.ticketloom.sortedRowsPerTask": "100", "spark.sql.shuffle.partitions": "2"}
+    with settings(spark, few):
+        yield sizes
+
+
+@pytest.mark.parametrize("keys", [100, 400])
+def test_the_audit_of_longer_logs_takes_more_tasks_and_not_larger_ones(spark, rows_per_task, keys):
+    # Each key has a record stored twice, then a tied, a late and an undated one.
+    records = "inline(array((0, 5), (0, 5), (1, 5), (2, 4), (3, NULL))) AS (arrival, day)"
+    log = (
+        spark.range(keys)
+        .selectExpr("id", "id AS ticket_id", records)
+        .selectExpr(
+            "*",
+            "id * 4 + arrival AS seq",
+            "make_timestamp_ntz(2024, 1, day, 0, 0, 0) AS updated_at",
+            "TIMESTAMP_NTZ '2024-01-31' AS fetched_at",
+        )
+    )
+    audit = log_quality_audit(Logs(log, log, log)).drop("fetch_date")
+    expected = [(entity, 5 * keys, 4 * keys, keys, keys, keys) for entity in Logs._fields]
+    assert_same_rows(rows_of(audit), expected)
+    assert max(rows_per_task) <= 200
+
+
+def test_a_hot_key_is_scanned_in_more_tasks_than_the_session_has_partitions(spark, rows_per_task):
+    one_key = spark.range(ROWS).selectExpr("id % 1 AS key", "id")
+    scanned = ordered.scan(one_key, ["key"], ["id"], before=ordered.total_before(F.lit(1)))
+    assert_same_rows(rows_of(scanned), [(0, place, place) for place in range(ROWS)])
+    assert max(rows_per_task) <= ROWS / 6

@@ -2,9 +2,11 @@
 
 A plain window gives a whole key to one task. Here Spark's range partitioning cuts a hot key into
 consecutive pieces, the window runs within each piece, and a one-row summary per piece carries
-neighbours and running totals across the cuts. All other keys take the plain window.
+neighbours and running totals across the cuts. All other keys take the plain window, in as many
+tasks as their number of rows needs.
 """
 
+import math
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 from typing import Self
@@ -12,10 +14,14 @@ from typing import Self
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from ticketloom.operators.skew import find_hot_keys, reusable
+from ticketloom.operators.skew import find_hot_keys, is_small, reusable
 from ticketloom.session import shuffle_partitions
 from ticketloom.sources.scratch import materialize
 
+# About how many rows one task sorts.
+ROWS_PER_TASK_SETTING = "spark.ticketloom.sortedRowsPerTask"
+DEFAULT_ROWS_PER_TASK = 500_000
+
 
 @dataclass(frozen=True)
 class _Frames:
@@ -124,12 +130,13 @@ class Ordered:
     @classmethod
     def by(cls, rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> Self:
         """Probe and split `rows`. They are read more than once, so make costly ones `reusable`."""
-        hot_keys = find_hot_keys(rows, key)
+        hot_keys, tasks = find_hot_keys(rows, key), _sorting_tasks(rows)
+        layout = [tasks, *key] if tasks > 1 else key
         if hot_keys is None:
-            return cls(key, order, rows.repartition(*key))
+            return cls(key, order, rows.repartition(*layout))
         usual, hot = hot_keys.split(rows)
-        ranges = min(hot_keys.total_pieces, shuffle_partitions(rows.sparkSession))
-        return cls(key, order, usual.repartition(*key), hot, ranges)
+        ranges = min(hot_keys.total_pieces, max(tasks, shuffle_partitions(rows.sparkSession)))
+        return cls(key, order, usual.repartition(*layout), hot, ranges)
 
     @property
     def rows(self) -> DataFrame:
@@ -159,6 +166,19 @@ class Ordered:
         return replace(self, usual=usual, hot=hot)
 
 
+def _sorting_tasks(rows: DataFrame) -> int:
+    """How many tasks it takes to sort `rows` in bounded memory: 1, or a multiple of the cores.
+
+    Spark never makes more tasks than the session has shuffle partitions, and it sizes them by
+    compressed bytes, although narrow rows take many times that in memory.
+    """
+    spark = rows.sparkSession
+    per_task = int(spark.conf.get(ROWS_PER_TASK_SETTING, str(DEFAULT_ROWS_PER_TASK)))
+    needed = 1 if is_small(rows) else rows.count() / per_task
+    cores = spark.sparkContext.defaultParallelism
+    return cores * math.ceil(needed / cores) if needed > 1 else 1
+
+
 def scan(rows: DataFrame, key: Sequence[str], order: Sequence[str], **looks: Look) -> DataFrame:
     """`rows` with one more column per look."""
     return Ordered.by(reusable(rows), key, order).look(**looks).rows
@@ -184,6 +204,8 @@ def scan_in_ranges(
         name: look.merge(look.over(look.value, within), F.col("_beyond")[name])
         for name, look in looks.items()
     }
+    if ranges > shuffle_partitions(rows.sparkSession):
+        cut = cut.repartition(ranges, "_piece")
     return cut.join(beyond, "_piece", "left").withColumns(answers).drop("_piece", "_beyond")
 
 
