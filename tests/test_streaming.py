@@ -136,6 +136,58 @@ def test_a_late_metric_record_replaces_the_unmatched_row_for_good(inbox):
     assert pairs(tickets=[solve]) == [(100, 203), (100, 208)]
 
 
+def test_pairing_solves_keeps_two_state_stores_per_partition(inbox, tmp_path):
+    job = activity.solves_with_metrics(inbox.feeds.tickets, inbox.feeds.metric_sets, inbox.root)
+    inbox.deliver(job, tickets=[ticket(1, START, "solved")], metric_sets=[metric_set(1, START)])
+    assert len(list(tmp_path.glob("store/_checkpoint/state/*/0/**/1.changelog"))) == 2
+
+
+@pytest.mark.parametrize("provider", ["RocksDB", "HDFSBacked"])
+def test_copies_and_odd_records_pair_once_across_restarts(spark, inbox, provider):
+    job = activity.solves_with_metrics(inbox.feeds.tickets, inbox.feeds.metric_sets, inbox.root)
+    package = "org.apache.spark.sql.execution.streaming.state"
+    own = f"{package}.{provider}StateStoreProvider"
+
+    def pairs(**records):
+        # As in a new application, all state has to come from the checkpoint.
+        getattr(spark._jvm, f"{package}.StateStore").stop()
+        with settings(spark, {"spark.sql.streaming.stateStore.providerClass": own}):
+            found = inbox.deliver(job, **{entity: rows * 2 for entity, rows in records.items()})
+        return rows_of(found.select("ticket_seq", "metric_seq", "replies", "reply_hours"))
+
+    solves = [
+        ticket(1, START, "solved", seq=101),
+        ticket(2, START, "solved", seq=102),
+        ticket(None, START, "solved", seq=103),
+        ticket(1, None, "solved", seq=104),
+        ticket(1, START, None, seq=105),
+    ]
+    metrics = [
+        metric_set(1, after(minutes=1), replies=2, minutes=30, seq=201),
+        metric_set(2, None, seq=202),
+        {"seq": 203, "updated_at": START},
+    ]
+    expected = [(101, 201, 2, 0.5), (103, None, None, None)]
+    unmatched = (102, None, None, None)
+    assert pairs(tickets=[], metric_sets=[]) == []
+    assert_same_rows(pairs(tickets=solves, metric_sets=metrics), [*expected, unmatched])
+
+    metrics.append(metric_set(2, START, seq=204, reply_time_in_minutes=None))
+    expected.append((102, 204, None, None))
+    assert_same_rows(pairs(metric_sets=metrics), expected)
+
+    solves.append(ticket(1, after(minutes=-4), "solved", seq=106))
+    assert_same_rows(pairs(tickets=solves), [*expected, (106, 201, 2, 0.5)])
+
+
+def test_copies_that_escape_thinning_pair_once_in_a_single_batch(spark, inbox):
+    job = activity.solves_with_metrics(inbox.feeds.tickets, inbox.feeds.metric_sets, inbox.root)
+    solve, metric = ticket(1, START, "solved", seq=100), metric_set(1, START, seq=200)
+    with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "1"}):
+        found = inbox.deliver(job, tickets=[solve] * 20, metric_sets=[metric] * 20)
+    assert rows_of(found.select("ticket_seq", "metric_seq")) == [(100, 200)]
+
+
 def test_an_earlier_bad_rating_corrects_the_alert(spark, inbox, tmp_path):
     lookups = write_helpdesk(tmp_path / "lookups", users=[user(7, START, "Ann")])
     users = read_log(spark, lookups, "users")

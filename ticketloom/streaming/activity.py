@@ -65,11 +65,13 @@ def solves_with_metrics(
         "replies",
         minutes_to_hours(business_minutes(F.col("reply_time_in_minutes"))).alias("reply_hours"),
     )
+    # Only the solves, which are fewer, are made distinct, so that copies cannot multiply. A copy of
+    # a metric record repeats its pairs, and `_SOLVES` keeps one row of each.
     pairs = (
         thin_copies(solves)
         .dropDuplicates(["ticket_seq"])
         .withColumn("slot", F.explode(F.array(slot, slot + 1)))
-        .join(thin_copies(metrics).dropDuplicates(["metric_seq"]), ["ticket_id", "slot"])
+        .join(thin_copies(metrics), ["ticket_id", "slot"])
         .where(F.col("measured_at").between(F.col("updated_at"), F.col("updated_at") + within))
         .select("ticket_seq", "metric_seq", "ticket_id", "updated_at", "replies", "reply_hours")
     )

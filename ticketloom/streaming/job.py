@@ -3,21 +3,26 @@
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from ticketloom.sources.store import Draft, Store
 
+_PROVIDER = "spark.sql.streaming.stateStore.providerClass"
+_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
 # State never expires here, so it has to live on disk. The session's own choices take priority.
 _STATE_DEFAULTS = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
+    _PROVIDER: _ROCKSDB,
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
+# Streams that share a session start in turn, so that none gets only some of the settings.
+_STARTING = Lock()
+
 
 @dataclass(frozen=True)
 class StreamJob:
@@ -47,7 +52,7 @@ class StreamJob:
             .option("checkpointLocation", f"{self.root}/_checkpoint")
             .foreachBatch(self._commit_batch)
         )
-        with _state_defaults(self.changes.sparkSession):
+        with _STARTING, _state_defaults(self.changes.sparkSession):
             return (writer.trigger(**trigger) if trigger else writer).start()
 
     def catch_up(self) -> "StreamJob":
@@ -77,6 +82,9 @@ class StreamJob:
 def _state_defaults(spark: SparkSession) -> Iterator[None]:
     """Fill in the unset state settings while a stream starts and takes its copy of them."""
     defaults = dict(_STATE_DEFAULTS)
+    if spark.conf.get(_PROVIDER, _ROCKSDB) == _ROCKSDB:
+        # In this format, which needs RocksDB, a join has one store per partition instead of four.
+        defaults["spark.sql.streaming.join.stateFormatVersion"] = "3"
     if spark.sparkContext.master.startswith("local"):
         # Each partition gets its own state store, and one machine gains nothing from 200 of them.
         defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
