service_target_breaches: compute each deadline step once

Symptom: Giving tickets their deadlines took 1235 CPU seconds a GB, nearly all of it after the join.
Evidence: The last stage used 95 of 99 JVM CPU seconds. The deadline was one nested expression, and Spark shares no subexpressions inside CASE branches and lambdas, so time zone conversion and rounding ran again for every use and every holiday; durations were parsed twice.
Fix: Make each step a column that later steps read, and add the time of day as whole microseconds. BusinessCalendar.deadline now returns these named steps instead of one expression.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1028 -> 378 s, shuffle 0.35 -> 0.35 GB, spill 0.00 -> 0.00 GB, read 0.41 -> 0.41 GB, longest task 77 -> 20 s, peak JVM execution memory of a task 268 -> 268 MB; at 6 GB of input CPU 5142 -> 1040 s, shuffle 2.11 -> 2.11 GB, spill 0.00 -> 0.00 GB, read 2.46 -> 2.46 GB, longest task 210 -> 29 s, peak JVM execution memory of a task 470 -> 470 MB; with hot keys, at 1 GB of input CPU 924 -> 397 s, shuffle 0.34 -> 0.34 GB, spill 0.00 -> 0.00 GB, read 0.41 -> 0.41 GB, longest task 68 -> 19 s, peak JVM execution memory of a task 268 -> 268 MB.

@@ -2,7 +2,7 @@
 
 from collections.abc import Mapping
 from dataclasses import dataclass, field
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -13,6 +13,7 @@ from ticketloom.functions.json_text import number_member
 _A_MONDAY = date(1970, 1, 5)
 _WORKING_DAYS = 5
 _MICROSECONDS = 1_000_000
+_A_MICROSECOND = timedelta(microseconds=1)
 
 
 @dataclass(frozen=True)
@@ -27,28 +28,35 @@ class BusinessCalendar:
     closes: float = 17
     holidays: frozenset[date] = frozenset()
 
-    def deadline(self, start: Column, hours: Column) -> Column:
-        """The first UTC instant by which `hours` of business time have passed since `start`.
+    def deadline(self, start: Column, hours: Column) -> dict[str, Column]:
+        """The steps to `due_at`, the first UTC instant with `hours` of business time since `start`.
+
+        Add them as columns, in order; each reads earlier ones by name. Nested in one expression, a
+        step would be computed again for every use and every holiday.
 
         Open days are numbered consecutively, which makes this arithmetic and not a walk over days.
         """
         utc, zone = F.lit("UTC"), F.lit(self.zone)
         opening, closing = (round(at * HOUR * _MICROSECONDS) for at in (self.opens, self.closes))
-        local = F.convert_timezone(utc, zone, start)
+        local, needed, days_later = F.col("_local"), F.col("_needed"), F.col("_days_later")
         day = local.cast("date")
-        clock = F.round(seconds_between(day.cast("timestamp_ntz"), local) * _MICROSECONDS)
+        weeks = F.floor(F.datediff(day, F.lit(_A_MONDAY)) / 7)
+        clock = F.rint(seconds_between(day.cast("timestamp_ntz"), local) * _MICROSECONDS)
         is_open = (F.weekday(day) < _WORKING_DAYS) & ~day.isin(list(self.holidays))
         gone = F.when(is_open, F.least(F.greatest(clock, F.lit(opening)), F.lit(closing)) - opening)
-        needed = gone.otherwise(0) + F.round(hours * HOUR * _MICROSECONDS)
-        days_later = F.ceil(needed / (closing - opening)) - 1
-        due_day = self._open_day(self._open_days_before(day) + days_later)
-        due_clock = (opening + needed - days_later * (closing - opening)).cast("decimal(18,0)")
-        since_midnight = F.make_dt_interval(secs=due_clock / _MICROSECONDS)
-        return F.convert_timezone(zone, utc, due_day.cast("timestamp_ntz") + since_midnight)
-
-    def _open_days_before(self, day: Column) -> Column:
-        weeks = F.floor(F.datediff(day, F.lit(_A_MONDAY)) / 7)
-        weekdays = weeks * _WORKING_DAYS + F.least(F.weekday(day), F.lit(_WORKING_DAYS))
+        due_day = self._open_day(F.col("_due_day_number")).cast("timestamp_ntz")
+        due_clock = (opening + needed - days_later * (closing - opening)).cast("bigint")
+        return {
+            "_local": F.convert_timezone(utc, zone, start),
+            "_weekdays": weeks * _WORKING_DAYS + F.least(F.weekday(day), F.lit(_WORKING_DAYS)),
+            "_needed": gone.otherwise(0) + F.round(hours * HOUR * _MICROSECONDS),
+            "_days_later": F.ceil(needed / (closing - opening)) - 1,
+            "_due_day_number": self._open_days_before(F.col("_weekdays")) + days_later,
+            "due_at": F.convert_timezone(zone, utc, due_day + due_clock * _A_MICROSECOND),
+        }
+
+    def _open_days_before(self, weekdays: Column) -> Column:
+        """The number of open days before the date that has `weekdays` weekdays before it."""
         return weekdays - _count_below(self._closed_weekdays(), weekdays)
 
     def _open_day(self, number: Column) -> Column:
@@ -96,11 +104,11 @@ def service_target_breaches(
         for name, hours in targets.hours.items()
     ]
     created, due, taken = F.col("created_at"), F.col("due_at"), F.col("taken_minutes")
-    deadline = calendar.deadline(created, F.col("target_hours"))
+    steps = calendar.deadline(created, F.col("target_hours"))
     for own in dict.fromkeys(queue_calendars.values()):
         queues = [queue for queue, used in queue_calendars.items() if used == own]
-        own_deadline = own.deadline(created, F.col("target_hours"))
-        deadline = F.when(F.col("group_id").isin(queues), own_deadline).otherwise(deadline)
+        for name, step in own.deadline(created, F.col("target_hours")).items():
+            steps[name] = F.when(F.col("group_id").isin(queues), step).otherwise(steps[name])
     outcome = (
         F.when(taken * 60 <= seconds_between(created, due), "met")
         .when(taken.isNotNull(), "breached")
@@ -109,18 +117,19 @@ def service_target_breaches(
         .otherwise("running")
     )
     columns = ("ticket_id", "target", "group_id", "target_hours", "due_at", "taken_minutes")
-    return (
-        measured.where(created.isNotNull())
-        .select("ticket_id", "group_id", created, "completed", F.inline(F.array(*per_target)))
-        .withColumn("due_at", deadline)
-        .select(*columns, outcome.alias("outcome"))
+    rows = measured.where(created.isNotNull()).select(
+        "ticket_id", "group_id", created, "completed", F.inline(F.array(*per_target))
     )
+    rows = rows.withColumn("taken_minutes", F.when(taken >= 0, taken))
+    for name, step in steps.items():
+        rows = rows.withColumn(name, step)
+    return rows.select(*columns, outcome.alias("outcome"))
 
 
 def _minutes_taken(duration: str) -> Column:
     minutes = number_member(F.col(f"{duration}_time_in_minutes"), "calendar")
     is_final = F.col("completed") if duration == "full_resolution" else F.lit(True)
-    return F.when(is_final & (minutes >= 0), minutes)
+    return F.when(is_final, minutes)
 
 
 def _factor(column: str, factors: Mapping[str, float]) -> Column:
