@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tests.awkward_helpdesk import write_awkward_helpdesk
 from tests.builders import metric_set, ticket, user, write_helpdesk
-from tests.helpers import assert_same_rows, counting_rows, rows_of
+from tests.helpers import AS_IF_HUGE, assert_same_rows, counting_rows, rows_of, settings
 from ticketloom import Logs, Store, read_logs, ticket_facts
 from ticketloom.config import FREE_TEXT_COLUMNS
 from ticketloom.jobs import maintenance
@@ -169,3 +169,46 @@ def test_a_small_load_neither_reads_nor_shuffles_the_whole_tables(spark, tmp_pat
     with counting_rows(spark) as work:
         apply("small", range(149_990, 150_000))
     assert 0 < work["read"] < 150_000 and work["shuffled"] < 1_000
+
+
+def test_a_load_does_not_scan_its_own_tickets_over_and_over(spark, tmp_path):
+    keys = range(2_000)
+
+    def rows_read_per_ticket(day):
+        folder = write_helpdesk(
+            tmp_path / day,
+            tickets=[ticket(key, day, "open", 7) for key in keys],
+            metric_sets=[metric_set(key, day) for key in keys],
+            users=[user(7, day, "Ann")],
+        )
+        with counting_rows(spark) as work:
+            maintenance.apply_load(Store(spark, f"{tmp_path}/store"), read_logs(spark, folder), day)
+        return work["read"] // len(keys)
+
+    assert rows_read_per_ticket("2024-01-05") <= 5
+    assert rows_read_per_ticket("2024-01-06") <= 13
+
+
+@pytest.mark.parametrize("plans", [{}, AS_IF_HUGE], ids=["small", "as if huge"])
+def test_loads_with_null_ids_repeats_and_no_rows(spark, tmp_path, plans):
+    store = Store(spark, f"{tmp_path}/store")
+
+    def merged(name, **logs):
+        folder = write_helpdesk(tmp_path / name, **{log: rows * 2 for log, rows in logs.items()})
+        with settings(spark, plans):
+            maintenance.apply_load(store, read_logs(spark, folder), name)
+        return rows_of(maintenance.FACTS.read(store).select("ticket_id", "name", "replies"))
+
+    least, greatest = -(2**63), 2**63 - 1
+    assignees = {None: 7, least: 7, greatest: None}
+    odd = {
+        "tickets": [ticket(key, None, None, assignee) for key, assignee in assignees.items()],
+        "metric_sets": [{"ticket_id": None, "replies": 1}, {"ticket_id": greatest, "replies": 2}],
+        "users": [user(None, None, "Nobody"), user(7, None, "Ann")],
+    }
+    expected = [(least, "Ann", None), (greatest, None, 2)]
+    assert_same_rows(merged("first", **odd), expected)
+    assert_same_rows(merged("empty"), expected)
+    assert_same_rows(merged("again", **odd), expected)
+    unnamed = merged("name removed", users=[user(7, None, None, seq=100)])
+    assert_same_rows(unnamed, [(least, None, None), (greatest, None, 2)])

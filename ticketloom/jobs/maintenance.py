@@ -68,16 +68,12 @@ def apply_load(store: Store, load: Logs, load_id: str) -> bool:
     with Scratch(store.spark, "load") as scratch, store.commit() as draft:
         remembering = (partial(_remember, draft, name, load.of(name)) for name in Logs._fields)
         arrived = Logs(*concurrently(store.spark, remembering))
-        touched = scratch.keep(_touched_tickets(store, arrived, scratch))
-        near = Ranges.covering(touched, "id")
-        tickets = _SEEN["tickets"].find(draft, touched, near.hold("id"))
-        tickets = scratch.keep(facts.as_ticket_rows(tickets))
-        ticket_ids = tickets.select("ticket_id")
-        metric_sets = _SEEN["metric_sets"].find(draft, ticket_ids, near.hold("ticket_id"))
-        users = _find_users(draft, tickets.selectExpr("assignee_id AS id"))
-        rebuilt = facts.join_assignee(
-            facts.join_metrics(tickets, metric_sets), facts.user_names(users), shaped_like=tickets
-        )
+        tickets, metric_sets = _touched_records(store, draft, arrived, scratch)
+        assignees, near = _keep_ids(tickets.selectExpr("assignee_id AS id"), scratch)
+        # Once stored, the names are joined by their own size and not by that of all users.
+        names = scratch.keep(facts.user_names(_find_users(draft, assignees, near)))
+        with_metrics = facts.join_metrics(tickets, metric_sets)
+        rebuilt = facts.join_assignee(with_metrics, names, shaped_like=tickets)
         FACTS.upsert(draft, rebuilt.withColumn("gone", is_deleted(F.col("status"))), remove="gone")
         draft.notes.setdefault("loads", []).append(load_id)
     return True
@@ -131,16 +127,35 @@ def _remember(draft: Draft, entity: str, log: DataFrame) -> DataFrame:
     return _SEEN[entity].upsert(draft, newest)
 
 
-def _find_users(store: Store, ids: DataFrame) -> DataFrame:
-    return _SEEN["users"].find(store, ids.distinct(), Ranges.covering(ids, "id").hold("id"))
+def _keep_ids(ids: DataFrame, scratch: Scratch) -> tuple[DataFrame, Ranges]:
+    """Store each `id` once, so that lookups read a short list; return it with its ranges."""
+    kept, found = scratch.keep_measured(ids.distinct(), greatest=F.max("id"))
+    return kept, Ranges.covering(kept, "id", found["greatest"])
+
+
+def _find_users(store: Store, ids: DataFrame, near: Ranges) -> DataFrame:
+    return _SEEN["users"].find(store, ids, near.hold("id"))
+
+
+def _touched_records(
+    before: Store, draft: Draft, arrived: Logs, scratch: Scratch
+) -> tuple[DataFrame, DataFrame]:
+    """The newest versions of the tickets to rebuild, and their metric sets."""
+    if FACTS.name not in before:
+        # The first load is all there is, so nothing needs looking up.
+        return facts.as_ticket_rows(arrived.tickets.where("id IS NOT NULL")), arrived.metric_sets
+    touched, near = _keep_ids(_touched_tickets(before, arrived, scratch), scratch)
+    tickets = _SEEN["tickets"].find(draft, touched, near.hold("id"))
+    tickets = scratch.keep(facts.as_ticket_rows(tickets))
+    ticket_ids = tickets.select("ticket_id")
+    return tickets, _SEEN["metric_sets"].find(draft, ticket_ids, near.hold("ticket_id"))
 
 
 def _touched_tickets(before: Store, arrived: Logs, scratch: Scratch) -> DataFrame:
     """Ids of all tickets whose facts the load may change; a few others do no harm."""
     touched = arrived.tickets.select("id").union(arrived.metric_sets.select("ticket_id"))
-    if FACTS.name not in before:
-        return touched
-    known = _find_users(before, arrived.users.select("id")).selectExpr("id", "name AS was")
+    sent = arrived.users.select("id")
+    known = _find_users(before, sent, Ranges.covering(sent, "id")).selectExpr("id", "name AS was")
     changed = arrived.users.join(known, "id", "left").where("name IS DISTINCT FROM was")
     renamed, found = scratch.keep_measured(changed.selectExpr("id AS assignee_id"))
     if not found["rows"]:

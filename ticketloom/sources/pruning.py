@@ -19,18 +19,20 @@ class Ranges:
     bounds: list[tuple[int, int]]
 
     @classmethod
-    def covering(cls, rows: DataFrame, column: str) -> "Ranges":
+    def covering(cls, rows: DataFrame, column: str, greatest: int | None = None) -> "Ranges":
         """At most `MAX_RANGES` ranges, however many values the stored `rows` have.
 
         Values are grouped by the order of magnitude of their distance from the greatest, so that
-        a few old ones do not stretch the range of the many recent ones.
+        a few old ones do not stretch the range of the many recent ones. A caller that already knows
+        the `greatest` saves one of the two scans.
         """
         value = F.col(column)
-        age = rows.agg(F.max(value).cast("double")).scalar() - value
+        newest = rows.agg(F.max(value)).scalar() if greatest is None else F.lit(greatest)
+        age = newest.cast("double") - value
         magnitude = F.floor(F.log2(age + 1) * MAX_RANGES / 65).alias("magnitude")
         groups = rows.where(value.isNotNull()).select(value, magnitude).groupBy("magnitude")
         found = groups.agg(F.min(value), F.max(value)).collect()
-        return cls(sorted((least, greatest) for _, least, greatest in found))
+        return cls(sorted((low, high) for _, low, high in found))
 
     def hold(self, column: str) -> Column:
         """Whether `column` lies in one of the ranges."""
